@@ -1,0 +1,176 @@
+"""Reports by author name: who wrote what, with whom, and with what impact."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.records import link_targets, person_names, persons, team
+from citelake.functions.sql import computed_once
+from citelake.operators.components import connected_components
+from citelake.operators.joins import salted_join
+from citelake.operators.pairs import co_occurrences
+from citelake.plans.layout import Layout
+from citelake.runtime import checkpoint, scratch_table
+from citelake.sources.tables import read_table
+
+# Up to this size, pairing a team's members costs a small, fixed amount per member.
+SMALL_TEAM = 24
+
+
+def authorships(citations: DataFrame) -> DataFrame:
+    """One row per person of each record, with the place in the byline and the role it implies."""
+    return (
+        citations.selectExpr("uid", computed_once(persons(), "people"))
+        .selectExpr("uid", "people", computed_once("size(people)", "n_persons"))
+        .selectExpr("uid", "n_persons", "posexplode(people) AS (place, person)")
+        .selectExpr(
+            "uid",
+            "person.*",
+            "n_persons",
+            """CASE WHEN n_persons = 1 THEN 'sole' WHEN place = 0 THEN 'first'
+                    WHEN place = n_persons - 1 THEN 'last' ELSE 'middle' END AS role""",
+        )
+    )
+
+
+def productivity(citations: DataFrame) -> DataFrame:
+    """Each name's records, first and last authorships, active years, cites and h-index.
+
+    The h-index comes from a histogram of the name's records by their number of cites, so even the
+    commonest name sorts only a few rows.
+    """
+    cited = (
+        citations.selectExpr(f"explode({link_targets('cites')}) AS uid")
+        .groupBy("uid")
+        .agg(F.expr("count(*) AS cites"))
+    )
+    roles = """transform(array_distinct(names), name -> named_struct(
+        'name', name, 'is_first', name = names[0], 'is_last', name = element_at(names, -1)))"""
+    return (
+        citations.selectExpr("uid", "year(pubdate) AS year", f"{person_names()} AS names")
+        .join(cited, "uid", "left")
+        .selectExpr("year", "coalesce(cites, 0) AS cites", f"inline({roles})")
+        .groupBy("name", "cites")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("count_if(is_first) AS n_first"),
+            F.expr("count_if(is_last) AS n_last"),
+            F.expr("min(year) AS first_year"),
+            F.expr("max(year) AS last_year"),
+        )
+        .selectExpr("*", "sum(n) OVER (PARTITION BY name ORDER BY cites DESC) AS n_at_least")
+        .groupBy("name")
+        .agg(
+            F.expr("sum(n) AS n_records"),
+            F.expr("sum(n_first) AS n_first"),
+            F.expr("sum(n_last) AS n_last"),
+            F.expr("min(first_year) AS first_year"),
+            F.expr("max(last_year) AS last_year"),
+            F.expr("sum(n * cites) AS n_cites"),
+            F.expr("int(max(least(cites, n_at_least))) AS h_index"),
+        )
+    )
+
+
+def lasting_collaborations(citations: DataFrame) -> DataFrame:
+    """The pairs of names that share at least two records, each weighted by 1 / (team size - 1).
+
+    Most pairs within a team never meet again, and are ruled out before they are formed. A name
+    with one record is in no lasting pair. A name that is in just one large team, as its guest, can
+    only be in one through a small team; so guests are not paired within the large team, whose share
+    is looked up afterwards for the pairs that small teams gave. The result is exact.
+    """
+    seats = (
+        citations.selectExpr("uid", "pubdate", computed_once(team(), "names"))
+        .selectExpr("*", computed_once("size(names)", "team_size"))
+        .where("team_size > 1")
+        .selectExpr("uid", "team_size", "year(pubdate) AS last_year", "explode(names) AS name")
+    )
+    is_large = f"team_size > {SMALL_TEAM}"
+    recurring = (
+        seats.groupBy("name")
+        .agg(
+            F.expr("count(*) AS n_teams"),
+            F.expr(f"IF(count_if({is_large}) = 1, max_by(uid, team_size), NULL) AS guest_of"),
+        )
+        .where("n_teams > 1")
+    )
+    candidates = scratch_table(
+        salted_join(seats, recurring.drop("n_teams"), ["name"]), "team-seats"
+    ).selectExpr("*", "1L AS n_shared", "1 / (team_size - 1) AS strength")
+
+    measures = {"n_shared": "sum", "strength": "sum", "last_year": "max"}
+    regulars = candidates.where("NOT uid <=> guest_of").selectExpr(
+        "uid", "struct(name, guest_of) AS member", *measures
+    )
+    pairs = (
+        co_occurrences(regulars, "uid", "member", measures)
+        .selectExpr(
+            "*",
+            "coalesce(a.guest_of, b.guest_of) AS uid",
+            "IF(a.guest_of IS NULL, a.name, b.name) AS name",
+        )
+        .where("n_shared > 1 OR uid IS NOT NULL")
+    )
+    large_teams = candidates.where(is_large).selectExpr(
+        "uid", "name", f"struct({', '.join(measures)}) AS extra"
+    )
+    return (
+        salted_join(pairs, large_teams, ["uid", "name"], "left")
+        .selectExpr(
+            "a.name AS name_a",
+            "b.name AS name_b",
+            "n_shared + coalesce(extra.n_shared, 0) AS n_shared",
+            "strength + coalesce(extra.strength, 0) AS strength",
+            "greatest(last_year, extra.last_year) AS last_year",
+        )
+        .where("n_shared > 1")
+    )
+
+
+def collaboration_groups(citations: DataFrame) -> DataFrame:
+    """Each name's component in the co-authorship graph: its least name, names and records.
+
+    A team is tied to its least name, which connects it with one edge per member.
+    """
+    seats = checkpoint(
+        citations.selectExpr(computed_once(team(), "names"))
+        .selectExpr("names", computed_once("array_min(names)", "a"))
+        .selectExpr("a", "explode(names) AS b")
+    )
+    anchored = seats.where("a = b").groupBy(F.expr("a AS node")).agg(F.expr("count(*) AS n"))
+    names = connected_components(seats)
+    components = (
+        names.join(anchored, "node", "left")
+        .groupBy("label")
+        .agg(
+            F.expr("min(node) AS component"),
+            F.expr("count(*) AS n_names"),
+            F.expr("sum(n) AS n_records"),
+        )
+    )
+    return salted_join(names, components, ["label"]).selectExpr(
+        "node AS name", "component", "n_names", "n_records"
+    )
+
+
+def authorship_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the store's author lists as a relational table of who wrote what."""
+    rows = authorships(read_table(spark, data_dir, "citations"))
+    return Layout.at(spark, out_dir).table("authorships").replace(rows)
+
+
+def author_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each author name's output and citation impact within the store."""
+    return productivity(read_table(spark, data_dir, "citations"))
+
+
+def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the weighted co-authorship network of lasting collaborations."""
+    return lasting_collaborations(read_table(spark, data_dir, "citations"))
+
+
+def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split all author names into groups connected by co-authorship."""
+    return collaboration_groups(read_table(spark, data_dir, "citations"))

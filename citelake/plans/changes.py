@@ -1,0 +1,94 @@
+"""What the staged rows would change in the store, before anything is merged."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.sql import literals
+from citelake.operators.dedupe import keep_last
+from citelake.operators.joins import narrowed_to
+from citelake.plans.layout import Layout
+from citelake.schema import RECORD_FIELDS
+from citelake.sources.files import write_and_read_days
+from citelake.sources.tables import read_table
+
+_FIELDS = [name for name in RECORD_FIELDS if name != "uid"]
+_FIELD_NAMES = f"array({literals(_FIELDS)})"
+_CONTENT = f"struct({', '.join(_FIELDS)})"
+_EFFECTS = ("erased", "filled", "altered", "same")
+
+# What replacing the record ``old`` by ``new`` does to each field, in record order.
+_FIELD_EFFECTS = "array({})".format(
+    ", ".join(
+        f"""CASE WHEN old.{name} <=> new.{name} THEN 'same' WHEN new.{name} IS NULL THEN 'erased'
+                 WHEN old.{name} IS NULL THEN 'filled' ELSE 'altered' END"""
+        for name in _FIELDS
+    )
+)
+
+
+def change_feed(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each staged row, whether it is an ``insert``, an ``update`` or the ``same``, and where.
+
+    A row is compared with its uid's previous staged row, or else with the stored one. Rows whose
+    uid is null or repeated within their batch have no defined effect and are left out.
+    """
+    keyed = staged.where("uid IS NOT NULL").selectExpr("ds", "uid", f"{_CONTENT} AS new")
+    repeated = keyed.groupBy("ds", "uid").count().where("count > 1")
+    used = keep_last(keyed, ["ds", "uid"], ["ds"]).join(repeated, ["ds", "uid"], "left_anti")
+    held = narrowed_to(stored, staged, ["uid"], staged.count())
+    changed = f"filter({_FIELD_NAMES}, (name, i) -> effects[i] <> 'same')"
+    return (
+        used.selectExpr("*", "lag(new) OVER (PARTITION BY uid ORDER BY ds) AS staged_before")
+        .join(held.selectExpr("uid", f"{_CONTENT} AS held"), "uid", "left")
+        .selectExpr("ds", "uid", "new", "coalesce(staged_before, held) AS old")
+        .selectExpr("ds", "uid", f"IF(old IS NULL, NULL, {_FIELD_EFFECTS}) AS effects")
+        .selectExpr("*", f"array_join({changed}, ',') AS changed_fields")
+        .selectExpr(
+            "ds",
+            "uid",
+            """CASE WHEN effects IS NULL THEN 'insert' WHEN changed_fields = '' THEN 'same'
+                    ELSE 'update' END AS change""",
+            "changed_fields",
+            "coalesce(array_size(filter(effects, effect -> effect = 'erased')), 0) AS n_nulled",
+        )
+    )
+
+
+def overwrite_counts(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per column, how many stored values the staged rows would erase, fill, alter or leave.
+
+    Both sides of the join come straight from their scans, so adaptive execution splits a uid that
+    is staged very often.
+    """
+    held = narrowed_to(stored, staged, ["uid"], staged.count())
+    patterns = (
+        staged.selectExpr("uid", f"{_CONTENT} AS new")
+        .join(held.selectExpr("uid", f"{_CONTENT} AS old"), "uid")
+        .selectExpr(f"{_FIELD_EFFECTS} AS effects")
+        .groupBy("effects")
+        .agg(F.expr("count(*) AS n"))
+    )
+    no_pairs = staged.sparkSession.sql(
+        f"SELECT array_repeat('same', {len(_FIELDS)}) AS effects, 0L AS n"
+    )
+    return (
+        patterns.unionByName(no_pairs)
+        .selectExpr("n", f"inline(arrays_zip({_FIELD_NAMES}, effects)) AS (column_name, effect)")
+        .groupBy("column_name")
+        .agg(*(F.expr(f"sum(IF(effect = '{kind}', n, 0)) AS n_{kind}") for kind in _EFFECTS))
+    )
+
+
+def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write, by run day, what each staged row would change in the store, and return it."""
+    staged = read_table(spark, data_dir, "staged_citations")
+    feed = change_feed(staged, read_table(spark, data_dir, "citations"))
+    return write_and_read_days(feed, Layout.at(spark, out_dir).folder("change-feed"), staged)
+
+
+def null_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many stored values the staged rows would erase, fill or alter."""
+    staged = read_table(spark, data_dir, "staged_citations")
+    return overwrite_counts(staged, read_table(spark, data_dir, "citations"))

@@ -1,0 +1,195 @@
+"""The cleaning rules applied to the delivered copies one at a time, and what each rule costs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.dates import readable_date
+from citelake.functions.records import IS_DATED
+from citelake.functions.sql import count_true, matches, names_where
+from citelake.functions.text import uid_number
+from citelake.operators.cleaning import clean
+from citelake.operators.dedupe import drop_repeats, keep_last, last_copy_per_day, with_valid_uid
+from citelake.operators.joins import salted_join
+from citelake.schema import DATE_FIELDS, OPTIONAL_DATES, RECORD_FIELDS, REQUIRED_DATES, TEXT_FIELDS
+from citelake.sources.tables import read_table
+
+
+def last_copies(copies: DataFrame) -> DataFrame:
+    """The last copy of each run day and exact uid text, raw, with how many copies there were.
+
+    The copies are counted on three narrow columns. Both sides are grouped by the same non-null key,
+    so joining them does not shuffle the records a second time.
+    """
+    keyed = copies.selectExpr("*", "coalesce(concat('=', uid), '') AS uid_key")
+    counts = keyed.groupBy("ds", "uid_key").agg(F.expr("count(DISTINCT copy_id) AS n_copies"))
+    return (
+        keep_last(keyed, ["ds", "uid_key"], ["copy_id"])
+        .join(counts, ["ds", "uid_key"])
+        .selectExpr("copy_id", "ds", "n_copies", *RECORD_FIELDS)
+    )
+
+
+def typed_dates(copies: DataFrame) -> DataFrame:
+    """Each copy's five dates as timestamps, null where unreadable, and whether it is dated."""
+    dates = clean(copies.selectExpr("copy_id", *DATE_FIELDS)).distinct()
+    return dates.selectExpr("*", f"{IS_DATED} AS is_dated")
+
+
+def optional_date_failures(copies: DataFrame) -> DataFrame:
+    """Per run day and optional date column, how many values are blank, readable or neither.
+
+    The load turns a failed value into null and keeps the record, so this is where it shows.
+    """
+    narrow = copies.selectExpr("copy_id", "ds", "uid", *OPTIONAL_DATES)
+    return (
+        keep_last(narrow, ["ds", "uid"], ["copy_id"])
+        .unpivot(["ds", "copy_id"], list(OPTIONAL_DATES), "column_name", "text")
+        .selectExpr(
+            "*",
+            f"""CASE WHEN text IS NULL OR trim(text) = '' THEN 'blank'
+                     WHEN {readable_date("text")} IS NULL THEN 'failed' ELSE 'read' END AS state""",
+        )
+        .groupBy("ds", "column_name")
+        .agg(
+            F.expr("count_if(state = 'blank') AS n_blank"),
+            F.expr("count_if(state = 'read') AS n_readable"),
+            F.expr("count_if(state = 'failed') AS n_failed"),
+            F.expr("count_if(state = 'failed') = 0 AS converts"),
+            F.expr("min_by(text, copy_id) FILTER (WHERE state = 'failed') AS first_failed"),
+        )
+    )
+
+
+def undated_rejects(copies: DataFrame) -> DataFrame:
+    """The last copies that the date rule drops, the fields to blame, and if a good copy was lost."""
+    bad_fields = names_where({name: f"no_{name}" for name in REQUIRED_DATES})
+    return (
+        clean(copies.selectExpr("copy_id", "ds", "uid AS uid_text", *REQUIRED_DATES))
+        .groupBy("ds", "uid_text")
+        .agg(
+            F.expr("max(copy_id) AS copy_id"),
+            F.expr(f"bool_or({IS_DATED}) AS had_dated_copy"),
+            *(F.expr(f"max_by({name} IS NULL, copy_id) AS no_{name}") for name in REQUIRED_DATES),
+        )
+        .where(" OR ".join(f"no_{name}" for name in REQUIRED_DATES))
+        .selectExpr(
+            "copy_id",
+            "ds",
+            "uid_text",
+            f"array_join({bad_fields}, ',') AS bad_fields",
+            "had_dated_copy",
+        )
+    )
+
+
+def normalized_text(copies: DataFrame) -> DataFrame:
+    """Each copy's text fields with the missing marks made null, and how many there were."""
+    n_filled = count_true(f"{name} IS NOT NULL" for name in TEXT_FIELDS)
+    texts = drop_repeats(copies.selectExpr("copy_id", *TEXT_FIELDS), "copy_id")
+    return clean(texts.selectExpr("*", f"{n_filled} AS n_before")).selectExpr(
+        "* EXCEPT (n_before)", f"n_before - {n_filled} AS n_nulled"
+    )
+
+
+def uid_problems(copies: DataFrame) -> DataFrame:
+    """Each copy's uid as a number, and the ``problem`` that would break the store's key.
+
+    Two texts of one run day collide if they differ but stand for one number, like 7 and 07.
+    """
+    typed = copies.selectExpr("copy_id", "ds", "uid AS uid_text", f"{uid_number('uid')} AS uid")
+    collisions = (
+        typed.where("uid IS NOT NULL")
+        .groupBy("ds", "uid")
+        .agg(F.expr("min(uid_text) <> max(uid_text) AS collides"))
+        .where("collides")
+    )
+    return salted_join(typed.distinct(), collisions, ["ds", "uid"], "left").selectExpr(
+        "copy_id",
+        "uid_text",
+        "uid",
+        f"""CASE WHEN collides THEN 'collides' WHEN uid IS NOT NULL THEN 'none'
+                 WHEN uid_text IS NULL OR trim(uid_text) = '' THEN 'missing'
+                 WHEN {matches("trim(uid_text)", "[0-9]+")} THEN 'too_long'
+                 ELSE 'not_digits' END AS problem""",
+    )
+
+
+def delivery_counts(copies: DataFrame) -> DataFrame:
+    """How often each valid uid was delivered: in rows, copies and days, and at most on one day."""
+    return (
+        with_valid_uid(copies.selectExpr("uid", "ds", "copy_id"))
+        .groupBy("uid", "ds")
+        .agg(F.expr("count(*) AS day_rows"), F.expr("count(DISTINCT copy_id) AS day_copies"))
+        .groupBy("uid")
+        .agg(
+            F.expr("sum(day_rows) AS n_rows"),
+            F.expr("sum(day_copies) AS n_copies"),
+            F.expr("count(*) AS n_days"),
+            F.expr("max(day_copies) AS max_day_copies"),
+            F.expr("min(ds) AS first_ds"),
+            F.expr("max(ds) AS last_ds"),
+        )
+    )
+
+
+def loss_by_journal(copies: DataFrame) -> DataFrame:
+    """Per journal, the records that no day's load accepts, and those that lack only ``epubdate``."""
+    narrow = copies.selectExpr("copy_id", "ds", "uid", "nlmuniqueid", *REQUIRED_DATES)
+    return (
+        clean(last_copy_per_day(narrow))
+        .groupBy("uid")
+        .agg(
+            F.expr("max_by(nlmuniqueid, ds) FILTER (WHERE nlmuniqueid IS NOT NULL) AS last_journal"),
+            F.expr(f"NOT bool_or({IS_DATED}) AS lost"),
+            F.expr("bool_or(pubdate IS NOT NULL AND sortpubdate IS NOT NULL) AS has_other_dates"),
+        )
+        .groupBy(F.expr("coalesce(last_journal, '') AS journal"))
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr("count_if(lost) AS n_lost"),
+            F.expr("count_if(lost AND has_other_dates) AS n_only_epubdate"),
+            F.expr("count_if(lost) / count(*) AS lost_share"),
+        )
+    )
+
+
+def keep_last_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each record's last delivered copy of every run day."""
+    return last_copies(read_table(spark, data_dir, "raw_records"))
+
+
+def parse_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the five loosely spelled dates of every copy as timestamps."""
+    return typed_dates(read_table(spark, data_dir, "raw_records"))
+
+
+def optional_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per run day whether the two optional date columns convert as a whole."""
+    return optional_date_failures(read_table(spark, data_dir, "raw_records"))
+
+
+def reject_undated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that each day's load drops for want of a date, with the cause."""
+    return undated_rejects(read_table(spark, data_dir, "raw_records"))
+
+
+def normalize_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn empty strings and missing marks in the text fields into nulls."""
+    return normalized_text(read_table(spark, data_dir, "raw_records"))
+
+
+def cast_uid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type every copy's uid and expose those that would break the store's key."""
+    return uid_problems(read_table(spark, data_dir, "raw_records"))
+
+
+def uid_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each record was delivered, in all and within a day."""
+    return delivery_counts(read_table(spark, data_dir, "raw_records"))
+
+
+def date_filter_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per journal how many records never reach the store because of the date rule."""
+    return loss_by_journal(read_table(spark, data_dir, "raw_records"))

@@ -1,0 +1,74 @@
+"""Looking into the daily CSV files."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.list_literals import list_literal
+from citelake.functions.sql import count_true
+from citelake.functions.text import without_missing_mark
+from citelake.operators.cleaning import clean
+from citelake.operators.dedupe import top_per_group
+from citelake.schema import LIST_TYPES
+from citelake.sources.daily_csv import IS_WELL_FORMED, split_lines, well_formed_records
+from citelake.sources.tables import of_days, read_for_parsing, read_table, run_days
+
+
+def count_distinct_uids(records: DataFrame, days: Sequence[date]) -> DataFrame:
+    """One row: how many rows these run days have together, and how many distinct valid uids."""
+    first, last = (f"DATE '{pick(days)}'" if days else "date(NULL)" for pick in (min, max))
+    return clean(of_days(records, days).selectExpr("uid")).selectExpr(
+        f"{first} AS first_ds",
+        f"{last} AS last_ds",
+        "count(*) AS n_lines",
+        "count(DISTINCT uid) AS distinct_uids",
+    )
+
+
+def typed_lists(lines: DataFrame) -> DataFrame:
+    """The nine lists of every well-formed line, typed. A broken one is null and is counted."""
+    texts = clean(well_formed_records(lines, ["uid", *LIST_TYPES]))
+    parsed = texts.selectExpr(
+        "line_id",
+        "uid",
+        *(f"{list_literal(name, kind)} AS {name}" for name, kind in LIST_TYPES.items()),
+        count_true(f"{without_missing_mark(name)} IS NOT NULL" for name in LIST_TYPES)
+        + " AS n_given",
+    )
+    n_read = count_true(f"{name} IS NOT NULL" for name in LIST_TYPES)
+    return parsed.selectExpr("* EXCEPT (n_given)", f"n_given - {n_read} AS n_broken")
+
+
+def first_rows(lines: DataFrame, limit: int = 5) -> DataFrame:
+    """The first well-formed lines of each day and the day's size. Only those shown are parsed."""
+    well_formed = lines.where(IS_WELL_FORMED)
+    sizes = well_formed.groupBy("ds").agg(F.expr("count(*) AS day_rows"))
+    shown = ("uid", "pubdate", "source", "title")
+    heads = top_per_group(well_formed, ["ds"], ["line_id"], limit, "place")
+    return (
+        clean(split_lines(heads, shown))
+        .join(sizes, "ds")
+        .selectExpr("ds", "place - 1 AS row_no", "line_id", *shown, "day_rows")
+    )
+
+
+def distinct_ids_three_days(
+    spark: SparkSession, data_dir: str, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Count the distinct records in the CSV files of some run days, by default the latest three."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return count_distinct_uids(well_formed_records(lines, ["uid"]), days or run_days(lines)[-3:])
+
+
+def parse_list_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the list columns of the daily CSV files back into typed nested lists."""
+    return typed_lists(read_for_parsing(spark, data_dir, "csv_lines"))
+
+
+def preview_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first five records and the size of each daily CSV file."""
+    return first_rows(read_table(spark, data_dir, "csv_lines"))

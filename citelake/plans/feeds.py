@@ -1,0 +1,101 @@
+"""The health of the feeds: uncovered days, redundant searches and unusual volumes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.operators.pairs import co_occurrences
+from citelake.plans.requests import active_spans, listed_uids
+from citelake.runtime import checkpoint
+from citelake.sources.responses import usable_searches
+from citelake.sources.tables import read_for_parsing, read_table
+
+
+def coverage_gaps(feeds: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each feed's runs of modification days that no complete search covered.
+
+    A search covers the two days before its run day. Gaps are the spaces between a feed's covered
+    days, fenced by the day before the first it owes and the day after the last.
+    """
+    covered = (
+        usable_searches(searches)
+        .where("NOT truncated")
+        .selectExpr("feed_id", "explode(array(date_sub(ds, 2), date_sub(ds, 1))) AS day")
+        .groupBy("feed_id")
+        .agg(F.expr("sort_array(collect_set(day)) AS days"))  # at most one item per calendar day
+    )
+    owed = "filter(coalesce(days, array()), day -> day > day_before AND day < last_run_day)"
+    gaps = """transform(posts, (post, i) -> named_struct(
+        'gap_start', date_add(post, 1), 'gap_end', date_sub(get(posts, i + 1), 1)))"""
+    return (
+        active_spans(feeds, searches)
+        .selectExpr("feed_id", "date_sub(start_date, 3) AS day_before", "last_run_day")
+        .join(covered, "feed_id", "left")
+        .selectExpr("feed_id", f"concat(array(day_before), {owed}, array(last_run_day)) AS posts")
+        .selectExpr("feed_id", f"inline({gaps})")
+        .where("gap_start <= gap_end")
+        .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS n_days")
+    )
+
+
+def overlaps(searches: DataFrame) -> DataFrame:
+    """The pairs of feeds that list some of the same records, with their Jaccard similarity."""
+    listed = checkpoint(listed_uids(searches).selectExpr("feed_id", "uid").distinct())
+    sizes = listed.groupBy("feed_id").count()
+    pairs = co_occurrences(
+        listed.selectExpr("*", "1L AS n_shared"), "uid", "feed_id", {"n_shared": "sum"}
+    )
+    for side in "ab":
+        pairs = pairs.join(sizes.toDF(side, f"n_{side}"), side)
+    return pairs.selectExpr(
+        "a AS feed_a",
+        "b AS feed_b",
+        "n_a",
+        "n_b",
+        "n_shared",
+        "n_shared / (n_a + n_b - n_shared) AS jaccard",
+    )
+
+
+def daily_hits(searches: DataFrame) -> DataFrame:
+    """Each feed's ``found_count`` per run day, by its last usable search, where that gives one."""
+    return (
+        usable_searches(searches)
+        .groupBy("feed_id", "ds")
+        .agg(F.expr("max_by(found_count, search_id) AS found_count"))
+        .where("found_count IS NOT NULL")
+    )
+
+
+def volume_anomalies(searches: DataFrame, min_days: int = 7, threshold: int = 5) -> DataFrame:
+    """The days on which a feed's hit count is far from its median, in median absolute deviations.
+
+    Medians keep a burst from hiding itself by widening the norm. A feed has one row per run day.
+    """
+    feed = "OVER (PARTITION BY feed_id)"
+    distance = "abs(found_count - median_count)"
+    return (
+        daily_hits(searches)
+        .selectExpr("*", f"median(found_count) {feed} AS median_count", f"count(*) {feed} AS n_days")
+        .where(f"n_days >= {min_days}")
+        .selectExpr("* EXCEPT (n_days)", f"median({distance}) {feed} AS mad")
+        .where(f"{distance} > {threshold} * greatest(mad, 1)")
+        .selectExpr("*", "IF(found_count > median_count, 'high', 'low') AS direction")
+    )
+
+
+def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the modification days that no complete search covered."""
+    feeds = read_table(spark, data_dir, "feeds")
+    return coverage_gaps(feeds, read_table(spark, data_dir, "search_responses"))
+
+
+def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure which feeds fetch the same records, to spot redundant searches."""
+    return overlaps(read_for_parsing(spark, data_dir, "search_responses"))
+
+
+def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag run days on which a feed's hit count jumps or collapses against its own norm."""
+    return volume_anomalies(read_for_parsing(spark, data_dir, "search_responses"))

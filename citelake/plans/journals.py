@@ -1,0 +1,128 @@
+"""Reports by journal. A journal's records are always counted before they are brought together."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.records import has_pubtype, milestone, team
+from citelake.functions.sql import computed_once
+from citelake.plans.layout import Layout
+from citelake.runtime import checkpoint
+from citelake.sources.tables import read_table
+
+_DESCRIPTIONS = ("source", "fulljournalname", "issn", "essn")
+
+
+def directory(citations: DataFrame) -> DataFrame:
+    """One row per journal, with the most frequent spelling of each name and serial number."""
+    usual = "min(struct(-n AS rarity, value)) FILTER (WHERE field = '{0}' AND value <> '')"
+    return (
+        _in_journals(citations)
+        .unpivot(["journal", "pubdate"], list(_DESCRIPTIONS), "field", "value")
+        .groupBy("journal", "field", "value")
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(pubdate) AS earliest"),
+            F.expr("max(pubdate) AS latest"),
+        )
+        .groupBy("journal")
+        .agg(
+            *(F.expr(f"({usual.format(name)}).value AS {name}") for name in _DESCRIPTIONS),
+            F.expr("count_if(field = 'source' AND value <> '') AS n_spellings"),
+            F.expr("sum(n) FILTER (WHERE field = 'source') AS n_records"),
+            F.expr("min(earliest) AS first_pubdate"),
+            F.expr("max(latest) AS last_pubdate"),
+        )
+    )
+
+
+def output_rollup(citations: DataFrame) -> DataFrame:
+    """Records, reviews and distinct authors by journal, year and month, with subtotals.
+
+    A record becomes one row per author, and only the first of them counts as the record.
+    """
+    return (
+        _in_journals(citations)
+        .where("sortpubdate IS NOT NULL")
+        .selectExpr(
+            "journal",
+            "year(sortpubdate) AS year",
+            "month(sortpubdate) AS month",
+            f"{has_pubtype('Review Article')} AS is_review",
+            f"posexplode_outer({team()}) AS (place, name)",
+        )
+        .rollup("journal", "year", "month")
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS n_records"),
+            F.expr("count_if(coalesce(place, 0) = 0 AND is_review) AS n_reviews"),
+            F.expr("count(DISTINCT name) AS n_authors"),
+        )
+        .where("n_records > 0")
+        .selectExpr(
+            """CASE WHEN journal IS NULL THEN 'total' WHEN year IS NULL THEN 'journal'
+                    WHEN month IS NULL THEN 'year' ELSE 'month' END AS level""",
+            "coalesce(journal, '') AS journal",
+            "coalesce(year, 0) AS pub_year",
+            "coalesce(month, 0) AS pub_month",
+            "n_records",
+            "n_reviews",
+            "n_authors",
+        )
+    )
+
+
+def review_lags(citations: DataFrame) -> DataFrame:
+    """Per journal, the days from receipt to acceptance: mean, exact median and 90th percentile.
+
+    Lags are whole days, so quantiles and ranks come from histograms, whose size is limited by the
+    calendar and not by the number of records or journals.
+    """
+    lag = f"datediff({milestone('accepted')}, {milestone('received')})"
+    journals = checkpoint(
+        _in_journals(citations)
+        .selectExpr("journal", computed_once(lag, "lag"))
+        .where("lag >= 0")
+        .groupBy("journal", "lag")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr(
+            "*",
+            "sum(n) OVER (PARTITION BY journal ORDER BY lag) AS so_far",
+            "sum(n) OVER (PARTITION BY journal) AS total",
+        )
+        .groupBy("journal")
+        .agg(
+            F.expr("sum(n) AS n_records"),
+            F.expr("sum(n * lag) / sum(n) AS mean_days"),
+            F.expr("min(lag) FILTER (WHERE 2 * so_far >= total) AS median_days"),
+            F.expr("min(lag) FILTER (WHERE 10 * so_far >= 9 * total) AS p90_days"),
+        )
+    )
+    ranks = (
+        journals.groupBy("median_days")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("median_days", "sum(n) OVER (ORDER BY median_days) - n + 1 AS speed_rank")
+    )
+    return journals.join(F.broadcast(ranks), "median_days").selectExpr(
+        *journals.columns, "speed_rank"
+    )
+
+
+def journal_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return one row per journal, with its usual names and serial numbers."""
+    journals = directory(read_table(spark, data_dir, "citations"))
+    return Layout.at(spark, out_dir).table("journals").replace(journals)
+
+
+def journal_output_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count publications by journal, year and month, with subtotals."""
+    return output_rollup(read_table(spark, data_dir, "citations"))
+
+
+def journal_review_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per journal how long manuscripts take from receipt to acceptance."""
+    return review_lags(read_table(spark, data_dir, "citations"))
+
+
+def _in_journals(citations: DataFrame) -> DataFrame:
+    return citations.where("nlmuniqueid <> ''").withColumnRenamed("nlmuniqueid", "journal")

@@ -1,0 +1,48 @@
+"""Where the jobs keep what they write."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from citelake.runtime import fresh_folder
+from citelake.sources.snapshots import SnapshotTable
+
+RAW_FOLDER = "raw-data"
+CSV_FOLDER = "transformed-data"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The folders under one output root, which may be any path or URI that Spark can write to."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, out_dir: str | None) -> Layout:
+        """The layout under ``out_dir``, or under a new folder in the shared folder."""
+        return cls(spark, (out_dir or fresh_folder(spark, "output")).rstrip("/"))
+
+    @property
+    def raw(self) -> str:
+        """Response bodies as they came, by run day."""
+        return self.folder(RAW_FOLDER)
+
+    @property
+    def csv(self) -> str:
+        """De-duplicated, dated records as CSV, by run day."""
+        return self.folder(CSV_FOLDER)
+
+    def quarantine(self, kind: str) -> str:
+        """Rejected input of one kind, kept unchanged for inspection."""
+        return self.folder(f"quarantine/{kind}")
+
+    def table(self, name: str) -> SnapshotTable:
+        """A table whose content is replaced all or nothing."""
+        return SnapshotTable(self.spark, self.folder(name))
+
+    def folder(self, name: str) -> str:
+        """Any other folder under the root."""
+        return f"{self.root}/{name}"

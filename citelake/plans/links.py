@@ -1,0 +1,95 @@
+"""Following the links between records: citations, retractions and updates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.records import link_targets
+from citelake.operators.dedupe import top_per_group
+from citelake.operators.forest import climb_to_roots
+from citelake.operators.joins import salted_join
+from citelake.operators.pagerank import page_rank
+from citelake.runtime import checkpoint
+from citelake.sources.tables import read_table
+
+
+def resolved_links(citations: DataFrame, relation: str, *carried: str) -> DataFrame:
+    """The distinct links of one kind from a ``uid`` to another stored record, its ``target``.
+
+    Both sides of the join come straight from their scans, so adaptive execution splits a target
+    that very many records link to.
+    """
+    links = citations.selectExpr("uid", *carried, f"explode({link_targets(relation)}) AS target")
+    return links.join(citations.selectExpr("uid AS target"), "target", "left_semi")
+
+
+def retraction_impact(citations: DataFrame) -> DataFrame:
+    """Each retracted record's first notice, and how many records cite it, in all and afterwards."""
+    notices = resolved_links(citations, "retracts", "epubdate")
+    first_notices = top_per_group(notices, ["target"], ["epubdate NULLS LAST", "uid"], 1, "place")
+    retracted = checkpoint(
+        first_notices.selectExpr("target", "uid AS notice_uid", "epubdate AS retracted_at")
+    )
+    cites = citations.selectExpr("uid", "epubdate", f"explode({link_targets('cites')}) AS target")
+    return (
+        salted_join(cites, retracted, ["target"])
+        .unionByName(retracted, allowMissingColumns=True)
+        .groupBy("target", "notice_uid", "retracted_at")
+        .agg(
+            F.expr("count(uid) AS n_citing"), F.expr("count_if(epubdate > retracted_at) AS n_after")
+        )
+        .withColumnRenamed("target", "uid")
+    )
+
+
+def influence(citations: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each record's PageRank in the citation graph, and how many stored records cite it."""
+    edges = resolved_links(citations, "cites").selectExpr("uid AS source", "target")
+    ranks = page_rank(citations.selectExpr("uid AS node"), edges, iterations, damping)
+    return ranks.selectExpr("node AS uid", "score", "in_degree AS n_citing")
+
+
+def update_families(citations: DataFrame) -> DataFrame:
+    """For records that update or are updated: parent, original, depth and the newest edition.
+
+    A record's parent is the highest stored uid below its own that it updates.
+    """
+    parents = (
+        resolved_links(citations, "updates")
+        .where("target < uid")
+        .groupBy(F.expr("uid AS node"))
+        .agg(F.expr("max(target) AS parent"))
+    )
+    editions = climb_to_roots(parents)
+    families = editions.groupBy("root").agg(
+        F.expr("max(node) AS newest_uid"), F.expr("count(*) + 1 AS family_size")
+    )
+    originals = families.selectExpr("*", "root AS node", "0 AS depth")
+    return (
+        salted_join(editions, families, ["root"])
+        .unionByName(originals, allowMissingColumns=True)
+        .selectExpr(
+            "node AS uid",
+            "parent AS parent_uid",
+            "root AS root_uid",
+            "depth",
+            "newest_uid",
+            "family_size",
+        )
+    )
+
+
+def cites_after_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List retracted records and count the records that still cited them afterwards."""
+    return retraction_impact(read_table(spark, data_dir, "citations"))
+
+
+def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the stored records by their influence in the citation graph."""
+    return influence(read_table(spark, data_dir, "citations"))
+
+
+def update_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each updated review back to its original and forward to its newest edition."""
+    return update_families(read_table(spark, data_dir, "citations"))

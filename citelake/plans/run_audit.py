@@ -1,0 +1,169 @@
+"""Did the daily runs get everything they asked for, and where did rows go?"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.dates import readable_date
+from citelake.functions.json_text import parse_object
+from citelake.functions.text import uid_number
+from citelake.operators.dedupe import keep_last
+from citelake.runtime import checkpoint
+from citelake.schema import REQUIRED_DATES
+from citelake.sources import responses as bodies
+from citelake.sources.tables import read_for_parsing
+
+
+def judge_runs(searches: DataFrame, responses: DataFrame) -> DataFrame:
+    """A ``verdict`` on each feed's run day, by its last search and the first thing that went wrong.
+
+    In order: ``search_failed``, ``empty``, ``fetch_failed`` if a chunk has no readable response,
+    ``check_failed`` if the batch has a null or repeated uid, else ``ok``.
+    """
+    runs = (
+        bodies.read_searches(searches)
+        .groupBy("feed_id", "ds")
+        .agg(
+            F.expr("count(*) AS n_calls"),
+            F.expr("max(search_id) AS search_id"),
+            F.expr(f"max_by({bodies.requests_needed('n_ids')}, search_id) AS n_chunks"),
+        )
+    )
+    outlines = _outlines(responses)
+    answered = outlines.where("copies IS NOT NULL").selectExpr("search_id", "chunk_no")
+    batches = (
+        _last_copies(outlines, "search_id")
+        .where("dated")
+        .selectExpr("search_id", f"{uid_number('uid')} AS uid")
+        .groupBy("search_id")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT uid) AS n_uids"))
+    )
+    return (
+        runs.join(_first_unanswered_chunk(answered), "search_id", "left")
+        .join(batches, "search_id", "left")
+        .selectExpr(
+            "*",
+            """CASE WHEN n_chunks IS NULL THEN 'search_failed' WHEN n_chunks = 0 THEN 'empty'
+                    WHEN coalesce(first_unanswered, 0) < n_chunks THEN 'fetch_failed'
+                    WHEN n_uids < n_rows THEN 'check_failed' ELSE 'ok' END AS verdict""",
+        )
+        .selectExpr(
+            "feed_id",
+            "ds",
+            "n_calls",
+            "search_id",
+            "verdict",
+            "IF(verdict IN ('check_failed', 'ok'), coalesce(n_rows, 0), NULL) AS batch_rows",
+        )
+    )
+
+
+def stage_counts(searches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each run day's rows at every stage, from the hits that searches found to dated records."""
+    usable = bodies.usable_searches(searches).drop("ids")
+    outlines = _outlines(responses)
+    stages = [
+        keep_last(usable, ["feed_id", "ds"], ["search_id"]).selectExpr(
+            "ds", "found_count AS n_found", "n_ids AS n_listed"
+        ),
+        outlines.selectExpr("response_id", "ds", "array_size(copies) AS n_copies")
+        .distinct()
+        .selectExpr("ds", "1 AS n_responses", "int(n_copies IS NULL) AS n_unreadable", "n_copies"),
+        _last_copies(outlines, "ds").selectExpr("ds", "1 AS n_kept", "int(dated) AS n_dated"),
+    ]
+    counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stages)
+    return counted.groupBy("ds").agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counted.columns[1:])
+    )
+
+
+def reconcile_fetches(searches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per usable search, how many listed ids were delivered, refused or missed, and what else came.
+
+    Listed ids and delivered entries meet in one aggregation by search and id, so each body is read
+    once and a search with very many entries is spread over all tasks.
+    """
+    listed = bodies.usable_searches(searches).selectExpr(
+        "search_id", "feed_id", "ds", "truncated", "explode_outer(ids) AS id"
+    )
+    entries = bodies.entry_rows(responses.selectExpr("search_id", "body")).selectExpr(
+        "search_id", "entry_name AS id", f"NOT {bodies.IS_ERROR_COPY} AS delivered"
+    )
+    of_search = [F.expr(f"max({name}) AS {name}") for name in ("feed_id", "ds", "truncated")]
+    return (
+        listed.unionByName(entries, allowMissingColumns=True)
+        .groupBy("search_id", "id")
+        .agg(*of_search, F.expr("bool_or(delivered) AS delivered"))
+        .selectExpr("*", "feed_id IS NOT NULL AND id IS NOT NULL AS listed")
+        .groupBy("search_id")
+        .agg(
+            *of_search,
+            F.expr("count_if(listed) AS n_listed"),
+            F.expr("count_if(listed AND delivered) AS n_delivered"),
+            F.expr("count_if(listed AND NOT delivered) AS n_error"),
+            F.expr("count_if(listed AND delivered IS NULL) AS n_missing"),
+            F.expr("count_if(feed_id IS NULL) AS n_unrequested"),
+        )
+        .where("feed_id IS NOT NULL")
+        .selectExpr("* EXCEPT (truncated)", "n_delivered = n_listed AND NOT truncated AS complete")
+    )
+
+
+def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every feed's daily run strictly: HTTP errors, bad bodies and failed checks stop it."""
+    return judge_runs(*_searches_and_responses(spark, data_dir))
+
+
+def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each run day's rows at every stage, from search hits to dated records."""
+    return stage_counts(*_searches_and_responses(spark, data_dir))
+
+
+def fetch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for every search that the summaries delivered are the ones it listed."""
+    return reconcile_fetches(*_searches_and_responses(spark, data_dir))
+
+
+def _searches_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    searches = read_for_parsing(spark, data_dir, "search_responses")
+    return searches, read_for_parsing(spark, data_dir, "summary_responses")
+
+
+def _outlines(responses: DataFrame) -> DataFrame:
+    """Each body boiled down to ``copies``: their uid text and whether they are dated.
+
+    That is a hundredth of its size, and is kept so that several aggregations share one parse.
+    """
+    fields = ",".join(f"{name}:string" for name in ("uid", *REQUIRED_DATES))
+    dated = " AND ".join(f"{readable_date(f'r.{name}')} IS NOT NULL" for name in REQUIRED_DATES)
+    records = f"transform({bodies.members()}, entry -> {parse_object('entry.value', fields)})"
+    copies = f"transform({records}, r -> named_struct('uid', r.uid, 'dated', {dated}))"
+    return checkpoint(
+        responses.selectExpr("response_id", "search_id", "ds", "chunk_no", f"{copies} AS copies")
+    )
+
+
+def _last_copies(outlines: DataFrame, within: str) -> DataFrame:
+    copies = outlines.selectExpr(within, "response_id", "posexplode(copies) AS (entry_no, copy)")
+    flat = copies.selectExpr(within, "response_id", "entry_no", "copy.*")
+    return keep_last(flat, [within, "uid"], ["response_id", "entry_no"])
+
+
+def _first_unanswered_chunk(answered: DataFrame) -> DataFrame:
+    """Per search, the least chunk number from 0 up that has no answer.
+
+    That is 0 or the successor of an answered chunk, so those are the only candidates.
+    """
+    candidates = "stack(3, bigint(chunk_no), true, chunk_no + 1L, false, 0L, false)"
+    return (
+        answered.where("chunk_no >= 0")
+        .selectExpr("search_id", f"{candidates} AS (candidate, is_answered)")
+        .groupBy("search_id", "candidate")
+        .agg(F.expr("bool_or(is_answered) AS is_answered"))
+        .where("NOT is_answered")
+        .groupBy("search_id")
+        .agg(F.expr("min(candidate) AS first_unanswered"))
+    )

@@ -1,0 +1,123 @@
+"""Answers from small summaries, where exact ones would need a row per uid, lag or name."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.records import milestone, team
+from citelake.functions.sql import computed_once
+from citelake.operators import bloom
+from citelake.operators.dedupe import drop_repeats, with_valid_uid
+from citelake.operators.upsert import upsert
+from citelake.plans.layout import Layout
+from citelake.runtime import checkpoint
+from citelake.sources.snapshots import SnapshotTable
+from citelake.sources.tables import read_table
+
+# 2^15 registers take 16 KB and estimate within 0.6 percent (one standard deviation).
+_HLL_REGISTER_BITS = 15
+# Quantiles are off by at most one part in this many, in rank.
+_QUANTILE_ACCURACY = 2000
+
+
+def daily_uid_sketches(copies: DataFrame) -> DataFrame:
+    """One HyperLogLog ``sketch`` of the valid uids per run day."""
+    uids = with_valid_uid(copies.selectExpr("ds", "uid"))
+    return uids.groupBy("ds").agg(F.expr(f"hll_sketch_agg(uid, {_HLL_REGISTER_BITS}) AS sketch"))
+
+
+def distinct_uids_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct uids per day, per week and in all, from the daily sketches alone."""
+    periods = "stack(3, 'day', ds, 'week', date_sub(ds, weekday(ds)), 'all', NULL)"
+    return (
+        sketches.selectExpr("*", f"{periods} AS (grain, start)")
+        .groupBy("grain", "start")
+        .agg(
+            F.expr("coalesce(start, min(ds)) AS period_start"),
+            F.expr("count(*) AS n_days"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_uids"),
+        )
+        .drop("start")
+    )
+
+
+def publication_wait(citations: DataFrame) -> DataFrame:
+    """Estimated quantiles of the days from acceptance to online publication, by year and overall."""
+    lag = f"datediff(date(epubdate), {milestone('accepted')})"
+    quantiles = f"percentile_approx(lag, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    return (
+        citations.selectExpr("epubdate", computed_once(lag, "lag"))
+        .where("lag IS NOT NULL")
+        .selectExpr("lag", "explode(array(string(year(epubdate)), 'all')) AS period")
+        .groupBy("period")
+        .agg(F.expr("count(*) AS n_records"), F.expr(f"{quantiles} AS q"))
+        .selectExpr("period", "n_records", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+    )
+
+
+def frequent_names(copies: DataFrame, one_in: int = 500) -> DataFrame:
+    """The names that make up at least one in ``one_in`` of all author mentions.
+
+    A Misra-Gries summary with twice that many counters finds every such name and some others.
+    Only these candidates are then counted, so the reported counts happen to be exact.
+    """
+    teams = drop_repeats(copies.selectExpr("copy_id", f"{team()} AS names"), "copy_id")
+    mentions = checkpoint(teams).selectExpr("explode(names) AS name")
+    (candidates,) = mentions.stat.freqItems(["name"], 0.5 / one_in).first()
+    counted = f"IF(name IN ({literals(['', *candidates])}), name, NULL) AS name"
+    return (
+        mentions.groupBy(F.expr(counted))
+        .agg(F.expr("count(*) AS approx_mentions"))
+        # One row per candidate, and one for all other names together.
+        .selectExpr("*", "sum(approx_mentions) OVER () AS n_mentions")
+        .where(f"name IS NOT NULL AND approx_mentions * {one_in} >= n_mentions")
+    )
+
+
+def save_uid_filter(citations: DataFrame, table: SnapshotTable) -> None:
+    """Publish a Bloom filter of the store's uids."""
+    n_blocks = bloom.blocks_for(citations.count())
+    blocks = bloom.build_filter(citations, "uid", n_blocks)
+    table.publish(table.current(), blocks.schema, [table.write(blocks)], {"n_blocks": n_blocks})
+
+
+def screen_uids(copies: DataFrame, table: SnapshotTable) -> DataFrame:
+    """Each delivered uid with its number of copies, and whether the saved filter may hold it."""
+    delivered = (
+        with_valid_uid(copies.selectExpr("uid", "copy_id"))
+        .groupBy("uid")
+        .agg(F.expr("count(DISTINCT copy_id) AS n_copies"))
+    )
+    saved = table.current()
+    return bloom.probe_filter(
+        delivered, "uid", table.read(saved), saved.notes["n_blocks"], "maybe_known"
+    )
+
+
+def approx_distinct_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save a small summary per run day, and estimate distinct records per period from all saved."""
+    sketches = daily_uid_sketches(read_table(spark, data_dir, "raw_records"))
+    saved = Layout.at(spark, out_dir).table("uid-sketches")
+    if saved.current():
+        sketches = upsert(saved.read(), checkpoint(sketches), ["ds"])
+    return distinct_uids_by_period(saved.replace(sketches))
+
+
+def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the median and tail of the wait from acceptance to online publication."""
+    return publication_wait(read_table(spark, data_dir, "citations"))
+
+
+def approx_frequent_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the author names that dominate the deliveries, without a count for every name."""
+    return frequent_names(read_table(spark, data_dir, "raw_records"))
+
+
+def approx_known_uid_screen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Screen delivered uids against a compact summary of the store, to find the sure inserts."""
+    table = Layout.at(spark, out_dir).table("uid-filter")
+    save_uid_filter(read_table(spark, data_dir, "citations"), table)
+    return screen_uids(read_table(spark, data_dir, "raw_records"), table)

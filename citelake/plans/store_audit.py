@@ -1,0 +1,133 @@
+"""The quality of the stored records: column profiles, contradictions and duplicates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
+
+from citelake.functions.records import IS_DATED, identifiers, milestone, person_names
+from citelake.functions.sql import computed_once, let, literals, names_where
+from citelake.functions.text import ascii_lower, uid_number
+from citelake.operators.components import connected_components
+from citelake.operators.joins import salted_join
+from citelake.plans.layout import Layout
+from citelake.runtime import checkpoint
+from citelake.sources.tables import read_table
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, empty values, exact distinct values and the greatest length.
+
+    One scan turns the table into (column, value) cells, which are counted before the shuffle.
+    """
+    cells = table.selectExpr(f"posexplode(array({', '.join(map(_cell, table.schema))}))")
+    values = cells.groupBy("pos", "col.value", "col.length").agg(F.expr("count(*) AS n"))
+    every_column = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr(
+        "int(id) AS pos", "0L AS n"
+    )
+    return (
+        values.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("pos")
+        .agg(
+            F.expr("sum(n) AS n_rows"),
+            F.expr("sum(IF(value IS NULL, n, 0)) AS n_null"),
+            F.expr("sum(IF(length = 0, n, 0)) AS n_empty"),
+            F.expr("count(value) AS n_distinct"),
+            F.expr("bigint(max(length)) AS max_length"),
+        )
+        .selectExpr(f"array({literals(table.columns)})[pos] AS column_name", "* EXCEPT (pos)")
+    )
+
+
+def broken_rules(citations: DataFrame) -> DataFrame:
+    """One row per record and consistency ``rule`` that it breaks."""
+    own_uids = f"transform({identifiers('self')}, text -> {uid_number('text')})"
+    rules = {
+        "last_author": "size(names) > 0 AND NOT trim(lastauthor) <=> try_element_at(names, -1)",
+        "first_author": "size(names) > 0 AND NOT trim(sortfirstauthor) <=> get(names, 0)",
+        "self_id": f"array_contains({own_uids}, uid) IS NOT TRUE",
+        "accepted_before_received": f"{milestone('accepted')} < {milestone('received')}",
+        "missing_date": f"NOT {IS_DATED}",
+    }
+    broken = let("names", person_names(), names_where(rules))
+    return citations.selectExpr("uid", f"explode({broken}) AS rule")
+
+
+def crosswalk(citations: DataFrame) -> DataFrame:
+    """Each record's first DOI, PII and archive id, and how many records have that DOI."""
+
+    def first(idtype: str) -> str:
+        return f"get({identifiers(idtype)}, 0)"
+
+    ids = citations.selectExpr(
+        "uid",
+        computed_once(ascii_lower(first("doi")), "doi"),
+        f"{first('pii')} AS pii",
+        f"{first('archive')} AS archive_id",
+    )
+    shared = ids.groupBy("doi").agg(F.expr("count(doi) AS n")).where("n > 1")
+    return salted_join(ids, shared, ["doi"], "left").selectExpr(
+        *ids.columns, "IF(doi IS NULL, 0, coalesce(n, 1)) AS n_same_doi"
+    )
+
+
+def same_work_clusters(citations: DataFrame) -> DataFrame:
+    """The records that chains of shared DOIs and PIIs connect, with their cluster's least uid.
+
+    Each holder of an identifier is tied to its first holder only, so an identifier that many
+    records share gives as many edges as records.
+    """
+    tagged = ", ".join(
+        f"transform({identifiers(kind)}, id -> concat('{kind}:', {ascii_lower('id')}))"
+        for kind in ("doi", "pii")
+    )
+    held = citations.selectExpr("uid", f"explode(array_distinct(concat({tagged}))) AS identifier")
+    shared = (
+        held.groupBy("identifier")
+        .agg(F.expr("min(uid) AS a"), F.expr("count(*) AS n_holders"))
+        .where("n_holders > 1")
+    )
+    edges = salted_join(held, shared, ["identifier"]).where("a <> uid").selectExpr("a", "uid AS b")
+    members = connected_components(edges)
+    clusters = members.groupBy("label").agg(
+        F.expr("min(node) AS cluster_uid"), F.expr("count(*) AS cluster_size")
+    )
+    return salted_join(members, clusters, ["label"]).selectExpr(
+        "node AS uid", "cluster_uid", "cluster_size"
+    )
+
+
+def store_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile all 43 columns of the store: nulls, empties, distinct values and longest value."""
+    return profile_columns(read_table(spark, data_dir, "citations"))
+
+
+def record_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stored records whose derived fields, ids or dates contradict the rest of the record."""
+    return broken_rules(read_table(spark, data_dir, "citations"))
+
+
+def article_id_crosswalk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write and return each record's external identifiers, showing which DOIs are shared."""
+    ids = crosswalk(read_table(spark, data_dir, "citations"))
+    return Layout.at(spark, out_dir).table("article-ids").replace(ids)
+
+
+def duplicate_citation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the records that are one work under different uids."""
+    return same_work_clusters(read_table(spark, data_dir, "citations"))
+
+
+def _cell(column: StructField) -> str:
+    """A value as text that is equal exactly if the values are, and its length if it has one."""
+    name = column.name
+    if isinstance(column.dataType, ArrayType):
+        value, length = f"to_json({name})", f"array_size({name})"
+    elif isinstance(column.dataType, StringType):
+        value, length = name, f"length({name})"
+    else:
+        value, length = f"string({name})", "int(NULL)"
+    return f"named_struct('value', {value}, 'length', {length})"

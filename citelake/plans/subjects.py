@@ -1,0 +1,147 @@
+"""What the stored records are about: term searches, rising words, types and languages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from citelake.functions.records import modification_day
+from citelake.functions.sql import computed_once, let
+from citelake.functions.text import distinct_words
+from citelake.operators.dedupe import top_per_group
+from citelake.operators.joins import salted_join
+from citelake.operators.numbering import number_rows
+from citelake.runtime import scratch_table
+from citelake.sources.responses import MAX_LISTED_IDS
+from citelake.sources.tables import read_table
+
+
+def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
+    """The (``term``, ``uid``) pairs where the title has every word of the term, with ``modified``.
+
+    Each term is looked up by one word, the one that the fewest other terms use, and its other
+    words are then checked within the row. A common word shared by many terms multiplies nothing.
+    """
+    term_words = (
+        feeds.selectExpr("term")
+        .distinct()
+        .selectExpr("term", computed_once(distinct_words("term"), "wanted"))
+        .selectExpr("*", "explode(wanted) AS word")
+    )
+    uses = term_words.groupBy("word").agg(F.expr("count(*) AS n_terms"))
+    rarest_first = ["n_terms", "length(word) DESC", "word"]
+    lookups = top_per_group(salted_join(term_words, uses, ["word"]), ["term"], rarest_first, 1, "no")
+    postings = (
+        citations.selectExpr("uid", "title", computed_once(modification_day(), "modified"))
+        .where("modified IS NOT NULL")
+        .selectExpr("uid", "modified", computed_once(distinct_words("title"), "words"))
+        .selectExpr("*", "explode(words) AS word")
+    )
+    return (
+        salted_join(postings, scratch_table(lookups.select("term", "wanted", "word"), "terms"), ["word"])
+        .where("size(wanted) = 1 OR size(array_except(wanted, words)) = 0")
+        .selectExpr("term", "uid", "modified")
+    )
+
+
+def search_store(feeds: DataFrame, citations: DataFrame, cap: int = MAX_LISTED_IDS) -> DataFrame:
+    """What each term's search finds on each run day: the count and the ``cap`` highest uids."""
+    found = term_matches(feeds, citations).selectExpr(
+        "term", "uid", "explode(array(date_add(modified, 1), date_add(modified, 2))) AS ds"
+    )
+    listed = "CAST(sort_array(collect_list(uid), false) AS array<string>)"
+    return (
+        number_rows(found, ["term", "ds"], [F.desc("uid")], "place")
+        .where(f"place < {cap}")
+        .groupBy("term", "ds")
+        .agg(
+            F.expr("max(group_rows) AS found_count"),
+            F.expr(f"array_join({listed}, ',') AS ids"),
+            F.expr(f"max(group_rows) > {cap} AS truncated"),
+        )
+    )
+
+
+def facet_shares(citations: DataFrame) -> DataFrame:
+    """Each year's share of records per publication type and language, and that of the year before."""
+
+    def labelled(facet: str) -> str:
+        given = f"array_distinct(filter({facet}, label -> label <> ''))"
+        labels = let("labels", given, "IF(size(labels) > 0, labels, array(''))")
+        return f"transform({labels}, label -> named_struct('facet', '{facet}', 'label', label))"
+
+    dated = citations.where("pubdate IS NOT NULL").selectExpr("*", "year(pubdate) AS pub_year")
+    years = _period_sizes(dated, "pub_year")
+    return (
+        dated.selectExpr("pub_year", f"inline(concat({labelled('pubtype')}, {labelled('lang')}))")
+        .groupBy("pub_year", "facet", "label")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("*", f"{_in_period_before('pub_year', 'PARTITION BY facet, label')} AS n_before")
+        .join(years, "pub_year")
+        .selectExpr(
+            "pub_year",
+            "facet",
+            "label",
+            "n AS n_records",
+            "n / total AS share",
+            "coalesce(n_before, 0) / total_before AS share_before",
+        )
+    )
+
+
+def rising_words(citations: DataFrame, top: int = 10, min_titles: int = 3) -> DataFrame:
+    """Each quarter's title words with the highest smoothed lift over the quarter before."""
+    titles = citations.where("title IS NOT NULL AND epubdate IS NOT NULL").selectExpr(
+        "title", "4 * year(epubdate) + quarter(epubdate) - 1 AS quarter_no"
+    )
+    before = _in_period_before("quarter_no", "PARTITION BY word")
+    counts = (
+        titles.selectExpr("quarter_no", f"explode({distinct_words('title')}) AS word")
+        .groupBy("quarter_no", "word")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("*", f"coalesce({before}, 0) AS n_before")
+        .where(f"n >= {min_titles}")
+        .join(_period_sizes(titles, "quarter_no"), "quarter_no")
+        .where("total_before > 0")
+    )
+    # Within a quarter, lift is proportional to this fraction. Its 25 decimals tell any two
+    # different fractions apart and leave equal ones tied, which doubles would not.
+    growth = "CAST(n + 1 AS decimal(25, 12)) / CAST(n_before + 1 AS decimal(12, 0))"
+    order = [f"{growth} DESC", "n DESC", "word"]
+    return top_per_group(counts, ["quarter_no"], order, top, "place").selectExpr(
+        "make_date(int(quarter_no DIV 4), quarter_no % 4 * 3 + 1, 1) AS quarter_start",
+        "place",
+        "word",
+        "n AS n_titles",
+        "n_before",
+        "((n + 1) / total) / ((n_before + 1) / total_before) AS lift",
+    )
+
+
+def windowed_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the daily term search from the store itself, with the service's cap on listed ids."""
+    feeds = read_table(spark, data_dir, "feeds")
+    return search_store(feeds, read_table(spark, data_dir, "citations"))
+
+
+def pubtype_language_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each year's mix of publication types and languages."""
+    return facet_shares(read_table(spark, data_dir, "citations"))
+
+
+def title_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each quarter's ten fastest-rising title words, as candidates for new search terms."""
+    return rising_words(read_table(spark, data_dir, "citations"))
+
+
+def _period_sizes(records: DataFrame, period: str) -> DataFrame:
+    """``total`` and ``total_before`` per numbered year or quarter; few enough to broadcast."""
+    counts = records.groupBy(period).agg(F.expr("count(*) AS n"))
+    return F.broadcast(
+        counts.selectExpr(period, "n AS total", f"{_in_period_before(period)} AS total_before")
+    )
+
+
+def _in_period_before(period: str, partition: str = "") -> str:
+    """The count ``n`` of the directly preceding period; null if that has no row."""
+    return f"sum(n) OVER ({partition} ORDER BY {period} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"

@@ -1,0 +1,94 @@
+"""Small files and daily folders on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+class Folder:
+    """A folder given by path or URI, for the few things that are too small to be a Spark job."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The folder's absolute path, with its file system's scheme."""
+        return self._system.makeQualified(self._path).toString()
+
+    def exists(self, name: str = ".") -> bool:
+        """Whether the folder, or a name inside it, exists."""
+        return self._system.exists(self._inside(name))
+
+    def make(self, name: str) -> None:
+        """Make a folder inside this one, unless it is there."""
+        self._system.mkdirs(self._inside(name))
+
+    def names(self) -> list[str]:
+        """The names inside the folder, sorted; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._inside(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear with its whole content or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._inside(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        target = self._inside(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._inside(name), target):
+            raise FileExistsError(target.toString())
+
+    def _inside(self, name: str):
+        return self._path_class(self._path, name)
+
+
+def write_days(
+    rows: DataFrame, folder: str, days: DataFrame, file_format: str = "parquet", **options: object
+) -> None:
+    """Write ``rows`` to ``<folder>/ds=<day>``, replacing the run days in ``days`` and no others.
+
+    A day in ``days`` that an earlier run wrote and that has no rows now is emptied too.
+    """
+    target = Folder(rows.sparkSession, folder)
+    if not target.exists():
+        rows.write.save(folder, file_format, partitionBy="ds", **options)
+        return
+
+    seen = Observation()
+    rows.observe(seen, F.expr("collect_set(string(ds)) AS days")).write.save(
+        folder, file_format, "overwrite", "ds", partitionOverwriteMode="dynamic", **options
+    )
+    covered = {row.day for row in days.selectExpr("string(ds) AS day").distinct().collect()}
+    for day in sorted(covered.difference(seen.get["days"])):
+        if target.exists(f"ds={day}"):
+            # A partitioned write of no rows leaves no file behind, not even an empty one.
+            rows.limit(0).write.save(
+                f"{folder}/ds={day}", file_format, "overwrite", "ds", partitionOverwriteMode="static"
+            )
+
+
+def write_and_read_days(rows: DataFrame, folder: str, days: DataFrame) -> DataFrame:
+    """Replace some days of a Parquet folder with well-sized files, and read the folder back."""
+    write_days(rows.hint("rebalance", "ds"), folder, days)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)

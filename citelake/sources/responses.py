@@ -1,0 +1,142 @@
+"""Reading the bodies that the citation service returns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+
+from citelake.functions.json_text import MISFIT, parse_object, whole_value
+from citelake.functions.sql import computed_once, let, literal
+from citelake.functions.text import number
+from citelake.schema import LIST_TYPES, RAW_TYPES, RECORD_FIELDS, wire_name
+
+# The service lists at most this many ids per search, and is asked for this many summaries at once.
+MAX_LISTED_IDS = 10_000
+IDS_PER_REQUEST = 100
+
+_SEARCH_BODY = "struct<esearchresult:struct<count:string,idlist:array<string>>>"
+# Matches any object and keeps nothing of it, which is the cheapest way through a body.
+_ANY_OBJECT = "struct<_:string>"
+
+# Holds for the rows of ``entry_rows`` that report an error in place of a record.
+IS_ERROR_COPY = (
+    """(contains(entry_json, 'error":') AND array_contains(json_object_keys(entry_json), 'error'))"""
+)
+
+
+def requests_needed(n_ids: str) -> str:
+    """How many summary requests it takes to fetch this many ids."""
+    return f"int(({n_ids} + {IDS_PER_REQUEST - 1}) DIV {IDS_PER_REQUEST})"
+
+
+def read_searches(searches: DataFrame) -> DataFrame:
+    """Replace each search's body by its ``ids``, ``n_ids``, ``found_count`` and ``truncated``.
+
+    All four are null unless the search is usable: HTTP 200 and one JSON object with an id list.
+    A search is truncated if the service found more records than it listed.
+    """
+    kept = [name for name in searches.columns if name != "body"]
+    answer = whole_value("IF(http_status = 200, body, NULL)", _SEARCH_BODY) + ".esearchresult"
+    return (
+        searches.selectExpr(*kept, computed_once(answer, "answer"))
+        .selectExpr(
+            *kept,
+            "array_compact(answer.idlist) AS ids",
+            f"IF(answer.idlist IS NULL, NULL, {number('answer.count')}) AS found_count",
+        )
+        .selectExpr("*", "bigint(array_size(ids)) AS n_ids")
+        .selectExpr("*", "coalesce(found_count, 0) > n_ids AS truncated")
+    )
+
+
+def usable_searches(searches: DataFrame) -> DataFrame:
+    """The rows of ``read_searches`` that have an id list, even an empty one."""
+    return read_searches(searches).where("ids IS NOT NULL")
+
+
+def is_readable(body: str = "body") -> str:
+    """Whether a summary body is one well-formed JSON object whose ``result`` is an object."""
+    return f"({whole_value(body, f'struct<result:{_ANY_OBJECT}>')}.result IS NOT NULL)"
+
+
+def unreadable_reason(body: str = "body") -> str:
+    """Why an unreadable body is so: ``empty``, ``not_json`` or ``no_result``."""
+    return f"""CASE WHEN {body} IS NULL OR {body} = '' THEN 'empty'
+        WHEN {whole_value(body, _ANY_OBJECT)} IS NULL THEN 'not_json' ELSE 'no_result' END"""
+
+
+def unreadable_responses(responses: DataFrame) -> DataFrame:
+    """The responses whose body is not readable, with the ``reason``."""
+    unreadable = responses.where(f"NOT {is_readable()}")
+    return unreadable.selectExpr("*", f"{unreadable_reason()} AS reason")
+
+
+def members(body: str = "body") -> str:
+    """A body's copies in written order, as (``key``, ``value``) pairs of name and compact JSON.
+
+    Null for an unreadable body. A name written twice gives two copies.
+    """
+
+    def entries(text: str) -> str:
+        return f"map_entries({whole_value(text, 'struct<result:map<string,string>>')}.result)"
+
+    # Read as text, an object and a string that holds one look alike. The few bodies that might
+    # have such a string are read again with its brace blanked, which tells the two apart.
+    signs = ("{\\", '{}"', "\\u007")
+    suspicious = " OR ".join(f"contains({body}, {literal(sign)})" for sign in signs)
+    opening_brace = literal(r'"(?:\{|\\u007[bB])')
+    blanked = entries(f"regexp_replace({body}, {opening_brace}, '\"_')")
+    sifted = f"zip_with({entries(body)}, {blanked}, (m, b) -> IF(b.value LIKE '{{%', m, NULL))"
+    is_copy = """m.key <> 'uids' AND (startswith(m.value, '{"') OR m.value = '{}')"""
+    return f"filter(IF({suspicious}, {sifted}, {entries(body)}), m -> {is_copy})"
+
+
+def entry_rows(responses: DataFrame) -> DataFrame:
+    """One row per copy, with ``entry_no``, ``entry_name`` and ``entry_json``.
+
+    ``responses`` has either a ``body``, or its ``members`` in a column ``entries``.
+    """
+    entries = "entries" if "entries" in responses.columns else members()
+    kept = [name for name in responses.columns if name not in ("body", "entries")]
+    return responses.selectExpr(*kept, f"posexplode({entries}) AS (entry_no, entry)").selectExpr(
+        *kept, "entry_no", "entry.key AS entry_name", "entry.value AS entry_json"
+    )
+
+
+def read_copies(responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """One row per copy in a readable body, with the raw record fields in place of the body."""
+    return parse_entries(entry_rows(responses), fields)
+
+
+def parse_entries(entries: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Replace ``entry_json`` by raw record fields. Unknown keys are ignored, absent ones null."""
+    record = f"array({parse_object('entry_json', _declared(fields))})"
+    if any(name in LIST_TYPES for name in fields):
+        record = f"transform({record}, r -> IF(r.{MISFIT} IS NULL, r, {_list_by_list(fields)}))"
+    kept = [name for name in entries.columns if name != "entry_json"]
+    columns = ", ".join([*fields, MISFIT])
+    return entries.selectExpr(*kept, f"inline({record}) AS ({columns})").drop(MISFIT)
+
+
+def _declared(fields: Iterable[str]) -> str:
+    return ",".join(f"`{wire_name(name)}`:{RAW_TYPES[name].simpleString()}" for name in fields)
+
+
+def _list_by_list(fields: Sequence[str]) -> str:
+    """Read a record in which some list does not fit its type.
+
+    Such a list can derail the parser for the rest of the record, so each list is read on its own,
+    and the misfit alone becomes null.
+    """
+
+    def value(name: str) -> str:
+        if name not in LIST_TYPES:
+            return f"scalars.{name}"
+        alone = whole_value("entry_json", f"struct<{_declared([name])}>")
+        return f"{alone}.`{wire_name(name)}`"
+
+    scalars = _declared(name for name in RECORD_FIELDS if name not in LIST_TYPES)
+    values = ", ".join(f"'{wire_name(name)}', {value(name)}" for name in fields)
+    record = f"named_struct({values}, '{MISFIT}', scalars.{MISFIT})"
+    return let("scalars", parse_object("entry_json", scalars), record)

@@ -1,3 +1,8 @@
-"""Citation records on Spark: daily loads, a keyed store, and reports on both."""
+"""Citation records on Spark: daily loads, a keyed store, and audits and reports on both.
+
+The job modules have two kinds of functions. Those that take DataFrames hold the logic. Those that
+take ``(spark, data_dir)`` run it on the tables of a data folder and return the result; if they also
+write, ``out_dir`` says where, and defaults to a new place in the cluster's shared folder.
+"""
 
 __version__ = "0.1.0"

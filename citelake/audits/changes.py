@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.sql import literals
+from citelake.layout import Layout
 from citelake.operators.dedupe import keep_last
 from citelake.operators.joins import narrowed_to
-from citelake.plans.layout import Layout
 from citelake.schema import RECORD_FIELDS
 from citelake.sources.files import write_and_read_days
-from citelake.sources.tables import read_table
+from citelake.sources.tables import read_table, run_days
 
 _FIELDS = [name for name in RECORD_FIELDS if name != "uid"]
 _FIELD_NAMES = f"array({literals(_FIELDS)})"
@@ -85,7 +85,8 @@ def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write, by run day, what each staged row would change in the store, and return it."""
     staged = read_table(spark, data_dir, "staged_citations")
     feed = change_feed(staged, read_table(spark, data_dir, "citations"))
-    return write_and_read_days(feed, Layout.at(spark, out_dir).folder("change-feed"), staged)
+    folder = Layout.at(spark, out_dir).folder("change-feed")
+    return write_and_read_days(feed, folder, run_days(staged))
 
 
 def null_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from citelake.functions.dates import readable_date
 from citelake.functions.records import IS_DATED
 from citelake.functions.sql import count_true, matches, names_where
 from citelake.functions.text import uid_number
-from citelake.operators.cleaning import clean
-from citelake.operators.dedupe import drop_repeats, keep_last, last_copy_per_day, with_valid_uid
+from citelake.operators.cleaning import clean, with_valid_uid
+from citelake.operators.dedupe import drop_repeats, keep_last, last_copy_per_day
 from citelake.operators.joins import salted_join
 from citelake.schema import DATE_FIELDS, OPTIONAL_DATES, RECORD_FIELDS, REQUIRED_DATES, TEXT_FIELDS
 from citelake.sources.tables import read_table

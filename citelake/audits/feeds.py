@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.functions.dates import slashed_day
 from citelake.operators.pairs import co_occurrences
-from citelake.plans.requests import active_spans, listed_uids
+from citelake.plans.requests import SEARCH_QUERY, active_spans
 from citelake.runtime import checkpoint
-from citelake.sources.responses import usable_searches
+from citelake.sources.searches import listed_uids, usable_searches
 from citelake.sources.tables import read_for_parsing, read_table
 
 
 def coverage_gaps(feeds: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each feed's runs of modification days that no complete search covered.
+    """Each feed once for every run of modification days that no complete search covered.
 
     A search covers the two days before its run day. Gaps are the spaces between a feed's covered
     days, fenced by the day before the first it owes and the day after the last.
@@ -30,15 +31,27 @@ def coverage_gaps(feeds: DataFrame, searches: DataFrame) -> DataFrame:
         'gap_start', date_add(post, 1), 'gap_end', date_sub(get(posts, i + 1), 1)))"""
     return (
         active_spans(feeds, searches)
-        .selectExpr("feed_id", "date_sub(start_date, 3) AS day_before", "last_run_day")
+        .selectExpr("*", "date_sub(start_date, 3) AS day_before")
         .join(covered, "feed_id", "left")
-        .selectExpr("feed_id", f"concat(array(day_before), {owed}, array(last_run_day)) AS posts")
-        .selectExpr("feed_id", f"inline({gaps})")
+        .selectExpr("*", f"concat(array(day_before), {owed}, array(last_run_day)) AS posts")
+        .selectExpr(*feeds.columns, f"inline({gaps})")
         .where("gap_start <= gap_end")
         .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS n_days")
     )
 
 
+def gap_searches(feeds: DataFrame, searches: DataFrame) -> DataFrame:
+    """A search request for every uncovered ``day`` of a feed.
+
+    It asks for that day alone, so it may fit under the cap where the two-day windows did not.
+    """
+    days = coverage_gaps(feeds, searches).selectExpr(
+        "*", "explode(transform(sequence(0, n_days - 1), i -> date_add(gap_start, i))) AS day"
+    )
+    window = (f"{slashed_day('day')} AS {bound}" for bound in ("mindate", "maxdate"))
+    return days.selectExpr("*", *window).selectExpr("feed_id", "day", f"{SEARCH_QUERY} AS query")
+
+
 def overlaps(searches: DataFrame) -> DataFrame:
     """The pairs of feeds that list some of the same records, with their Jaccard similarity."""
     listed = checkpoint(listed_uids(searches).selectExpr("feed_id", "uid").distinct())
@@ -88,7 +101,14 @@ def volume_anomalies(searches: DataFrame, min_days: int = 7, threshold: int = 5)
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the modification days that no complete search covered."""
     feeds = read_table(spark, data_dir, "feeds")
-    return coverage_gaps(feeds, read_table(spark, data_dir, "search_responses"))
+    gaps = coverage_gaps(feeds, read_for_parsing(spark, data_dir, "search_responses"))
+    return gaps.select("feed_id", "gap_start", "gap_end", "n_days")
+
+
+def plan_gap_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan one-day searches that make up for the days which outages and the cap left uncovered."""
+    feeds = read_table(spark, data_dir, "feeds")
+    return gap_searches(feeds, read_for_parsing(spark, data_dir, "search_responses"))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

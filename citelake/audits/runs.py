@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import readable_date
-from citelake.functions.json_text import parse_object
 from citelake.functions.text import uid_number
 from citelake.operators.dedupe import keep_last
+from citelake.operators.joins import stacked
 from citelake.runtime import checkpoint
 from citelake.schema import REQUIRED_DATES
-from citelake.sources import responses as bodies
+from citelake.sources.searches import read_searches, requests_needed, usable_searches
+from citelake.sources.summaries import IS_READABLE, parsed_copies, read_copies
 from citelake.sources.tables import read_for_parsing
 
 
@@ -24,12 +23,12 @@ def judge_runs(searches: DataFrame, responses: DataFrame) -> DataFrame:
     ``check_failed`` if the batch has a null or repeated uid, else ``ok``.
     """
     runs = (
-        bodies.read_searches(searches)
+        read_searches(searches)
         .groupBy("feed_id", "ds")
         .agg(
             F.expr("count(*) AS n_calls"),
             F.expr("max(search_id) AS search_id"),
-            F.expr(f"max_by({bodies.requests_needed('n_ids')}, search_id) AS n_chunks"),
+            F.expr(f"max_by({requests_needed('n_ids')}, search_id) AS n_chunks"),
         )
     )
     outlines = _outlines(responses)
@@ -63,18 +62,18 @@ def judge_runs(searches: DataFrame, responses: DataFrame) -> DataFrame:
 
 def stage_counts(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """Each run day's rows at every stage, from the hits that searches found to dated records."""
-    usable = bodies.usable_searches(searches).drop("ids")
+    latest_usable = keep_last(
+        read_searches(searches).drop("ids"), ["feed_id", "ds"], ["n_ids IS NOT NULL", "search_id"]
+    )
     outlines = _outlines(responses)
-    stages = [
-        keep_last(usable, ["feed_id", "ds"], ["search_id"]).selectExpr(
-            "ds", "found_count AS n_found", "n_ids AS n_listed"
+    bodies = outlines.selectExpr("response_id", "ds", "array_size(copies) AS n").distinct()
+    counted = stacked(
+        latest_usable.selectExpr("ds", "found_count AS n_found", "n_ids AS n_listed"),
+        bodies.selectExpr(
+            "ds", "1 AS n_responses", "int(n IS NULL) AS n_unreadable", "n AS n_copies"
         ),
-        outlines.selectExpr("response_id", "ds", "array_size(copies) AS n_copies")
-        .distinct()
-        .selectExpr("ds", "1 AS n_responses", "int(n_copies IS NULL) AS n_unreadable", "n_copies"),
         _last_copies(outlines, "ds").selectExpr("ds", "1 AS n_kept", "int(dated) AS n_dated"),
-    ]
-    counted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stages)
+    )
     return counted.groupBy("ds").agg(
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counted.columns[1:])
     )
@@ -86,15 +85,15 @@ def reconcile_fetches(searches: DataFrame, responses: DataFrame) -> DataFrame:
     Listed ids and delivered entries meet in one aggregation by search and id, so each body is read
     once and a search with very many entries is spread over all tasks.
     """
-    listed = bodies.usable_searches(searches).selectExpr(
+    listed = usable_searches(searches).selectExpr(
         "search_id", "feed_id", "ds", "truncated", "explode_outer(ids) AS id"
     )
-    entries = bodies.entry_rows(responses.selectExpr("search_id", "body")).selectExpr(
-        "search_id", "entry_name AS id", f"NOT {bodies.IS_ERROR_COPY} AS delivered"
+    entries = read_copies(responses.select("search_id", "body"), ["error"]).selectExpr(
+        "search_id", "entry_name AS id", "error IS NULL AS delivered"
     )
     of_search = [F.expr(f"max({name}) AS {name}") for name in ("feed_id", "ds", "truncated")]
     return (
-        listed.unionByName(entries, allowMissingColumns=True)
+        stacked(listed, entries)
         .groupBy("search_id", "id")
         .agg(*of_search, F.expr("bool_or(delivered) AS delivered"))
         .selectExpr("*", "feed_id IS NOT NULL AND id IS NOT NULL AS listed")
@@ -112,6 +111,38 @@ def reconcile_fetches(searches: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def call_outcomes(searches: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per run day and ``kind`` of request, how many calls failed and how much retrying helped.
+
+    A request is a feed's search of that day, or one chunk of a search, and may take several calls.
+    It is recovered if some of them failed and some did not, and unanswered if all failed.
+    """
+    search_calls = read_searches(searches).selectExpr(
+        "ds", "'search' AS kind", "feed_id", "search_id AS call_id", "ids IS NOT NULL AS good"
+    )
+    summary_calls = responses.selectExpr(
+        "ds",
+        "'summary' AS kind",
+        "search_id",
+        "chunk_no",
+        "response_id AS call_id",
+        f"{IS_READABLE} AS good",
+    )
+    return (
+        stacked(search_calls, summary_calls.distinct())
+        .groupBy("ds", "kind", "feed_id", "search_id", "chunk_no")
+        .agg(F.expr("count(*) AS calls"), F.expr("count_if(NOT good) AS failures"))
+        .groupBy("ds", "kind")
+        .agg(
+            F.expr("sum(calls) AS n_calls"),
+            F.expr("sum(failures) AS n_failed_calls"),
+            F.expr("count(*) AS n_requests"),
+            F.expr("count_if(failures > 0 AND failures < calls) AS n_recovered"),
+            F.expr("count_if(failures = calls) AS n_unanswered"),
+        )
+    )
+
+
 def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every feed's daily run strictly: HTTP errors, bad bodies and failed checks stop it."""
     return judge_runs(*_searches_and_responses(spark, data_dir))
@@ -127,6 +158,11 @@ def fetch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_fetches(*_searches_and_responses(spark, data_dir))
 
 
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per run day how often the service failed, and how many requests retries made good."""
+    return call_outcomes(*_searches_and_responses(spark, data_dir))
+
+
 def _searches_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     searches = read_for_parsing(spark, data_dir, "search_responses")
     return searches, read_for_parsing(spark, data_dir, "summary_responses")
@@ -137,10 +173,9 @@ def _outlines(responses: DataFrame) -> DataFrame:
 
     That is a hundredth of its size, and is kept so that several aggregations share one parse.
     """
-    fields = ",".join(f"{name}:string" for name in ("uid", *REQUIRED_DATES))
-    dated = " AND ".join(f"{readable_date(f'r.{name}')} IS NOT NULL" for name in REQUIRED_DATES)
-    records = f"transform({bodies.members()}, entry -> {parse_object('entry.value', fields)})"
-    copies = f"transform({records}, r -> named_struct('uid', r.uid, 'dated', {dated}))"
+    dates = (readable_date(f"copy.value.{name}") for name in REQUIRED_DATES)
+    outline = f"struct(copy.value.uid, {' AND '.join(f'{d} IS NOT NULL' for d in dates)} AS dated)"
+    copies = f"transform({parsed_copies(['uid', *REQUIRED_DATES])}, copy -> {outline})"
     return checkpoint(
         responses.selectExpr("response_id", "search_id", "ds", "chunk_no", f"{copies} AS copies")
     )

@@ -9,10 +9,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 from citelake.functions.records import IS_DATED, identifiers, milestone, person_names
 from citelake.functions.sql import computed_once, let, literals, names_where
 from citelake.functions.text import ascii_lower, uid_number
+from citelake.layout import Layout
 from citelake.operators.components import connected_components
-from citelake.operators.joins import salted_join
-from citelake.plans.layout import Layout
-from citelake.runtime import checkpoint
+from citelake.operators.joins import salted_join, stacked
 from citelake.sources.tables import read_table
 
 
@@ -27,7 +26,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
         "int(id) AS pos", "0L AS n"
     )
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        stacked(values, every_column)
         .groupBy("pos")
         .agg(
             F.expr("sum(n) AS n_rows"),

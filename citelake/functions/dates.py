@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from citelake.functions.sql import matches
-
-# 2031, 2031/03/13, 2031/03/13 23:22, 2031-03-13 and 2031-03-13 23:22:05
-_NUMERIC = r"\d{4}(?:/\d\d?/\d\d?(?: \d\d:\d\d)?|-\d\d?-\d\d?(?: \d\d:\d\d:\d\d)?)?"
-# 2031 Mar and 2031 Mar 3
-_NAMED = r"\d{4} [A-Za-z]{3}(?: \d\d?)?"
+from citelake.functions.sql import let, matches
+
+_AFTER_THE_YEAR = (
+    "",  # 2031
+    r" [A-Za-z]{3}(?: \d\d?)?",  # 2031 Mar and 2031 Mar 3
+    r"/\d\d?/\d\d?(?: \d\d:\d\d)?",  # 2031/03/13 and 2031/03/13 23:22
+    r"-\d\d?-\d\d?(?: \d\d:\d\d:\d\d)?",  # 2031-03-13 and 2031-03-13 23:22:05
+)
+_SPELLINGS = rf"\d{{4}}(?:{'|'.join(_AFTER_THE_YEAR)})"
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 # The days that both a relational datetime column and a nanosecond timestamp can hold.
-_FIRST_YEAR, _LAST_YEAR, _FIRST_DAY_BEYOND = "1753", "2262", "2262-04-12"
+_STORABLE = "BETWEEN TIMESTAMP_NTZ '1753-01-01 00:00:00' AND TIMESTAMP_NTZ '2262-04-11 23:59:59'"
 
 
 def readable_date(text: str) -> str:
@@ -20,15 +23,13 @@ def readable_date(text: str) -> str:
     The text is respelled as ISO and cast once. Trying one format after another would raise and
     catch an exception for each format that does not fit.
     """
-    text = f"trim({text})"
-    month = f"find_in_set(lower(substr({text}, 6, 3)), '{_MONTHS}')"
-    moment = f"""try_cast(CASE
-        WHEN {matches(text, _NUMERIC)} THEN replace({text}, '/', '-')
-        WHEN {matches(text, _NAMED)} THEN concat(
-            substr({text}, 1, 4), '-', string({month}), replace(substr({text}, 9), ' ', '-'))
-        END AS TIMESTAMP_NTZ)"""
-    not_too_late = f"{text} < '{_LAST_YEAR}' OR {moment} < TIMESTAMP_NTZ '{_FIRST_DAY_BEYOND}'"
-    return f"CASE WHEN {text} >= '{_FIRST_YEAR}' AND ({not_too_late}) THEN {moment} END"
+    month_no = f"string(find_in_set(lower(substr(given, 6, 3)), '{_MONTHS}'))"
+    iso = f"""IF(substr(given, 5, 1) = ' ',
+        replace(overlay(given PLACING {month_no} FROM 6 FOR 3), ' ', '-'),
+        replace(given, '/', '-'))"""
+    cast = f"IF({matches('given', _SPELLINGS)}, try_cast({iso} AS TIMESTAMP_NTZ), NULL)"
+    moment = let("given", f"trim({text})", cast)
+    return let("moment", moment, f"IF(moment {_STORABLE}, moment, NULL)")
 
 
 def readable_day(text: str) -> str:

@@ -4,17 +4,6 @@ from __future__ import annotations
 
 from citelake.functions.sql import let, literal
 
-MISFIT = "_misfit"
-
-
-def parse_object(text: str, fields: str, *, single_quotes: bool = False) -> str:
-    """A struct of ``fields`` (``name:type, ...``) plus ``MISFIT``, which is set on any error."""
-    options = (
-        f"map('allowSingleQuotes', '{str(single_quotes).lower()}', "
-        f"'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{MISFIT}')"
-    )
-    return f"from_json({text}, {literal(f'struct<{fields},{MISFIT}:string>')}, {options})"
-
 
 def whole_value(text: str, data_type: str, *, single_quotes: bool = False) -> str:
     """The value if the text is exactly one well-formed JSON value of that type, else null.
@@ -23,10 +12,11 @@ def whole_value(text: str, data_type: str, *, single_quotes: bool = False) -> st
     an envelope, cut-off text and trailing text both keep the parser from reaching the seal.
     """
     envelope = f"""concat('{{"items":[', {text}, '],"sealed":true}}')"""
-    parsed = parse_object(
-        envelope, f"items:array<{data_type}>,sealed:boolean", single_quotes=single_quotes
-    )
-    intact = f"envelope.sealed AND envelope.{MISFIT} IS NULL AND size(envelope.items) = 1"
+    schema = literal(f"struct<items:array<{data_type}>,sealed:boolean,misfit:string>")
+    options = f"""map('allowSingleQuotes', '{str(single_quotes).lower()}',
+        'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
+    intact = "envelope.sealed AND envelope.misfit IS NULL AND size(envelope.items) = 1"
+    parsed = f"from_json({envelope}, {schema}, {options})"
     return let("envelope", parsed, f"IF({intact}, envelope.items[0], NULL)")
 
 

@@ -42,7 +42,7 @@ def modification_day(history: str = "history") -> str:
 
 
 def link_targets(relation: str, refs: str = "refs", uid: str = "uid") -> str:
-    """The distinct other uids that a record ``cites``, ``updates``, ``corrects`` or ``retracts``."""
+    """The distinct other uids that a record links to by a relation, such as ``cites``."""
     links = f"filter({refs}, link -> {matches('link', f'{relation} {NUMBER}')})"
     targets = f"transform({links}, link -> bigint(substr(link, {len(relation) + 2})))"
     return f"array_remove(array_distinct({targets}), {uid})"

@@ -6,8 +6,9 @@ from collections.abc import Iterable
 
 
 def literal(text: str) -> str:
-    """A string constant that stands for exactly ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string constant that stands for exactly ``text``, with no ``${variable}`` filled in."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def literals(texts: Iterable[str]) -> str:
@@ -22,7 +23,7 @@ def matches(text: str, pattern: str) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
+    """``body`` with ``name`` standing for ``value``, which is computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

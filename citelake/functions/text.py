@@ -59,12 +59,7 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-def words(text: str) -> str:
-    """The runs of ASCII letters and digits in a text, lower-cased, in order."""
-    spaced = f"regexp_replace({text}, '[^A-Za-z0-9 ]+', ' ')"
-    return f"array_remove(split(lower({spaced}), ' '), '')"
-
-
 def distinct_words(text: str) -> str:
-    """The words of a text, each once."""
-    return f"array_distinct({words(text)})"
+    """The runs of ASCII letters and digits in a text, lower-cased, each once."""
+    runs = f"regexp_extract_all({text}, '[A-Za-z0-9]+', 0)"
+    return f"array_distinct(transform({runs}, run -> lower(run)))"

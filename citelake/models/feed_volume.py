@@ -1,53 +1,66 @@
-"""Forecasting each feed's next hit count, to split a search before the service truncates it."""
+"""Forecasting each feed's next hit count, to split a search before the service truncates it.
+
+Consecutive searches share one of their two days. So the records that were new in the latest search
+will be found again, and only the other half of the window has to be guessed, from the feed's norm.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.operators.dedupe import top_per_group
-from citelake.plans.feeds import daily_hits
-from citelake.sources.responses import MAX_LISTED_IDS
+from citelake.operators.dedupe import keep_last, top_per_group
+from citelake.sources.searches import MAX_LISTED_IDS, usable_searches
 from citelake.sources.tables import read_for_parsing, read_table
 
-# The level follows the last week of observations, and bursts are remembered for four.
-_LEVEL_DAYS = 7
+# A feed's norm and peak are those of this many of its latest run days.
 _MEMORY_DAYS = 28
 # A search should be planned to fill no more than this share of the cap.
 _SAFE_FILL = 0.8
 
 
+def feed_histories(searches: DataFrame) -> DataFrame:
+    """Per feed, the usual ``level`` and ``noise`` of its hit count, and its last two searches."""
+    days = keep_last(usable_searches(searches), ["feed_id", "ds"], ["search_id"])
+    counted = days.where("found_count IS NOT NULL")
+    spread = "(percentile(found_count, 0.75) - percentile(found_count, 0.25)) / 1.35"
+    return (
+        top_per_group(counted, ["feed_id"], ["ds DESC"], _MEMORY_DAYS, "age")
+        .groupBy("feed_id")
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr("median(found_count) AS level"),
+            F.expr(f"greatest({spread}, sqrt(median(found_count) + 1)) AS noise"),
+            F.expr("max(found_count) AS recent_peak"),
+            F.expr("first(struct(ds, found_count, ids)) FILTER (WHERE age = 1) AS latest"),
+            F.expr("first(struct(ds, ids)) FILTER (WHERE age = 2) AS previous"),
+        )
+    )
+
+
 def forecast_hits(feeds: DataFrame, searches: DataFrame) -> DataFrame:
-    """For every feed that is due on the day after the latest search, what that search may find.
+    """For every feed that is due on the day after the latest search, what its search may find.
 
-    ``expected_count`` is the recent median, moved halfway towards yesterday's count because
-    consecutive windows share one of their two days; a burst moves it no more than ordinary noise
-    would. ``high_count`` allows for noise and for a burst that is still going on. ``n_searches``
-    is how many parts keep even the recent peak safely under the cap. Without history, the counts
-    are null.
+    ``high_count`` adds room for noise to ``expected_count``. ``n_searches`` is how many parts keep
+    even the recent peak safely under the cap. Without history, the counts are null.
     """
-    recent = top_per_group(daily_hits(searches), ["feed_id"], ["ds DESC"], _MEMORY_DAYS, "age")
-    history = recent.groupBy("feed_id").agg(
-        F.expr("count(*) AS n_days"),
-        F.expr(f"median(found_count) FILTER (WHERE age <= {_LEVEL_DAYS}) AS level"),
-        F.expr("(percentile(found_count, 0.75) - percentile(found_count, 0.25)) / 1.35 AS spread"),
-        F.expr("max(found_count) AS recent_peak"),
-        F.expr("max(struct(ds, found_count)) AS last"),
-    )
-    surprise = "IF(datediff(ds, last.ds) = 1, last.found_count - level, 0)"
+    new_share = "try_divide(size(array_except(latest.ids, previous.ids)), size(latest.ids))"
+    found_again = f"""CASE WHEN datediff(ds, latest.ds) > 1 THEN level / 2
+        WHEN datediff(ds, previous.ds) = 2 THEN latest.found_count * coalesce({new_share}, 0.5)
+        ELSE least(latest.found_count, level + noise) / 2 END"""
     worst = "greatest(high_count, recent_peak, 1)"
     return (
         feeds.withColumn("ds", searches.selectExpr("date_add(max(ds), 1)").scalar())
         .where("ds BETWEEN start_date AND coalesce(end_date, ds)")
-        .join(history, "feed_id", "left")
-        .selectExpr("*", "greatest(spread, sqrt(level + 1)) AS noise", f"{surprise} AS surprise")
+        .join(feed_histories(searches), "feed_id", "left")
+        .selectExpr("*", f"{found_again} + level / 2 AS expected_count")
         .selectExpr(
             "feed_id",
             "term",
             "ds",
             "coalesce(n_days, 0) AS n_days",
-            "level + greatest(least(surprise, noise), -noise) / 2 AS expected_count",
-            "ceil(level + greatest(surprise, 0) + 3 * noise) AS high_count",
+            "expected_count",
+            "ceil(expected_count + 3 * noise) AS high_count",
             "recent_peak",
         )
         .selectExpr("*", f"ceil({worst} / {_SAFE_FILL * MAX_LISTED_IDS}D) AS n_searches")

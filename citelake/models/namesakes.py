@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from citelake.models import IS_HELD_OUT
 from citelake.operators.components import connected_components
 from citelake.operators.joins import salted_join
-from citelake.plans.authors import SMALL_TEAM, authorships
+from citelake.reports.authors import SMALL_TEAM, authorships
 from citelake.runtime import scratch_table
 from citelake.sources.tables import read_table
 

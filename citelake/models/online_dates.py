@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.records import milestone
+from citelake.layout import Layout
 from citelake.models import IS_HELD_OUT
-from citelake.operators.cleaning import clean
-from citelake.operators.dedupe import keep_last, with_valid_uid
+from citelake.operators.cleaning import clean, with_valid_uid
+from citelake.operators.dedupe import keep_last
 from citelake.operators.joins import salted_join
-from citelake.plans.layout import Layout
 from citelake.sources.tables import read_table
 
 # The days that an estimate can start from, most reliable first.

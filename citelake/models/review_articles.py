@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from citelake.functions.records import has_pubtype
 from citelake.functions.text import distinct_words
+from citelake.layout import Layout
 from citelake.models import IS_HELD_OUT
-from citelake.plans.layout import Layout
 from citelake.sources.tables import read_table
 
 # The model keeps this many of the most telling words, and so is always small enough to broadcast.
@@ -49,7 +49,7 @@ def score_titles(records: DataFrame, weights: DataFrame) -> DataFrame:
         records.selectExpr(*kept, f"explode({_FEATURES}) AS word")
         .join(F.broadcast(weights), "word", "left")
         .groupBy(*kept)
-        .agg(F.expr("1 / (1 + exp(-double(sum(weight)))) AS score"))
+        .agg(F.expr("1 / (1 + exp(-double(coalesce(sum(weight), 0)))) AS score"))
     )
 
 

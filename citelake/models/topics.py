@@ -1,101 +1,148 @@
-"""The subject areas of the stored titles, by latent Dirichlet allocation."""
+"""The subject areas of the stored titles, found from the words that occur together.
+
+The leading eigenvectors of the word co-occurrence matrix span the subjects, and a varimax rotation
+turns them into one axis per subject (Rohe and Zeng, "Vintage factor analysis with varimax performs
+statistical inference", 2023). The matrix itself is never formed: a few passes over all titles each
+multiply it by a thin block of vectors (Halko, Martinsson and Tropp, "Finding structure with
+randomness", 2011). Only that block, one row per vocabulary word, is ever held in one place.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.functions.sql import literals
 from citelake.functions.text import distinct_words
-from citelake.plans.layout import Layout
-from citelake.runtime import checkpoint_and_count
-from citelake.sources.tables import read_for_parsing, small_table
-
-VOCABULARY_WORDS = 50_000
-# Online learning needs about this many titles per step, however many there are in all.
-_TITLES_PER_STEP = 200_000
-_STEPS = 12
+from citelake.layout import Layout
+from citelake.runtime import checkpoint, ship_with_tasks
+from citelake.sources.tables import read_table, small_table
+
+ship_with_tasks(__name__)
+
+# The model has a row for at most this many words, and so is always small enough to broadcast.
+VOCABULARY_WORDS = 30_000
+_MIN_TITLES_PER_WORD = 3
+# Added to every word's number of titles, so that a few rare words cannot make a subject.
+_PRIOR_TITLES = 10
+_PASSES = 4
 _WORDS_SHOWN = 8
-_TOPIC_COLUMNS = "topic int, topic_words string, suggested_term string"
+_MODEL_COLUMNS = "word string, topic int, weight double, n_titles bigint"
 
 
-def learn_topics(titles: DataFrame, n_titles: int, n_topics: int, seed: int) -> PipelineModel | None:
-    """Fit the model to rows with ``words``; None if too few words recur to learn anything."""
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = (
+def learn_topics(titles: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
+    """From rows with distinct ``words``, each word's ``topic`` and its ``weight`` as a sign of it."""
+    spark = titles.sparkSession
+    stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
+    vocabulary = (
         titles.selectExpr("explode(words) AS word")
         .groupBy("word")
-        .count()
-        .where("count >= 3")
-        .orderBy(F.desc("count"), "word")
+        .agg(F.expr("count(*) AS n_titles"))
+        .where(f"n_titles >= {_MIN_TITLES_PER_WORD} AND word NOT IN ({stop_words})")
+        .orderBy(F.desc("n_titles"), "word")
         .limit(VOCABULARY_WORDS)
+        .toArrow()
     )
-    vocabulary = [row.word for row in commonest.collect() if row.word not in stop_words]
-    if len(vocabulary) < 2:
-        return None
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    learner = LDA(
-        k=n_topics,
-        maxIter=_STEPS,
-        seed=seed,
-        subsamplingRate=min(1.0, _TITLES_PER_STEP / n_titles),
-        learningOffset=1.0,
-        # A title is short and mostly about one thing.
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-    )
-    return PipelineModel([vectorizer, learner.fit(vectorizer.transform(titles))])
+    if not vocabulary.num_rows:
+        return small_table(spark, [], _MODEL_COLUMNS)
+
+    words, n_titles = (column.combine_chunks() for column in vocabulary.columns)
+    scale = (n_titles.to_numpy()[:, None] + _PRIOR_TITLES) ** -0.5
+    basis = np.random.default_rng(seed).normal(size=(len(words), 2 * n_topics))
+    for _ in range(_PASSES):
+        spread_out = scale * _times_co_occurrence(titles, words, scale * basis)
+        basis = np.linalg.svd(spread_out, full_matrices=False).U
 
+    weights = scale * _varimax(basis[:, :n_topics])
+    columns = [words, weights.argmax(axis=1).astype("int32"), weights.max(axis=1), n_titles]
+    return spark.createDataFrame(pa.table(columns, ["word", "topic", "weight", "n_titles"]))
 
-def describe_topics(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Each topic's most characteristic words, the first of which is suggested as a search term.
 
-    A word counts by its weight in the topic times the topic's share of the word, which keeps
-    phrases that occur everywhere from describing anything.
-    """
-    vectorizer, topics = model.stages
-    weights = topics.topicsMatrix().toArray()
-    telling = weights**2 / weights.sum(axis=1, keepdims=True)
-    vocabulary = vectorizer.vocabulary
-    rows = []
-    for topic, column in enumerate(telling.T):
-        words = [vocabulary[i] for i in (-column).argsort(kind="stable")[:_WORDS_SHOWN]]
-        rows.append({"topic": topic, "topic_words": " ".join(words), "suggested_term": words[0]})
-    return small_table(spark, rows, _TOPIC_COLUMNS)
+def assign_topics(titles: DataFrame, model: DataFrame) -> DataFrame:
+    """Each ``uid`` with the ``topic`` that its words speak for most; null without a known word."""
+    # Whole numbers add up alike in any order, so equal titles always get the same topic.
+    signs = model.selectExpr("word", "topic", "CAST(weight * 1e12 AS bigint) AS votes")
+    return (
+        titles.selectExpr("uid", "explode_outer(words) AS word")
+        .join(F.broadcast(signs.where("votes > 0")), "word", "left")
+        .groupBy("uid", "topic")
+        .agg(F.expr("sum(votes) AS votes"))
+        .groupBy("uid")
+        .agg(
+            F.expr("max(struct(votes, topic)).topic AS topic"),
+            F.expr("max(votes) / sum(votes) AS topic_share"),
+        )
+    )
 
 
-def assign_topics(titles: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each ``uid`` with its main ``topic`` and that topic's share; null without any known word."""
+def describe_topics(model: DataFrame) -> DataFrame:
+    """Each topic's most characteristic words, the first of which is suggested as a search term."""
+    ranked = "sort_array(collect_list(struct(-weight * weight * n_titles, word))).word"
     return (
-        model.transform(titles)
-        .select("uid", vector_to_array("topicDistribution").alias("shares"))
-        .selectExpr("*", "nullif(array_max(shares), 0D) AS topic_share")
-        .selectExpr("uid", "int(array_position(shares, topic_share)) - 1 AS topic", "topic_share")
+        model.groupBy("topic")
+        .agg(F.expr(f"slice({ranked}, 1, {_WORDS_SHOWN}) AS words"))
+        .selectExpr("topic", "array_join(words, ' ') AS topic_words", "words[0] AS suggested_term")
     )
 
 
 def title_topics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 12, seed: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 24
 ) -> DataFrame:
     """Discover subject areas, save the model, and assign each stored record to one."""
-    citations = read_for_parsing(spark, data_dir, "citations")
-    words = f"coalesce({distinct_words('title')}, array()) AS words"
-    titles, n_titles = checkpoint_and_count(citations.selectExpr("uid", words))
-
-    model = learn_topics(titles, n_titles, n_topics, seed)
-    if model is None:
-        assigned = titles.selectExpr("uid", "int(NULL) AS topic", "double(NULL) AS topic_share")
-        topics = small_table(spark, [], _TOPIC_COLUMNS)
-    else:
-        table = Layout.at(spark, out_dir).table("models/topics")
-        assigned, topics = assign_topics(titles, model), describe_topics(spark, model)
-        folder = table.new_folder()
-        model.save(table.location(folder))
-        table.publish(table.current(), topics.schema, [table.write(topics)], {"model": folder})
-    return assigned.join(F.broadcast(topics), "topic", "left").selectExpr(
-        "uid", "topic", "topic_share", "topic_words", "suggested_term"
+    citations = read_table(spark, data_dir, "citations")
+    titles = checkpoint(citations.selectExpr("uid", f"{distinct_words('title')} AS words"))
+    model = Layout.at(spark, out_dir).table("models/topics").replace(learn_topics(titles, n_topics))
+    return (
+        assign_topics(titles, model)
+        .join(F.broadcast(describe_topics(model)), "topic", "left")
+        .select("uid", "topic", "topic_share", "topic_words", "suggested_term")
+    )
+
+
+def _times_co_occurrence(titles: DataFrame, words: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    """For each word, the summed vectors of the other words in its titles, by each title's length."""
+    shared = titles.sparkSession.sparkContext.broadcast((words, vectors))
+    axes = [f"x{axis}" for axis in range(vectors.shape[1])]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, given = shared.value
+        sums = np.zeros(given.shape[::-1])
+        for batch in batches:
+            places = pc.index_in(batch["words"].flatten(), known)
+            title = batch["words"].value_parent_indices().filter(places.is_valid()).to_numpy()
+            word = places.drop_null().to_numpy()
+            lengths = np.bincount(title)[title]
+            for total, values in zip(sums, given.T[:, word]):
+                others = np.bincount(title, values)[title] - values
+                total += np.bincount(word, others / lengths, len(known))
+        seen = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([seen, *sums[:, seen]], ["word_no", *axes])
+
+    totals = (
+        titles.select("words")
+        .mapInArrow(partial_sums, ", ".join(["word_no bigint", *(f"{x} double" for x in axes)]))
+        .groupBy("word_no")
+        .sum(*axes)
+        .toArrow()
     )
+    shared.unpersist()
+    word_nos, *sums = (column.to_numpy() for column in totals.columns)
+    product = np.zeros_like(vectors)
+    product[word_nos] = np.column_stack(sums)
+    return product
+
+
+def _varimax(loadings: np.ndarray, steps: int = 60) -> np.ndarray:
+    """Rotate the axes so that each has a few large positive loadings and many near zero."""
+    rotated = loadings
+    for _ in range(steps):
+        squares = rotated * rotated
+        left, _, right = np.linalg.svd(loadings.T @ (rotated * (squares - squares.mean(axis=0))))
+        rotated = loadings @ (left @ right)
+    return rotated * np.where((rotated * rotated * rotated).sum(axis=0) < 0, -1, 1)

@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 from citelake.functions.dates import readable_date
 from citelake.functions.records import IS_DATED
 from citelake.functions.text import uid_number, without_missing_mark
-from citelake.schema import DATE_FIELDS, TEXT_FIELDS
+from citelake.schema import DATE_FIELDS, LIST_TYPES, TEXT_FIELDS
 
 _RULES = {
     "uid": uid_number,
     **dict.fromkeys(DATE_FIELDS, readable_date),
-    **dict.fromkeys(TEXT_FIELDS, without_missing_mark),
+    **dict.fromkeys((*TEXT_FIELDS, *LIST_TYPES), without_missing_mark),
 }
 
 
@@ -23,7 +23,7 @@ def clean(copies: DataFrame) -> DataFrame:
     """Type the uid and the dates, and turn missing marks in the text fields into nulls.
 
     Values that cannot be read become null and raise no error. The rules apply to whichever record
-    fields are present and still text; lists and other columns pass through.
+    fields are present and still text; typed lists and other columns pass through.
     """
     return copies.selectExpr(
         *(
@@ -42,6 +42,12 @@ def clean_and_drop_undated(copies: DataFrame) -> DataFrame:
     return clean(copies).where(IS_DATED)
 
 
+def with_valid_uid(copies: DataFrame) -> DataFrame:
+    """The raw copies whose uid is valid, with the uid as a number."""
+    typed = [f"{uid_number(name)} AS uid" if name == "uid" else name for name in copies.columns]
+    return copies.selectExpr(*typed).where("uid IS NOT NULL")
+
+
 def conform(
     rows: DataFrame, schema: StructType, renamed: Mapping[str, str] | None = None
 ) -> DataFrame:

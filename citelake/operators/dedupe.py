@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from citelake.functions.text import uid_number
-from citelake.operators.cleaning import clean_and_drop_undated
+from citelake.operators.cleaning import with_valid_uid
+from citelake.operators.joins import narrowed_to
+
+_SLICES_PER_GROUP = 1024
 
 
 def top_per_group(
@@ -19,26 +21,55 @@ def top_per_group(
     so even a huge group sends at most ``limit`` rows from each input partition.
     """
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
-    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {place}").where(
-        f"{place} <= {limit}"
-    )
+    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {place}")
+    return numbered.where(f"{place} <= {limit}")
+
+
+def top_with_group_size(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+) -> DataFrame:
+    """The first ``limit`` of each group's distinct rows, with the group's size as ``group_rows``.
+
+    This is for limits beyond those of ``top_per_group``. A group is dealt into slices, and only
+    the leaders of each slice meet to be ranked against one another.
+    """
+
+    def leaders(candidates: DataFrame, within: Sequence[str], weight: str) -> DataFrame:
+        group = f"PARTITION BY {', '.join(within)}"
+        return candidates.selectExpr(
+            *rows.columns,
+            f"sum({weight}) OVER ({group}) AS group_rows",
+            f"row_number() OVER ({group} ORDER BY {', '.join(order)}) AS _place",
+        ).where(f"_place <= {limit}")
 
+    dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {_SLICES_PER_GROUP}) AS _slice")
+    of_slices = leaders(dealt, [*keys, "_slice"], "1")
+    return leaders(of_slices, keys, "IF(_place = 1, group_rows, 0)").drop("_place")
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each group that is highest by ``order``. Null keys form a group of their own."""
-    descending = [f"{column} DESC" for column in order]
-    return top_per_group(rows, keys, descending, 1, "_place").drop("_place")
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each group that comes first by ``order``. Null keys form a group of their own."""
+    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+
+
+def keep_last(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The row of each group that is highest in these columns; null counts as lowest."""
+    return keep_first(rows, keys, [f"{column} DESC" for column in columns])
 
 
 def drop_repeats(rows: DataFrame, row_id: str) -> DataFrame:
     """One row per id, for tables in which rows with equal ids are equal throughout."""
-    return keep_last(rows, [row_id], [row_id])
+    return keep_first(rows, [row_id], [row_id])
 
 
-def with_valid_uid(copies: DataFrame) -> DataFrame:
-    """The raw copies whose uid is valid, with the uid as a number."""
-    typed = [f"{uid_number(name)} AS uid" if name == "uid" else name for name in copies.columns]
-    return copies.selectExpr(*typed).where("uid IS NOT NULL")
+def fetch_rows(rows: DataFrame, row_id: str, chosen: DataFrame, n_chosen: int) -> DataFrame:
+    """The row of each id in ``chosen``, once, with the other columns of ``chosen`` added.
+
+    Choosing among records on a few columns and then fetching the winners shuffles whole records
+    once, by an id that spreads them evenly, and not at every step of the choice.
+    """
+    wanted = narrowed_to(rows, chosen, [row_id], n_chosen)
+    return drop_repeats(wanted, row_id).join(chosen, row_id)
 
 
 def last_copy_per_day(copies: DataFrame) -> DataFrame:
@@ -48,8 +79,3 @@ def last_copy_per_day(copies: DataFrame) -> DataFrame:
     often it was delivered.
     """
     return keep_last(with_valid_uid(copies), ["ds", "uid"], ["copy_id"])
-
-
-def current_records(copies: DataFrame) -> DataFrame:
-    """What loading the raw copies day by day leaves in a store: each uid's newest dated copy."""
-    return keep_last(clean_and_drop_undated(last_copy_per_day(copies)), ["uid"], ["ds"])

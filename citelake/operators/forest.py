@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
-from citelake.operators.joins import salted_join
+from citelake.operators.joins import salted_join, stacked
 from citelake.runtime import counting, scratch_table
 
 # Each pass multiplies the distance that a node has covered by one more than this.
@@ -25,7 +23,7 @@ def climb_to_roots(parents: DataFrame) -> DataFrame:
     )
     arrived: list[DataFrame] = []
     while True:
-        known = reduce(DataFrame.unionByName, arrived, climbing).selectExpr(
+        known = stacked(climbing, *arrived).selectExpr(
             "node AS root", "root AS higher", "depth AS steps", "arrived AS at_top"
         )
         for _ in range(_HOPS_PER_PASS):
@@ -40,5 +38,5 @@ def climb_to_roots(parents: DataFrame) -> DataFrame:
         paths = scratch_table(observed, "paths")
         arrived.append(paths.where("arrived"))
         if not n_climbing():
-            return reduce(DataFrame.unionByName, arrived).drop("arrived")
+            return stacked(*arrived).drop("arrived")
         climbing = paths.where("NOT arrived")

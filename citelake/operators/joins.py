@@ -1,29 +1,33 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Combining frames in ways that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.runtime import estimated_bytes
+from citelake.runtime import is_small
 
-# This many short keys make a hash table of roughly 100 MB.
-MAX_BROADCAST_KEYS = 4_000_000
-# Spark broadcasts a side of this size by default, so the other one is not shuffled at all.
-SMALL_SIDE_BYTES = 10 << 20
-# A key with more rows than this is split into slices of about this size.
-ROWS_PER_SLICE = 500_000
+# This many rows of one or two short keys make a hash table of roughly 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+# A key with more rows than this is split into slices of at least this size.
+ROWS_PER_SLICE = 2_000
 MAX_SLICES = 4096
 # Every key outside the heaviest 10,000 holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
 
-def keys_of(rows: DataFrame, keys: Sequence[str], n_rows: int | None) -> DataFrame:
-    """The key columns for a semi or anti join, broadcast if ``n_rows`` proves them few."""
-    narrow = rows.selectExpr(*keys)
-    return F.broadcast(narrow) if n_rows is not None and n_rows <= MAX_BROADCAST_KEYS else narrow
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def broadcast_if_few(narrow_rows: DataFrame, n_rows: int | None) -> DataFrame:
+    """Mark a join side for broadcast if the upper bound ``n_rows`` proves it small."""
+    few = n_rows is not None and n_rows <= MAX_BROADCAST_ROWS
+    return F.broadcast(narrow_rows) if few else narrow_rows
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
@@ -32,9 +36,9 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], n_rows:
     A small batch filters the table at its scan, so that only the matching rows are shuffled.
     For a large batch that would cost a shuffle of its own, and the table is returned whole.
     """
-    if n_rows > MAX_BROADCAST_KEYS:
+    if n_rows > MAX_BROADCAST_ROWS:
         return table
-    return table.join(keys_of(batch, keys, n_rows), list(keys), "left_semi")
+    return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
 
 
 def salted_join(
@@ -48,7 +52,7 @@ def salted_join(
     Rows are dealt by content, so equal rows should be counted or dropped beforehand.
     """
     keys = list(keys)
-    if estimated_bytes(other) <= SMALL_SIDE_BYTES or estimated_bytes(rows) <= SMALL_SIDE_BYTES:
+    if is_small(other) or is_small(rows):
         return rows.join(other, keys, how)
 
     hot_keys = F.broadcast(

@@ -8,11 +8,10 @@ steps, and in a citation graph few nodes end a long walk, so each step is smalle
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from citelake.operators.joins import stacked
 from citelake.runtime import checkpoint
 
 
@@ -34,7 +33,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ]
     parts.append(links.selectExpr("target AS node", "1 AS incoming"))
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        stacked(*parts)
         .groupBy("node")
         .agg(F.expr("sum(score) AS score"), F.expr("count(incoming) AS in_degree"))
     )

@@ -57,15 +57,16 @@ STAGING_CHECKS = (
 def judge_batches(
     rows: DataFrame, batch: str = "ds", checks: Sequence[Check] = STAGING_CHECKS
 ) -> DataFrame:
-    """One row per batch with ``batch_rows``, the checks' ``results`` and ``batch_passed``.
+    """One row per batch with ``batch_rows``, the checks' ``results`` and the ``failed_checks``.
 
     All checks of all batches share one scan, which reads only the checked columns.
     """
     results = ", ".join(check.result() for check in checks)
+    failed = "IF(result.passed, NULL, concat(result.column_name, ' ', result.check_name))"
     return (
         rows.groupBy(batch)
         .agg(F.expr("count(*) AS batch_rows"), F.expr(f"array({results}) AS results"))
-        .selectExpr("*", "array_min(results.passed) AS batch_passed")
+        .selectExpr("*", f"array_compact(transform(results, result -> {failed})) AS failed_checks")
     )
 
 
@@ -73,11 +74,13 @@ def check_report(
     rows: DataFrame, batch: str = "ds", checks: Sequence[Check] = STAGING_CHECKS
 ) -> DataFrame:
     """One row per batch and check. A failing check hides no other check and no other batch."""
-    return judge_batches(rows, batch, checks).selectExpr(batch, "inline(results)", "batch_passed")
+    return judge_batches(rows, batch, checks).selectExpr(
+        batch, "inline(results)", "size(failed_checks) = 0 AS batch_passed"
+    )
 
 
-def require_key(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Return the number of rows, or raise ``KeyViolation`` if a key is null or repeated."""
+def require_key(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``KeyViolation`` if a key is null or repeated."""
     any_null = " OR ".join(f"{key} IS NULL" for key in keys)
     n_rows, n_null, n_distinct = rows.selectExpr(
         "count(*)", f"count_if({any_null})", f"count(DISTINCT {', '.join(keys)})"
@@ -85,4 +88,3 @@ def require_key(rows: DataFrame, keys: Sequence[str]) -> int:
     if n_distinct != n_rows:
         n_repeated = n_rows - n_null - n_distinct
         raise KeyViolation(f"{', '.join(keys)}: {n_null} null and {n_repeated} repeated keys")
-    return n_rows

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.operators.joins import keys_of
+from citelake.functions.sql import literals
+from citelake.operators.joins import broadcast_if_few, narrowed_to, stacked
 from citelake.operators.quality import judge_batches
 
 
@@ -19,45 +21,60 @@ def upsert(
     Nulls overwrite values and nothing is deleted. The source's keys must be unique and not null.
     ``source_rows`` is an upper bound on its size; a small one spares the target its shuffle.
     """
-    untouched = target.join(keys_of(source, keys, source_rows), list(keys), "left_anti")
+    replaced = broadcast_if_few(source.select(*keys), source_rows)
+    untouched = target.join(replaced, list(keys), "left_anti")
     return untouched.unionByName(source).selectExpr(*target.columns)
 
 
-def merge_ledger(staged: DataFrame, stored: DataFrame, days: DataFrame | None = None) -> DataFrame:
+def without_stale(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], stale: str, source_rows: int
+) -> DataFrame:
+    """The source rows, except those that must not replace the target row of their key.
+
+    ``stale`` says when that is, as a condition on the rows ``new`` and ``old``.
+    """
+    held = narrowed_to(target, source, keys, source_rows)
+    same_key = " AND ".join(f"new.{key} = old.{key}" for key in keys)
+    rejected = F.expr(f"{same_key} AND ({stale})")
+    return source.alias("new").join(held.alias("old"), rejected, "left_anti")
+
+
+def merge_ledger(staged: DataFrame, stored: DataFrame, days: Sequence[date] = ()) -> DataFrame:
     """What merging the staged batches in day order does to the store, one row per ``ds``.
 
     ``status`` is ``failed`` for the first batch that fails its checks, ``blocked`` for all later
     ones, else ``merged``. ``days`` names run days that get a row even if nothing is staged.
 
     No merge has to run for this: a uid is inserted on the first day that brings it unless the
-    store has it, so one join over keys serves any number of days.
+    store has it, so one lookup of the staged uids serves any number of days.
     """
-    batches = judge_batches(staged)
-    if days is not None:
-        batches = batches.join(days, "ds", "full")
-    newcomers = (
-        staged.groupBy("uid")
-        .agg(F.expr("min(ds) AS ds"))
-        .join(stored.select("uid"), "uid", "left_anti")
-        .groupBy("ds")
-        .agg(F.expr("count(*) AS n_new"))
+    first_days = staged.groupBy("uid").agg(F.expr("min(ds) AS ds"))
+    known = stored.select("uid").join(first_days, "uid", "left_semi")
+    calendar = f"CAST(array({literals(map(str, days))}) AS array<date>)"
+    # A few rows per run day. What the store starts with is entered under a null day, before all.
+    facts = stacked(
+        judge_batches(staged).select("ds", "batch_rows", "failed_checks"),
+        first_days.join(known, "uid", "left_anti").groupBy("ds").agg(F.expr("count(*) AS n_new")),
+        stored.selectExpr("count(*) AS n_new"),
+        staged.sparkSession.sql(f"SELECT explode({calendar}) AS ds"),
     )
-    # The windows below run over one row per run day.
     earlier_days = "ORDER BY ds ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        batches.join(newcomers, "ds", "left")
-        .withColumn("start_rows", stored.selectExpr("count(*)").scalar())
+        facts.repartition(1)
+        .groupBy("ds")
+        .agg(
+            F.expr("coalesce(sum(batch_rows), 0) AS batch_rows"),
+            F.expr("coalesce(sum(n_new), 0) AS n_new"),
+            F.expr("coalesce(max(failed_checks), array()) AS failed_checks"),
+        )
         .selectExpr(
-            "ds",
-            "start_rows",
-            "coalesce(batch_rows, 0) AS batch_rows",
-            "coalesce(n_new, 0) AS n_new",
-            "coalesce(filter(results, result -> NOT result.passed), array()) AS failures",
-            f"""CASE WHEN bool_or(NOT batch_passed) OVER ({earlier_days}) THEN 'blocked'
-                     WHEN NOT batch_passed THEN 'failed' ELSE 'merged' END AS status""",
+            "*",
+            f"""CASE WHEN max(size(failed_checks)) OVER ({earlier_days}) > 0 THEN 'blocked'
+                     WHEN size(failed_checks) > 0 THEN 'failed' ELSE 'merged' END AS status""",
         )
         .selectExpr("*", "IF(status = 'merged', n_new, 0) AS inserted")
-        .selectExpr("*", "start_rows + sum(inserted) OVER (ORDER BY ds) AS rows_after")
+        .selectExpr("*", "sum(inserted) OVER (ORDER BY ds) AS rows_after")
+        .where("ds IS NOT NULL")
         .selectExpr(
             "ds",
             "status",
@@ -66,6 +83,6 @@ def merge_ledger(staged: DataFrame, stored: DataFrame, days: DataFrame | None =
             "inserted",
             "IF(status = 'merged', batch_rows - inserted, 0) AS updated",
             "rows_after",
-            "transform(failures, f -> concat(f.column_name, ' ', f.check_name)) AS failed_checks",
+            "failed_checks",
         )
     )

@@ -1,8 +1 @@
-"""The jobs and reports.
-
-Each module has two kinds of functions. Those that take DataFrames hold the logic. Those that take
-``(spark, data_dir)`` run it on the tables of a data folder and return the result; if they also
-write, ``out_dir`` says where, and defaults to a new place in the cluster's shared folder.
-
-A module's ``*_sql`` neighbour states the same results in plain DuckDB SQL, for the tests.
-"""
+"""The pipeline: plan requests, fetch, archive, transform, stage, check and merge."""

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from citelake.operators.joins import stacked
 from citelake.operators.numbering import number_rows
 from citelake.plans.requests import SEARCH_QUERY, SUMMARY_QUERY, id_chunks, with_search_window
 from citelake.schema import TABLES
 from citelake.sources.files import Folder
-from citelake.sources.service import FetchPolicy, Transport, send_requests
-from citelake.sources.tables import read_table
+from citelake.sources.service import FetchPolicy, HttpTransport, Transport, send_requests
+from citelake.sources.tables import read_table, table_path
 
 
 def searches_due(feeds: DataFrame, day: date) -> DataFrame:
@@ -22,42 +23,37 @@ def searches_due(feeds: DataFrame, day: date) -> DataFrame:
 
 
 def fetch_and_land(
-    requests: DataFrame,
-    feeds: DataFrame,
-    transport: Transport,
-    data_dir: str,
-    policy: FetchPolicy = FetchPolicy(),
+    requests: DataFrame, feeds: DataFrame, transport: Transport, policy: FetchPolicy, data_dir: str
 ) -> DataFrame:
     """Run the search ``requests`` and their summary requests, and return a log of all calls.
 
-    The answers are appended to the two response tables of ``data_dir``, where the loads and streams
-    read them. Requests get their ids before they are sent, so ids follow request order however the
-    tasks interleave. A request that fails for good is landed as it failed, for the audits to find.
+    The answers are appended by run day to the two response tables of ``data_dir``, where the loads
+    and streams read them. Requests get their ids before they are sent, so ids follow request order
+    however the tasks interleave. A request that fails for good is landed as it failed, for the
+    audits to find.
     """
 
     def send(kind: str, rows: DataFrame, order: list[str]) -> DataFrame:
         table = f"{kind}_responses"
         row_id = TABLES[table].names[0]
-        landed_before = Folder(rows.sparkSession, data_dir).exists(f"{table}.parquet")
-        last_id = 0
-        if landed_before:
-            earlier = read_table(rows.sparkSession, data_dir, table)
-            (last_id,) = earlier.selectExpr(f"coalesce(max({row_id}), 0)").first()
+        first_id = _last_id(rows.sparkSession, data_dir, table) + 1
         numbered = number_rows(rows, [], order, "place").selectExpr(
-            *rows.columns, f"'{kind}' AS kind", f"place + 1 + {last_id} AS {row_id}"
+            *rows.columns, f"'{kind}' AS kind", f"{first_id} + place AS {row_id}"
         )
         answers = send_requests(numbered, transport, policy)
-        landing = answers.selectExpr(*TABLES[table].names).sortWithinPartitions(row_id)
-        landing.write.parquet(f"{data_dir}/{table}.parquet", mode="append")
+        landing = answers.select(*TABLES[table].names).repartitionByRange("ds", row_id)
+        landing.sortWithinPartitions("ds", row_id).write.parquet(
+            table_path(data_dir, table), mode="append", partitionBy="ds"
+        )
         return answers
 
     searches = send("search", requests, ["ds", "feed_id"])
-    chunks = id_chunks(searches.selectExpr(*TABLES["search_responses"].names), feeds)
+    chunks = id_chunks(searches.select(*TABLES["search_responses"].names), feeds)
     summary_requests = chunks.selectExpr(
         "feed_id", "ds", "search_id", "chunk_no", f"{SUMMARY_QUERY} AS query"
     )
     summaries = send("summary", summary_requests, ["search_id", "chunk_no"])
-    return searches.unionByName(summaries, allowMissingColumns=True).selectExpr(
+    return stacked(searches, summaries).selectExpr(
         "kind",
         "feed_id",
         "ds",
@@ -70,3 +66,26 @@ def fetch_and_land(
         "answered",
         "bigint(length(body)) AS n_chars",
     )
+
+
+def fetch_day(
+    spark: SparkSession,
+    data_dir: str,
+    day: date,
+    search_url: str,
+    summary_url: str,
+    connections: int = FetchPolicy.connections,
+    requests_per_second: float = FetchPolicy.requests_per_second,
+) -> DataFrame:
+    """Fetch one run day of all active feeds over HTTP, land the bodies, and return the call log."""
+    feeds = read_table(spark, data_dir, "feeds")
+    transport = HttpTransport(search_url, summary_url)
+    policy = FetchPolicy(connections, requests_per_second)
+    return fetch_and_land(searches_due(feeds, day), feeds, transport, policy, data_dir)
+
+
+def _last_id(spark: SparkSession, data_dir: str, table: str) -> int:
+    if not Folder(spark, table_path(data_dir, table)).exists():
+        return 0
+    highest = f"coalesce(max({TABLES[table].names[0]}), 0)"
+    return read_table(spark, data_dir, table).selectExpr(highest).first()[0]

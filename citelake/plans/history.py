@@ -10,39 +10,51 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelake.functions.records import content_digest
+from citelake.functions.records import IS_DATED, content_digest
 from citelake.functions.text import uid_number
-from citelake.operators.cleaning import clean, clean_and_drop_undated
-from citelake.operators.dedupe import (
-    current_records,
-    drop_repeats,
-    keep_last,
-    last_copy_per_day,
-    with_valid_uid,
-)
-from citelake.operators.joins import salted_join
-from citelake.plans.layout import Layout
-from citelake.plans.store import open_store
-from citelake.runtime import checkpoint, run_together
-from citelake.schema import RECORD_FIELDS
+from citelake.layout import Layout
+from citelake.operators.cleaning import clean, clean_and_drop_undated, conform, with_valid_uid
+from citelake.operators.dedupe import drop_repeats, fetch_rows, keep_last, last_copy_per_day
+from citelake.operators.joins import broadcast_if_few, salted_join, stacked
+from citelake.plans.store import STORE_COLUMNS, open_store
+from citelake.runtime import checkpoint, checkpoint_and_count, run_together
+from citelake.schema import RECORD_FIELDS, REQUIRED_DATES
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.tables import read_table
 
 DEFAULT_MOMENT = datetime(2031, 2, 11)
 
+# All that it takes to decide which copy of a record wins.
+_OUTLINE = ("copy_id", "ds", "uid", *REQUIRED_DATES)
 _BY_DAY = "(PARTITION BY uid ORDER BY ds)"
 
 
+def newest_copies(copies: DataFrame) -> DataFrame:
+    """The ``copy_id`` that each ``uid`` ends with if the raw copies are loaded day by day.
+
+    A day offers its last copy and no other, and the latest day whose offer is dated wins.
+    """
+    return (
+        clean(with_valid_uid(copies.select(*_OUTLINE)))
+        .groupBy("uid", "ds")
+        .agg(F.expr("max(copy_id) AS last_id"), F.expr(f"max_by({IS_DATED}, copy_id) AS dated"))
+        .where("dated")
+        .groupBy("uid")
+        .agg(F.expr("max_by(last_id, ds) AS copy_id"))
+    )
+
+
 def create_store(copies: DataFrame, layout: Layout) -> KeyedTable:
     """Create the store from all copies ever delivered; those without a valid uid are set aside."""
     store = open_store(layout)
-    records = current_records(copies).selectExpr(*RECORD_FIELDS, "ds AS loaded_ds")
+
+    def fill() -> None:
+        chosen, n_records = checkpoint_and_count(newest_copies(copies).drop("uid"))
+        records = clean(fetch_rows(copies, "copy_id", chosen, n_records))
+        store.replace(conform(records, STORE_COLUMNS, {"ds": "loaded_ds"}), n_records)
+
     keyless = drop_repeats(copies.where(f"{uid_number('uid')} IS NULL"), "copy_id")
-    run_together(
-        layout.spark,
-        lambda: store.replace(records, at_most=copies.count()),
-        lambda: layout.table("quarantine/copies").replace(keyless),
-    )
+    run_together(layout.spark, fill, lambda: layout.table("quarantine/copies").replace(keyless))
     return store
 
 
@@ -53,34 +65,38 @@ def apply_in_arrival_order(copies: DataFrame) -> DataFrame:
     has a cutoff, the first arrival among its later days, and every copy is judged against that
     without putting the record's copies in order.
     """
-    usable = clean_and_drop_undated(with_valid_uid(copies))
-    arrivals = checkpoint(usable.selectExpr("uid", "ds", "copy_id").distinct())
-    later_days = "PARTITION BY uid ORDER BY ds DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    usable = clean_and_drop_undated(with_valid_uid(copies.select(*_OUTLINE)))
+    arrivals = checkpoint(usable.select("uid", "ds", "copy_id").distinct())
+    later_days = "ORDER BY ds DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     cutoffs = (
         arrivals.groupBy("uid", "ds")
-        .agg(F.expr("min(copy_id) AS first_copy"))
-        .selectExpr("uid", "ds", f"min(first_copy) OVER ({later_days}) AS cutoff")
+        .agg(F.expr("min(copy_id) AS first_id"))
+        .selectExpr("uid", "ds", f"min(first_id) OVER (PARTITION BY uid {later_days}) AS cutoff")
     )
-    tallies = (
+    held, n_records = checkpoint_and_count(
         salted_join(arrivals, cutoffs, ["uid", "ds"])
-        .selectExpr("uid", "copy_id", "coalesce(copy_id > cutoff, false) AS rejected")
+        .selectExpr("uid", "copy_id AS arrival", "coalesce(copy_id > cutoff, false) AS rejected")
         .groupBy("uid")
         .agg(
+            F.expr("max(arrival) FILTER (WHERE NOT rejected) AS copy_id"),
             F.expr("count_if(NOT rejected) AS n_applied"),
             F.expr("count_if(rejected) AS n_rejected"),
-            F.expr("max_by(rejected, copy_id) AS would_regress"),
+            F.expr("max_by(rejected, arrival) AS would_regress"),
         )
     )
-    return keep_last(usable, ["uid"], ["ds", "copy_id"]).join(tallies, "uid")
+    return clean(fetch_rows(copies, "copy_id", held.drop("uid"), n_records))
 
 
 def snapshot_at(copies: DataFrame, citations: DataFrame, moment: datetime) -> DataFrame:
     """The store as the copies fetched before ``moment`` would have left it."""
     arrived = copies.where(f"fetched_at < TIMESTAMP_NTZ '{moment}'")
-    loaded = clean_and_drop_undated(last_copy_per_day(arrived)).selectExpr(
-        *RECORD_FIELDS, "ds AS loaded_ds", "copy_id"
+    chosen, n_records = checkpoint_and_count(newest_copies(arrived))
+    loaded = clean(fetch_rows(arrived, "copy_id", chosen.drop("uid"), n_records))
+    replaced = broadcast_if_few(chosen.select("uid"), n_records)
+    return stacked(
+        citations.join(replaced, "uid", "left_anti"),
+        loaded.drop("fetched_at").withColumnRenamed("ds", "loaded_ds"),
     )
-    return keep_last(citations.unionByName(loaded, allowMissingColumns=True), ["uid"], ["loaded_ds"])
 
 
 def versions(copies: DataFrame) -> DataFrame:
@@ -201,16 +217,18 @@ def bootstrap_store(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def merge_reject_older(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a store that refuses late replays of older days; return what each record went through."""
+    """Write a store that refuses late replays of older days; return each record's tally."""
     store = apply_in_arrival_order(read_table(spark, data_dir, "raw_records"))
     written = Layout.at(spark, out_dir).table("guarded-store").replace(store)
-    return written.selectExpr(
-        *"uid copy_id ds title recordstatus pubdate n_applied n_rejected would_regress".split()
-    )
+    tally = ("n_applied", "n_rejected", "would_regress")
+    return written.select("uid", "copy_id", "ds", "title", "recordstatus", "pubdate", *tally)
 
 
 def store_as_of(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, moment: datetime = DEFAULT_MOMENT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    moment: datetime = DEFAULT_MOMENT,
 ) -> DataFrame:
     """Write the store as it stood at a past moment, and return its main fields."""
     copies = read_table(spark, data_dir, "raw_records")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.sql import computed_once, literals
+from citelake.layout import Layout
 from citelake.operators.cleaning import clean_and_drop_undated
 from citelake.operators.dedupe import drop_repeats, keep_last
 from citelake.operators.joins import salted_join
-from citelake.plans.layout import Layout
 from citelake.runtime import checkpoint, run_together
 from citelake.schema import RECORD_FIELDS, wire_name
-from citelake.sources import responses as bodies
+from citelake.sources import summaries
 from citelake.sources.daily_csv import read_daily_csv, write_daily_csv
 from citelake.sources.files import write_and_read_days, write_days
 from citelake.sources.raw_archive import read_archive, write_archive
-from citelake.sources.tables import read_for_parsing, read_table
+from citelake.sources.tables import of_days, read_days, read_for_parsing, read_table, spread
 
 
 def daily_batches(responses: DataFrame) -> DataFrame:
@@ -25,15 +28,15 @@ def daily_batches(responses: DataFrame) -> DataFrame:
     "Last" means in the latest response, and last within its body. The bodies are parsed where they
     lie, and the records are shuffled once.
     """
-    copies = bodies.read_copies(responses.selectExpr("ds", "response_id", "body"))
+    copies = summaries.read_copies(responses.select("ds", "response_id", "body"))
     last = keep_last(copies, ["ds", "uid"], ["response_id", "entry_no"])
-    return clean_and_drop_undated(last.selectExpr("ds", *RECORD_FIELDS))
+    return clean_and_drop_undated(last.drop("response_id", "entry_no", "entry_name"))
 
 
-def set_unreadable_aside(responses: DataFrame, layout: Layout) -> None:
-    """Copy the unreadable bodies to the quarantine, replacing the days that ``responses`` has."""
-    unreadable = drop_repeats(bodies.unreadable_responses(responses), "response_id")
-    write_days(unreadable, layout.quarantine("responses"), responses)
+def set_unreadable_aside(responses: DataFrame, layout: Layout, days: Sequence[date]) -> list[date]:
+    """Replace these days' unreadable bodies in the quarantine; return the days that have any."""
+    unreadable = drop_repeats(summaries.unreadable_responses(responses), "response_id")
+    return write_days(unreadable, layout.quarantine("responses"), days)
 
 
 def flatten(responses: DataFrame, counts: Observation | str = "response_bodies") -> DataFrame:
@@ -43,27 +46,23 @@ def flatten(responses: DataFrame, counts: Observation | str = "response_bodies")
     the result is computed: to an ``Observation``, or to query listeners under a name.
     """
     opened = (
-        drop_repeats(responses.selectExpr("response_id", "ds", "body"), "response_id")
-        .selectExpr("response_id", "ds", computed_once(bodies.members(), "entries"))
+        drop_repeats(responses.select("response_id", "ds", "body"), "response_id")
+        .selectExpr("response_id", "ds", f"{summaries.parsed_copies()} AS copies")
         .observe(
             counts,
             F.expr("count(*) AS n_responses"),
-            F.expr("count_if(entries IS NULL) AS n_unreadable"),
+            F.expr("count_if(copies IS NULL) AS n_unreadable"),
         )
     )
-    return bodies.parse_entries(bodies.entry_rows(opened)).selectExpr(
+    return summaries.copy_rows(opened, "copies", ["response_id", "ds"]).selectExpr(
         "response_id", "entry_no", "entry_name", "ds", *RECORD_FIELDS
     )
 
 
 def unreadable_with_recovery(responses: DataFrame) -> DataFrame:
-    """The unreadable responses, with the ``reason`` and whether a later retry ``recovered`` them."""
-    columns = [name for name in responses.columns if name != "body"]
-    judged = checkpoint(
-        responses.selectExpr("*", computed_once(bodies.is_readable(), "readable")).selectExpr(
-            *columns, "IF(readable, NULL, body) AS body", "readable"
-        )
-    )
+    """The unreadable responses, with the ``reason`` and whether a retry ``recovered`` them."""
+    marked = responses.selectExpr("*", computed_once(summaries.IS_READABLE, "readable"))
+    judged = checkpoint(marked.withColumn("body", F.expr("IF(readable, NULL, body)")))
     last_good = (
         judged.where("readable")
         .groupBy("search_id", "chunk_no")
@@ -72,7 +71,7 @@ def unreadable_with_recovery(responses: DataFrame) -> DataFrame:
     bad = drop_repeats(judged.where("NOT readable"), "response_id")
     return salted_join(bad, last_good, ["search_id", "chunk_no"], "left").selectExpr(
         *responses.columns,
-        f"{bodies.unreadable_reason()} AS reason",
+        f"{summaries.UNREADABLE_REASON} AS reason",
         "coalesce(last_good_id > response_id, false) AS recovered",
     )
 
@@ -80,25 +79,26 @@ def unreadable_with_recovery(responses: DataFrame) -> DataFrame:
 def key_drift(responses: DataFrame) -> DataFrame:
     """Per run day, the keys that copies have but should not, or lack but should have.
 
-    Copies are first counted by their list of keys. There are few such shapes, so the comparison
-    with the expected keys runs once per shape and not once per copy.
+    A body is reduced to the keys that are off before any shuffle. Each copy also gives one null
+    key, whose count is the number of copies looked at.
     """
     expected = f"array({literals(map(wire_name, RECORD_FIELDS))})"
-    distinct = drop_repeats(responses.selectExpr("response_id", "ds", "body"), "response_id")
-    shapes = checkpoint(
-        bodies.entry_rows(distinct)
-        .selectExpr("ds", computed_once("json_object_keys(entry_json)", "keys"))
-        .where("NOT array_contains(keys, 'error')")
-        .groupBy("ds", "keys")
-        .agg(F.expr("count(*) AS n"))
+    off = f"""IF(keys = {expected}, array(NULL),
+        concat(array(NULL), array_except(keys, {expected}), array_except({expected}, keys)))"""
+    records = f"filter({summaries.copy_keys()}, keys -> NOT array_contains(keys, 'error'))"
+    findings = responses.selectExpr(
+        "response_id", "ds", f"flatten(transform({records}, keys -> {off})) AS key_names"
     )
-    day_totals = shapes.groupBy("ds").agg(F.expr("sum(n) AS day_copies"))
-    off = f"concat(array_except(keys, {expected}), array_except({expected}, keys))"
-    return (
-        shapes.selectExpr("ds", "n", f"explode({off}) AS key_name")
+    counts = checkpoint(
+        drop_repeats(findings, "response_id")
+        .selectExpr("ds", "explode(key_names) AS key_name")
         .groupBy("ds", "key_name")
-        .agg(F.expr("sum(n) AS n_copies"))
-        .join(F.broadcast(day_totals), "ds")  # one row per run day
+        .agg(F.expr("count(*) AS n_copies"))
+    )
+    one_per_day = counts.where("key_name IS NULL").selectExpr("ds", "n_copies AS day_copies")
+    return (
+        counts.where("key_name IS NOT NULL")
+        .join(F.broadcast(one_per_day), "ds")
         .selectExpr(
             "ds",
             "key_name",
@@ -110,12 +110,17 @@ def key_drift(responses: DataFrame) -> DataFrame:
 
 
 def archive_raw_responses(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
 ) -> DataFrame:
-    """Archive all bodies as JSON files, and return the length and MD5 of each as read back."""
-    layout = Layout.at(spark, out_dir)
-    write_archive(read_table(spark, data_dir, "summary_responses"), layout.raw)
-    return read_archive(spark, layout.raw).selectExpr(
+    """Archive the bodies as JSON files, and return the length and MD5 of each as read back."""
+    folder = Layout.at(spark, out_dir).raw
+    responses, days = read_days(spark, data_dir, "summary_responses", first, last)
+    write_archive(responses, folder, days)
+    return of_days(read_archive(spark, folder), days).selectExpr(
         "ds", "item_no", "bigint(length(body)) AS n_chars", "md5(body) AS body_md5"
     )
 
@@ -128,12 +133,16 @@ def flatten_responses(
 
 
 def quarantine_bad_responses(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
 ) -> DataFrame:
     """Set unreadable bodies aside unchanged, and list why and whether a retry made up for each."""
-    responses = read_for_parsing(spark, data_dir, "summary_responses")
     folder = Layout.at(spark, out_dir).quarantine("responses")
-    return write_and_read_days(unreadable_with_recovery(responses), folder, responses).selectExpr(
+    responses, days = read_days(spark, data_dir, "summary_responses", first, last)
+    return write_and_read_days(unreadable_with_recovery(responses), folder, days).selectExpr(
         "response_id",
         "search_id",
         "ds",
@@ -146,16 +155,22 @@ def quarantine_bad_responses(
 
 def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that the service has added or stopped sending, per run day."""
-    return key_drift(read_table(spark, data_dir, "summary_responses"))
+    return key_drift(read_for_parsing(spark, data_dir, "summary_responses"))
 
 
-def transform_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every run day's batch as CSV, and return the files read back and typed."""
+def transform_to_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+) -> DataFrame:
+    """Write each run day's batch as CSV, and return the files read back and typed."""
     layout = Layout.at(spark, out_dir)
-    responses = read_for_parsing(spark, data_dir, "summary_responses")
+    responses, days = read_days(spark, data_dir, "summary_responses", first, last)
     run_together(
         spark,
-        lambda: write_daily_csv(daily_batches(responses), layout.csv, responses),
-        lambda: set_unreadable_aside(responses, layout),
+        lambda: write_daily_csv(daily_batches(spread(responses)), layout.csv, days),
+        lambda: set_unreadable_aside(responses, layout, days),
     )
-    return read_daily_csv(spark, layout.csv)
+    return of_days(read_daily_csv(spark, layout.csv), days)

@@ -3,101 +3,128 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelake.layout import Layout
 from citelake.plans.landing import daily_batches, set_unreadable_aside
-from citelake.plans.layout import Layout
 from citelake.plans.store import (
     DayOutcome,
-    first_failure,
+    OnFailure,
+    judge_days,
     ledger_table,
-    merge_batches,
+    merge_accepted,
     open_store,
     saved_outcomes,
+    warn_of_failure,
 )
 from citelake.runtime import run_together
 from citelake.sources.daily_csv import write_daily_csv
+from citelake.sources.files import grouped_by_day
 from citelake.sources.keyed_table import KeyedTable
-from citelake.sources.raw_archive import write_archive
-from citelake.sources.tables import of_days, read_for_parsing, read_table, run_days
+from citelake.sources.raw_archive import read_archive, write_archive
+from citelake.sources.tables import of_days, read_table, run_days, spread
 
 
-class OlderDayRefused(ValueError):
-    """Loading the day would put older records over those of a later day."""
+class UnreadableBodies(ValueError):
+    """A strict load met response bodies that cannot be read."""
 
 
-def load_day(
-    responses: DataFrame, store: KeyedTable, layout: Layout, day: date, reject_older: bool = False
-) -> DayOutcome:
-    """Run one day: archive, quarantine, transform, stage, check and merge.
+@dataclass(frozen=True)
+class Loader:
+    """Takes summary responses through staging and the quality gate into a store.
 
-    Running a day again gives the same store. A batch that fails its checks stays in staging for
-    inspection and leaves the store as it was. The merge is unconditional, so a late replay of an
-    old day wins over newer rows, unless ``reject_older`` refuses it.
+    A batch that fails its checks stays in staging for inspection, changes no stored row, and is
+    passed to ``on_failure``. Unreadable bodies go to the quarantine; if ``strict``, they also stop
+    the load before anything is merged. ``reject_older`` protects rows that came from later days.
     """
-    if reject_older and any(o.status == "merged" and o.ds > day for o in saved_outcomes(store)):
-        raise OlderDayRefused(f"a day after {day} is already merged")
-
-    landed = of_days(responses, [day])
-    staged, *_ = run_together(
-        layout.spark,
-        lambda: _stage_and_export(landed, layout),
-        lambda: write_archive(landed, layout.raw),
-        lambda: set_unreadable_aside(landed, layout),
-    )
-    return merge_batches(store, staged, [day])[0]
-
 
-def load_days(
-    responses: DataFrame, store: KeyedTable, layout: Layout, days: Sequence[date]
-) -> list[DayOutcome]:
-    """Load several days with one pass over their bodies and one write of the store.
-
-    The store ends as if they had been loaded one by one: the first day that fails its checks and
-    all later ones are left out.
-    """
-    return merge_batches(store, stage_days(responses, layout, days), days) if days else []
-
-
-def stage_days(responses: DataFrame, layout: Layout, days: Sequence[date]) -> DataFrame:
-    """Empty the staging table and refill it with these days' batches, a folder per day."""
-    landed = of_days(responses, days)
-    staged, _ = run_together(
-        layout.spark,
-        lambda: layout.table("staging").replace(daily_batches(landed), "ds"),
-        lambda: set_unreadable_aside(landed, layout),
-    )
-    return staged
-
-
-def catch_up(
-    responses: DataFrame, store: KeyedTable, layout: Layout, stop_at: date | None = None
-) -> list[DayOutcome]:
-    """Load every landed day that the store has not merged yet, and return its whole ledger.
-
-    Progress is read from the published store and nowhere else, so after a crash at any point the
-    same call carries on with no day lost or merged twice. Failed and blocked days are tried again.
-    With ``stop_at``, the load ends once that day is staged, before it is published.
-    """
-    merged = {outcome.ds for outcome in saved_outcomes(store) if outcome.status == "merged"}
-    due = [day for day in run_days(responses) if day not in merged]
-    outcomes = load_days(responses, store, layout, [d for d in due if not stop_at or d < stop_at])
-    if stop_at in due and not first_failure(outcomes):
-        stage_days(responses, layout, [stop_at])
-    return saved_outcomes(store)
+    layout: Layout
+    store: KeyedTable
+    on_failure: OnFailure = warn_of_failure
+    strict: bool = False
+    reject_older: bool = False
+
+    def load_day(self, responses: DataFrame, day: date) -> DayOutcome:
+        """Archive, transform, stage, check and merge one day. Doing it again changes no row."""
+        spark, days = self.layout.spark, [day]
+        staged, _ = run_together(
+            spark,
+            lambda: self.stage(responses, days),
+            lambda: write_archive(of_days(responses, days), self.layout.raw, days),
+        )
+        outcomes, _ = run_together(
+            spark,
+            lambda: judge_days(self.store, staged, days),
+            lambda: write_daily_csv(staged, self.layout.csv, days),
+        )
+        merge_accepted(self.store, staged, outcomes, self.on_failure, self.reject_older)
+        return outcomes[0]
+
+    def load_days(self, responses: DataFrame, days: Sequence[date]) -> list[DayOutcome]:
+        """Load several days with one pass over their bodies and one upsert.
+
+        The store ends as if they had been loaded one by one: the first day that fails its checks
+        and all later ones are left out.
+        """
+        return self._merge(self.stage(responses, days), days, self.reject_older)
+
+    def catch_up(self, responses: DataFrame, stop_at: date | None = None) -> list[DayOutcome]:
+        """Load every landed day that the store has not merged yet, failed ones included.
+
+        Progress is read from the published store and nowhere else, so after a crash at any point
+        the same call carries on with no day lost or merged twice. A day that lands after later ones
+        were merged does not overwrite them. With ``stop_at``, the load ends once that day is
+        staged, before it is published.
+        """
+        merged = {day.ds for day in saved_outcomes(self.store) if day.status == "merged"}
+        due = [day for day in run_days(responses, last=stop_at) if day not in merged]
+        if not due:
+            return []
+        staged = self.stage(responses, due)
+        is_late = due[0] < max(merged, default=date.min)
+        return self._merge(staged, [d for d in due if d != stop_at], self.reject_older or is_late)
+
+    def stage(self, responses: DataFrame, days: Sequence[date]) -> DataFrame:
+        """Empty the staging table and refill it with these days' batches, a folder per day."""
+        landed = of_days(responses, days)
+        batches = grouped_by_day(daily_batches(spread(landed)), days)
+        staged, damaged_days, _ = run_together(
+            self.layout.spark,
+            lambda: self.layout.table("staging").replace(batches, "ds"),
+            lambda: set_unreadable_aside(landed, self.layout, days),
+            self.store.compact,
+        )
+        if self.strict and damaged_days:
+            raise UnreadableBodies(
+                f"unreadable bodies on {', '.join(map(str, damaged_days))}; "
+                f"see {self.layout.quarantine('responses')}"
+            )
+        return staged
+
+    def _merge(self, staged: DataFrame, days: Sequence[date], guarded: bool) -> list[DayOutcome]:
+        outcomes = judge_days(self.store, of_days(staged, days), days)
+        merge_accepted(self.store, staged, outcomes, self.on_failure, guarded)
+        return outcomes
 
 
 def daily_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: date | None = None,
+    strict: bool = False,
+    reject_older: bool = False,
+    on_failure: OnFailure = warn_of_failure,
 ) -> DataFrame:
     """Load one run day, by default the latest, behind the quality gate; return the whole store."""
-    responses, store, layout = open_load(spark, data_dir, out_dir)
-    day = day or max(run_days(responses), default=None)
-    if day:
-        load_day(responses, store, layout, day)
-    return store.read()
+    loader = Loader(*_open(spark, data_dir, out_dir), on_failure, strict, reject_older)
+    responses = read_table(spark, data_dir, "summary_responses")
+    if day := day or max(run_days(responses), default=None):
+        loader.load_day(responses, day)
+    return loader.store.read()
 
 
 def backfill_load(
@@ -106,38 +133,60 @@ def backfill_load(
     out_dir: str | None = None,
     first: date | None = None,
     last: date | None = None,
+    strict: bool = False,
+    reject_older: bool = False,
+    on_failure: OnFailure = warn_of_failure,
 ) -> DataFrame:
     """Load a range of run days, by default all, in one job; return the whole store."""
-    responses, store, layout = open_load(spark, data_dir, out_dir)
-    load_days(responses, store, layout, run_days(responses, first, last))
-    return store.read()
+    loader = Loader(*_open(spark, data_dir, out_dir), on_failure, strict, reject_older)
+    responses = read_table(spark, data_dir, "summary_responses")
+    loader.load_days(responses, run_days(responses, first, last))
+    return loader.store.read()
+
+
+def catch_up_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    strict: bool = False,
+    on_failure: OnFailure = warn_of_failure,
+) -> DataFrame:
+    """Load every run day that the store has not merged yet; write and return the run ledger."""
+    loader = Loader(*_open(spark, data_dir, out_dir), on_failure, strict)
+    loader.catch_up(read_table(spark, data_dir, "summary_responses"))
+    return loader.layout.table("ledger").replace(ledger_table(loader.store))
 
 
 def resume_after_stop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_at: date | None = None
 ) -> DataFrame:
     """Rehearse a recovery: stop a load partway, restart it, and return the run ledger."""
-    responses, store, layout = open_load(spark, data_dir, out_dir)
+    interrupted = Loader(*_open(spark, data_dir, out_dir))
+    responses = read_table(spark, data_dir, "summary_responses")
     if days := run_days(responses):
-        catch_up(responses, store, layout, stop_at or days[len(days) // 2])
+        interrupted.catch_up(responses, stop_at or days[len(days) // 2])
 
-    outcomes = catch_up(*open_load(spark, data_dir, layout.root))
-    ledger = layout.table("ledger").replace(ledger_table(spark, outcomes))
-    return ledger.selectExpr(
+    return catch_up_load(spark, data_dir, interrupted.layout.root).selectExpr(
         "ds", "status", "batch_rows", "inserted", "updated", "rows_after AS store_rows"
     )
 
 
-def open_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None
-) -> tuple[DataFrame, KeyedTable, Layout]:
-    """The landed responses of a data folder, the store that starts as its citations, the layout."""
-    layout = Layout.at(spark, out_dir)
-    store = open_store(layout, read_table(spark, data_dir, "citations"))
-    return read_for_parsing(spark, data_dir, "summary_responses"), store, layout
+def load_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str,
+    out_dir: str | None = None,
+    on_failure: OnFailure = warn_of_failure,
+) -> DataFrame:
+    """Load every day of a raw archive, with no call to the service; return the whole store."""
+    loader = Loader(*_open(spark, data_dir, out_dir), on_failure)
+    responses = read_archive(spark, archive_dir).selectExpr(
+        "shiftleft(bigint(unix_date(ds)), 40) + item_no AS response_id", "ds", "body"
+    )
+    loader.load_days(responses, run_days(responses))
+    return loader.store.read()
 
 
-def _stage_and_export(landed: DataFrame, layout: Layout) -> DataFrame:
-    staged = layout.table("staging").replace(daily_batches(landed), "ds")
-    write_daily_csv(staged, layout.csv, landed)
-    return staged
+def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Layout, KeyedTable]:
+    layout = Layout.at(spark, out_dir)
+    return layout, open_store(layout, read_table(spark, data_dir, "citations"))

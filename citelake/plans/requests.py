@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import slashed_day
-from citelake.functions.text import uid_number
-from citelake.operators.dedupe import with_valid_uid
+from citelake.layout import CSV_FOLDER, RAW_FOLDER, Layout
+from citelake.operators.cleaning import with_valid_uid
 from citelake.operators.joins import salted_join
 from citelake.operators.numbering import number_rows
-from citelake.plans.layout import CSV_FOLDER, RAW_FOLDER, Layout
-from citelake.sources import responses as bodies
-from citelake.sources.responses import IDS_PER_REQUEST, MAX_LISTED_IDS
+from citelake.sources.searches import (
+    IDS_PER_REQUEST,
+    MAX_LISTED_IDS,
+    listed_uids,
+    read_searches,
+    requests_needed,
+)
+from citelake.sources.summaries import read_copies
 from citelake.sources.tables import read_for_parsing, read_table
 
 log = logging.getLogger(__name__)
@@ -71,9 +76,9 @@ def id_chunks(searches: DataFrame, feeds: DataFrame) -> DataFrame:
     A list is cut within its own row, so the order needs no sort.
     """
     chunk = f"slice(ids, i * {IDS_PER_REQUEST} + 1, {IDS_PER_REQUEST})"
-    chunks = f"transform(sequence(0, {bodies.requests_needed('size(ids)')} - 1), i -> {chunk})"
+    chunks = f"transform(sequence(0, {requests_needed('size(ids)')} - 1), i -> {chunk})"
     cut = (
-        bodies.read_searches(searches)
+        read_searches(searches)
         .selectExpr("*", f"posexplode(IF(n_ids > 0, {chunks}, NULL)) AS (chunk_no, chunk)")
         .selectExpr(
             "feed_id",
@@ -89,7 +94,7 @@ def id_chunks(searches: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def search_outcomes(searches: DataFrame) -> DataFrame:
     """Every search's ``status`` and, if that is ``ok``, how many ids it found, listed and lost."""
-    return bodies.read_searches(searches).selectExpr(
+    return read_searches(searches).selectExpr(
         "search_id",
         "feed_id",
         "ds",
@@ -103,24 +108,14 @@ def search_outcomes(searches: DataFrame) -> DataFrame:
     )
 
 
-def listed_uids(searches: DataFrame) -> DataFrame:
-    """One row per valid id in a usable search, as a number, with ``feed_id`` and ``ds``."""
-    ids = bodies.read_searches(searches).selectExpr("feed_id", "ds", "explode_outer(ids) AS id")
-    return ids.selectExpr("feed_id", "ds", f"{uid_number('id')} AS uid").where("uid IS NOT NULL")
-
-
 def refetch_requests(searches: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per feed, in ascending hundreds, the uids that nothing delivered since they were last listed.
+    """Per feed, in ascending hundreds, the uids not delivered since they were last listed.
 
     An error copy is no delivery. One that came through another feed is, as there is one store.
     """
     listed = listed_uids(searches).groupBy("feed_id", "uid").agg(F.expr("max(ds) AS listed_on"))
-    entries = bodies.entry_rows(responses.selectExpr("ds", "body"))
-    delivered = (
-        with_valid_uid(bodies.parse_entries(entries.where(f"NOT {bodies.IS_ERROR_COPY}"), ["uid"]))
-        .groupBy("uid")
-        .agg(F.expr("max(ds) AS delivered_on"))
-    )
+    copies = read_copies(responses.select("ds", "body"), ["uid", "error"]).where("error IS NULL")
+    delivered = with_valid_uid(copies).groupBy("uid").agg(F.expr("max(ds) AS delivered_on"))
     owed = (
         salted_join(listed, delivered, ["uid"], "left")
         .where("delivered_on IS NULL OR delivered_on < listed_on")
@@ -145,8 +140,8 @@ def plan_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_summary_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn each search answer into requests of 100 ids, and write a report of unusable searches."""
-    searches = read_table(spark, data_dir, "search_responses")
+    """Turn each search answer into requests of 100 ids, and write a list of unusable searches."""
+    searches = read_for_parsing(spark, data_dir, "search_responses")
     unusable = search_outcomes(searches).where("status <> 'ok'")
     report = Layout.at(spark, out_dir).table("unusable-searches")
     report.replace(unusable.selectExpr("search_id", "feed_id", "ds", "status"))

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.layout import Layout
 from citelake.operators.cleaning import clean, conform
 from citelake.operators.quality import check_report
 from citelake.operators.upsert import merge_ledger
-from citelake.plans.layout import Layout
-from citelake.plans.store import merge_batches, open_store
+from citelake.plans.store import OnFailure, judge_days, merge_accepted, open_store, warn_of_failure
 from citelake.runtime import run_together
 from citelake.schema import RECORD_TYPES, struct_of
-from citelake.sources.daily_csv import IS_WELL_FORMED, well_formed_records
-from citelake.sources.files import write_days
-from citelake.sources.relational import lists_to_json
+from citelake.sources.daily_csv import IS_WELL_FORMED, read_csv_text, well_formed_records
+from citelake.sources.files import grouped_by_day, write_days
+from citelake.sources.relational import lists_from_literals, lists_to_json, write_jdbc
 from citelake.sources.snapshots import Part, SnapshotTable
-from citelake.sources.tables import read_for_parsing, read_table, run_days
+from citelake.sources.tables import of_days, read_days, read_table, run_days, spread
 
 log = logging.getLogger(__name__)
 
@@ -28,25 +28,18 @@ _SIDE_TABLE_NAMES = {"pages": "page"}
 SIDE_TABLE = struct_of(**{_SIDE_TABLE_NAMES.get(n, n): kind for n, kind in RECORD_TYPES.items()})
 
 
-def stage_csv_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Load each day's CSV lines into staging in turn, and return what it held after every load.
+def stage_csv_records(texts: DataFrame, layout: Layout, days: Sequence[date]) -> DataFrame:
+    """Load each day's CSV records into staging in turn, and return what it held after every load.
 
-    One job writes all days, a folder each. Each folder is then published as the staging table's
-    whole content, with its row count, so staging never shows a mix of days. Malformed lines go to
-    the quarantine. Nothing else is dropped, and lists stay text.
+    One job cleans and writes all days, a folder each. Each folder is then published as the staging
+    table's whole content, with its row count, so staging never shows a mix of days. No record is
+    dropped, and lists stay text.
     """
-    staging = layout.table("staging")
-    records = clean(well_formed_records(lines.selectExpr("ds", "line")))
-    malformed = lines.where(f"NOT {IS_WELL_FORMED}").hint("rebalance", "ds")
-    written, days, _ = run_together(
-        layout.spark,
-        lambda: staging.write(records, "ds"),
-        lambda: run_days(lines),
-        lambda: write_days(malformed, layout.quarantine("csv-lines"), lines),
-    )
-
+    staging, records = layout.table("staging"), clean(texts)
+    written = staging.write(grouped_by_day(records, days), "ds")
     loaded = staging.read_parts([written], records.schema)
     day_rows = dict(loaded.groupBy("ds").count().collect())
+
     version, columns = staging.current(), records.drop("ds").schema
     for day in days:
         n_rows = day_rows.get(day, 0)
@@ -56,52 +49,99 @@ def stage_csv_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     return loaded
 
 
-def append_to_side_table(table: SnapshotTable, rows: DataFrame) -> None:
-    """Add rows to the keyless side table by column name, unchecked; it calls ``pages`` ``page``."""
-    table.append(conform(rows, SIDE_TABLE, _SIDE_TABLE_NAMES))
+def stage_csv_lines(lines: DataFrame, layout: Layout, days: Sequence[date]) -> DataFrame:
+    """``stage_csv_records`` for a table of lines, the malformed of which go to the quarantine."""
+    texts = well_formed_records(spread(lines).select("ds", "line"))
+    malformed = lines.where(f"NOT {IS_WELL_FORMED}")
+    loaded, _ = run_together(
+        layout.spark,
+        lambda: stage_csv_records(texts, layout, days),
+        lambda: write_days(malformed, layout.quarantine("csv-lines"), days),
+    )
+    return loaded
 
 
-def warn_of_failure(day: date, failed_checks: list[str]) -> None:
-    """The default signal of a failed batch: a warning in the log."""
-    log.warning("the batch of %s failed: %s", day, ", ".join(failed_checks))
+def append_to_side_table(table: SnapshotTable, *batches: DataFrame) -> None:
+    """Add rows to the keyless side table by column name, unchecked; it calls ``pages`` ``page``."""
+    table.append(*(conform(rows, SIDE_TABLE, _SIDE_TABLE_NAMES) for rows in batches))
 
 
 def load_staging_from_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Replace the staging table with each daily CSV in turn; return every day's staged rows.
+
+    The records come from the table of lines, or from the daily files in ``csv_dir``.
+    """
+    layout = Layout.at(spark, out_dir)
+    if csv_dir:
+        texts = read_csv_text(spark, csv_dir)
+        days = run_days(texts, first, last)
+        return stage_csv_records(of_days(texts, days), layout, days)
+    lines, days = read_days(spark, data_dir, "csv_lines", first, last)
+    return stage_csv_lines(lines, layout, days)
+
+
+def load_store_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
+    csv_dir: str | None = None,
+    on_failure: OnFailure = warn_of_failure,
 ) -> DataFrame:
-    """Replace the staging table with each daily CSV in turn; return every day's staged rows."""
-    lines = read_for_parsing(spark, data_dir, "csv_lines")
-    return stage_csv_lines(lines, Layout.at(spark, out_dir))
+    """Stage, check and merge the daily CSV files up to the first faulty one; return the store."""
+    layout = Layout.at(spark, out_dir)
+    store = open_store(layout, read_table(spark, data_dir, "citations"))
+    staged, _ = run_together(
+        spark,
+        lambda: load_staging_from_csv(spark, data_dir, layout.root, first, last, csv_dir),
+        store.compact,
+    )
+    merge_accepted(store, lists_from_literals(staged), judge_days(store, staged), on_failure)
+    return store.read()
 
 
 def staging_column_checks(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    on_failure: Callable[[date, list[str]], None] = warn_of_failure,
+    on_failure: OnFailure = warn_of_failure,
 ) -> DataFrame:
     """Run the five column checks on every staged batch, and write and return the report.
 
-    ``on_failure`` is called with each failed batch's day and checks. Staging is only read, so the
-    batch stays there for inspection.
+    Staging is only read, so a batch that is passed to ``on_failure`` stays there for inspection.
     """
     staged = read_table(spark, data_dir, "staged_citations")
     report = Layout.at(spark, out_dir).table("check-report").replace(check_report(staged))
-    failed_checks = F.expr("sort_array(collect_list(concat(column_name, ' ', check_name)))")
-    for day, checks in sorted(report.where("NOT passed").groupBy("ds").agg(failed_checks).collect()):
-        on_failure(day, checks)
+    names = F.expr("sort_array(collect_list(concat(column_name, ' ', check_name)))")
+    for day, failed_checks in sorted(report.where("NOT passed").groupBy("ds").agg(names).collect()):
+        on_failure(day, failed_checks)
     return report
 
 
-def merge_staging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_staging(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    on_failure: OnFailure = warn_of_failure,
+) -> DataFrame:
     """Upsert the staged batches in day order up to the first faulty one; return the whole store."""
     store = open_store(Layout.at(spark, out_dir), read_table(spark, data_dir, "citations"))
-    merge_batches(store, read_table(spark, data_dir, "staged_citations"))
+    staged = read_table(spark, data_dir, "staged_citations")
+    outcomes, _ = run_together(spark, lambda: judge_days(store, staged), store.compact)
+    merge_accepted(store, staged, outcomes, on_failure)
     return store.read()
 
 
 def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's size before and after each staged batch, with its inserts and updates."""
+    """Give the store's size before and after each staged batch, with its inserts and updates."""
     staged = read_table(spark, data_dir, "staged_citations")
     return merge_ledger(staged, read_table(spark, data_dir, "citations")).drop("failed_checks")
 
@@ -109,9 +149,8 @@ def merge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_to_temp(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append all staged rows to a side table that starts as the store; return the side table."""
     table = Layout.at(spark, out_dir).table("temp")
-    if table.current() is None:
-        append_to_side_table(table, read_table(spark, data_dir, "citations"))
-    append_to_side_table(table, read_table(spark, data_dir, "staged_citations"))
+    start = [] if table.current() else [read_table(spark, data_dir, "citations")]
+    append_to_side_table(table, *start, read_table(spark, data_dir, "staged_citations"))
     return table.read()
 
 
@@ -119,3 +158,10 @@ def relational_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the store as flat rows with its lists as JSON text, and return them as read back."""
     flat = lists_to_json(read_table(spark, data_dir, "citations"))
     return Layout.at(spark, out_dir).table("flat-store").replace(flat)
+
+
+def export_to_database(spark: SparkSession, data_dir: str, url: str, table: str) -> DataFrame:
+    """Empty and refill a JDBC table with the store's flat rows, and return them."""
+    flat = lists_to_json(read_table(spark, data_dir, "citations"))
+    write_jdbc(flat, url, table)
+    return flat

@@ -1,22 +1,29 @@
-"""The citation store, and the gated merge of daily batches into it."""
+"""The citation store: the gated merge of daily batches into it, and its upkeep."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelake.layout import Layout
 from citelake.operators.dedupe import keep_last
-from citelake.operators.upsert import merge_ledger
-from citelake.plans.layout import Layout
+from citelake.operators.upsert import merge_ledger, without_stale
+from citelake.schema import DATE, RECORD_TYPES, struct_of
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+# The 43 fields, and the run day that a row came from.
+STORE_COLUMNS = struct_of(**RECORD_TYPES, loaded_ds=DATE)
+
+# Told the run day of a batch that failed, and which checks it failed.
+OnFailure = Callable[[date, list[str]], None]
+
 _LEDGER_COLUMNS = (
     "ds date, status string, batch_rows bigint, rows_before bigint, inserted bigint, "
     "updated bigint, rows_after bigint, failed_checks array<string>"
@@ -25,7 +32,7 @@ _LEDGER_COLUMNS = (
 
 @dataclass(frozen=True)
 class DayOutcome:
-    """What became of one run day's batch: ``merged``, ``failed`` or ``blocked``."""
+    """What becomes of one run day's batch: it is ``merged``, ``failed`` or ``blocked``."""
 
     ds: date
     status: str
@@ -36,67 +43,107 @@ class DayOutcome:
     rows_after: int
     failed_checks: list[str]
 
-    def to_json(self) -> dict:
-        """The outcome as plain JSON values."""
-        return {**asdict(self), "ds": self.ds.isoformat()}
 
-    @classmethod
-    def from_json(cls, saved: dict) -> DayOutcome:
-        """The inverse of ``to_json``."""
-        return cls(**{**saved, "ds": date.fromisoformat(saved["ds"])})
+def warn_of_failure(day: date, failed_checks: list[str]) -> None:
+    """The default signal of a failed batch: a warning in the log."""
+    log.warning("the batch of %s failed its checks: %s", day, ", ".join(failed_checks))
 
 
 def open_store(layout: Layout, citations: DataFrame | None = None) -> KeyedTable:
-    """The store: 43 fields and the run day ``loaded_ds`` that each row came from.
-
-    ``citations`` is its content before the first load, and is ignored once a version is published.
-    """
+    """The store, which holds ``citations`` until its first version is published."""
     seed = None if citations is None else citations.selectExpr("*", "date(NULL) AS loaded_ds")
-    return KeyedTable(layout.spark, layout.folder("store"), ["uid"], seed)
+    return KeyedTable(layout.table("store"), ["uid"], seed)
 
 
-def merge_batches(
-    store: KeyedTable, staged: DataFrame, days: Sequence[date] = ()
-) -> list[DayOutcome]:
-    """Merge the staged batches in day order, up to the first that fails its checks.
+def judge_days(store: KeyedTable, staged: DataFrame, days: Sequence[date] = ()) -> list[DayOutcome]:
+    """Check the staged batches, and work out in day order what merging them would do.
 
-    However many days there are, the store is written once, with each uid's newest accepted row.
-    The outcomes are saved in the same step, so progress and content cannot disagree. ``days`` adds
-    run days that may have no staged rows.
+    ``days`` adds run days that may have no staged rows.
+    """
+    ledger = merge_ledger(staged, store.read(), days).collect()
+    return sorted((DayOutcome(**day.asDict()) for day in ledger), key=lambda outcome: outcome.ds)
+
+
+def merge_accepted(
+    store: KeyedTable,
+    staged: DataFrame,
+    outcomes: Sequence[DayOutcome],
+    on_failure: OnFailure = warn_of_failure,
+    reject_older: bool = False,
+) -> None:
+    """Merge the batches that ``judge_days`` let through, and then signal the one that failed.
+
+    However many days there are, the store gets one upsert, of each uid's newest accepted row. The
+    outcomes are saved in the same step, so progress and content cannot disagree. A replay of an old
+    day overwrites rows from later days, unless ``reject_older`` is set.
     """
-    calendar = small_table(store.spark, [{"ds": day.isoformat()} for day in days], "ds date")
-    ledger = merge_ledger(staged, store.read(), calendar if days else None)
-    outcomes = sorted((DayOutcome(**day.asDict()) for day in ledger.collect()), key=lambda o: o.ds)
     merged = [outcome for outcome in outcomes if outcome.status == "merged"]
-
-    failure = first_failure(outcomes)
-    accepted = staged.where(f"ds < DATE '{failure.ds}'") if failure else staged
-    newest = keep_last(accepted, ["uid"], ["ds"]) if len(merged) > 1 else accepted
-    store.upsert(
-        newest.withColumnRenamed("ds", "loaded_ds"),
-        checked_rows=sum(outcome.batch_rows for outcome in merged),
-        notes={outcome.ds.isoformat(): outcome.to_json() for outcome in outcomes},
-    )
+    rows = staged.where(f"ds <= DATE '{merged[-1].ds}'" if merged else "false")
+    if len(merged) > 1:
+        rows = keep_last(rows, ["uid"], ["ds"])
+    rows = rows.withColumnRenamed("ds", "loaded_ds")
+    if reject_older:
+        at_most = sum(outcome.batch_rows for outcome in merged)
+        rows = without_stale(rows, store.read(), ["uid"], "old.loaded_ds > new.loaded_ds", at_most)
+    progress = {str(outcome.ds): asdict(outcome) | {"ds": str(outcome.ds)} for outcome in outcomes}
+    store.upsert(rows, check_keys=False, notes=progress)
 
     for day in merged:
         log.info("%s: the store went from %d to %d rows", day.ds, day.rows_before, day.rows_after)
-    if failure:
-        log.warning("the merge stopped at %s: %s", failure.ds, ", ".join(failure.failed_checks))
-    return outcomes
-
-
-def first_failure(outcomes: Sequence[DayOutcome]) -> DayOutcome | None:
-    """The day that stopped a load, if any."""
-    return next((outcome for outcome in outcomes if outcome.status == "failed"), None)
+    for day in outcomes:
+        if day.status == "failed":
+            on_failure(day.ds, day.failed_checks)
 
 
 def saved_outcomes(store: KeyedTable) -> list[DayOutcome]:
     """The latest outcome of every day that a load has tried, from the published store alone."""
-    version = store.current()
-    notes = version.notes if version else {}
-    return [DayOutcome.from_json(notes[day]) for day in sorted(notes)]
+    progress = sorted(store.notes().items())
+    return [DayOutcome(**saved | {"ds": date.fromisoformat(day)}) for day, saved in progress]
+
+
+def ledger_table(store: KeyedTable) -> DataFrame:
+    """The saved outcomes as a DataFrame, one row per run day."""
+    return small_table(store.spark, [*map(asdict, saved_outcomes(store))], _LEDGER_COLUMNS)
+
+
+def read_store(spark: SparkSession, out_dir: str, version: int | None = None) -> DataFrame:
+    """Return the published store, now or as of an earlier version."""
+    return open_store(Layout.at(spark, out_dir)).read(version)
+
+
+def store_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Return what became of every run day that a load has tried."""
+    return ledger_table(open_store(Layout.at(spark, out_dir)))
+
+
+def store_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """List the store's versions, each with its latest merged day and its written rows."""
+    snapshots = open_store(Layout.at(spark, out_dir)).snapshots
+    versions = [
+        {
+            "version": version.number,
+            "last_merged_ds": max(
+                (day for day, saved in version.notes.items() if saved["status"] == "merged"),
+                default=None,
+            ),
+            "base_rows": version.parts[0].n_rows,
+            "upserted_rows": version.n_rows - version.parts[0].n_rows,
+        }
+        for version in snapshots.history()
+    ]
+    columns = "version int, last_merged_ds date, base_rows bigint, upserted_rows bigint"
+    return small_table(spark, versions, columns)
+
+
+def roll_back_store(spark: SparkSession, out_dir: str, version: int) -> DataFrame:
+    """Undo loads by making an earlier version of the store and its ledger current again."""
+    open_store(Layout.at(spark, out_dir)).snapshots.restore(version)
+    return store_versions(spark, out_dir)
 
 
-def ledger_table(spark: SparkSession, outcomes: Sequence[DayOutcome]) -> DataFrame:
-    """The outcomes as a DataFrame, one row per day."""
-    return small_table(spark, [outcome.to_json() for outcome in outcomes], _LEDGER_COLUMNS)
+def compact_store(spark: SparkSession, out_dir: str, kept_versions: int = 7) -> DataFrame:
+    """Rewrite the store as one Parquet folder, and list the folders that may now be removed."""
+    store = open_store(Layout.at(spark, out_dir))
+    store.compact(fold_share=0)
+    expired = store.snapshots.expired_folders(kept_versions)
+    return small_table(spark, [{"expired": folder} for folder in expired], "expired string")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from citelake.functions.records import link_targets, person_names, persons, team
 from citelake.functions.sql import computed_once
+from citelake.layout import Layout
 from citelake.operators.components import connected_components
 from citelake.operators.joins import salted_join
 from citelake.operators.pairs import co_occurrences
-from citelake.plans.layout import Layout
 from citelake.runtime import checkpoint, scratch_table
 from citelake.sources.tables import read_table
 
@@ -104,20 +104,21 @@ def lasting_collaborations(citations: DataFrame) -> DataFrame:
     regulars = candidates.where("NOT uid <=> guest_of").selectExpr(
         "uid", "struct(name, guest_of) AS member", *measures
     )
+    # The seat to look up: one name's place in the large team of which the other is a guest. A pair
+    # without a guest gets a key of its own that matches nothing, so that no key is hot.
+    seat = """CASE WHEN a.guest_of IS NOT NULL THEN array(string(a.guest_of), b.name)
+        WHEN b.guest_of IS NOT NULL THEN array(string(b.guest_of), a.name)
+        ELSE array('', a.name, b.name) END"""
     pairs = (
         co_occurrences(regulars, "uid", "member", measures)
-        .selectExpr(
-            "*",
-            "coalesce(a.guest_of, b.guest_of) AS uid",
-            "IF(a.guest_of IS NULL, a.name, b.name) AS name",
-        )
-        .where("n_shared > 1 OR uid IS NOT NULL")
+        .where("n_shared > 1 OR coalesce(a.guest_of, b.guest_of) IS NOT NULL")
+        .selectExpr("*", f"{seat} AS seat")
     )
     large_teams = candidates.where(is_large).selectExpr(
-        "uid", "name", f"struct({', '.join(measures)}) AS extra"
+        "array(string(uid), name) AS seat", f"struct({', '.join(measures)}) AS extra"
     )
     return (
-        salted_join(pairs, large_teams, ["uid", "name"], "left")
+        pairs.join(large_teams, "seat", "left")
         .selectExpr(
             "a.name AS name_a",
             "b.name AS name_b",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citelake.functions.records import has_pubtype, milestone, team
 from citelake.functions.sql import computed_once
-from citelake.plans.layout import Layout
+from citelake.layout import Layout
 from citelake.runtime import checkpoint
 from citelake.sources.tables import read_table
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.records import link_targets
-from citelake.operators.dedupe import top_per_group
+from citelake.operators.dedupe import keep_first
 from citelake.operators.forest import climb_to_roots
-from citelake.operators.joins import salted_join
+from citelake.operators.joins import salted_join, stacked
 from citelake.operators.pagerank import page_rank
 from citelake.runtime import checkpoint
 from citelake.sources.tables import read_table
@@ -27,14 +27,13 @@ def resolved_links(citations: DataFrame, relation: str, *carried: str) -> DataFr
 def retraction_impact(citations: DataFrame) -> DataFrame:
     """Each retracted record's first notice, and how many records cite it, in all and afterwards."""
     notices = resolved_links(citations, "retracts", "epubdate")
-    first_notices = top_per_group(notices, ["target"], ["epubdate NULLS LAST", "uid"], 1, "place")
+    first_notices = keep_first(notices, ["target"], ["epubdate NULLS LAST", "uid"])
     retracted = checkpoint(
         first_notices.selectExpr("target", "uid AS notice_uid", "epubdate AS retracted_at")
     )
     cites = citations.selectExpr("uid", "epubdate", f"explode({link_targets('cites')}) AS target")
     return (
-        salted_join(cites, retracted, ["target"])
-        .unionByName(retracted, allowMissingColumns=True)
+        stacked(salted_join(cites, retracted, ["target"]), retracted)
         .groupBy("target", "notice_uid", "retracted_at")
         .agg(
             F.expr("count(uid) AS n_citing"), F.expr("count_if(epubdate > retracted_at) AS n_after")
@@ -66,17 +65,13 @@ def update_families(citations: DataFrame) -> DataFrame:
         F.expr("max(node) AS newest_uid"), F.expr("count(*) + 1 AS family_size")
     )
     originals = families.selectExpr("*", "root AS node", "0 AS depth")
-    return (
-        salted_join(editions, families, ["root"])
-        .unionByName(originals, allowMissingColumns=True)
-        .selectExpr(
-            "node AS uid",
-            "parent AS parent_uid",
-            "root AS root_uid",
-            "depth",
-            "newest_uid",
-            "family_size",
-        )
+    return stacked(salted_join(editions, families, ["root"]), originals).selectExpr(
+        "node AS uid",
+        "parent AS parent_uid",
+        "root AS root_uid",
+        "depth",
+        "newest_uid",
+        "family_size",
     )
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from citelake.functions.records import milestone, team
 from citelake.functions.sql import computed_once, literals
+from citelake.layout import Layout
 from citelake.operators import bloom
-from citelake.operators.dedupe import drop_repeats, with_valid_uid
+from citelake.operators.cleaning import with_valid_uid
+from citelake.operators.dedupe import drop_repeats
 from citelake.operators.upsert import upsert
-from citelake.plans.layout import Layout
 from citelake.runtime import checkpoint
 from citelake.sources.snapshots import SnapshotTable
 from citelake.sources.tables import read_table

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from citelake.functions.records import modification_day
 from citelake.functions.sql import computed_once, let
 from citelake.functions.text import distinct_words
-from citelake.operators.dedupe import top_per_group
+from citelake.operators.dedupe import keep_first, top_per_group, top_with_group_size
 from citelake.operators.joins import salted_join
-from citelake.operators.numbering import number_rows
 from citelake.runtime import scratch_table
-from citelake.sources.responses import MAX_LISTED_IDS
+from citelake.sources.searches import MAX_LISTED_IDS
 from citelake.sources.tables import read_table
 
 
@@ -30,7 +29,7 @@ def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
     )
     uses = term_words.groupBy("word").agg(F.expr("count(*) AS n_terms"))
     rarest_first = ["n_terms", "length(word) DESC", "word"]
-    lookups = top_per_group(salted_join(term_words, uses, ["word"]), ["term"], rarest_first, 1, "no")
+    lookups = keep_first(salted_join(term_words, uses, ["word"]), ["term"], rarest_first)
     postings = (
         citations.selectExpr("uid", "title", computed_once(modification_day(), "modified"))
         .where("modified IS NOT NULL")
@@ -38,7 +37,7 @@ def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(words) AS word")
     )
     return (
-        salted_join(postings, scratch_table(lookups.select("term", "wanted", "word"), "terms"), ["word"])
+        salted_join(postings, scratch_table(lookups, "terms"), ["word"])
         .where("size(wanted) = 1 OR size(array_except(wanted, words)) = 0")
         .selectExpr("term", "uid", "modified")
     )
@@ -51,8 +50,7 @@ def search_store(feeds: DataFrame, citations: DataFrame, cap: int = MAX_LISTED_I
     )
     listed = "CAST(sort_array(collect_list(uid), false) AS array<string>)"
     return (
-        number_rows(found, ["term", "ds"], [F.desc("uid")], "place")
-        .where(f"place < {cap}")
+        top_with_group_size(found, ["term", "ds"], ["uid DESC"], cap)
         .groupBy("term", "ds")
         .agg(
             F.expr("max(group_rows) AS found_count"),

@@ -71,15 +71,21 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which Spark compares with its broadcast threshold."""
+    """The optimizer's estimate of the size of ``rows``; for a table, the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's own size limit for broadcast joins."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
     All steps end before the first failure is raised, so none is left writing in the background.
     """
+    shared_folder(spark)
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

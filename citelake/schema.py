@@ -57,9 +57,10 @@ TEXT_FIELDS = tuple(
 _ALL_TEXT = dict.fromkeys(RECORD_FIELDS, TEXT)
 _TYPED_SCALARS = {"uid": BIGINT, **dict.fromkeys(DATE_FIELDS, MOMENT)}
 
-# Field types of a record as delivered, and as cleaned and stored.
+# Field types of a record as delivered, as cleaned and stored, and where lists have to be text.
 RAW_TYPES = {**_ALL_TEXT, **LIST_TYPES}
 RECORD_TYPES = {**RAW_TYPES, **_TYPED_SCALARS}
+FLAT_TYPES = {**_ALL_TEXT, **_TYPED_SCALARS}
 
 TABLES = {
     "feeds": struct_of(

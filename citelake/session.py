@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The library gives the same results in any session; these settings only make it faster.
+The library gives the same results in any session; these settings are about speed and memory.
 """
 
 from __future__ import annotations
@@ -9,15 +9,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+# Settings that are fixed once the session has started.
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+}
+
+# Settings that apply unless the caller or the cluster has chosen otherwise.
+_UNLESS_SET = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and stages over 43 columns can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A response body is about 200 KB, so the default of 4,096 rows would need 800 MB per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The streams remember every key that they have seen, which must not be kept on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -25,8 +35,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or get a session. Without ``master`` the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("citelake").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("citelake").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citelake.functions.sql import literal, matches
-from citelake.schema import DATE, LIST_TYPES, RECORD_FIELDS, RECORD_TYPES, TEXT, struct_of, wire_name
-from citelake.sources.files import write_days
+from citelake.schema import DATE, FLAT_TYPES, RECORD_FIELDS, TEXT, struct_of, wire_name
+from citelake.sources.files import DAY_IN_PATH, write_days
 from citelake.sources.relational import lists_from_json, lists_to_json
 
 # Quotes are doubled, a backslash is plain text, and outer spaces belong to the value.
@@ -30,7 +31,7 @@ _RECORD = f"{_FIELD}(?:,{_FIELD}){{{len(RECORD_FIELDS) - 1}}}+"
 IS_WELL_FORMED = matches("line", _RECORD)
 
 
-def write_daily_csv(batches: DataFrame, folder: str, days: DataFrame) -> None:
+def write_daily_csv(batches: DataFrame, folder: str, days: Sequence[date]) -> None:
     """Write typed records to ``<folder>/ds=<day>`` with a header, ISO dates and JSON lists."""
     flat = lists_to_json(batches).selectExpr(
         "ds", *(f"{name} AS `{wire_name(name)}`" for name in RECORD_FIELDS)
@@ -40,19 +41,21 @@ def write_daily_csv(batches: DataFrame, folder: str, days: DataFrame) -> None:
 
 def read_daily_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records that ``write_daily_csv`` wrote, with ``ds``. Filters on it skip folders."""
-    types = {**RECORD_TYPES, **dict.fromkeys(LIST_TYPES, TEXT)}
-    schema = struct_of(**{wire_name(name): kind for name, kind in types.items()}, ds=DATE)
+    schema = struct_of(**{wire_name(name): kind for name, kind in FLAT_TYPES.items()}, ds=DATE)
     flat = spark.read.options(multiLine=True, mode="FAILFAST", **_OWN_FILES).csv(folder, schema)
     return lists_from_json(flat.selectExpr("ds", *_table_names()))
 
 
-def read_csv_day_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The 43 fields as text, with ``ds``, from one file per day named like 2031-03-11.csv."""
+def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The 43 fields as text, with ``ds``, from CSV files that any tool may have written.
+
+    A day may be a folder as ``write_daily_csv`` leaves it, or one file named like 2031-03-11.csv.
+    A wrong header fails the read.
+    """
     schema = struct_of(**{wire_name(name): TEXT for name in RECORD_FIELDS})
     reader = spark.read.options(multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
-    return reader.csv(folder, schema, pathGlobFilter="????-??-??.csv").selectExpr(
-        "date(left(_metadata.file_name, 10)) AS ds", *_table_names()
-    )
+    rows = reader.csv(folder, schema, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return rows.selectExpr(f"{DAY_IN_PATH} AS ds", *_table_names()).where("ds IS NOT NULL")
 
 
 def split_lines(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:

@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.functions.sql import literal
+from citelake.sources.tables import of_days
+
+# The run day of a file that is being read, from a path like .../2031-03-11.json or
+# .../ds=2031-03-11/part-0.json; null for any other file.
+_DATED_PATH = literal(r"[/=](\d{4}-\d\d-\d\d)[./][^/]*$")
+DAY_IN_PATH = f"try_cast(regexp_extract(_metadata.file_path, {_DATED_PATH}) AS DATE)"
+
+_MAX_DAYS_PER_TASK = 31
+
 
 class Folder:
     """A folder given by path or URI, for the few things that are too small to be a Spark job."""
@@ -24,10 +36,6 @@ class Folder:
         """Whether the folder, or a name inside it, exists."""
         return self._system.exists(self._inside(name))
 
-    def make(self, name: str) -> None:
-        """Make a folder inside this one, unless it is there."""
-        self._system.mkdirs(self._inside(name))
-
     def names(self) -> list[str]:
         """The names inside the folder, sorted; none if it does not exist."""
         if not self.exists():
@@ -63,32 +71,53 @@ class Folder:
         return self._path_class(self._path, name)
 
 
-def write_days(
-    rows: DataFrame, folder: str, days: DataFrame, file_format: str = "parquet", **options: object
-) -> None:
-    """Write ``rows`` to ``<folder>/ds=<day>``, replacing the run days in ``days`` and no others.
+def grouped_by_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Prepare rows for a folder per day, in which every task writes a file of its own.
 
-    A day in ``days`` that an earlier run wrote and that has no rows now is emptied too.
+    Over many days those files would be tiny, so the days are brought together first. Adaptive
+    execution cuts a large day into pieces again.
+    """
+    return rows.hint("rebalance", "ds") if len(days) > _MAX_DAYS_PER_TASK else rows
+
+
+def write_days(
+    rows: DataFrame,
+    folder: str,
+    days: Sequence[date],
+    file_format: str = "parquet",
+    *,
+    order_by: str | None = None,
+    **options: object,
+) -> list[date]:
+    """Write ``rows`` to ``<folder>/ds=<day>``, replacing these run days and no others.
+
+    A day that an earlier run wrote and that has no rows now is replaced by no rows. Returns the
+    days that have rows. With ``order_by``, rows stay in their partition and are written in the
+    order of that column, which is itself left out.
     """
     target = Folder(rows.sparkSession, folder)
-    if not target.exists():
-        rows.write.save(folder, file_format, partitionBy="ds", **options)
-        return
+    present = set(target.names())
+    rerun = [day for day in days if f"ds={day}" in present]
 
     seen = Observation()
-    rows.observe(seen, F.expr("collect_set(string(ds)) AS days")).write.save(
-        folder, file_format, "overwrite", "ds", partitionOverwriteMode="dynamic", **options
-    )
-    covered = {row.day for row in days.selectExpr("string(ds) AS day").distinct().collect()}
-    for day in sorted(covered.difference(seen.get["days"])):
-        if target.exists(f"ds={day}"):
-            # A partitioned write of no rows leaves no file behind, not even an empty one.
-            rows.limit(0).write.save(
-                f"{folder}/ds={day}", file_format, "overwrite", "ds", partitionOverwriteMode="static"
-            )
-
-
-def write_and_read_days(rows: DataFrame, folder: str, days: DataFrame) -> DataFrame:
-    """Replace some days of a Parquet folder with well-sized files, and read the folder back."""
-    write_days(rows.hint("rebalance", "ds"), folder, days)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*rows.columns)
+    days_seen = F.expr("collect_set(string(ds)) AS days")
+    if order_by:
+        output = rows.observe(seen, days_seen).sortWithinPartitions("ds", order_by).drop(order_by)
+    else:
+        output = grouped_by_day(rows, days).observe(seen, days_seen)
+    writer = output.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
+    writer.save(folder, mode="overwrite" if rerun else "append", partitionBy="ds")
+    written = sorted(map(date.fromisoformat, seen.get["days"]))
+
+    for day in set(rerun).difference(written):
+        # A partitioned write of no rows leaves no file behind, not even an empty one.
+        nothing = rows.limit(0).write.options(partitionOverwriteMode="static")
+        nothing.parquet(f"{folder}/ds={day}", mode="overwrite", partitionBy="ds")
+    return written
+
+
+def write_and_read_days(rows: DataFrame, folder: str, days: Sequence[date]) -> DataFrame:
+    """Replace some run days of a Parquet folder, and read those days back."""
+    write_days(rows, folder, days)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return of_days(written, days).selectExpr(*rows.columns)

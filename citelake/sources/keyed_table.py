@@ -1,8 +1,8 @@
 """A current-state table with one row per key, kept by upserts.
 
-A version is a base folder plus at most one folder of the rows changed since. An upsert rewrites
-only the changes, until they are a large share of the base and are folded into it. A large base is
-bucketed by key, so neither reading nor upserting shuffles it: only keys travel to its buckets.
+A version is a base folder and the folders of the batches upserted since, the later ones winning.
+An upsert writes only its own rows; once the batches are a large share of the base, they are folded
+into it. A large base is bucketed by key, so reading never shuffles it: only keys travel to it.
 """
 
 from __future__ import annotations
@@ -10,17 +10,21 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from citelake.functions.sql import literal
+from citelake.operators.dedupe import keep_last
 from citelake.operators.quality import require_key
 from citelake.operators.upsert import upsert
+from citelake.runtime import run_together
 from citelake.sources.snapshots import Part, SnapshotTable, Version
 
-FOLD_SHARE = 0.25
+FOLD_SHARE = 0.5
+MAX_BATCH_FOLDERS = 16
 ROWS_PER_BUCKET = 1_000_000
 # A smaller base is cheap to shuffle, and a few buckets would only limit its parallelism.
 MIN_BUCKETED_ROWS = 16_000_000
@@ -28,100 +32,114 @@ MAX_BUCKETS = 65_536
 
 
 class KeyedTable:
-    """The table at ``root``. Until its first upsert it holds ``seed``, which also sets its columns."""
+    """A keyed table in ``snapshots``. Until something is published there, it holds ``seed``."""
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], seed: DataFrame | None = None
+        self, snapshots: SnapshotTable, keys: Sequence[str], seed: DataFrame | None = None
     ) -> None:
-        self.spark = spark
+        self.spark = snapshots.spark
+        self.snapshots = snapshots
         self.keys = list(keys)
-        self._snapshots = SnapshotTable(spark, root)
         self._seed = seed
 
-    def current(self) -> Version | None:
-        """The published version, or None while the table is just its seed."""
-        return self._snapshots.current()
-
     def read(self, number: int | None = None) -> DataFrame:
         """All rows, one per key, now or as of an earlier version."""
-        return self._rows(self._snapshots.version(number) if number else self.current())
+        return self._rows(self.snapshots.version(number) if number else self.snapshots.current())
+
+    def notes(self) -> dict[str, Any]:
+        """All that the upserts so far have saved beside their rows."""
+        version = self.snapshots.current()
+        return version.notes if version else {}
 
     def upsert(
-        self,
-        rows: DataFrame,
-        *,
-        checked_rows: int | None = None,
-        notes: dict[str, Any] | None = None,
+        self, rows: DataFrame, *, check_keys: bool = True, notes: dict[str, Any] | None = None
     ) -> None:
         """Replace or add ``rows`` by key, and save ``notes`` in the same all-or-nothing step.
 
-        Null or repeated keys raise ``KeyViolation``. A caller that has ruled them out skips the
-        check by passing an upper bound on the number of rows as ``checked_rows``.
+        Null or repeated keys raise ``KeyViolation``, and nothing is published. A caller that has
+        already ruled them out can turn that check off.
         """
-        n_rows = require_key(rows, self.keys) if checked_rows is None else checked_rows
-        previous = self.current()
-        stored = self._rows(previous)
-        sizes = [part.n_rows for part in previous.parts] if previous else [stored.count()]
-
-        if previous is None or sum(sizes[1:]) + n_rows > FOLD_SHARE * sizes[0]:
-            merged = upsert(stored, rows, self.keys, n_rows)
-            parts = [self._write_base(merged, sum(sizes) + n_rows)]
-        elif n_rows == 0:
-            parts = previous.parts
-        else:
-            base, *changes = previous.parts
-            if changes:
-                earlier = self._snapshots.read_parts(changes, stored.schema)
-                rows = upsert(earlier, rows, self.keys, n_rows)
-            parts = [base, self._snapshots.write(rows.selectExpr(*stored.columns))]
-
-        kept_notes = {**(previous.notes if previous else {}), **(notes or {})}
-        self._snapshots.publish(previous, stored.schema, parts, kept_notes)
+        previous, batch = run_together(self.spark, self.compact, lambda: self.snapshots.write(rows))
+        if differing := set(rows.columns).symmetric_difference(previous.schema.names):
+            raise ValueError(f"the rows and the table differ in the columns {sorted(differing)}")
+        if check_keys:
+            require_key(self.snapshots.read_parts([batch], rows.schema), self.keys)
+        if batch.n_rows or notes:
+            parts = [*previous.parts, batch] if batch.n_rows else previous.parts
+            self.snapshots.publish(previous, previous.schema, parts, previous.notes | (notes or {}))
 
     def replace(self, rows: DataFrame, at_most: int) -> None:
-        """Start over with ``rows``. They are published only once their written keys are verified."""
-        previous = self.current()
+        """Start over with ``rows``, which are published once their written keys are verified."""
+        previous = self.snapshots.current()
         base = self._write_base(rows, at_most)
         require_key(self._read_base(base, rows.schema), self.keys)
-        self._snapshots.publish(previous, rows.schema, [base])
+        self.snapshots.publish(previous, rows.schema, [base])
+
+    def compact(self, fold_share: float = FOLD_SHARE) -> Version:
+        """Keep reading cheap without changing the content; return the version that results.
+
+        The first call writes the seed. Later ones fold the batches into the base if they exceed
+        ``fold_share`` of it, or into one another if they are many, and mostly do nothing.
+        """
+        version = self.snapshots.current()
+        if version is None:
+            seed = self.read()
+            return self.snapshots.publish(None, seed.schema, [self._write_base(seed, seed.count())])
+
+        base, *batches = version.parts
+        if version.n_rows - base.n_rows > fold_share * base.n_rows:
+            parts = [self._write_base(self._rows(version), version.n_rows)]
+        elif len(batches) >= MAX_BATCH_FOLDERS:
+            parts = [base, self.snapshots.write(self._newest(batches, version.schema))]
+        else:
+            return version
+        return self.snapshots.publish(version, version.schema, parts, version.notes)
 
     def _rows(self, version: Version | None) -> DataFrame:
         if version is None:
-            return self._snapshots.read() if self._seed is None else self._seed
-        base, *changes = version.parts
+            return self.snapshots.read() if self._seed is None else self._seed
+        base, *batches = version.parts
         rows = self._read_base(base, version.schema)
-        if not changes:
+        if not batches:
             return rows
-        changed = self._snapshots.read_parts(changes, version.schema)
-        return upsert(rows, changed, self.keys, changes[0].n_rows)
+        changed = self._newest(batches, version.schema)
+        return upsert(rows, changed, self.keys, version.n_rows - base.n_rows)
+
+    def _newest(self, batches: list[Part], schema: StructType) -> DataFrame:
+        """Each key's row from the last batch that has it."""
+        frames = [self.snapshots.read_parts([batch], schema) for batch in batches]
+        if len(frames) == 1:
+            return frames[0]
+        numbered = (rows.selectExpr("*", f"{n} AS _batch") for n, rows in enumerate(frames))
+        return keep_last(reduce(DataFrame.union, numbered), self.keys, ["_batch"]).drop("_batch")
 
     def _write_base(self, rows: DataFrame, at_most: int) -> Part:
         if at_most < MIN_BUCKETED_ROWS:
-            return self._snapshots.write(rows)
+            return self.snapshots.write(rows)
         n_buckets = min(MAX_BUCKETS, 1 << (at_most // ROWS_PER_BUCKET).bit_length())
-        folder = self._snapshots.new_folder()
+        folder = self.snapshots.new_folder()
         with self._external_table() as table:
             writer = rows.repartition(n_buckets, *self.keys).write
             writer.bucketBy(n_buckets, *self.keys).sortBy(*self.keys).saveAsTable(
-                table, format="parquet", path=self._snapshots.location(folder)
+                table, format="parquet", path=self.snapshots.location(folder)
             )
-        written = self._snapshots.read_parts([Part(folder, at_most)], rows.schema)
+        written = self.snapshots.read_parts([Part(folder, at_most)], rows.schema)
         return Part(folder, written.count(), n_buckets)
 
     def _read_base(self, base: Part, schema: StructType) -> DataFrame:
         if not base.n_buckets:
-            return self._snapshots.read_parts([base], schema)
+            return self.snapshots.read_parts([base], schema)
         with self._external_table() as table:
             self.spark.sql(
                 f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
                 f"CLUSTERED BY ({', '.join(self.keys)}) INTO {base.n_buckets} BUCKETS "
-                f"LOCATION {literal(self._snapshots.location(base.folder))}"
+                f"LOCATION {literal(self.snapshots.location(base.folder))}"
             )
             return self.spark.table(table)
 
     @contextmanager
     def _external_table(self) -> Iterator[str]:
-        """A short-lived catalog name, which Spark needs for bucketing. Dropping it keeps the files."""
+        """A short-lived catalog name, which bucketing needs. Dropping it keeps the files."""
         name = f"citelake_{uuid.uuid4().hex}"
         try:
             yield name

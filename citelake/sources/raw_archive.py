@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from citelake.operators.dedupe import drop_repeats
-from citelake.runtime import ship_with_tasks
-from citelake.sources.files import write_days
+from citelake.operators.joins import broadcast_if_few
+from citelake.runtime import checkpoint_and_count, ship_with_tasks
+from citelake.sources.files import DAY_IN_PATH, write_days
 
 ship_with_tasks(__name__)
 
@@ -19,49 +21,40 @@ ship_with_tasks(__name__)
 CHARS_PER_FILE = 16 << 20
 
 
-def write_archive(responses: DataFrame, folder: str) -> None:
-    """Archive the bodies under ``<folder>/ds=<day>``, replacing the days that ``responses`` has.
+def write_archive(responses: DataFrame, folder: str, days: Sequence[date]) -> None:
+    """Archive the bodies under ``<folder>/ds=<day>``, replacing these run days.
 
     In name order, a day's files hold its bodies by ascending ``response_id``. Repeated rows are
     written once and null bodies not at all. The range shuffle spreads a large day over many tasks.
     """
-    bodies = responses.where("body IS NOT NULL").selectExpr("ds", "response_id", "body")
+    bodies = responses.where("body IS NOT NULL").select("ds", "response_id", "body")
     files = (
         drop_repeats(bodies, "response_id")
         .repartitionByRange("ds", "response_id")
         .sortWithinPartitions("ds", "response_id")
         .mapInArrow(partial(_pack, limit=CHARS_PER_FILE), "ds date, first_id bigint, value string")
-        .sortWithinPartitions("ds", "first_id")
-        .drop("first_id")
     )
-    write_days(files, folder, responses, "text", maxRecordsPerFile=1)
+    write_days(files, folder, days, "text", order_by="first_id", maxRecordsPerFile=1)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived bodies, with ``ds`` and their position ``item_no`` in the day, from 0."""
-    files = spark.read.schema("value string, ds date").text(folder, wholetext=True)
-    return _number_bodies(files.selectExpr("ds", "_metadata.file_name AS file", "value"))
+    """The archived bodies, with ``ds`` and their position ``item_no`` in the day, from 0.
 
-
-def read_day_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_archive``, for a folder with one array per day in files like 2031-03-11.json."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="????-??-??.json")
-    return _number_bodies(
-        files.selectExpr(
-            "date(left(_metadata.file_name, 10)) AS ds", "_metadata.file_name AS file", "value"
-        )
+    A day may be a folder as ``write_archive`` leaves it, or one file named like 2031-03-11.json.
+    """
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+        f"{DAY_IN_PATH} AS ds", "_metadata.file_name AS file", "value"
     )
-
-
-def _number_bodies(files: DataFrame) -> DataFrame:
     # Spark pads the task and file numbers in a name, but lets them outgrow the padding.
     name_order = "length(split_part(file, '-', 2)), split_part(file, '-', 2), length(file), file"
-    starts = files.selectExpr("ds", "file", "json_array_length(value) AS n").selectExpr(
-        "ds", "file", f"sum(n) OVER (PARTITION BY ds ORDER BY {name_order}) - n AS first_item"
+    starts, n_files = checkpoint_and_count(
+        files.selectExpr("ds", "file", "json_array_length(value) AS n").selectExpr(
+            "ds", "file", f"sum(n) OVER (PARTITION BY ds ORDER BY {name_order}) - n AS first_item"
+        )
     )
     bodies = "from_json(value, 'array<string>', map('mode', 'FAILFAST'))"
     return (
-        files.join(starts, ["ds", "file"])
+        files.join(broadcast_if_few(starts, n_files), ["ds", "file"])
         .selectExpr("ds", "first_item", f"posexplode({bodies}) AS (place, body)")
         .selectExpr("ds", "first_item + place AS item_no", "body")
     )
@@ -83,5 +76,7 @@ def _pack(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBa
 
 
 def _file_of(rows: list[dict]) -> pa.RecordBatch:
-    text = json.dumps([row["body"] for row in rows])
-    return pa.record_batch({"ds": [rows[0]["ds"]], "first_id": [rows[0]["response_id"]], "value": [text]})
+    first, text = rows[0], json.dumps([row["body"] for row in rows])
+    return pa.RecordBatch.from_pylist(
+        [{"ds": first["ds"], "first_id": first["response_id"], "value": text}]
+    )

@@ -29,7 +29,7 @@ def lists_from_literals(flat: DataFrame) -> DataFrame:
 
 
 def write_jdbc(
-    records: DataFrame,
+    flat: DataFrame,
     url: str,
     table: str,
     *,
@@ -44,7 +44,6 @@ def write_jdbc(
     and let the database check and merge it.
     """
     options = {"truncate": "true", "numPartitions": str(connections), "batchsize": "5000"}
-    flat = lists_to_json(records)
     flat.toDF(*map(wire_name, flat.columns)).write.jdbc(
         url, table, "overwrite" if replace else "append", {**options, **(properties or {})}
     )

@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
+from functools import partial
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citelake.runtime import counting
+from citelake.runtime import counting, run_together
 from citelake.sources.files import Folder
 
 
@@ -54,12 +57,20 @@ class SnapshotTable:
 
     def current(self) -> Version | None:
         """The version that readers see, or None before the first one is published."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return self.version(int(names[-1].removesuffix(".json"))) if names else None
+
+        def is_free(number: int) -> bool:
+            return not self._versions.exists(_file_name(number))
+
+        # A stream publishes too many versions to list them each time, but they have no gaps.
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_free)
+        return self.version(latest) if latest else None
 
     def version(self, number: int) -> Version:
         """An earlier or the current version. They are numbered from 1."""
-        saved = json.loads(self._versions.read_text(f"{number:010d}.json"))
+        saved = json.loads(self._versions.read_text(_file_name(number)))
         parts = [Part(**part) for part in saved["parts"]]
         return Version(number, StructType.fromJson(saved["schema"]), parts, saved["notes"])
 
@@ -75,11 +86,33 @@ class SnapshotTable:
         previous = self.current()
         return self.read(self.publish(previous, rows.schema, [self.write(rows, *partition_by)]))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows with the table's columns, without rewriting those that it holds."""
-        previous = self.current()
-        earlier = previous.parts if previous else []
-        self.publish(previous, rows.schema, [*earlier, self.write(rows)])
+    def append(self, *batches: DataFrame) -> None:
+        """Add batches of rows with the table's columns, without rewriting those that it holds."""
+        version = self.current()
+        written = run_together(self.spark, *(partial(self.write, rows) for rows in batches))
+        for rows, part in zip(batches, written):
+            earlier = version.parts if version else []
+            version = self.publish(version, rows.schema, [*earlier, part])
+
+    def restore(self, number: int) -> None:
+        """Make an earlier version current again, with its notes. No rows are copied."""
+        earlier = self.version(number)
+        self.publish(self.current(), earlier.schema, earlier.parts, earlier.notes)
+
+    def history(self) -> Iterator[Version]:
+        """All versions, the latest first."""
+        current = self.current()
+        return map(self.version, range(current.number if current else 0, 0, -1))
+
+    def expired_folders(self, kept_versions: int) -> list[str]:
+        """The folders that none of the latest versions needs, for a retention job to remove.
+
+        Ask only while nothing is writing to the table, as unpublished folders are among them.
+        """
+        kept = islice(self.history(), max(kept_versions, 1))
+        needed = {part.folder.split("/")[1] for version in kept for part in version.parts}
+        present = Folder(self.spark, f"{self.root}/data").names()
+        return [f"{self.root}/data/{name}" for name in present if name not in needed]
 
     def write(self, rows: DataFrame, *partition_by: str) -> Part:
         """Write rows that readers will not see until a version names them."""
@@ -102,7 +135,7 @@ class SnapshotTable:
             "notes": version.notes,
             "schema": schema.jsonValue(),
         }
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(saved))
+        self._versions.create_text(_file_name(version.number), json.dumps(saved))
         return version
 
     def read_parts(self, parts: list[Part], schema: StructType) -> DataFrame:
@@ -118,3 +151,7 @@ class SnapshotTable:
     def new_folder() -> str:
         """An unused folder name for a part."""
         return f"data/{uuid.uuid4().hex}"
+
+
+def _file_name(version_number: int) -> str:
+    return f"{version_number:010d}.json"

@@ -1,4 +1,4 @@
-"""The input tables of a data folder."""
+"""The input tables of a data folder, and their run days."""
 
 from __future__ import annotations
 
@@ -18,35 +18,52 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _WORTH_SPREADING_BYTES = 256 << 10
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: one Parquet file, or a folder of them that may be partitioned by ``ds``."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of the data folder with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_days(
+    spark: SparkSession, data_dir: str, name: str, first: date | None, last: date | None
+) -> tuple[DataFrame, list[date]]:
+    """Read a table's rows from one run day to another, and tell which run days they have."""
+    rows = read_table(spark, data_dir, name)
+    days = run_days(rows, first, last)
+    return of_days(rows, days), days
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of bodies or lines so that every core has some to parse.
+    """Read a table of bodies or lines so that every core has some to parse."""
+    return spread(read_table(spark, data_dir, name))
+
 
-    Such text compresses tenfold, so a table too small to be split still holds seconds of work.
-    A table with a split for every core is read as it lies.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small table over all cores; one with a split for each stays as it lies.
+
+    Bodies and lines compress tenfold, so a table too small to be split still holds seconds of work.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows
 
 
 def small_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
-    """A few rows of JSON values as a constant in the plan, which needs no Python worker."""
-    return spark.sql(
-        f"SELECT inline(from_json({literal(json.dumps(rows))}, 'array<struct<{columns}>>'))"
-    )
+    """A few rows as a constant in the plan, which needs no Python worker to be read."""
+    text = literal(json.dumps(rows, default=str))
+    return spark.sql(f"SELECT inline(from_json({text}, 'array<struct<{columns}>>'))")
 
 
 def run_days(rows: DataFrame, first: date | None = None, last: date | None = None) -> list[date]:
     """The distinct values of ``ds`` from ``first`` to ``last``, both included, in order."""
-    days = sorted(row.ds for row in rows.selectExpr("ds").distinct().collect())
-    return [day for day in days if (first or day) <= day <= (last or day)]
+    for comparison, bound in ((">=", first), ("<=", last)):
+        rows = rows.where(f"ds {comparison} DATE '{bound}'") if bound else rows
+    return sorted(row.ds for row in rows.select("ds").distinct().collect())
 
 
 def of_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -2,4 +2,7 @@
 
 A job is a function that takes streams and returns a writer for the caller to trigger and start.
 Deliveries may be days late and still count, so no job has a watermark.
+
+The ``stream_*`` functions run a job until it has caught up, and return its table. With ``live``,
+the tables of the data folder are landing folders that keep growing. Without it, they are replayed.
 """

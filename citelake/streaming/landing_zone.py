@@ -8,55 +8,63 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from citelake.plans.layout import Layout
+from citelake.layout import Layout
 from citelake.runtime import run_together
 from citelake.schema import TABLES
 from citelake.sources.files import Folder
-from citelake.sources.tables import read_table
+from citelake.sources.tables import table_path
 
 DELIVERIES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# Takes one stream per table that it reads.
+Job = Callable[..., DataStreamWriter]
 
-def read_landing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The rows of all files that land in the folder ``<data_dir>/<table>.parquet``, as a stream."""
-    return (
-        spark.readStream.schema(TABLES[table])
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-        .parquet(f"{data_dir}/{table}.parquet")
-    )
 
+def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The rows of all files that land in a folder, as a stream with a table's declared schema."""
+    reader = spark.readStream.schema(TABLES[table])
+    return reader.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(folder)
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process all that has landed since the job's saved progress, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
 
-
-def replay(
-    data_dir: str, tables: list[str], layout: Layout, job: Callable[..., DataStreamWriter]
+def run_stream(
+    name: str, job: Job, layout: Layout, live_dir: str | None, **tables: DataFrame
 ) -> None:
-    """Feed stored tables to a streaming job, which gets one stream per table.
+    """Run a job on what is new in the landing folders of ``live_dir``, or on a replay of ``tables``.
+
+    Its progress and state are saved under ``streams/<name>``, and the next run resumes from there.
+    """
+    home = layout.folder(f"streams/{name}")
+    if live_dir:
+        streams = (read_landing(layout.spark, table_path(live_dir, t), t) for t in tables)
+        _drain(job(*streams), home)
+    else:
+        _replay(layout.spark, job, home, tables)
+
+
+def _replay(spark: SparkSession, job: Job, home: str, tables: dict[str, DataFrame]) -> None:
+    """Land the rows in several deliveries, stopping and resuming the job after each.
 
-    The rows land in several deliveries, mixed by a hash of their id and so out of order. The job
-    stops after each delivery and resumes from its saved progress for the next. An interrupted
-    replay carries on where it was.
+    Rows are dealt by a hash of their id, and so arrive out of order. An interrupted replay carries
+    on where it was.
     """
-    spark, root = layout.spark, Folder(layout.spark, layout.root)
-
-    def split(table: str) -> None:
-        if not root.exists(f"deliveries/{table}/_SUCCESS"):
-            rows = read_table(spark, data_dir, table)
-            delivery = f"pmod(xxhash64({rows.columns[0]}), {DELIVERIES}) AS delivery"
-            rows.selectExpr("*", delivery).write.parquet(
-                layout.folder(f"deliveries/{table}"), "append", "delivery"
-            )
-        root.make(f"landing/{table}.parquet")
-
-    run_together(spark, *(partial(split, table) for table in tables))
-    writer = job(*(read_landing(spark, layout.folder("landing"), table) for table in tables))
+    folder = Folder(spark, home)
+
+    def deal(table: str, rows: DataFrame) -> None:
+        if not folder.exists(f"waiting/{table}/_SUCCESS"):
+            delivery = f"pmod(xxhash64({TABLES[table].names[0]}), {DELIVERIES}) AS delivery"
+            dealt = rows.selectExpr("*", delivery)
+            dealt.write.parquet(f"{home}/waiting/{table}", mode="append", partitionBy="delivery")
+
+    run_together(spark, *(partial(deal, *table) for table in tables.items()))
+    writer = job(*(read_landing(spark, f"{home}/landing/{table}/*", table) for table in tables))
     for number in range(DELIVERIES):
         for table in tables:
-            waiting = f"deliveries/{table}/delivery={number}"
-            if root.exists(waiting):
-                root.rename(waiting, f"landing/{table}.parquet/delivery-{number}")
-        drain(writer)
+            if folder.exists(waiting := f"waiting/{table}/delivery={number}"):
+                folder.rename(waiting, f"landing/{table}/delivery-{number}")
+        _drain(writer, home)
+
+
+def _drain(writer: DataStreamWriter, home: str) -> None:
+    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{home}/progress")
+    query.awaitTermination()

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from citelake.layout import Layout
 from citelake.operators.cleaning import clean
-from citelake.operators.joins import narrowed_to
-from citelake.plans.layout import Layout
+from citelake.operators.joins import narrowed_to, stacked
 from citelake.runtime import checkpoint_and_count
 from citelake.schema import REQUIRED_DATES
-from citelake.sources import responses as bodies
 from citelake.sources.daily_csv import IS_WELL_FORMED, split_lines
 from citelake.sources.keyed_table import KeyedTable
-from citelake.sources.tables import small_table
-from citelake.streaming.landing_zone import replay
-from citelake.streaming.state import first_arrivals, publish_totals, resumable
+from citelake.sources.searches import requests_needed, usable_searches
+from citelake.sources.snapshots import SnapshotTable
+from citelake.sources.summaries import IS_READABLE, parsed_copies
+from citelake.sources.tables import read_table, small_table
+from citelake.streaming.landing_zone import run_stream
+from citelake.streaming.state import first_arrivals, join_streams, publish_totals
 
 ON_TIME = "INTERVAL 60 MINUTES"
 # The responses to one chunk are dealt over this many join keys, in case it is fetched endlessly.
@@ -24,12 +28,12 @@ _MATCH_SLICES = 8
 _CHECKED = ("uid", *REQUIRED_DATES)
 
 
-def watch_landing(responses: DataFrame, layout: Layout) -> DataStreamWriter:
+def watch_landing(responses: DataFrame, table: SnapshotTable) -> DataStreamWriter:
     """The job that counts responses, unreadable bodies, copies and late arrivals per clock hour."""
     facts = responses.selectExpr(
         "response_id",
         "timestampadd(HOUR, hour(fetched_at), to_timestamp_ntz(date(fetched_at))) AS hour_start",
-        f"array_size({bodies.members()}) AS n_copies",
+        f"array_size({parsed_copies(['uid'])}) AS n_copies",
         "date(fetched_at) > ds AS late",
     )
     hourly = (
@@ -42,10 +46,10 @@ def watch_landing(responses: DataFrame, layout: Layout) -> DataStreamWriter:
             F.expr("count_if(late) AS n_late"),
         )
     )
-    return publish_totals(hourly, layout, "landing-hours")
+    return publish_totals(hourly, table)
 
 
-def watch_quality(lines: DataFrame, layout: Layout) -> DataStreamWriter:
+def watch_quality(lines: DataFrame, table: SnapshotTable) -> DataStreamWriter:
     """The job that keeps each run day's column checks current while its CSV lines arrive.
 
     A stream cannot count distinct values, so the first sighting of each uid on each day is counted
@@ -67,38 +71,35 @@ def watch_quality(lines: DataFrame, layout: Layout) -> DataStreamWriter:
         )
         .selectExpr("*", f"{' + '.join(faults)} = 0 AS passed")
     )
-    return publish_totals(daily, layout, "live-checks")
+    return publish_totals(daily, table)
 
 
 def match_table(layout: Layout) -> KeyedTable:
     """The table with one row per search, and the set of its ``chunks`` that came on time."""
     columns = "search_id bigint, n_expected int, chunks array<int>, last_fetched_at timestamp_ntz"
     seed = small_table(layout.spark, [], columns)
-    return KeyedTable(layout.spark, layout.folder("fetch-matches"), ["search_id"], seed)
+    return KeyedTable(layout.table("fetch-matches"), ["search_id"], seed)
 
 
-def watch_fetches(searches: DataFrame, responses: DataFrame, layout: Layout) -> DataStreamWriter:
+def watch_fetches(searches: DataFrame, responses: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """The job that matches searches with the responses that came within an hour of them.
 
     Both streams lose their bodies before the join, which waits for whichever side comes second.
     A search is recorded at once, so it shows even if nothing ever matches. Matches are merged into
     the table by set union and maximum, and so a repeated batch changes nothing.
     """
-    table = match_table(layout)
-    asked = (
-        bodies.usable_searches(searches)
-        .where("n_ids > 0")
-        .selectExpr(
-            "search_id", f"{bodies.requests_needed('n_ids')} AS n_expected", "fetched_at AS asked_at"
-        )
+    listing = usable_searches(searches).where("n_ids > 0")
+    asked = listing.selectExpr(
+        "search_id", f"{requests_needed('n_ids')} AS n_expected", "fetched_at AS asked_at"
     )
     awaited = asked.selectExpr("*", "explode(sequence(0, n_expected - 1)) AS chunk_no").selectExpr(
         "*", f"explode(sequence(0, {_MATCH_SLICES - 1})) AS slice"
     )
-    answers = responses.where(bodies.is_readable()).selectExpr(
-        "search_id", "chunk_no", "fetched_at", f"spark_partition_id() % {_MATCH_SLICES} AS slice"
+    own_slice = f"pmod(hash(response_id, spark_partition_id()), {_MATCH_SLICES})"
+    answers = responses.where(IS_READABLE).selectExpr(
+        "search_id", "chunk_no", "fetched_at", f"{own_slice} AS slice"
     )
-    on_time = awaited.join(answers, ["search_id", "chunk_no", "slice"]).where(
+    on_time = join_streams(awaited, answers, ["search_id", "chunk_no", "slice"]).where(
         f"fetched_at >= asked_at AND fetched_at <= asked_at + {ON_TIME}"
     )
 
@@ -108,44 +109,57 @@ def watch_fetches(searches: DataFrame, responses: DataFrame, layout: Layout) ->
             "search_id", "n_expected", "explode(chunks) AS chunk_no", "last_fetched_at AS fetched_at"
         )
         merged = (
-            events.unionByName(so_far)
+            stacked(events, so_far)
             .groupBy("search_id", "n_expected")
             .agg(
                 F.expr("collect_set(chunk_no) AS chunks"),  # at most n_expected numbers
                 F.expr("max(fetched_at) AS last_fetched_at"),
             )
         )
-        rows, n_rows = checkpoint_and_count(merged)
-        table.upsert(rows, checked_rows=n_rows)
+        table.upsert(merged, check_keys=False)
 
-    events = on_time.unionByName(asked, allowMissingColumns=True).drop("asked_at", "slice")
-    return resumable(events, layout, "fetch-matches").foreachBatch(record)
+    return stacked(on_time, asked).drop("asked_at", "slice").writeStream.foreachBatch(record)
 
 
 def stream_landing_monitor(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
     """Stream the responses and return the hourly counts of volume, bad bodies and late arrivals."""
     layout = Layout.at(spark, out_dir)
-    replay(data_dir, ["summary_responses"], layout, lambda stream: watch_landing(stream, layout))
-    return layout.table("landing-hours").read()
+    table = layout.table("landing-hours")
+    responses = read_table(spark, data_dir, "summary_responses")
+    job = partial(watch_landing, table=table)
+    run_stream("landing", job, layout, data_dir if live else None, summary_responses=responses)
+    return table.read()
 
 
-def stream_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_quality_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
+) -> DataFrame:
     """Stream the CSV lines and return each run day's final column checks."""
     layout = Layout.at(spark, out_dir)
-    replay(data_dir, ["csv_lines"], layout, lambda lines: watch_quality(lines, layout))
-    return layout.table("live-checks").read()
+    table = layout.table("live-checks")
+    lines = read_table(spark, data_dir, "csv_lines")
+    job = partial(watch_quality, table=table)
+    run_stream("checks", job, layout, data_dir if live else None, csv_lines=lines)
+    return table.read()
 
 
 def stream_search_fetch_match(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Stream searches and responses, and return which searches were fully fetched within an hour."""
+    """Stream searches and responses, and tell which searches were fully fetched within an hour."""
     layout = Layout.at(spark, out_dir)
-    tables = ["search_responses", "summary_responses"]
-    replay(data_dir, tables, layout, lambda *streams: watch_fetches(*streams, layout))
-    return match_table(layout).read().selectExpr(
+    table = match_table(layout)
+    run_stream(
+        "fetches",
+        partial(watch_fetches, table=table),
+        layout,
+        data_dir if live else None,
+        search_responses=read_table(spark, data_dir, "search_responses"),
+        summary_responses=read_table(spark, data_dir, "summary_responses"),
+    )
+    return table.read().selectExpr(
         "search_id",
         "n_expected",
         "size(chunks) AS n_on_time",

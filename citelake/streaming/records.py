@@ -2,140 +2,154 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from citelake.functions.records import content_digest, has_pubtype
-from citelake.functions.sql import names_where
+from citelake.functions.sql import computed_once, let, names_where
 from citelake.functions.text import uid_number
-from citelake.operators.cleaning import clean_and_drop_undated
-from citelake.operators.dedupe import keep_last, top_per_group, with_valid_uid
-from citelake.operators.joins import narrowed_to
-from citelake.plans.layout import Layout
-from citelake.runtime import checkpoint, checkpoint_and_count, run_together
+from citelake.layout import Layout
+from citelake.operators.cleaning import clean_and_drop_undated, with_valid_uid
+from citelake.operators.dedupe import keep_first, keep_last
+from citelake.operators.joins import narrowed_to, stacked
+from citelake.operators.upsert import without_stale
+from citelake.runtime import checkpoint_and_count, run_together
 from citelake.schema import RECORD_FIELDS, TABLES
 from citelake.sources.keyed_table import KeyedTable
-from citelake.sources.responses import read_copies, unreadable_responses
+from citelake.sources.summaries import UNREADABLE_REASON, copy_rows, parsed_copies
 from citelake.sources.tables import read_table, small_table
-from citelake.streaming.landing_zone import replay
-from citelake.streaming.state import first_arrivals, resumable
+from citelake.streaming.landing_zone import run_stream
+from citelake.streaming.state import first_arrivals
 
 # The alerts that a copy qualifies for. A stored record answers those that it qualifies for itself.
 _ALERTS = names_where(
     {"new": "true", "indexed": "recordstatus = 'indexed'", "retracted": has_pubtype("Retracted")}
 )
+_ALERT_INPUTS = ("copy_id", "ds", "uid", "title", "recordstatus", "pubtype")
 
 
 def live_store(layout: Layout, citations: DataFrame) -> KeyedTable:
     """The store that the stream keeps, with the run day and response that each row came from."""
     seed = citations.selectExpr("*", "date(NULL) AS loaded_ds", "bigint(NULL) AS response_id")
-    return KeyedTable(layout.spark, layout.folder("live-store"), ["uid"], seed)
+    return KeyedTable(layout.table("live-store"), ["uid"], seed)
 
 
-def upsert_responses(responses: DataFrame, store: KeyedTable, layout: Layout, batch_id: int) -> None:
-    """Upsert one batch of responses, and set its unreadable bodies and keyless copies aside.
+def newest_records(responses: DataFrame) -> DataFrame:
+    """Each valid uid's newest dated record. A body offers only its last copy of a uid."""
+    is_last = "array_position(latest_first, latest_first[size(copies) - 1 - i]) = size(copies) - i"
+    offered = let("latest_first", f"reverse({_uids('copies')})", f"filter(copies, (c, i) -> {is_last})")
+    copies = copy_rows(responses, let("copies", parsed_copies(), offered), ["ds", "response_id"])
+    records = clean_and_drop_undated(copies.drop("entry_no", "entry_name"))
+    return keep_last(records, ["uid"], ["ds", "response_id"]).withColumnRenamed("ds", "loaded_ds")
 
-    A copy replaces a stored row only if it is newer by run day and response. So the order of
-    batches does not matter, and repeating one changes nothing.
-    """
-    copies = checkpoint(read_copies(responses.selectExpr("ds AS loaded_ds", "response_id", "body")))
-    keyless = copies.where(f"{uid_number('uid')} IS NULL")
 
-    def newest() -> tuple[DataFrame, int]:
-        last_in_body = keep_last(with_valid_uid(copies), ["response_id", "uid"], ["entry_no"])
-        records = clean_and_drop_undated(last_in_body.drop("entry_no", "entry_name"))
-        return checkpoint_and_count(keep_last(records, ["uid"], ["loaded_ds", "response_id"]))
+def faulty_responses(responses: DataFrame) -> DataFrame:
+    """The responses that are unreadable, or whose copies at ``entry_nos`` have no valid uid."""
+    keyless = f"transform({_uids(parsed_copies(['uid']))}, (uid, i) -> IF(uid IS NULL, i, NULL))"
+    return (
+        responses.selectExpr("*", computed_once(f"array_compact({keyless})", "entry_nos"))
+        .where("entry_nos IS NULL OR size(entry_nos) > 0")
+        .selectExpr("*", f"IF(entry_nos IS NULL, {UNREADABLE_REASON}, 'invalid_uid') AS reason")
+    )
+
 
-    def set_aside(kind: str, rows: DataFrame) -> None:
-        rows.write.json(f"{layout.quarantine(kind)}/batch={batch_id}", mode="overwrite")
+def upsert_responses(batch: DataFrame, batch_id: int, store: KeyedTable, layout: Layout) -> None:
+    """Upsert one batch of responses, and copy its faulty ones to the quarantine.
 
+    A copy replaces a stored row only if it is newer by run day and response. So the order of
+    batches does not matter, and repeating one changes nothing.
+    """
+    quarantine = f"{layout.quarantine('streamed-responses')}/batch={batch_id}"
     (candidates, n_rows), *_ = run_together(
         layout.spark,
-        newest,
-        lambda: set_aside("stream-responses", unreadable_responses(responses)),
-        lambda: set_aside("stream-copies", keyless),
+        lambda: checkpoint_and_count(newest_records(batch)),
+        lambda: faulty_responses(batch).write.parquet(quarantine, mode="overwrite"),
+        store.compact,
     )
-    age = "struct(loaded_ds, response_id)"
-    held = narrowed_to(store.read(), candidates, ["uid"], n_rows).selectExpr("uid", f"{age} AS held")
-    newer = candidates.join(held, "uid", "left").where(f"held IS NULL OR {age} > held").drop("held")
-    store.upsert(newer, checked_rows=n_rows)
+    stale = "(old.loaded_ds, old.response_id) >= (new.loaded_ds, new.response_id)"
+    store.upsert(without_stale(candidates, store.read(), ["uid"], stale, n_rows), check_keys=False)
 
 
 def keep_store_current(responses: DataFrame, store: KeyedTable, layout: Layout) -> DataStreamWriter:
     """The job that upserts a stream of summary responses into the store."""
-    return resumable(responses, layout, "live-store").foreachBatch(
-        lambda batch, batch_id: upsert_responses(batch, store, layout, batch_id)
-    )
+    return responses.writeStream.foreachBatch(partial(upsert_responses, store=store, layout=layout))
 
 
-def pass_new_contents(copies: DataFrame, layout: Layout) -> DataStreamWriter:
-    """The job that appends each distinct cleaned, dated record to ``contents`` exactly once.
+def pass_new_contents(copies: DataFrame, sink: str) -> DataStreamWriter:
+    """The job that appends each distinct cleaned, dated record to a folder exactly once.
 
     Its state holds a 32-byte digest per content and not the content itself.
     """
     records = clean_and_drop_undated(with_valid_uid(copies.selectExpr(*RECORD_FIELDS)))
     fresh = first_arrivals(records.selectExpr("*", f"{content_digest()} AS digest"), ["digest"])
-    writer = resumable(fresh.drop("digest"), layout, "contents")
-    return writer.format("parquet").option("path", layout.folder("contents"))
+    return fresh.drop("digest").writeStream.format("parquet").option("path", sink)
 
 
 def alert_table(layout: Layout) -> KeyedTable:
     """The table with one row per record and alert."""
     columns = "uid bigint, alert string, copy_id bigint, ds date, title string"
     seed = small_table(layout.spark, [], columns)
-    return KeyedTable(layout.spark, layout.folder("alerts"), ["uid", "alert"], seed)
+    return KeyedTable(layout.table("alerts"), ["uid", "alert"], seed)
 
 
-def raise_alerts(copies: DataFrame, citations: DataFrame, layout: Layout) -> DataStreamWriter:
-    """The job that notes when a record is first seen, indexed or retracted, unless the store knows.
+def raise_alerts(copies: DataFrame, citations: DataFrame, alerts: KeyedTable) -> DataStreamWriter:
+    """The job that notes when a record is first seen, indexed or retracted, unless it is stored so.
 
     An alert names its earliest copy. If a still earlier one arrives late, the alert is corrected
     and not raised again.
     """
-    table = alert_table(layout)
-    keys = ["uid", "alert"]
 
     def record(batch: DataFrame, _: int) -> None:
-        earliest = top_per_group(batch, keys, ["copy_id"], 1, "place").drop("place")
-        candidates, n_rows = checkpoint_and_count(earliest)
-        known = narrowed_to(citations, candidates, ["uid"], n_rows)
-        raised = narrowed_to(table.read(), candidates, ["uid"], n_rows)
-        news = (
-            candidates.join(known.selectExpr("uid", f"explode({_ALERTS}) AS alert"), keys, "left_anti")
-            .join(raised.selectExpr(*keys, "copy_id AS raised_by"), keys, "left")
-            .where("raised_by IS NULL OR copy_id < raised_by")
-        )
-        rows, n_rows = checkpoint_and_count(news.drop("raised_by"))
-        table.upsert(rows, checked_rows=n_rows)
+        candidates, n_rows = checkpoint_and_count(keep_first(batch, alerts.keys, ["copy_id"]))
+        stored = narrowed_to(citations, candidates, ["uid"], n_rows)
+        settled = stacked(alerts.read(), stored.selectExpr("uid", f"explode({_ALERTS}) AS alert"))
+        stale = "old.copy_id IS NULL OR old.copy_id <= new.copy_id"
+        news = without_stale(candidates, settled, alerts.keys, stale, n_rows)
+        alerts.upsert(news, check_keys=False)
 
     qualifying = with_valid_uid(copies).selectExpr(
         "uid", f"explode({_ALERTS}) AS alert", "copy_id", "ds", "title"
     )
-    return resumable(qualifying, layout, "alerts").foreachBatch(record)
+    return qualifying.writeStream.foreachBatch(record)
 
 
-def stream_upsert_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the response bodies into the store, with restarts on the way; return the store."""
+def stream_upsert_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
+) -> DataFrame:
+    """Stream the response bodies into the store, across restarts; return the store."""
     layout = Layout.at(spark, out_dir)
     store = live_store(layout, read_table(spark, data_dir, "citations"))
-    replay(data_dir, ["summary_responses"], layout, lambda s: keep_store_current(s, store, layout))
+    responses = read_table(spark, data_dir, "summary_responses")
+    job = partial(keep_store_current, store=store, layout=layout)
+    run_stream("store", job, layout, data_dir if live else None, summary_responses=responses)
     return store.read()
 
 
 def stream_drop_redeliveries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
     """Stream the copies and pass each distinct content on once; return what the sink received."""
     layout = Layout.at(spark, out_dir)
-    replay(data_dir, ["raw_records"], layout, lambda copies: pass_new_contents(copies, layout))
-    return spark.read.schema(TABLES["citations"]).parquet(layout.folder("contents"))
+    sink = layout.folder("contents")
+    copies = read_table(spark, data_dir, "raw_records")
+    job = partial(pass_new_contents, sink=sink)
+    run_stream("contents", job, layout, data_dir if live else None, raw_records=copies)
+    return spark.read.schema(TABLES["citations"]).parquet(sink)
 
 
 def stream_record_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
     """Stream the copies and alert on new, indexed and retracted records; return the alerts."""
     layout = Layout.at(spark, out_dir)
-    citations = read_table(spark, data_dir, "citations")
-    replay(data_dir, ["raw_records"], layout, lambda s: raise_alerts(s, citations, layout))
-    return alert_table(layout).read()
+    alerts = alert_table(layout)
+    copies = read_table(spark, data_dir, "raw_records").select(*_ALERT_INPUTS)
+    job = partial(raise_alerts, citations=read_table(spark, data_dir, "citations"), alerts=alerts)
+    run_stream("alerts", job, layout, data_dir if live else None, raw_records=copies)
+    return alerts.read()
+
+
+def _uids(copies: str) -> str:
+    return f"transform({copies}, copy -> {uid_number('copy.value.uid')})"

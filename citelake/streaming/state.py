@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from citelake.plans.layout import Layout
+from citelake.sources.snapshots import SnapshotTable
 
 LANES = 32
 
+# A value of each type, to give ``coalesce`` a last argument that is not null.
+_NEVER_USED = {"int": "0", "bigint": "0L", "timestamp_ntz": "TIMESTAMP_NTZ '1970-01-01'"}
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, across all batches and restarts.
@@ -22,21 +25,30 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 
-def resumable(stream: DataFrame, layout: Layout, job: str) -> DataStreamWriter:
-    """A writer whose progress and state are saved under the layout's root."""
-    return stream.writeStream.option("checkpointLocation", layout.folder(f"progress/{job}"))
+def join_streams(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two streams of integers and timestamps that are never null.
+
+    Spark infers a column's nullability differently in a batch where its side has no new files, and
+    then refuses the saved state on a restart. So every column is declared non-null beforehand.
+    """
+
+    def declared(stream: DataFrame) -> DataFrame:
+        return stream.selectExpr(
+            *(f"coalesce({name}, {_NEVER_USED[kind]}) AS {name}" for name, kind in stream.dtypes)
+        )
+
+    return declared(left).join(declared(right), list(keys))
 
 
-def publish_totals(totals: DataFrame, layout: Layout, name: str) -> DataStreamWriter:
+def publish_totals(totals: DataFrame, table: SnapshotTable) -> DataStreamWriter:
     """Keep a table equal to a running aggregate that has one row per hour or day.
 
     Each batch publishes the totals whole, so a batch that is repeated counts nothing twice.
     """
-    table = layout.table(name)
     if table.current() is None:
         table.publish(None, totals.schema, [])
 
     def publish(batch: DataFrame, _: int) -> None:
         table.publish(table.current(), batch.schema, [table.write(batch.repartition(1))])
 
-    return resumable(totals, layout, name).outputMode("complete").foreachBatch(publish)
+    return totals.writeStream.outputMode("complete").foreachBatch(publish)

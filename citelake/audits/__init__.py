@@ -1 +1 @@
-"""Checks on the pipeline: what the feeds ask for, what arrives, and what a load drops or changes."""
+"""Checks on the pipeline: what is asked for, what arrives, and what a load drops or changes."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citelake.functions.sql import literals
 from citelake.layout import Layout
 from citelake.operators.dedupe import keep_last
-from citelake.operators.joins import narrowed_to
+from citelake.operators.joins import narrowed_to, salted_join
 from citelake.schema import RECORD_FIELDS
 from citelake.sources.files import write_and_read_days
 from citelake.sources.tables import read_table, run_days
@@ -57,15 +57,11 @@ def change_feed(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def overwrite_counts(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per column, how many stored values the staged rows would erase, fill, alter or leave.
-
-    Both sides of the join come straight from their scans, so adaptive execution splits a uid that
-    is staged very often.
-    """
+    """Per column, how many stored values the staged rows would erase, fill, alter or leave."""
     held = narrowed_to(stored, staged, ["uid"], staged.count())
+    offered = staged.selectExpr("uid", f"{_CONTENT} AS new")
     patterns = (
-        staged.selectExpr("uid", f"{_CONTENT} AS new")
-        .join(held.selectExpr("uid", f"{_CONTENT} AS old"), "uid")
+        salted_join(offered, held.selectExpr("uid", f"{_CONTENT} AS old"), ["uid"])
         .selectExpr(f"{_FIELD_EFFECTS} AS effects")
         .groupBy("effects")
         .agg(F.expr("count(*) AS n"))

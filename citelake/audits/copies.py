@@ -9,7 +9,7 @@ from citelake.functions.dates import readable_date
 from citelake.functions.records import IS_DATED
 from citelake.functions.sql import count_true, matches, names_where
 from citelake.functions.text import uid_number
-from citelake.operators.cleaning import clean, with_valid_uid
+from citelake.operators.cleaning import clean
 from citelake.operators.dedupe import drop_repeats, keep_last, last_copy_per_day
 from citelake.operators.joins import salted_join
 from citelake.schema import DATE_FIELDS, OPTIONAL_DATES, RECORD_FIELDS, REQUIRED_DATES, TEXT_FIELDS
@@ -63,7 +63,7 @@ def optional_date_failures(copies: DataFrame) -> DataFrame:
 
 
 def undated_rejects(copies: DataFrame) -> DataFrame:
-    """The last copies that the date rule drops, the fields to blame, and if a good copy was lost."""
+    """The last copies that the date rule drops, why, and whether an earlier copy was dated."""
     bad_fields = names_where({name: f"no_{name}" for name in REQUIRED_DATES})
     return (
         clean(copies.selectExpr("copy_id", "ds", "uid AS uid_text", *REQUIRED_DATES))
@@ -116,36 +116,18 @@ def uid_problems(copies: DataFrame) -> DataFrame:
     )
 
 
-def delivery_counts(copies: DataFrame) -> DataFrame:
-    """How often each valid uid was delivered: in rows, copies and days, and at most on one day."""
-    return (
-        with_valid_uid(copies.selectExpr("uid", "ds", "copy_id"))
-        .groupBy("uid", "ds")
-        .agg(F.expr("count(*) AS day_rows"), F.expr("count(DISTINCT copy_id) AS day_copies"))
-        .groupBy("uid")
-        .agg(
-            F.expr("sum(day_rows) AS n_rows"),
-            F.expr("sum(day_copies) AS n_copies"),
-            F.expr("count(*) AS n_days"),
-            F.expr("max(day_copies) AS max_day_copies"),
-            F.expr("min(ds) AS first_ds"),
-            F.expr("max(ds) AS last_ds"),
-        )
-    )
-
-
 def loss_by_journal(copies: DataFrame) -> DataFrame:
-    """Per journal, the records that no day's load accepts, and those that lack only ``epubdate``."""
+    """Per journal, the records that no load accepts, and those that lack only ``epubdate``."""
     narrow = copies.selectExpr("copy_id", "ds", "uid", "nlmuniqueid", *REQUIRED_DATES)
     return (
         clean(last_copy_per_day(narrow))
         .groupBy("uid")
         .agg(
-            F.expr("max_by(nlmuniqueid, ds) FILTER (WHERE nlmuniqueid IS NOT NULL) AS last_journal"),
+            F.expr("max_by(nlmuniqueid, ds) FILTER (WHERE nlmuniqueid IS NOT NULL) AS latest"),
             F.expr(f"NOT bool_or({IS_DATED}) AS lost"),
             F.expr("bool_or(pubdate IS NOT NULL AND sortpubdate IS NOT NULL) AS has_other_dates"),
         )
-        .groupBy(F.expr("coalesce(last_journal, '') AS journal"))
+        .groupBy(F.expr("coalesce(latest, '') AS journal"))
         .agg(
             F.expr("count(*) AS n_records"),
             F.expr("count_if(lost) AS n_lost"),
@@ -185,11 +167,6 @@ def cast_uid(spark: SparkSession, data_dir: str) -> DataFrame:
     return uid_problems(read_table(spark, data_dir, "raw_records"))
 
 
-def uid_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each record was delivered, in all and within a day."""
-    return delivery_counts(read_table(spark, data_dir, "raw_records"))
-
-
 def date_filter_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per journal how many records never reach the store because of the date rule."""
     return loss_by_journal(read_table(spark, data_dir, "raw_records"))

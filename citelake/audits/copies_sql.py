@@ -1,7 +1,7 @@
 """What the audits of delivered copies must find, in DuckDB SQL."""
 
 from citelake.schema import TEXT_FIELDS
-from citelake.terms_sql import DATED, DELIVERIES, FIELDS, MARKS, first_per, moment, valid_uid
+from citelake.terms_sql import DATED, DELIVERIES, FIELDS, MARKS, first_per, moment
 
 LAST_COPIES = f"""
 SELECT copy_id, ds, count(DISTINCT copy_id) OVER (PARTITION BY ds, uid) AS n_copies, {FIELDS}
@@ -23,9 +23,9 @@ WITH cells AS (
         NOT blank AND NOT readable AS failed
     FROM cells
 )
-SELECT ds, column_name, count(*) FILTER (blank) AS n_blank, count(*) FILTER (readable) AS n_readable,
-    count(*) FILTER (failed) AS n_failed, NOT bool_or(failed) AS converts,
-    arg_min(cell, copy_id) FILTER (failed) AS first_failed
+SELECT ds, column_name, count(*) FILTER (blank) AS n_blank,
+    count(*) FILTER (readable) AS n_readable, count(*) FILTER (failed) AS n_failed,
+    NOT bool_or(failed) AS converts, arg_min(cell, copy_id) FILTER (failed) AS first_failed
 FROM judged GROUP BY ALL
 """
 
@@ -43,7 +43,8 @@ WITH {DELIVERIES}, marks AS (
     SELECT DISTINCT copy_id, len([v FOR v IN [{", ".join(TEXT_FIELDS)}] IF v IN ({MARKS})]) AS n
     FROM raw_records
 )
-SELECT copy_id, {", ".join(TEXT_FIELDS)}, n::INT AS n_nulled FROM delivered JOIN marks USING (copy_id)
+SELECT copy_id, {", ".join(TEXT_FIELDS)}, n::INT AS n_nulled
+FROM delivered JOIN marks USING (copy_id)
 """
 
 UID_PROBLEMS = f"""
@@ -57,16 +58,6 @@ SELECT copy_id, uid_text, uid,
 FROM delivered
 """
 
-DELIVERY_COUNTS = f"""
-WITH keyed AS (
-    SELECT *, count(DISTINCT copy_id) OVER (PARTITION BY uid, ds) AS day_copies
-    FROM (SELECT {valid_uid("uid")} AS uid, ds, copy_id FROM raw_records) WHERE uid IS NOT NULL
-)
-SELECT uid, count(*) AS n_rows, count(DISTINCT copy_id) AS n_copies, count(DISTINCT ds) AS n_days,
-    max(day_copies) AS max_day_copies, min(ds) AS first_ds, max(ds) AS last_ds
-FROM keyed GROUP BY uid
-"""
-
 LOSS_BY_JOURNAL = f"""
 WITH {DELIVERIES}, records AS (
     SELECT coalesce(arg_max(nlmuniqueid, ds), '') AS journal, NOT bool_or({DATED}) AS lost,

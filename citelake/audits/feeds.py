@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import slashed_day
+from citelake.operators.joins import salted_join
 from citelake.operators.pairs import co_occurrences
 from citelake.plans.requests import SEARCH_QUERY, active_spans
 from citelake.runtime import checkpoint
@@ -55,19 +56,17 @@ def gap_searches(feeds: DataFrame, searches: DataFrame) -> DataFrame:
 def overlaps(searches: DataFrame) -> DataFrame:
     """The pairs of feeds that list some of the same records, with their Jaccard similarity."""
     listed = checkpoint(listed_uids(searches).selectExpr("feed_id", "uid").distinct())
-    sizes = listed.groupBy("feed_id").count()
-    pairs = co_occurrences(
-        listed.selectExpr("*", "1L AS n_shared"), "uid", "feed_id", {"n_shared": "sum"}
+    sizes = listed.groupBy("feed_id").agg(F.expr("count(*) AS n"))
+    memberships = salted_join(listed, sizes, ["feed_id"]).selectExpr(
+        "uid", "struct(feed_id, n) AS feed", "1L AS n_shared"
     )
-    for side in "ab":
-        pairs = pairs.join(sizes.toDF(side, f"n_{side}"), side)
-    return pairs.selectExpr(
-        "a AS feed_a",
-        "b AS feed_b",
-        "n_a",
-        "n_b",
+    return co_occurrences(memberships, "uid", "feed", {"n_shared": "sum"}).selectExpr(
+        "a.feed_id AS feed_a",
+        "b.feed_id AS feed_b",
+        "a.n AS n_a",
+        "b.n AS n_b",
         "n_shared",
-        "n_shared / (n_a + n_b - n_shared) AS jaccard",
+        "n_shared / (a.n + b.n - n_shared) AS jaccard",
     )
 
 
@@ -90,9 +89,9 @@ def volume_anomalies(searches: DataFrame, min_days: int = 7, threshold: int = 5)
     distance = "abs(found_count - median_count)"
     return (
         daily_hits(searches)
-        .selectExpr("*", f"median(found_count) {feed} AS median_count", f"count(*) {feed} AS n_days")
-        .where(f"n_days >= {min_days}")
-        .selectExpr("* EXCEPT (n_days)", f"median({distance}) {feed} AS mad")
+        .selectExpr("*", f"median(found_count) {feed} AS median_count", f"count(*) {feed} AS days")
+        .where(f"days >= {min_days}")
+        .selectExpr("* EXCEPT (days)", f"median({distance}) {feed} AS mad")
         .where(f"{distance} > {threshold} * greatest(mad, 1)")
         .selectExpr("*", "IF(found_count > median_count, 'high', 'low') AS direction")
     )

@@ -7,7 +7,8 @@ WITH {SEARCHES}, spans AS (
     SELECT feed_id, start_date, least(end_date, horizon) AS last_run
     FROM feeds, (SELECT max(ds) AS horizon FROM search_responses) WHERE horizon IS NOT NULL
 ), owed AS (
-    SELECT feed_id, unnest(generate_series(start_date - 2, last_run - 1, INTERVAL 1 DAY))::DATE AS day
+    SELECT feed_id,
+        unnest(generate_series(start_date - 2, last_run - 1, INTERVAL 1 DAY))::DATE AS day
     FROM spans WHERE start_date <= last_run
 ), uncovered AS (
     SELECT *, day - (row_number() OVER (PARTITION BY feed_id ORDER BY day))::INT AS stretch

@@ -11,7 +11,8 @@ COLUMN_PROFILE = "UNION ALL".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,
         count(*) FILTER ({_LENGTHS.get(name, "NULL")} = 0) AS n_empty,
-        count(DISTINCT {name}) AS n_distinct, max({_LENGTHS.get(name, "NULL")})::BIGINT AS max_length
+        count(DISTINCT {name}) AS n_distinct,
+        max({_LENGTHS.get(name, "NULL")})::BIGINT AS max_length
     FROM citations
     """
     for name in RECORD_FIELDS
@@ -26,7 +27,8 @@ SELECT uid, 'first_author' FROM records
 WHERE names <> [] AND trim(sortfirstauthor, ' ') IS DISTINCT FROM names[1]
 UNION ALL
 SELECT uid, 'self_id' FROM records
-WHERE [1 FOR i IN coalesce(articleids, []) IF i.idtype = 'self' AND {valid_uid("i.value")} = uid] = []
+WHERE [1 FOR i IN coalesce(articleids, [])
+       IF i.idtype = 'self' AND {valid_uid("i.value")} = uid] = []
 UNION ALL
 SELECT uid, 'accepted_before_received' FROM records
 WHERE {milestone("accepted")} < {milestone("received")}

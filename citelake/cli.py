@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from citelake.audits import changes, copies, csv_files, feeds, runs, stored
+from citelake.audits import changes, copies, csv_files, deliveries, feeds, runs, stored
 from citelake.models import feed_volume, namesakes, online_dates, review_articles, topics
 from citelake.plans import fetch, history, landing, loads, requests, staging, store
 from citelake.reports import authors, journals, links, sketches, subjects
@@ -58,9 +58,6 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     history.merge_reject_older,
     history.store_as_of,
     history.record_version_history,
-    history.redelivery_report,
-    history.rolling_distinct_ids,
-    history.status_transitions,
     records.stream_upsert_store,
     records.stream_drop_redeliveries,
     records.stream_record_alerts,
@@ -81,8 +78,11 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     copies.reject_undated_records,
     copies.normalize_missing_values,
     copies.cast_uid,
-    copies.uid_multiplicity,
     copies.date_filter_loss,
+    deliveries.uid_multiplicity,
+    deliveries.redelivery_report,
+    deliveries.rolling_distinct_ids,
+    deliveries.status_transitions,
     csv_files.distinct_ids_three_days,
     csv_files.parse_list_text,
     csv_files.preview_daily_rows,

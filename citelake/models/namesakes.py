@@ -60,12 +60,16 @@ def _coauthor_circles(doubtful: DataFrame, plain: DataFrame) -> DataFrame:
     """Components of the graph that ties each doubtful mention to its (name, co-author) clues.
 
     Mentions are never compared with each other, so a very common name costs no more per mention
-    than a rare one. Consortium bylines give no clues: they bring strangers together by design.
+    than a rare one. A consortium brings strangers together by design, so its byline is one clue as
+    a whole: its least hash, which similar bylines are likely to share.
     """
-    colleagues = plain.where(f"n_persons <= {SMALL_TEAM}").selectExpr("uid", "name AS colleague")
+    colleagues = plain.groupBy("uid", F.expr(f"IF(n_persons <= {SMALL_TEAM}, name, NULL)")).agg(
+        F.expr("min(xxhash64(name)) AS colleague")
+    )
     clues = doubtful.join(colleagues, "uid")
-    return connected_components(clues.selectExpr("to_json(array(name, colleague)) AS a", "node AS b"))
+    return connected_components(clues.selectExpr("concat(colleague, ' ', name) AS a", "node AS b"))
 
 
 def _labelled(mentions: DataFrame, which: str) -> DataFrame:
-    return mentions.selectExpr("uid", "author_no", "name", f"to_json(array(name, {which})) AS person")
+    person = f"to_json(array(name, {which}))"
+    return mentions.selectExpr("uid", "author_no", "name", f"{person} AS person")

@@ -27,7 +27,7 @@ _JOURNAL = "coalesce(nlmuniqueid, '') AS journal"
 
 
 def learn_offsets(citations: DataFrame) -> DataFrame:
-    """Median days from each anchor to ``epubdate``, per ``journal``; null stands for all of them."""
+    """Median days from each anchor to ``epubdate``, per ``journal`` and (null) for all."""
     gaps = [f"datediff(date(epubdate), {day}) AS {name}" for name, day in _ANCHORS.items()]
     medians = ", ".join(f"percentile_approx({name}, 0.5, 1000) AS {name}" for name in _ANCHORS)
     return (
@@ -39,7 +39,8 @@ def learn_offsets(citations: DataFrame) -> DataFrame:
 
 def with_anchors(records: DataFrame, *kept: str) -> DataFrame:
     """Reduce cleaned records to ``kept`` and what the model reads, which excludes ``epubdate``."""
-    return records.selectExpr(*kept, _JOURNAL, *(f"{day} AS {name}" for name, day in _ANCHORS.items()))
+    anchors = (f"{day} AS {name}" for name, day in _ANCHORS.items())
+    return records.selectExpr(*kept, _JOURNAL, *anchors)
 
 
 def estimate_days(anchored: DataFrame, model: DataFrame) -> DataFrame:

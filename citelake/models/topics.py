@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from citelake.functions.sql import literals
 from citelake.functions.text import distinct_words
 from citelake.layout import Layout
-from citelake.runtime import checkpoint, ship_with_tasks
+from citelake.runtime import checkpoint
 from citelake.sources.tables import read_table, small_table
 
-ship_with_tasks(__name__)
-
 # The model has a row for at most this many words, and so is always small enough to broadcast.
 VOCABULARY_WORDS = 30_000
 _MIN_TITLES_PER_WORD = 3
@@ -37,7 +35,7 @@ _MODEL_COLUMNS = "word string, topic int, weight double, n_titles bigint"
 
 
 def learn_topics(titles: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
-    """From rows with distinct ``words``, each word's ``topic`` and its ``weight`` as a sign of it."""
+    """From rows of distinct ``words``, the ``topic`` that each word signals, and its ``weight``."""
     spark = titles.sparkSession
     stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
     vocabulary = (
@@ -106,7 +104,7 @@ def title_topics(
 
 
 def _times_co_occurrence(titles: DataFrame, words: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """For each word, the summed vectors of the other words in its titles, by each title's length."""
+    """For each word, the sum of the other words' vectors in its titles, over title length."""
     shared = titles.sparkSession.sparkContext.broadcast((words, vectors))
     axes = [f"x{axis}" for axis in range(vectors.shape[1])]
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from citelake.operators.joins import salted_join
+from citelake.operators.joins import salted_join, salted_repartition
 from citelake.runtime import checkpoint_and_count, scratch_table, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -44,8 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(labels.where("local = label").selectExpr("node", "label").distinct())
         if not n_links:
             break
-        links = labels.where("local <> label").selectExpr("label AS a", "local AS b")
-        edges = links.hint("rebalance", "a")
+        links = salted_repartition(labels.where("local <> label"), ["label"])
+        edges = links.selectExpr("label AS a", "local AS b")
 
     resolved = levels.pop()
     for level in reversed(levels):

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from citelake.operators.cleaning import with_valid_uid
 from citelake.operators.joins import narrowed_to
 
-_SLICES_PER_GROUP = 1024
-
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, place: str
@@ -25,28 +23,6 @@ def top_per_group(
     return numbered.where(f"{place} <= {limit}")
 
 
-def top_with_group_size(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
-) -> DataFrame:
-    """The first ``limit`` of each group's distinct rows, with the group's size as ``group_rows``.
-
-    This is for limits beyond those of ``top_per_group``. A group is dealt into slices, and only
-    the leaders of each slice meet to be ranked against one another.
-    """
-
-    def leaders(candidates: DataFrame, within: Sequence[str], weight: str) -> DataFrame:
-        group = f"PARTITION BY {', '.join(within)}"
-        return candidates.selectExpr(
-            *rows.columns,
-            f"sum({weight}) OVER ({group}) AS group_rows",
-            f"row_number() OVER ({group} ORDER BY {', '.join(order)}) AS _place",
-        ).where(f"_place <= {limit}")
-
-    dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {_SLICES_PER_GROUP}) AS _slice")
-    of_slices = leaders(dealt, [*keys, "_slice"], "1")
-    return leaders(of_slices, keys, "IF(_place = 1, group_rows, 0)").drop("_place")
-
-
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that comes first by ``order``. Null keys form a group of their own."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")

@@ -12,8 +12,8 @@ from citelake.runtime import is_small
 
 # This many rows of one or two short keys make a hash table of roughly 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
-# A key with more rows than this is split into slices of at least this size.
-ROWS_PER_SLICE = 2_000
+# A key with more rows than this is split into slices.
+ROWS_PER_SLICE = 1_000
 MAX_SLICES = 4096
 # Every key outside the heaviest 10,000 holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -46,16 +46,28 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for an inner or left join where ``rows`` may have hot keys.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    is not so when ``other`` is an aggregate on the same keys. Here the heaviest keys are counted,
-    their rows are dealt into slices, and only their rows of ``other`` are repeated per slice.
-    Rows are dealt by content, so equal rows should be counted or dropped beforehand.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing above needs their partitioning. Here the heaviest keys are counted, their rows are dealt
+    into slices, and only their rows of ``other`` are repeated per slice.
     """
     keys = list(keys)
     if is_small(other) or is_small(rows):
         return rows.join(other, keys, how)
 
-    hot_keys = F.broadcast(
+    hot_keys = _hot_keys(rows, keys)
+    repeated = other.join(hot_keys, keys, "left").selectExpr(
+        *other.columns, "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice"
+    )
+    return _in_slices(rows, hot_keys, keys).join(repeated, [*keys, "_slice"], how).drop("_slice")
+
+
+def salted_repartition(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together, except that a hot key's are dealt into several slices."""
+    return _in_slices(rows, _hot_keys(rows, keys), keys).repartition(*keys, "_slice").drop("_slice")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return F.broadcast(
         rows.groupBy(*keys)
         .agg(F.expr("count(*) AS _rows"))
         .where(f"_rows > {ROWS_PER_SLICE}")
@@ -63,13 +75,13 @@ def salted_join(
         .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, f"least(ceil(_rows / {ROWS_PER_SLICE}), {MAX_SLICES}) AS _slices")
     )
-    content = f"xxhash64({', '.join(rows.columns)})"
+
+
+def _in_slices(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_slice``. It is no random number, so a repeated task deals its rows the same way."""
+    origin = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
     matches_nothing = " OR ".join(f"{key} IS NULL" for key in keys)
-    dealt = rows.join(hot_keys, keys, "left").selectExpr(
+    return rows.join(hot_keys, list(keys), "left").selectExpr(
         *rows.columns,
-        f"IF({matches_nothing}, {content}, pmod({content}, coalesce(_slices, 1))) AS _slice",
-    )
-    repeated = other.join(hot_keys, keys, "left").selectExpr(
-        *other.columns, "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice"
+        f"IF({matches_nothing}, {origin}, pmod({origin}, coalesce(_slices, 1))) AS _slice",
     )
-    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")

@@ -33,7 +33,7 @@ def co_occurrences(
             f"pmod(xxhash64({member}), n_blocks) AS block",
             "explode(sequence(0, n_blocks - 1)) AS partner",
         )
-        .groupBy(group, *measures, F.expr("least(block, partner)"), F.expr("greatest(block, partner)"))
+        .groupBy(group, *measures, F.expr("sort_array(array(block, partner)) AS tile"))
         .agg(
             F.expr("bool_and(block = partner) AS within_block"),
             F.expr(f"sort_array(collect_list(IF(block <= partner, {member}, NULL))) AS lefts"),

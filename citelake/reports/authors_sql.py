@@ -9,7 +9,8 @@ _SEATS = f"""seats AS (
 
 AUTHORSHIPS = """
 WITH items AS (
-    SELECT uid, unnest(authors) AS item, unnest(range(len(authors)))::INT AS author_no FROM citations
+    SELECT uid, unnest(authors) AS item, unnest(range(len(authors)))::INT AS author_no
+    FROM citations
 )
 SELECT uid, author_no, trim(item.name, ' ') AS name, nullif(item.clusterid, '') AS clusterid,
     (count(*) OVER byline)::INT AS n_persons,

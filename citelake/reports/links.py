@@ -14,24 +14,25 @@ from citelake.runtime import checkpoint
 from citelake.sources.tables import read_table
 
 
-def resolved_links(citations: DataFrame, relation: str, *carried: str) -> DataFrame:
-    """The distinct links of one kind from a ``uid`` to another stored record, its ``target``.
+def links_of(citations: DataFrame, relation: str, *carried: str) -> DataFrame:
+    """The distinct links of one kind from a record's ``uid`` to another, their ``target``."""
+    return citations.selectExpr("uid", *carried, f"explode({link_targets(relation)}) AS target")
 
-    Both sides of the join come straight from their scans, so adaptive execution splits a target
-    that very many records link to.
-    """
-    links = citations.selectExpr("uid", *carried, f"explode({link_targets(relation)}) AS target")
-    return links.join(citations.selectExpr("uid AS target"), "target", "left_semi")
+
+def to_stored_records(links: DataFrame, citations: DataFrame) -> DataFrame:
+    """The links whose target is in the store."""
+    return salted_join(links, citations.selectExpr("uid AS target"), ["target"])
 
 
 def retraction_impact(citations: DataFrame) -> DataFrame:
     """Each retracted record's first notice, and how many records cite it, in all and afterwards."""
-    notices = resolved_links(citations, "retracts", "epubdate")
-    first_notices = keep_first(notices, ["target"], ["epubdate NULLS LAST", "uid"])
+    notices = links_of(citations, "retracts", "epubdate")
     retracted = checkpoint(
-        first_notices.selectExpr("target", "uid AS notice_uid", "epubdate AS retracted_at")
+        keep_first(notices, ["target"], ["epubdate NULLS LAST", "uid"])
+        .join(citations.selectExpr("uid AS target"), "target", "left_semi")
+        .selectExpr("target", "uid AS notice_uid", "epubdate AS retracted_at")
     )
-    cites = citations.selectExpr("uid", "epubdate", f"explode({link_targets('cites')}) AS target")
+    cites = links_of(citations, "cites", "epubdate")
     return (
         stacked(salted_join(cites, retracted, ["target"]), retracted)
         .groupBy("target", "notice_uid", "retracted_at")
@@ -44,7 +45,8 @@ def retraction_impact(citations: DataFrame) -> DataFrame:
 
 def influence(citations: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each record's PageRank in the citation graph, and how many stored records cite it."""
-    edges = resolved_links(citations, "cites").selectExpr("uid AS source", "target")
+    cites = to_stored_records(links_of(citations, "cites"), citations)
+    edges = cites.selectExpr("uid AS source", "target")
     ranks = page_rank(citations.selectExpr("uid AS node"), edges, iterations, damping)
     return ranks.selectExpr("node AS uid", "score", "in_degree AS n_citing")
 
@@ -55,8 +57,7 @@ def update_families(citations: DataFrame) -> DataFrame:
     A record's parent is the highest stored uid below its own that it updates.
     """
     parents = (
-        resolved_links(citations, "updates")
-        .where("target < uid")
+        to_stored_records(links_of(citations, "updates").where("target < uid"), citations)
         .groupBy(F.expr("uid AS node"))
         .agg(F.expr("max(target) AS parent"))
     )

@@ -44,7 +44,7 @@ def distinct_uids_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def publication_wait(citations: DataFrame) -> DataFrame:
-    """Estimated quantiles of the days from acceptance to online publication, by year and overall."""
+    """Estimated quantiles of the days from acceptance to ``epubdate``, by year and overall."""
     lag = f"datediff(date(epubdate), {milestone('accepted')})"
     quantiles = f"percentile_approx(lag, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
@@ -96,7 +96,9 @@ def screen_uids(copies: DataFrame, table: SnapshotTable) -> DataFrame:
     )
 
 
-def approx_distinct_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_distinct_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save a small summary per run day, and estimate distinct records per period from all saved."""
     sketches = daily_uid_sketches(read_table(spark, data_dir, "raw_records"))
     saved = Layout.at(spark, out_dir).table("uid-sketches")

@@ -8,49 +8,58 @@ from pyspark.sql import functions as F
 from citelake.functions.records import modification_day
 from citelake.functions.sql import computed_once, let
 from citelake.functions.text import distinct_words
-from citelake.operators.dedupe import keep_first, top_per_group, top_with_group_size
+from citelake.operators.dedupe import keep_first, top_per_group
 from citelake.operators.joins import salted_join
-from citelake.runtime import scratch_table
+from citelake.operators.numbering import number_rows
+from citelake.runtime import checkpoint, run_together, scratch_table
 from citelake.sources.searches import MAX_LISTED_IDS
 from citelake.sources.tables import read_table
 
 
-def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
-    """The (``term``, ``uid``) pairs where the title has every word of the term, with ``modified``.
-
-    Each term is looked up by one word, the one that the fewest other terms use, and its other
-    words are then checked within the row. A common word shared by many terms multiplies nothing.
-    """
+def term_lookups(feeds: DataFrame) -> DataFrame:
+    """Each ``term`` with its ``wanted`` words, and the one ``word`` that the fewest terms use."""
     term_words = (
-        feeds.selectExpr("term")
+        feeds.select("term")
         .distinct()
         .selectExpr("term", computed_once(distinct_words("term"), "wanted"))
         .selectExpr("*", "explode(wanted) AS word")
     )
     uses = term_words.groupBy("word").agg(F.expr("count(*) AS n_terms"))
     rarest_first = ["n_terms", "length(word) DESC", "word"]
-    lookups = keep_first(salted_join(term_words, uses, ["word"]), ["term"], rarest_first)
-    postings = (
-        citations.selectExpr("uid", "title", computed_once(modification_day(), "modified"))
-        .where("modified IS NOT NULL")
-        .selectExpr("uid", "modified", computed_once(distinct_words("title"), "words"))
-        .selectExpr("*", "explode(words) AS word")
+    return keep_first(salted_join(term_words, uses, ["word"]), ["term"], rarest_first)
+
+
+def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
+    """The (``term``, ``uid``) pairs where the title has every word of the term, with ``modified``.
+
+    A term is looked up by one word only, and its other words are then checked in the titles found.
+    So a common word that many terms share multiplies nothing.
+    """
+    indexed = citations.selectExpr(
+        "uid", computed_once(modification_day(), "modified"), f"{distinct_words('title')} AS words"
+    )
+    titles, lookups = run_together(
+        feeds.sparkSession,
+        lambda: scratch_table(indexed.where("modified IS NOT NULL"), "titles"),
+        lambda: scratch_table(term_lookups(feeds), "terms"),
     )
     return (
-        salted_join(postings, scratch_table(lookups, "terms"), ["word"])
-        .where("size(wanted) = 1 OR size(array_except(wanted, words)) = 0")
-        .selectExpr("term", "uid", "modified")
+        salted_join(titles.selectExpr("uid", "explode(words) AS word"), lookups, ["word"])
+        .join(titles, "uid")
+        .where("forall(wanted, word -> array_contains(words, word))")
+        .select("term", "uid", "modified")
     )
 
 
 def search_store(feeds: DataFrame, citations: DataFrame, cap: int = MAX_LISTED_IDS) -> DataFrame:
     """What each term's search finds on each run day: the count and the ``cap`` highest uids."""
-    found = term_matches(feeds, citations).selectExpr(
+    found = checkpoint(term_matches(feeds, citations)).selectExpr(
         "term", "uid", "explode(array(date_add(modified, 1), date_add(modified, 2))) AS ds"
     )
     listed = "CAST(sort_array(collect_list(uid), false) AS array<string>)"
     return (
-        top_with_group_size(found, ["term", "ds"], ["uid DESC"], cap)
+        number_rows(found, ["term", "ds"], [F.desc("uid")], "place")
+        .where(f"place < {cap}")
         .groupBy("term", "ds")
         .agg(
             F.expr("max(group_rows) AS found_count"),
@@ -61,7 +70,7 @@ def search_store(feeds: DataFrame, citations: DataFrame, cap: int = MAX_LISTED_I
 
 
 def facet_shares(citations: DataFrame) -> DataFrame:
-    """Each year's share of records per publication type and language, and that of the year before."""
+    """Each year's share of records per publication type and language, beside the year before's."""
 
     def labelled(facet: str) -> str:
         given = f"array_distinct(filter({facet}, label -> label <> ''))"
@@ -70,11 +79,12 @@ def facet_shares(citations: DataFrame) -> DataFrame:
 
     dated = citations.where("pubdate IS NOT NULL").selectExpr("*", "year(pubdate) AS pub_year")
     years = _period_sizes(dated, "pub_year")
+    before = _in_period_before("pub_year", "PARTITION BY facet, label")
     return (
         dated.selectExpr("pub_year", f"inline(concat({labelled('pubtype')}, {labelled('lang')}))")
         .groupBy("pub_year", "facet", "label")
         .agg(F.expr("count(*) AS n"))
-        .selectExpr("*", f"{_in_period_before('pub_year', 'PARTITION BY facet, label')} AS n_before")
+        .selectExpr("*", f"{before} AS n_before")
         .join(years, "pub_year")
         .selectExpr(
             "pub_year",

@@ -24,7 +24,8 @@ WITH records AS (
         unnest(['pubtype', 'lang']) AS facet, unnest([pubtype, lang]) AS items
     FROM citations WHERE pubdate IS NOT NULL
 ), labelled AS (
-    SELECT *, unnest(coalesce(nullif(list_distinct([i FOR i IN items IF i <> '']), []), [''])) AS label
+    SELECT *,
+        unnest(coalesce(nullif(list_distinct([i FOR i IN items IF i <> '']), []), [''])) AS label
     FROM records
 ), shares AS (
     SELECT pub_year, facet, label, count(*) AS n_records, count(*) / total AS share

@@ -1,4 +1,4 @@
-"""Reading the answers to searches: ``{"esearchresult": {"count": "2", "idlist": ["17", "12"]}}``."""
+"""Reading search answers: ``{"esearchresult": {"count": "2", "idlist": ["17", "12"]}}``."""
 
 from __future__ import annotations
 

@@ -7,9 +7,10 @@ read a column named ``body``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import VariantType
 
 from citelake.functions.json_text import whole_value
 from citelake.functions.sql import let, literal
@@ -17,7 +18,7 @@ from citelake.schema import LIST_TYPES, RAW_TYPES, RECORD_FIELDS, wire_name
 
 # Beside the record's fields, ``error`` may be asked for. As a variant it is non-null whenever the
 # key is there, which marks a copy that reports an error in place of a record.
-_FIELD_TYPES = {name: kind.simpleString() for name, kind in RAW_TYPES.items()} | {"error": "variant"}
+_FIELD_TYPES = RAW_TYPES | {"error": VariantType()}
 
 # Matches any object and keeps nothing of it, which is the cheapest way through a body.
 _ANY_OBJECT = "struct<_:string>"
@@ -46,8 +47,10 @@ def read_copies(responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
 
 def copy_rows(responses: DataFrame, copies: str, kept: Sequence[str]) -> DataFrame:
     """Unnest a list of ``parsed_copies``, repeating the columns ``kept`` for each."""
-    return responses.selectExpr(*kept, f"posexplode({copies}) AS (entry_no, copy)").selectExpr(
-        *kept, "entry_no", "copy.key AS entry_name", "copy.value.*"
+    return (
+        responses.selectExpr(*kept, f"posexplode({copies}) AS (entry_no, copy)")
+        .selectExpr(*kept, "entry_no", "copy.key AS entry_name", "copy.value.*")
+        .withColumnRenamed(wire_name("refs"), "refs")
     )
 
 
@@ -57,8 +60,7 @@ def parsed_copies(fields: Sequence[str] = RECORD_FIELDS) -> str:
     Null for an unreadable body. A name written twice gives two copies. Unknown keys are ignored;
     absent keys and lists that do not fit their type are null.
     """
-    copies = _copies_as(_struct(fields, wire_name), _field_by_field("copy.value", fields))
-    return f"CAST({copies} AS array<struct<key:string,value:{_struct(fields, str)}>>)"
+    return _copies_as(_struct(fields), _field_by_field("copy.value", fields))
 
 
 def copy_keys() -> str:
@@ -102,13 +104,14 @@ def _field_by_field(text: str, fields: Sequence[str]) -> str:
     """Read a record's lists one at a time, as one that does not fit can derail the parser."""
 
     def value(name: str) -> str:
-        source = whole_value(text, _struct([name], wire_name)) if name in LIST_TYPES else "scalars"
+        source = whole_value(text, _struct([name])) if name in LIST_TYPES else "scalars"
         return f"{source}.`{wire_name(name)}` AS `{wire_name(name)}`"
 
     scalars = [name for name in dict.fromkeys(("uid", *fields)) if name not in LIST_TYPES]
     record = f"struct({', '.join(map(value, fields))})"
-    return let("scalars", f"from_json({text}, '{_struct(scalars, wire_name)}')", record)
+    return let("scalars", f"from_json({text}, '{_struct(scalars)}')", record)
 
 
-def _struct(fields: Sequence[str], spelling: Callable[[str], str]) -> str:
-    return "struct<" + ",".join(f"`{spelling(name)}`:{_FIELD_TYPES[name]}" for name in fields) + ">"
+def _struct(fields: Sequence[str]) -> str:
+    typed = (f"`{wire_name(name)}`:{_FIELD_TYPES[name].simpleString()}" for name in fields)
+    return f"struct<{','.join(typed)}>"

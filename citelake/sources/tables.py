@@ -19,7 +19,7 @@ _WORTH_SPREADING_BYTES = 256 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: one Parquet file, or a folder of them that may be partitioned by ``ds``."""
+    """Where a table lies: a Parquet file, or a folder that may be partitioned by ``ds``."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -38,17 +38,17 @@ def read_days(
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of bodies or lines so that every core has some to parse."""
+    """Read a table whose rows are costly to work on, so that every core gets some."""
     return spread(read_table(spark, data_dir, name))
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a small table over all cores; one with a split for each stays as it lies.
+    """Deal a table that would leave most cores idle over all of them; others stay as they lie.
 
-    Bodies and lines compress tenfold, so a table too small to be split still holds seconds of work.
+    Text compresses tenfold, so a table too small to be split still holds seconds of work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
+    if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES / 2:
         return rows.repartition(cores)
     return rows
 

@@ -30,7 +30,7 @@ def read_landing(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def run_stream(
     name: str, job: Job, layout: Layout, live_dir: str | None, **tables: DataFrame
 ) -> None:
-    """Run a job on what is new in the landing folders of ``live_dir``, or on a replay of ``tables``.
+    """Run a job on what has newly landed in ``live_dir``, or else on a replay of ``tables``.
 
     Its progress and state are saved under ``streams/<name>``, and the next run resumes from there.
     """

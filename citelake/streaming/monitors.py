@@ -20,7 +20,7 @@ from citelake.sources.snapshots import SnapshotTable
 from citelake.sources.summaries import IS_READABLE, parsed_copies
 from citelake.sources.tables import read_table, small_table
 from citelake.streaming.landing_zone import run_stream
-from citelake.streaming.state import first_arrivals, join_streams, publish_totals
+from citelake.streaming.state import first_arrivals, join_streams, lane, publish_totals
 
 ON_TIME = "INTERVAL 60 MINUTES"
 # The responses to one chunk are dealt over this many join keys, in case it is fetched endlessly.
@@ -37,7 +37,7 @@ def watch_landing(responses: DataFrame, table: SnapshotTable) -> DataStreamWrite
         "date(fetched_at) > ds AS late",
     )
     hourly = (
-        first_arrivals(facts, ["response_id"])
+        first_arrivals(facts, ["response_id"], "response_id")
         .groupBy("hour_start")
         .agg(
             F.expr("count(*) AS n_responses"),
@@ -55,13 +55,14 @@ def watch_quality(lines: DataFrame, table: SnapshotTable) -> DataStreamWriter:
     A stream cannot count distinct values, so the first sighting of each uid on each day is counted
     as a fact of its own beside the lines.
     """
-    marked = lines.selectExpr("ds", "line", f"{IS_WELL_FORMED} AS well_formed")
-    guarded = marked.selectExpr("ds", "well_formed", "IF(well_formed, line, NULL) AS line")
+    marked = lines.selectExpr("*", f"{IS_WELL_FORMED} AS well_formed")
+    guarded = marked.withColumn("line", F.expr("IF(well_formed, line, NULL)"))
     rows = clean(split_lines(guarded, _CHECKED))
-    sightings = first_arrivals(rows.selectExpr("ds", "uid AS new_uid"), ["ds", "new_uid"])
+    uids = rows.selectExpr("line_id", "ds", "uid AS new_uid")
+    sightings = first_arrivals(uids, ["ds", "new_uid"], "line_id")
     faults = [*(f"null_{name}" for name in _CHECKED), "repeated_uid"]
     daily = (
-        rows.unionByName(sightings, allowMissingColumns=True)
+        stacked(rows, sightings)
         .groupBy("ds")
         .agg(
             F.expr("count_if(well_formed) AS n_rows"),
@@ -95,9 +96,8 @@ def watch_fetches(searches: DataFrame, responses: DataFrame, table: KeyedTable)
     awaited = asked.selectExpr("*", "explode(sequence(0, n_expected - 1)) AS chunk_no").selectExpr(
         "*", f"explode(sequence(0, {_MATCH_SLICES - 1})) AS slice"
     )
-    own_slice = f"pmod(hash(response_id, spark_partition_id()), {_MATCH_SLICES})"
     answers = responses.where(IS_READABLE).selectExpr(
-        "search_id", "chunk_no", "fetched_at", f"{own_slice} AS slice"
+        "search_id", "chunk_no", "fetched_at", f"{lane('response_id', _MATCH_SLICES)} AS slice"
     )
     on_time = join_streams(awaited, answers, ["search_id", "chunk_no", "slice"]).where(
         f"fetched_at >= asked_at AND fetched_at <= asked_at + {ON_TIME}"
@@ -105,8 +105,9 @@ def watch_fetches(searches: DataFrame, responses: DataFrame, table: KeyedTable)
 
     def record(batch: DataFrame, _: int) -> None:
         events, n_events = checkpoint_and_count(batch)
-        so_far = narrowed_to(table.read(), events, ["search_id"], n_events).selectExpr(
-            "search_id", "n_expected", "explode(chunks) AS chunk_no", "last_fetched_at AS fetched_at"
+        held = narrowed_to(table.read(), events, ["search_id"], n_events)
+        so_far = held.selectExpr(
+            "*", "explode(chunks) AS chunk_no", "last_fetched_at AS fetched_at"
         )
         merged = (
             stacked(events, so_far)

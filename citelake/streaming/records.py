@@ -19,7 +19,7 @@ from citelake.runtime import checkpoint_and_count, run_together
 from citelake.schema import RECORD_FIELDS, TABLES
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.summaries import UNREADABLE_REASON, copy_rows, parsed_copies
-from citelake.sources.tables import read_table, small_table
+from citelake.sources.tables import read_for_parsing, read_table, small_table
 from citelake.streaming.landing_zone import run_stream
 from citelake.streaming.state import first_arrivals
 
@@ -38,9 +38,10 @@ def live_store(layout: Layout, citations: DataFrame) -> KeyedTable:
 
 def newest_records(responses: DataFrame) -> DataFrame:
     """Each valid uid's newest dated record. A body offers only its last copy of a uid."""
-    is_last = "array_position(latest_first, latest_first[size(copies) - 1 - i]) = size(copies) - i"
-    offered = let("latest_first", f"reverse({_uids('copies')})", f"filter(copies, (c, i) -> {is_last})")
-    copies = copy_rows(responses, let("copies", parsed_copies(), offered), ["ds", "response_id"])
+    from_the_end = "size(copies) - i"
+    is_last = f"array_position(backwards, element_at(backwards, {from_the_end})) = {from_the_end}"
+    last = let("backwards", f"reverse({_uids('copies')})", f"filter(copies, (c, i) -> {is_last})")
+    copies = copy_rows(responses, let("copies", parsed_copies(), last), ["ds", "response_id"])
     records = clean_and_drop_undated(copies.drop("entry_no", "entry_name"))
     return keep_last(records, ["uid"], ["ds", "response_id"]).withColumnRenamed("ds", "loaded_ds")
 
@@ -82,9 +83,10 @@ def pass_new_contents(copies: DataFrame, sink: str) -> DataStreamWriter:
 
     Its state holds a 32-byte digest per content and not the content itself.
     """
-    records = clean_and_drop_undated(with_valid_uid(copies.selectExpr(*RECORD_FIELDS)))
-    fresh = first_arrivals(records.selectExpr("*", f"{content_digest()} AS digest"), ["digest"])
-    return fresh.drop("digest").writeStream.format("parquet").option("path", sink)
+    records = clean_and_drop_undated(with_valid_uid(copies))
+    digested = records.selectExpr("*", f"{content_digest()} AS digest")
+    fresh = first_arrivals(digested, ["digest"], "copy_id").selectExpr(*RECORD_FIELDS)
+    return fresh.writeStream.format("parquet").option("path", sink)
 
 
 def alert_table(layout: Layout) -> KeyedTable:
@@ -121,7 +123,7 @@ def stream_upsert_store(
     """Stream the response bodies into the store, across restarts; return the store."""
     layout = Layout.at(spark, out_dir)
     store = live_store(layout, read_table(spark, data_dir, "citations"))
-    responses = read_table(spark, data_dir, "summary_responses")
+    responses = read_for_parsing(spark, data_dir, "summary_responses")
     job = partial(keep_store_current, store=store, layout=layout)
     run_stream("store", job, layout, data_dir if live else None, summary_responses=responses)
     return store.read()
@@ -133,7 +135,7 @@ def stream_drop_redeliveries(
     """Stream the copies and pass each distinct content on once; return what the sink received."""
     layout = Layout.at(spark, out_dir)
     sink = layout.folder("contents")
-    copies = read_table(spark, data_dir, "raw_records")
+    copies = read_for_parsing(spark, data_dir, "raw_records")
     job = partial(pass_new_contents, sink=sink)
     run_stream("contents", job, layout, data_dir if live else None, raw_records=copies)
     return spark.read.schema(TABLES["citations"]).parquet(sink)

@@ -16,7 +16,8 @@ DISTINCT_CONTENTS = f"WITH {DELIVERIES} SELECT DISTINCT {FIELDS} FROM keyed WHER
 
 RECORD_ALERTS = f"""
 WITH keyed AS (
-    SELECT * FROM (SELECT * REPLACE ({valid_uid("uid")} AS uid) FROM raw_records) WHERE uid IS NOT NULL
+    SELECT * FROM (SELECT * REPLACE ({valid_uid("uid")} AS uid) FROM raw_records)
+    WHERE uid IS NOT NULL
 ), qualifying AS (
     SELECT 'new' AS alert, * FROM keyed WHERE uid NOT IN (SELECT uid FROM citations)
     UNION ALL

@@ -15,13 +15,18 @@ LANES = 32
 _NEVER_USED = {"int": "0", "bigint": "0L", "timestamp_ntz": "TIMESTAMP_NTZ '1970-01-01'"}
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lane(row_id: str, n_lanes: int) -> str:
+    """A number below ``n_lanes`` that spreads rows, equal ones too, and is the same in a retry."""
+    return f"pmod(hash({row_id}, spark_partition_id()), {n_lanes})"
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """The first row of each key, across all batches and restarts.
 
     Streaming de-duplication has no step before its shuffle, so all repeats of a key would meet in
     one task. They are first thinned out in lanes, each of which passes a key on at most once.
     """
-    in_lanes = stream.selectExpr("*", f"spark_partition_id() % {LANES} AS _lane")
+    in_lanes = stream.selectExpr("*", f"{lane(row_id, LANES)} AS _lane")
     return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 

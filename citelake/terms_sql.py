@@ -152,8 +152,8 @@ MERGE = f"""verdicts AS (
     SELECT * FROM writes {first_per("uid", "loaded_ds DESC NULLS LAST")}
 ), sizes AS (
     SELECT *,
-        (SELECT count(DISTINCT uid) FROM writes WHERE coalesce(loaded_ds < ds, true)) AS rows_before,
-        (SELECT count(DISTINCT uid) FROM writes WHERE coalesce(loaded_ds <= ds, true)) AS rows_after
+        (SELECT count(DISTINCT uid) FROM writes WHERE (loaded_ds >= ds) IS NOT TRUE) AS rows_before,
+        (SELECT count(DISTINCT uid) FROM writes WHERE (loaded_ds > ds) IS NOT TRUE) AS rows_after
     FROM statuses
 ), ledger AS (
     SELECT ds, status, batch_rows, rows_before, rows_after - rows_before AS inserted,

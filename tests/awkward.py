@@ -36,9 +36,9 @@ BAD_UIDS = [None, "", " ", "x1", "-3", "+3", "3.0", "1" * 19, "3\n", "٣", "NA",
 TEXTS = [
     *(None, " ", " NA", "none", "007", " padded ", "a,b", '"', '""', 'say "hi"', "it's", "\\"),
     *("two\nlines", "cr\r\nlf", "lone\rcr", "\\N", "#hash", "\ufeffmark", "tab\tbell\x07", "é中😀"),
-    *("{}", '{"a":1}', "</b>", "end\\", '\\"', "\u2028", "a\\,b", 'error":', "\x1f"),
+    *("{}", '{"a":1}', "</b>", "end\\", '\\"', "\u2028", "a\\,b", 'error":', "\x1f", "a\0b", "\0"),
 ]
-WORDS = "Fever fever COUGH rash 19 covid-19 naïve K\u212a \u0130s a the of review trial, (new)".split()
+WORDS = "Fever fever COUGH rash 19 covid-19 naïve K\u212a \u0130s the of trial, (new)".split()
 NAMES = ["Abe K", " Abe K ", "ABE K", "Ébé K", "D'Or L", "Zed", "😀 X", "\uffee Y", "", " ", None]
 STATUSES = ["publisher copy", "in process", "indexed", "Indexed", "NA", "", None]
 STEPS = ["received", "accepted", "entered", "received", "accepted", "Accepted", None]

@@ -11,6 +11,8 @@ from citelake.audits import (
     copies_sql,
     csv_files,
     csv_files_sql,
+    deliveries,
+    deliveries_sql,
     feeds,
     feeds_sql,
     runs,
@@ -63,40 +65,43 @@ EXPECTED = {
     staging.merge_metrics: staging_sql.MERGE_LEDGER,
     staging.append_to_temp: staging_sql.SIDE_TABLE_ROWS,
     staging.relational_export: staging_sql.FLAT_STORE,
-    runs.run_verdicts: runs_sql.RUN_VERDICTS,
-    runs.stage_row_counts: runs_sql.STAGE_COUNTS,
-    runs.fetch_reconciliation: runs_sql.RECONCILED_FETCHES,
-    runs.service_reliability: runs_sql.CALL_OUTCOMES,
     history.bootstrap_store: history_sql.STORE_FROM_ALL_COPIES,
     history.merge_reject_older: history_sql.STORE_WITHOUT_REPLAYS,
-    history.redelivery_report: history_sql.REDELIVERIES,
     history.record_version_history: history_sql.RECORD_VERSIONS,
     history.store_as_of: history_sql.STORE_AT_DEFAULT_MOMENT,
-    history.rolling_distinct_ids: history_sql.DISTINCT_UIDS_OVER_TIME,
-    history.status_transitions: history_sql.STATUS_MOVES,
-    csv_files.distinct_ids_three_days: csv_files_sql.DISTINCT_UIDS_OF_LATEST_DAYS,
-    csv_files.preview_daily_rows: csv_files_sql.FIRST_ROWS,
-    changes.merge_change_feed: changes_sql.CHANGE_FEED,
-    changes.null_overwrite_audit: changes_sql.OVERWRITE_COUNTS,
-    subjects.windowed_term_search: subjects_sql.TERM_SEARCHES,
-    subjects.pubtype_language_shares: subjects_sql.FACET_SHARES,
-    subjects.title_word_trends: subjects_sql.RISING_WORDS,
+    records.stream_upsert_store: records_sql.LIVE_STORE,
+    records.stream_drop_redeliveries: records_sql.DISTINCT_CONTENTS,
+    records.stream_record_alerts: records_sql.RECORD_ALERTS,
+    monitors.stream_landing_monitor: monitors_sql.LANDING_HOURS,
+    monitors.stream_quality_gate: monitors_sql.LIVE_CHECKS,
+    monitors.stream_search_fetch_match: monitors_sql.FETCH_MATCHES,
+    feeds.feed_coverage_gaps: feeds_sql.COVERAGE_GAPS,
+    feeds.plan_gap_searches: feeds_sql.GAP_SEARCHES,
+    feeds.feed_overlap: feeds_sql.OVERLAPS,
+    feeds.feed_volume_anomalies: feeds_sql.VOLUME_ANOMALIES,
+    runs.run_verdicts: runs_sql.RUN_VERDICTS,
+    runs.stage_row_counts: runs_sql.STAGE_COUNTS,
+    runs.fetch_reconciliation: runs_sql.RECONCILED_FETCHES,
+    runs.service_reliability: runs_sql.CALL_OUTCOMES,
     copies.keep_last_copy: copies_sql.LAST_COPIES,
     copies.parse_record_dates: copies_sql.TYPED_DATES,
     copies.optional_date_report: copies_sql.OPTIONAL_DATE_FAILURES,
     copies.reject_undated_records: copies_sql.UNDATED_REJECTS,
     copies.normalize_missing_values: copies_sql.NORMALIZED_TEXT,
     copies.cast_uid: copies_sql.UID_PROBLEMS,
-    copies.uid_multiplicity: copies_sql.DELIVERY_COUNTS,
     copies.date_filter_loss: copies_sql.LOSS_BY_JOURNAL,
+    deliveries.redelivery_report: deliveries_sql.REDELIVERIES,
+    deliveries.rolling_distinct_ids: deliveries_sql.DISTINCT_UIDS_OVER_TIME,
+    deliveries.status_transitions: deliveries_sql.STATUS_MOVES,
+    deliveries.uid_multiplicity: deliveries_sql.DELIVERY_COUNTS,
+    csv_files.distinct_ids_three_days: csv_files_sql.DISTINCT_UIDS_OF_LATEST_DAYS,
+    csv_files.preview_daily_rows: csv_files_sql.FIRST_ROWS,
+    changes.merge_change_feed: changes_sql.CHANGE_FEED,
+    changes.null_overwrite_audit: changes_sql.OVERWRITE_COUNTS,
     stored.store_column_profile: stored_sql.COLUMN_PROFILE,
     stored.record_consistency_audit: stored_sql.BROKEN_RULES,
     stored.article_id_crosswalk: stored_sql.ID_CROSSWALK,
     stored.duplicate_citation_clusters: stored_sql.SAME_WORK_CLUSTERS,
-    feeds.feed_coverage_gaps: feeds_sql.COVERAGE_GAPS,
-    feeds.plan_gap_searches: feeds_sql.GAP_SEARCHES,
-    feeds.feed_overlap: feeds_sql.OVERLAPS,
-    feeds.feed_volume_anomalies: feeds_sql.VOLUME_ANOMALIES,
     authors.authorship_table: authors_sql.AUTHORSHIPS,
     authors.author_productivity: authors_sql.PRODUCTIVITY,
     authors.coauthor_pairs: authors_sql.LASTING_COLLABORATIONS,
@@ -107,12 +112,9 @@ EXPECTED = {
     links.cites_after_retraction: links_sql.RETRACTION_IMPACT,
     links.citation_rank: links_sql.INFLUENCE,
     links.update_chain_roots: links_sql.UPDATE_FAMILIES,
-    records.stream_upsert_store: records_sql.LIVE_STORE,
-    records.stream_drop_redeliveries: records_sql.DISTINCT_CONTENTS,
-    records.stream_record_alerts: records_sql.RECORD_ALERTS,
-    monitors.stream_landing_monitor: monitors_sql.LANDING_HOURS,
-    monitors.stream_quality_gate: monitors_sql.LIVE_CHECKS,
-    monitors.stream_search_fetch_match: monitors_sql.FETCH_MATCHES,
+    subjects.windowed_term_search: subjects_sql.TERM_SEARCHES,
+    subjects.pubtype_language_shares: subjects_sql.FACET_SHARES,
+    subjects.title_word_trends: subjects_sql.RISING_WORDS,
 }
 
 each_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)

@@ -76,7 +76,8 @@ def test_only_strict_json_is_readable(spark):
 def test_flattening_counts_the_unreadable_bodies(spark):
     landed = [response(1, 1, copy("1"), copy("2")), response(2, 1), response(3, 1, body="<p>")]
     counts = Observation()
-    assert len(flatten(frame(spark, landed * 2, TABLES["summary_responses"]), counts).collect()) == 2
+    copies = flatten(frame(spark, landed * 2, TABLES["summary_responses"]), counts).collect()
+    assert len(copies) == 2
     assert counts.get == {"n_responses": 3, "n_unreadable": 1}
 
 
@@ -95,7 +96,7 @@ def test_ids_are_requested_in_hundreds_and_unusable_searches_reported(
 
     planned = plan_summary_requests(spark, data_dir, out_dir)
 
-    sizes = [(search_id, n) for search_id, _, n in values(planned, "search_id", "chunk_no", "n_ids")]
+    sizes = [(listed, n) for listed, _, n in values(planned, "search_id", "chunk_no", "n_ids")]
     assert sizes == [(1, 1), (100, 100), (101, 100), (101, 1), (250, 100), (250, 100), (250, 50)]
     report = Layout(spark, out_dir).table("unusable-searches").read()
     assert values(report, "search_id", "status") == [(7, "http_error")]

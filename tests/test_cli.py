@@ -37,7 +37,7 @@ def test_bad_data_gives_a_failing_exit_status(load):
 
 def test_options_follow_the_parameters():
     parse = build_parser().parse_args
-    given = parse(["distinct_ids_three_days", "--data-dir", "d", "--days", str(day(1)), str(day(3))])
+    given = parse("distinct_ids_three_days --data-dir d --days 2031-03-01 2031-03-03".split())
     assert given.days == [day(1), day(3)]
     with pytest.raises(SystemExit):
         parse(["roll_back_store", "--out-dir", "lacks-a-version"])

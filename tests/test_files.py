@@ -147,8 +147,9 @@ def test_lists_survive_being_flattened(spark, awkward_dir):
 def test_a_database_table_is_truncated_and_refilled(spark, data_dir_with, monkeypatch):
     calls = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *call: calls.append(call))
+    data_dir = data_dir_with(citations=[citation(1, refs=[])])
     # The address is made up, and nothing connects to it.
-    export_to_database(spark, data_dir_with(citations=[citation(1, refs=[])]), "jdbc:x:y", "staging")
+    export_to_database(spark, data_dir, "jdbc:x:y", "staging")
 
     ((writer, url, table, mode, options),) = calls
     assert (url, table, mode, options["truncate"]) == ("jdbc:x:y", "staging", "overwrite", "true")

@@ -198,7 +198,8 @@ def test_files_named_by_their_day_can_be_loaded(spark, data_dir_with, tmp_path):
 
 
 def test_every_failed_batch_is_signalled(spark, data_dir_with):
-    staged = [citation(None, ds=day(1)), citation(1, ds=day(2)), citation(1, ds=day(3), pubdate=None)]
+    staged = [citation(None, ds=day(1)), citation(1, ds=day(2))]
+    staged.append(citation(1, ds=day(3), pubdate=None))
     data_dir, signals = data_dir_with(staged_citations=staged), []
     staging.staging_column_checks(spark, data_dir, on_failure=lambda *it: signals.append(it))
     assert signals == [(day(1), ["uid null_check"]), (day(3), ["pubdate null_check"])]

@@ -51,7 +51,8 @@ def test_reviews_score_higher_than_other_records(spark, sample_dir):
 
 
 def test_without_any_label_every_record_still_gets_a_score(spark, data_dir_with):
-    data_dir = data_dir_with(citations=[citation(1, title="Fever"), citation(5, pubtype=["Letter"])])
+    unlabelled, held_out = citation(1, title="Fever"), citation(5, pubtype=["Letter"])
+    data_dir = data_dir_with(citations=[unlabelled, held_out])
     assert values(classify_review_articles(spark, data_dir), "score") == [(0.5,), (0.5,)]
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from citelake.operators import components, joins, pairs
 from citelake.operators.cleaning import conform
-from citelake.operators.dedupe import keep_last, top_with_group_size
+from citelake.operators.dedupe import keep_last
 from citelake.operators.forest import climb_to_roots
 from citelake.operators.numbering import number_rows
 from citelake.operators.pagerank import page_rank
@@ -52,11 +52,6 @@ def test_keep_last_goes_by_the_given_order_and_groups_nulls(spark):
     assert values(keep_last(rows, ["key"], ["n"])) == [(None, 3), ("a", 9)]
 
 
-def test_top_rows_know_the_size_of_their_whole_group(skewed):
-    expected = [(key, n, len(ns)) for key, ns in grouped(SKEWED).items() for n in ns[-2:]]
-    assert values(top_with_group_size(skewed, ["key"], ["n DESC"], 2)) == sorted(expected)
-
-
 def test_numbering_is_exact_in_a_group_that_spans_tasks(skewed):
     groups = grouped(SKEWED)
     expected = [(key, n, i, len(ns)) for key, ns in groups.items() for i, n in enumerate(ns)]
@@ -149,4 +144,4 @@ def test_page_rank_equals_the_plain_iteration(spark):
     links = frame(spark, list(edges), "source bigint, target bigint")
     ranks = page_rank(spark.range(40).toDF("node"), links, iterations=7, damping=0.85)
 
-    assert [score for _, score in values(ranks, "node", "score")] == pytest.approx(scores, rel=1e-12)
+    assert dict(values(ranks, "node", "score")) == pytest.approx(dict(enumerate(scores)), rel=1e-12)

@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from citelake.audits.copies import delivery_counts, last_copies
+from citelake.audits.copies import last_copies
+from citelake.audits.deliveries import delivery_counts
 from citelake.operators.joins import MAX_BROADCAST_ROWS
 from citelake.operators.quality import check_report
 from citelake.operators.upsert import upsert

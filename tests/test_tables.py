@@ -81,7 +81,8 @@ def test_an_upsert_writes_only_its_own_rows(store, table, rows):
 
     assert table.current().parts[:-1] == earlier
     assert [part.n_rows for part in table.current().parts] == [20, 2, 1]
-    assert values(store.read().where("uid IN (0, 1, 50)")) == [(0, "seed"), (1, "first"), (50, None)]
+    some = store.read().where("uid IN (0, 1, 50)")
+    assert values(some) == [(0, "seed"), (1, "first"), (50, None)]
     assert store.notes() == {"done": True}
     assert values(store.read(1).where("uid = 1")) == [(1, "seed")]
 

@@ -10,7 +10,7 @@ from citelake.layout import Layout
 from citelake.operators.dedupe import keep_last
 from citelake.operators.joins import narrowed_to, salted_join
 from citelake.schema import RECORD_FIELDS
-from citelake.sources.files import write_and_read_days
+from citelake.sources.day_folders import write_and_read_days
 from citelake.sources.tables import read_table, run_days
 
 _FIELDS = [name for name in RECORD_FIELDS if name != "uid"]

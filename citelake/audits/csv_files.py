@@ -14,7 +14,13 @@ from citelake.functions.text import without_missing_mark
 from citelake.operators.cleaning import clean
 from citelake.operators.dedupe import top_per_group
 from citelake.schema import LIST_TYPES
-from citelake.sources.daily_csv import IS_WELL_FORMED, split_lines, well_formed_records
+from citelake.sources.daily_csv import (
+    IS_WELL_FORMED,
+    read_csv_text,
+    split_lines,
+    well_formed_records,
+)
+from citelake.sources.day_folders import days_of_files
 from citelake.sources.tables import of_days, read_for_parsing, read_table, run_days
 
 
@@ -57,9 +63,18 @@ def first_rows(lines: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def distinct_ids_three_days(
-    spark: SparkSession, data_dir: str, days: Sequence[date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    days: Sequence[date] | None = None,
+    csv_dir: str | None = None,
 ) -> DataFrame:
-    """Count the distinct records in the CSV files of some run days, by default the latest three."""
+    """Count the distinct records in the CSV files of some run days, by default the latest three.
+
+    The records come from the table of lines, or from the daily files in ``csv_dir``.
+    """
+    if csv_dir:
+        days = days or days_of_files(spark, csv_dir)[-3:]
+        return count_distinct_uids(read_csv_text(spark, csv_dir), days)
     lines = read_table(spark, data_dir, "csv_lines")
     return count_distinct_uids(well_formed_records(lines, ["uid"]), days or run_days(lines)[-3:])
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import slashed_day
-from citelake.operators.joins import salted_join
+from citelake.operators.joins import salted_join, stacked
 from citelake.operators.pairs import co_occurrences
 from citelake.plans.requests import SEARCH_QUERY, active_spans
 from citelake.runtime import checkpoint
@@ -70,6 +70,22 @@ def overlaps(searches: DataFrame) -> DataFrame:
     )
 
 
+def contributions(searches: DataFrame) -> DataFrame:
+    """Per feed, the records that it lists, and those of them that no other feed lists."""
+    listed = checkpoint(listed_uids(searches).select("feed_id", "uid").distinct())
+    exclusive = (
+        listed.groupBy("uid")
+        .agg(F.expr("min(feed_id) AS feed_id"), F.expr("count(*) AS n_feeds"))
+        .where("n_feeds = 1")
+    )
+    return (
+        stacked(listed, exclusive)
+        .groupBy("feed_id")
+        .agg(F.expr("count_if(n_feeds IS NULL) AS n_listed"), F.expr("count(n_feeds) AS n_only"))
+        .selectExpr("*", "n_only / n_listed AS only_share")
+    )
+
+
 def daily_hits(searches: DataFrame) -> DataFrame:
     """Each feed's ``found_count`` per run day, by its last usable search, where that gives one."""
     return (
@@ -115,6 +131,11 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps(read_for_parsing(spark, data_dir, "search_responses"))
 
 
+def feed_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records that only one feed brings, which is what retiring that feed would lose."""
+    return contributions(read_for_parsing(spark, data_dir, "search_responses"))
+
+
 def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag run days on which a feed's hit count jumps or collapses against its own norm."""
     return volume_anomalies(read_for_parsing(spark, data_dir, "search_responses"))

@@ -43,6 +43,17 @@ FROM members AS a JOIN members AS b ON a.uid = b.uid AND a.feed_id < b.feed_id
 GROUP BY a.feed_id, b.feed_id, a.n, b.n
 """
 
+CONTRIBUTIONS = f"""
+WITH {SEARCHES}, members AS (
+    SELECT *, count(*) OVER (PARTITION BY uid) AS n_feeds
+    FROM (SELECT DISTINCT feed_id, {valid_uid("id")} AS uid FROM searches, unnest(ids) AS i(id))
+    WHERE uid IS NOT NULL
+)
+SELECT feed_id, count(*) AS n_listed, count(*) FILTER (n_feeds = 1) AS n_only,
+    n_only / n_listed AS only_share
+FROM members GROUP BY feed_id
+"""
+
 VOLUME_ANOMALIES = f"""
 WITH {SEARCHES}, latest AS (
     SELECT * FROM searches WHERE ids IS NOT NULL {first_per("feed_id, ds", "search_id DESC")}

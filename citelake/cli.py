@@ -41,6 +41,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     requests.parse_search_responses,
     requests.plan_summary_requests,
     requests.refetch_plan,
+    requests.plan_link_fetches,
     landing.archive_raw_responses,
     landing.flatten_responses,
     landing.quarantine_bad_responses,
@@ -67,6 +68,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     feeds.feed_coverage_gaps,
     feeds.plan_gap_searches,
     feeds.feed_overlap,
+    feeds.feed_contribution,
     feeds.feed_volume_anomalies,
     runs.run_verdicts,
     runs.stage_row_counts,

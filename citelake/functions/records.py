@@ -10,6 +10,9 @@ from citelake.schema import RECORD_FIELDS, REQUIRED_DATES
 # Holds for a cleaned record that has all the dates which the store requires.
 IS_DATED = "(" + " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_DATES) + ")"
 
+# The ways in which a record can link to another.
+RELATIONS = ("cites", "updates", "corrects", "retracts")
+
 _PERSON_NAME = "IF(author.authtype = 'Person', trim(author.name), NULL)"
 
 
@@ -42,7 +45,7 @@ def modification_day(history: str = "history") -> str:
 
 
 def link_targets(relation: str, refs: str = "refs", uid: str = "uid") -> str:
-    """The distinct other uids that a record links to by a relation, such as ``cites``."""
+    """The distinct other uids that a record links to by one of the ``RELATIONS``."""
     links = f"filter({refs}, link -> {matches('link', f'{relation} {NUMBER}')})"
     targets = f"transform({links}, link -> bigint(substr(link, {len(relation) + 2})))"
     return f"array_remove(array_distinct({targets}), {uid})"

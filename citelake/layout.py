@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from citelake.runtime import fresh_folder
+from citelake.runtime import shared_folder
 from citelake.sources.snapshots import SnapshotTable
 
 RAW_FOLDER = "raw-data"
@@ -23,7 +24,8 @@ class Layout:
     @classmethod
     def at(cls, spark: SparkSession, out_dir: str | None) -> Layout:
         """The layout under ``out_dir``, or under a new folder in the shared folder."""
-        return cls(spark, (out_dir or fresh_folder(spark, "output")).rstrip("/"))
+        root = out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex[:12]}"
+        return cls(spark, root.rstrip("/"))
 
     @property
     def raw(self) -> str:

@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelake.folders import Folder
 from citelake.operators.joins import stacked
 from citelake.operators.numbering import number_rows
 from citelake.plans.requests import SEARCH_QUERY, SUMMARY_QUERY, id_chunks, with_search_window
 from citelake.schema import TABLES
-from citelake.sources.files import Folder
 from citelake.sources.service import FetchPolicy, HttpTransport, Transport, send_requests
 from citelake.sources.tables import read_table, table_path
 

@@ -17,7 +17,7 @@ from citelake.runtime import checkpoint, run_together
 from citelake.schema import RECORD_FIELDS, wire_name
 from citelake.sources import summaries
 from citelake.sources.daily_csv import read_daily_csv, write_daily_csv
-from citelake.sources.files import write_and_read_days, write_days
+from citelake.sources.day_folders import write_and_read_days, write_days
 from citelake.sources.raw_archive import read_archive, write_archive
 from citelake.sources.tables import of_days, read_days, read_for_parsing, read_table, spread
 
@@ -120,7 +120,7 @@ def archive_raw_responses(
     folder = Layout.at(spark, out_dir).raw
     responses, days = read_days(spark, data_dir, "summary_responses", first, last)
     write_archive(responses, folder, days)
-    return of_days(read_archive(spark, folder), days).selectExpr(
+    return read_archive(spark, folder, days).selectExpr(
         "ds", "item_no", "bigint(length(body)) AS n_chars", "md5(body) AS body_md5"
     )
 

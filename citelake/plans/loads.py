@@ -22,7 +22,7 @@ from citelake.plans.store import (
 )
 from citelake.runtime import run_together
 from citelake.sources.daily_csv import write_daily_csv
-from citelake.sources.files import grouped_by_day
+from citelake.sources.day_folders import days_of_files, grouped_by_day
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.raw_archive import read_archive, write_archive
 from citelake.sources.tables import of_days, read_table, run_days, spread
@@ -176,14 +176,18 @@ def load_from_archive(
     data_dir: str,
     archive_dir: str,
     out_dir: str | None = None,
+    first: date | None = None,
+    last: date | None = None,
     on_failure: OnFailure = warn_of_failure,
 ) -> DataFrame:
-    """Load every day of a raw archive, with no call to the service; return the whole store."""
+    """Load run days from a raw archive, with no call to the service; return the whole store."""
     loader = Loader(*_open(spark, data_dir, out_dir), on_failure)
-    responses = read_archive(spark, archive_dir).selectExpr(
+    days = days_of_files(spark, archive_dir, first, last)
+    # The archive keeps no ids, so each body gets one from its day and its position in the day.
+    responses = read_archive(spark, archive_dir, days).selectExpr(
         "shiftleft(bigint(unix_date(ds)), 40) + item_no AS response_id", "ds", "body"
     )
-    loader.load_days(responses, run_days(responses))
+    loader.load_days(responses, days)
     return loader.store.read()
 
 

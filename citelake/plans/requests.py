@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import slashed_day
+from citelake.functions.records import RELATIONS, link_targets
 from citelake.layout import CSV_FOLDER, RAW_FOLDER, Layout
 from citelake.operators.cleaning import with_valid_uid
 from citelake.operators.joins import salted_join
@@ -55,7 +56,7 @@ def with_search_window(runs: DataFrame) -> DataFrame:
 
 
 def search_requests(feeds: DataFrame, searches: DataFrame) -> DataFrame:
-    """One search request per feed and run day so far, with the paths of that day's files."""
+    """One search request per feed and run day so far, with the names for that day's files."""
     runs = active_spans(feeds, searches).selectExpr(
         "*", "explode(sequence(unix_date(start_date), unix_date(last_run_day))) AS day_no"
     )
@@ -121,9 +122,21 @@ def refetch_requests(searches: DataFrame, responses: DataFrame) -> DataFrame:
         .where("delivered_on IS NULL OR delivered_on < listed_on")
         .selectExpr("feed_id", "uid")
     )
+    return in_hundreds(owed, ["feed_id"])
+
+
+def link_requests(citations: DataFrame) -> DataFrame:
+    """In ascending hundreds, the uids that stored records link to but that the store lacks."""
+    targets = f"concat({', '.join(map(link_targets, RELATIONS))})"
+    linked = citations.selectExpr(f"explode({targets}) AS uid").distinct()
+    return in_hundreds(linked.join(citations, "uid", "left_anti"), [])
+
+
+def in_hundreds(uids: DataFrame, keys: list[str]) -> DataFrame:
+    """Cut each group's distinct values of ``uid`` into ascending chunks, one per request."""
     return (
-        number_rows(owed, ["feed_id"], ["uid"], "place")
-        .groupBy("feed_id", F.expr(f"int(place DIV {IDS_PER_REQUEST}) AS chunk_no"))
+        number_rows(uids, keys, ["uid"], "place")
+        .groupBy(*keys, F.expr(f"int(place DIV {IDS_PER_REQUEST}) AS chunk_no"))
         .agg(
             F.expr("int(count(*)) AS n_ids"),
             F.expr("array_join(CAST(sort_array(collect_list(uid)) AS array<string>), ',') AS ids"),
@@ -161,3 +174,8 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan requests of 100 ids for the records that were listed but never delivered."""
     searches = read_for_parsing(spark, data_dir, "search_responses")
     return refetch_requests(searches, read_for_parsing(spark, data_dir, "summary_responses"))
+
+
+def plan_link_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan requests of 100 ids for the linked records that no feed has brought into the store."""
+    return link_requests(read_table(spark, data_dir, "citations"))

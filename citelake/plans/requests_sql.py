@@ -52,3 +52,17 @@ SELECT feed_id, (place // 100)::INT AS chunk_no, count(*)::INT AS n_ids,
     string_agg(wanted, ',' ORDER BY wanted) AS ids
 FROM owed GROUP BY ALL
 """
+
+LINK_REQUESTS = """
+WITH linked AS (
+    SELECT DISTINCT try_cast(split_part(ref, ' ', 2) AS BIGINT) AS target
+    FROM citations, unnest(refs) AS r(ref)
+    WHERE regexp_full_match(ref, '(cites|updates|corrects|retracts) [0-9]{1,18}')
+), lacking AS (
+    SELECT target, row_number() OVER (ORDER BY target) - 1 AS place
+    FROM linked WHERE target NOT IN (SELECT uid FROM citations)
+)
+SELECT (place // 100)::INT AS chunk_no, count(*)::INT AS n_ids,
+    string_agg(target, ',' ORDER BY target) AS ids
+FROM lacking GROUP BY ALL
+"""

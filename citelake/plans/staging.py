@@ -15,17 +15,18 @@ from citelake.operators.quality import check_report
 from citelake.operators.upsert import merge_ledger
 from citelake.plans.store import OnFailure, judge_days, merge_accepted, open_store, warn_of_failure
 from citelake.runtime import run_together
-from citelake.schema import RECORD_TYPES, struct_of
+from citelake.schema import FLAT_TYPES, RECORD_TYPES, struct_of
 from citelake.sources.daily_csv import IS_WELL_FORMED, read_csv_text, well_formed_records
-from citelake.sources.files import grouped_by_day, write_days
+from citelake.sources.day_folders import days_of_files, grouped_by_day, write_days
 from citelake.sources.relational import lists_from_literals, lists_to_json, write_jdbc
 from citelake.sources.snapshots import Part, SnapshotTable
-from citelake.sources.tables import of_days, read_days, read_table, run_days, spread
+from citelake.sources.tables import of_days, read_days, read_table, spread
 
 log = logging.getLogger(__name__)
 
 _SIDE_TABLE_NAMES = {"pages": "page"}
 SIDE_TABLE = struct_of(**{_SIDE_TABLE_NAMES.get(n, n): kind for n, kind in RECORD_TYPES.items()})
+FLAT_TABLE = struct_of(**FLAT_TYPES)
 
 
 def stage_csv_records(texts: DataFrame, layout: Layout, days: Sequence[date]) -> DataFrame:
@@ -80,9 +81,8 @@ def load_staging_from_csv(
     """
     layout = Layout.at(spark, out_dir)
     if csv_dir:
-        texts = read_csv_text(spark, csv_dir)
-        days = run_days(texts, first, last)
-        return stage_csv_records(of_days(texts, days), layout, days)
+        days = days_of_files(spark, csv_dir, first, last)
+        return stage_csv_records(of_days(read_csv_text(spark, csv_dir), days), layout, days)
     lines, days = read_days(spark, data_dir, "csv_lines", first, last)
     return stage_csv_lines(lines, layout, days)
 
@@ -157,7 +157,7 @@ def append_to_temp(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def relational_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the store as flat rows with its lists as JSON text, and return them as read back."""
     flat = lists_to_json(read_table(spark, data_dir, "citations"))
-    return Layout.at(spark, out_dir).table("flat-store").replace(flat)
+    return Layout.at(spark, out_dir).table("flat-store").replace(conform(flat, FLAT_TABLE))
 
 
 def export_to_database(spark: SparkSession, data_dir: str, url: str, table: str) -> DataFrame:

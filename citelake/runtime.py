@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -13,6 +12,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,11 +34,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where executor loss is harmless."""
     shared_folder(rows.sparkSession)
@@ -61,13 +57,14 @@ def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[Data
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+    """Write ``rows`` to the shared folder for the life of the application, and read them back.
 
     Unlike a checkpoint, the table has a true size for join planning and prunes columns.
     """
-    folder = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = Folder(spark, shared_folder(spark)).temporary_path(purpose)
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citelake.functions.sql import literal, matches
 from citelake.schema import DATE, FLAT_TYPES, RECORD_FIELDS, TEXT, struct_of, wire_name
-from citelake.sources.files import DAY_IN_PATH, write_days
+from citelake.sources.day_folders import DAY_IN_PATH, write_days
 from citelake.sources.relational import lists_from_json, lists_to_json
 
 # Quotes are doubled, a backslash is plain text, and outer spaces belong to the value.
@@ -50,12 +50,12 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
     """The 43 fields as text, with ``ds``, from CSV files that any tool may have written.
 
     A day may be a folder as ``write_daily_csv`` leaves it, or one file named like 2031-03-11.csv.
-    A wrong header fails the read.
+    Filters on ``ds`` skip files, and a wrong header fails the read.
     """
     schema = struct_of(**{wire_name(name): TEXT for name in RECORD_FIELDS})
     reader = spark.read.options(multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
     rows = reader.csv(folder, schema, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return rows.selectExpr(f"{DAY_IN_PATH} AS ds", *_table_names()).where("ds IS NOT NULL")
+    return rows.selectExpr(f"{DAY_IN_PATH} AS ds", *_table_names())
 
 
 def split_lines(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:

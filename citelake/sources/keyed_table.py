@@ -60,7 +60,8 @@ class KeyedTable:
         already ruled them out can turn that check off.
         """
         previous, batch = run_together(self.spark, self.compact, lambda: self.snapshots.write(rows))
-        if differing := set(rows.columns).symmetric_difference(previous.schema.names):
+        columns = {(field.name, field.dataType.simpleString()) for field in previous.schema}
+        if differing := columns.symmetric_difference(rows.dtypes):
             raise ValueError(f"the rows and the table differ in the columns {sorted(differing)}")
         if check_keys:
             require_key(self.snapshots.read_parts([batch], rows.schema), self.keys)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from citelake.operators.dedupe import drop_repeats
 from citelake.operators.joins import broadcast_if_few
 from citelake.runtime import checkpoint_and_count, ship_with_tasks
-from citelake.sources.files import DAY_IN_PATH, write_days
+from citelake.sources.day_folders import DAY_IN_PATH, write_days
+from citelake.sources.tables import of_days
 
 ship_with_tasks(__name__)
 
@@ -37,14 +38,14 @@ def write_archive(responses: DataFrame, folder: str, days: Sequence[date]) -> No
     write_days(files, folder, days, "text", order_by="first_id", maxRecordsPerFile=1)
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived bodies, with ``ds`` and their position ``item_no`` in the day, from 0.
+def read_archive(spark: SparkSession, folder: str, days: Sequence[date]) -> DataFrame:
+    """These days' bodies, with ``ds`` and their position ``item_no`` in the day, from 0.
 
     A day may be a folder as ``write_archive`` leaves it, or one file named like 2031-03-11.json.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        f"{DAY_IN_PATH} AS ds", "_metadata.file_name AS file", "value"
-    )
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    named = texts.selectExpr(f"{DAY_IN_PATH} AS ds", "_metadata.file_name AS file", "value")
+    files = of_days(named, days)
     # Spark pads the task and file numbers in a name, but lets them outgrow the padding.
     name_order = "length(split_part(file, '-', 2)), split_part(file, '-', 2), length(file), file"
     starts, n_files = checkpoint_and_count(

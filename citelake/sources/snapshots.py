@@ -19,8 +19,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from citelake.folders import Folder
 from citelake.runtime import counting, run_together
-from citelake.sources.files import Folder
 
 
 @dataclass(frozen=True)

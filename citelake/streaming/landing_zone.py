@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from citelake.folders import Folder
 from citelake.layout import Layout
 from citelake.runtime import run_together
 from citelake.schema import TABLES
-from citelake.sources.files import Folder
 from citelake.sources.tables import table_path
 
 DELIVERIES = 3

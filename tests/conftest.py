@@ -5,18 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from citelake.session import local_session
+from citelake.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which, as on a cluster, a failed task is tried again."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = local_session(4, settings)
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -103,6 +104,17 @@ def frame(spark, rows: list, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that each die after their first attempt has passed them on."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return rows.mapInArrow(pass_on_and_die, rows.schema)
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples of some columns, by default of all. Nulls sort first."""
     table = rows.selectExpr(*columns or ["*"]).toArrow()

@@ -54,6 +54,7 @@ EXPECTED = {
     requests.plan_summary_requests: requests_sql.SUMMARY_REQUESTS,
     requests.parse_search_responses: requests_sql.SEARCH_OUTCOMES,
     requests.refetch_plan: requests_sql.REFETCH_REQUESTS,
+    requests.plan_link_fetches: requests_sql.LINK_REQUESTS,
     landing.archive_raw_responses: landing_sql.ARCHIVED_BODIES,
     landing.transform_to_csv: landing_sql.DAILY_BATCHES,
     landing.flatten_responses: landing_sql.FLAT_COPIES,
@@ -78,6 +79,7 @@ EXPECTED = {
     feeds.feed_coverage_gaps: feeds_sql.COVERAGE_GAPS,
     feeds.plan_gap_searches: feeds_sql.GAP_SEARCHES,
     feeds.feed_overlap: feeds_sql.OVERLAPS,
+    feeds.feed_contribution: feeds_sql.CONTRIBUTIONS,
     feeds.feed_volume_anomalies: feeds_sql.VOLUME_ANOMALIES,
     runs.run_verdicts: runs_sql.RUN_VERDICTS,
     runs.stage_row_counts: runs_sql.STAGE_COUNTS,

@@ -18,7 +18,7 @@ from citelake.plans.landing import archive_raw_responses, quarantine_bad_respons
 from citelake.plans.staging import export_to_database, load_staging_from_csv
 from citelake.schema import LIST_TYPES, RECORD_FIELDS, TABLES, wire_name
 from citelake.sources import raw_archive
-from citelake.sources.files import write_days
+from citelake.sources.day_folders import days_of_files, write_days
 from citelake.sources.relational import lists_from_json, lists_to_json
 from citelake.sources.tables import read_table
 from citelake.terms_sql import CSV_ROWS
@@ -54,7 +54,7 @@ def test_a_large_day_is_archived_in_many_ordered_json_arrays(
     files = data_files(out_dir)
     assert len(files) > 8
     assert [body for file in files for body in json.loads(file.read_text())] == bodies
-    archived = raw_archive.read_archive(spark, out_dir)
+    archived = raw_archive.read_archive(spark, out_dir, [day(1)])
     assert values(archived, "item_no", "body") == list(enumerate(bodies))
 
 
@@ -75,6 +75,14 @@ def test_a_rerun_replaces_its_days_and_no_others(spark, data_dir_with, out_dir,
     ]
 
 
+def test_the_files_of_other_days_are_never_opened(spark, tmp_path):
+    (tmp_path / f"{day(1)}.json").write_text('["a", "b"]')
+    (tmp_path / f"{day(2)}.json.gz").write_text("not compressed, and so unreadable")
+    assert days_of_files(spark, str(tmp_path)) == [day(1), day(2)]
+    archived = raw_archive.read_archive(spark, str(tmp_path), [day(1)])
+    assert values(archived, "body") == [("a",), ("b",)]
+
+
 def test_many_days_do_not_multiply_the_files(spark, out_dir):
     days = [day(n) for n in range(33)]
     rows = frame(spark, [(ds, n) for ds in days for n in range(8)], "ds date, n int")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from citelake.audits.csv_files import distinct_ids_three_days
 from citelake.layout import Layout
 from citelake.plans import loads, staging, store
 from citelake.plans.landing import transform_to_csv
@@ -20,6 +21,7 @@ from tests.rows import (
     copy,
     csv_line,
     day,
+    failing_once,
     frame,
     response,
     values,
@@ -152,6 +154,15 @@ def test_a_crash_just_before_publishing_loses_nothing(spark, loader, landed, mon
     assert titles(restarted.store.read()) == AFTER_THREE_DAYS
 
 
+def test_lost_tasks_change_neither_rows_nor_counts(loader, landed):
+    outcome = loader.load_day(failing_once(landed(*THREE_DAYS)), day(1))
+    assert (outcome.batch_rows, outcome.rows_after) == (3, 4)
+
+    copied = loader.layout.table("copy")
+    assert titles(copied.replace(failing_once(loader.store.read()))) == titles(loader.store.read())
+    assert copied.current().n_rows == 4
+
+
 def test_a_rollback_restores_rows_and_progress(spark, loader, landed, out_dir):
     loader.load_days(landed(*THREE_DAYS), [day(1)])
     after_one_day = titles(loader.store.read())
@@ -195,6 +206,8 @@ def test_files_named_by_their_day_can_be_loaded(spark, data_dir_with, tmp_path):
     assert titles(loads.load_from_archive(spark, data_dir, str(raw))) == AFTER_THREE_DAYS
     loaded = staging.load_store_from_csv(spark, data_dir, csv_dir=str(transformed)).where("uid = 2")
     assert values(loaded, "title", "authors.name") == [("two\nlines", ["D'Or L"])]
+    counted = distinct_ids_three_days(spark, data_dir, csv_dir=str(transformed))
+    assert values(counted) == [(day(1), day(1), 1, 1)]
 
 
 def test_every_failed_batch_is_signalled(spark, data_dir_with):

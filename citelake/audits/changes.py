@@ -82,7 +82,7 @@ def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     staged = read_table(spark, data_dir, "staged_citations")
     feed = change_feed(staged, read_table(spark, data_dir, "citations"))
     folder = Layout.at(spark, out_dir).folder("change-feed")
-    return write_and_read_days(feed, folder, run_days(staged))
+    return write_and_read_days(feed.hint("rebalance"), folder, run_days(staged))
 
 
 def null_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,18 @@ _OPTIONS = {
     "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDThh:mm"},
 }
 
+_HELP = {
+    "data_dir": "folder of the input tables",
+    "out_dir": "folder of the store and all other output",
+    "archive_dir": "folder of raw JSON files",
+    "csv_dir": "read daily CSV files from this folder instead of the table of lines",
+    "first": "first run day to take",
+    "last": "last run day to take",
+    "strict": "stop at an unreadable body instead of only setting it aside",
+    "reject_older": "keep stored rows that came from a later run day",
+    "live": "follow the input folders as files land instead of replaying them",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
@@ -138,14 +150,8 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        for name, parameter in inspect.signature(job).parameters.items():
-            if option := _OPTIONS.get(parameter.annotation.removesuffix(" | None")):
-                command.add_argument(
-                    f"--{name.replace('_', '-')}",
-                    required=parameter.default is parameter.empty,
-                    default=argparse.SUPPRESS,
-                    **option,
-                )
+        for parameter in inspect.signature(job).parameters.values():
+            _add_option(command, parameter)
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         command.add_argument("--show", type=int, default=10, metavar="N", help="rows to print")
         command.add_argument("--save", metavar="DIR", help="write the result to a new folder")
@@ -178,3 +184,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif n_shown:
         result.show(n_shown)
     return REJECTED if failed_days else 0
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if option := _OPTIONS.get(parameter.annotation.removesuffix(" | None")):
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            # Output that went to a scratch folder by default would be hard to find again.
+            required=parameter.default is parameter.empty or parameter.name == "out_dir",
+            default=argparse.SUPPRESS,
+            help=_HELP.get(parameter.name),
+            **option,
+        )

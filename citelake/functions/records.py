@@ -5,7 +5,7 @@ from __future__ import annotations
 from citelake.functions.dates import readable_day
 from citelake.functions.sql import literal, matches
 from citelake.functions.text import NUMBER
-from citelake.schema import RECORD_FIELDS, REQUIRED_DATES
+from citelake.schema import LIST_TYPES, RECORD_FIELDS, REQUIRED_DATES
 
 # Holds for a cleaned record that has all the dates which the store requires.
 IS_DATED = "(" + " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_DATES) + ")"
@@ -67,4 +67,5 @@ def content_digest() -> str:
 
     The digest covers their JSON text, which tells null from empty and keeps field boundaries.
     """
-    return f"unhex(sha2(to_json(struct({', '.join(RECORD_FIELDS)})), 256))"
+    scalars = ", ".join(f"string({name})" for name in RECORD_FIELDS if name not in LIST_TYPES)
+    return f"unhex(sha2(to_json(struct(array({scalars}), {', '.join(LIST_TYPES)})), 256))"

@@ -53,7 +53,7 @@ def stage_csv_records(texts: DataFrame, layout: Layout, days: Sequence[date]) ->
 def stage_csv_lines(lines: DataFrame, layout: Layout, days: Sequence[date]) -> DataFrame:
     """``stage_csv_records`` for a table of lines, the malformed of which go to the quarantine."""
     texts = well_formed_records(spread(lines).select("ds", "line"))
-    malformed = lines.where(f"NOT {IS_WELL_FORMED}")
+    malformed = lines.where(f"NOT {IS_WELL_FORMED}").hint("rebalance")
     loaded, _ = run_together(
         layout.spark,
         lambda: stage_csv_records(texts, layout, days),

@@ -69,7 +69,7 @@ def distinct_uids_over_time(copies: DataFrame) -> DataFrame:
     return (
         with_valid_uid(copies.selectExpr("uid", "ds"))
         .groupBy("uid")
-        .agg(F.expr("sort_array(collect_set(ds)) AS days"))
+        .agg(F.expr("sort_array(collect_set(ds)) AS days"))  # one item per run day
         .selectExpr(
             """inline(transform(days, (day, i) -> named_struct('seen', day, 'is_new', i = 0,
                 'span', least(3, datediff(get(days, i + 1), day)))))"""

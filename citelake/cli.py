@@ -18,7 +18,7 @@ from citelake.models import feed_volume, namesakes, online_dates, review_article
 from citelake.plans import fetch, history, landing, loads, requests, staging, store
 from citelake.reports import authors, journals, links, sketches, subjects
 from citelake.session import build_session, local_session
-from citelake.streaming import monitors, records
+from citelake.streaming import fetch_matches, monitors, records
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     records.stream_record_alerts,
     monitors.stream_landing_monitor,
     monitors.stream_quality_gate,
-    monitors.stream_search_fetch_match,
+    fetch_matches.stream_search_fetch_match,
     feeds.feed_coverage_gaps,
     feeds.plan_gap_searches,
     feeds.feed_overlap,

@@ -6,13 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citelake.folders import Folder
 from citelake.operators.joins import stacked
 from citelake.operators.numbering import number_rows
 from citelake.plans.requests import SEARCH_QUERY, SUMMARY_QUERY, id_chunks, with_search_window
 from citelake.schema import TABLES
 from citelake.sources.service import FetchPolicy, HttpTransport, Transport, send_requests
-from citelake.sources.tables import read_table, table_path
+from citelake.sources.tables import read_if_present, read_table, table_path
 
 
 def searches_due(feeds: DataFrame, day: date) -> DataFrame:
@@ -36,7 +35,8 @@ def fetch_and_land(
     def send(kind: str, rows: DataFrame, order: list[str]) -> DataFrame:
         table = f"{kind}_responses"
         row_id = TABLES[table].names[0]
-        first_id = _last_id(rows.sparkSession, data_dir, table) + 1
+        landed = read_if_present(rows.sparkSession, data_dir, table)
+        (first_id,) = landed.selectExpr(f"coalesce(max({row_id}), 0) + 1").first()
         numbered = number_rows(rows, [], order, "place").selectExpr(
             *rows.columns, f"'{kind}' AS kind", f"{first_id} + place AS {row_id}"
         )
@@ -82,10 +82,3 @@ def fetch_day(
     transport = HttpTransport(search_url, summary_url)
     policy = FetchPolicy(connections, requests_per_second)
     return fetch_and_land(searches_due(feeds, day), feeds, transport, policy, data_dir)
-
-
-def _last_id(spark: SparkSession, data_dir: str, table: str) -> int:
-    if not Folder(spark, table_path(data_dir, table)).exists():
-        return 0
-    highest = f"coalesce(max({TABLES[table].names[0]}), 0)"
-    return read_table(spark, data_dir, table).selectExpr(highest).first()[0]

@@ -25,7 +25,7 @@ from citelake.sources.daily_csv import write_daily_csv
 from citelake.sources.day_folders import days_of_files, grouped_by_day
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.raw_archive import read_archive, write_archive
-from citelake.sources.tables import of_days, read_table, run_days, spread
+from citelake.sources.tables import of_days, read_if_present, read_table, run_days, spread
 
 
 class UnreadableBodies(ValueError):
@@ -193,4 +193,4 @@ def load_from_archive(
 
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Layout, KeyedTable]:
     layout = Layout.at(spark, out_dir)
-    return layout, open_store(layout, read_table(spark, data_dir, "citations"))
+    return layout, open_store(layout, read_if_present(spark, data_dir, "citations"))

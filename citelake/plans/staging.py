@@ -20,7 +20,7 @@ from citelake.sources.daily_csv import IS_WELL_FORMED, read_csv_text, well_forme
 from citelake.sources.day_folders import days_of_files, grouped_by_day, write_days
 from citelake.sources.relational import lists_from_literals, lists_to_json, write_jdbc
 from citelake.sources.snapshots import Part, SnapshotTable
-from citelake.sources.tables import of_days, read_days, read_table, spread
+from citelake.sources.tables import of_days, read_days, read_if_present, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,7 @@ def load_store_from_csv(
 ) -> DataFrame:
     """Stage, check and merge the daily CSV files up to the first faulty one; return the store."""
     layout = Layout.at(spark, out_dir)
-    store = open_store(layout, read_table(spark, data_dir, "citations"))
+    store = open_store(layout, read_if_present(spark, data_dir, "citations"))
     staged, _ = run_together(
         spark,
         lambda: load_staging_from_csv(spark, data_dir, layout.root, first, last, csv_dir),
@@ -133,7 +133,7 @@ def merge_staging(
     on_failure: OnFailure = warn_of_failure,
 ) -> DataFrame:
     """Upsert the staged batches in day order up to the first faulty one; return the whole store."""
-    store = open_store(Layout.at(spark, out_dir), read_table(spark, data_dir, "citations"))
+    store = open_store(Layout.at(spark, out_dir), read_if_present(spark, data_dir, "citations"))
     staged = read_table(spark, data_dir, "staged_citations")
     outcomes, _ = run_together(spark, lambda: judge_days(store, staged), store.compact)
     merge_accepted(store, staged, outcomes, on_failure)

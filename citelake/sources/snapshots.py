@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from itertools import islice
@@ -97,6 +98,8 @@ class SnapshotTable:
     def restore(self, number: int) -> None:
         """Make an earlier version current again, with its notes. No rows are copied."""
         earlier = self.version(number)
+        if not all(Folder(self.spark, self.root).exists(part.folder) for part in earlier.parts):
+            raise FileNotFoundError(f"the files of version {number} of {self.root} have expired")
         self.publish(self.current(), earlier.schema, earlier.parts, earlier.notes)
 
     def history(self) -> Iterator[Version]:

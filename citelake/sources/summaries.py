@@ -70,7 +70,7 @@ def copy_keys() -> str:
     return f"transform({copies}, copy -> map_keys(copy.value))"
 
 
-def copy_texts() -> str:
+def _copy_texts() -> str:
     """Like ``parsed_copies``, with each ``value`` as compact JSON text."""
     # Read as text, an object and a string that holds one look alike. A second reading, in which no
     # string starts with a brace any more, tells them apart.
@@ -87,7 +87,7 @@ def _copies_as(record_type: str, from_text: str) -> str:
     """The copies as ``record_type``, in a single pass over the body wherever that is possible.
 
     With its index blanked, an ordinary ``result`` is a map of records. If anything in it does not
-    fit, the body is cut into ``copy_texts`` instead, and ``from_text`` reads each ``copy``.
+    fit, the body is cut into texts instead, and ``from_text`` reads each ``copy``.
     """
     without_index = f"regexp_replace(body, {literal(_INDEX)}, '$1null')"
     at_once = let(
@@ -95,7 +95,7 @@ def _copies_as(record_type: str, from_text: str) -> str:
         whole_value(without_index, f"struct<result:map<string,{record_type}>>") + ".result",
         "IF(array_contains(map_keys(members), 'uids'), map_entries(members), NULL)",
     )
-    one_by_one = f"transform({copy_texts()}, copy -> struct(copy.key AS key, {from_text} AS value))"
+    one_by_one = f"transform({_copy_texts()}, copy -> (copy.key AS key, {from_text} AS value))"
     is_copy = "copy.key <> 'uids' AND copy.value IS NOT NULL"
     return f"filter(coalesce({at_once}, {one_by_one}), copy -> {is_copy})"
 

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelake.folders import Folder
 from citelake.functions.sql import literal
 from citelake.runtime import estimated_bytes
 from citelake.schema import TABLES
@@ -28,6 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that has no rows for as long as nothing has been written to it."""
+    if Folder(spark, table_path(data_dir, name)).exists():
+        return read_table(spark, data_dir, name)
+    return small_table(spark, [], TABLES[name].toDDL())
+
+
 def read_days(
     spark: SparkSession, data_dir: str, name: str, first: date | None, last: date | None
 ) -> tuple[DataFrame, list[date]]:

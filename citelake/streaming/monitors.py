@@ -1,4 +1,4 @@
-"""Streams that watch the load: the landing zone, the quality gate and the fetch's punctuality."""
+"""Streams that watch the load: what lands hour by hour, and how each day's checks stand."""
 
 from __future__ import annotations
 
@@ -10,21 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from citelake.layout import Layout
 from citelake.operators.cleaning import clean
-from citelake.operators.joins import narrowed_to, stacked
-from citelake.runtime import checkpoint_and_count
+from citelake.operators.joins import stacked
 from citelake.schema import REQUIRED_DATES
 from citelake.sources.daily_csv import IS_WELL_FORMED, split_lines
-from citelake.sources.keyed_table import KeyedTable
-from citelake.sources.searches import requests_needed, usable_searches
 from citelake.sources.snapshots import SnapshotTable
-from citelake.sources.summaries import IS_READABLE, parsed_copies
-from citelake.sources.tables import read_table, small_table
+from citelake.sources.summaries import parsed_copies
+from citelake.sources.tables import read_table
 from citelake.streaming.landing_zone import run_stream
-from citelake.streaming.state import first_arrivals, join_streams, lane, publish_totals
+from citelake.streaming.state import first_arrivals, publish_totals
 
-ON_TIME = "INTERVAL 60 MINUTES"
-# The responses to one chunk are dealt over this many join keys, in case it is fetched endlessly.
-_MATCH_SLICES = 8
 _CHECKED = ("uid", *REQUIRED_DATES)
 
 
@@ -75,53 +69,6 @@ def watch_quality(lines: DataFrame, table: SnapshotTable) -> DataStreamWriter:
     return publish_totals(daily, table)
 
 
-def match_table(layout: Layout) -> KeyedTable:
-    """The table with one row per search, and the set of its ``chunks`` that came on time."""
-    columns = "search_id bigint, n_expected int, chunks array<int>, last_fetched_at timestamp_ntz"
-    seed = small_table(layout.spark, [], columns)
-    return KeyedTable(layout.table("fetch-matches"), ["search_id"], seed)
-
-
-def watch_fetches(searches: DataFrame, responses: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """The job that matches searches with the responses that came within an hour of them.
-
-    Both streams lose their bodies before the join, which waits for whichever side comes second.
-    A search is recorded at once, so it shows even if nothing ever matches. Matches are merged into
-    the table by set union and maximum, and so a repeated batch changes nothing.
-    """
-    listing = usable_searches(searches).where("n_ids > 0")
-    asked = listing.selectExpr(
-        "search_id", f"{requests_needed('n_ids')} AS n_expected", "fetched_at AS asked_at"
-    )
-    awaited = asked.selectExpr("*", "explode(sequence(0, n_expected - 1)) AS chunk_no").selectExpr(
-        "*", f"explode(sequence(0, {_MATCH_SLICES - 1})) AS slice"
-    )
-    answers = responses.where(IS_READABLE).selectExpr(
-        "search_id", "chunk_no", "fetched_at", f"{lane('response_id', _MATCH_SLICES)} AS slice"
-    )
-    on_time = join_streams(awaited, answers, ["search_id", "chunk_no", "slice"]).where(
-        f"fetched_at >= asked_at AND fetched_at <= asked_at + {ON_TIME}"
-    )
-
-    def record(batch: DataFrame, _: int) -> None:
-        events, n_events = checkpoint_and_count(batch)
-        held = narrowed_to(table.read(), events, ["search_id"], n_events)
-        so_far = held.selectExpr(
-            "*", "explode(chunks) AS chunk_no", "last_fetched_at AS fetched_at"
-        )
-        merged = (
-            stacked(events, so_far)
-            .groupBy("search_id", "n_expected")
-            .agg(
-                F.expr("collect_set(chunk_no) AS chunks"),  # at most n_expected numbers
-                F.expr("max(fetched_at) AS last_fetched_at"),
-            )
-        )
-        table.upsert(merged, check_keys=False)
-
-    return stacked(on_time, asked).drop("asked_at", "slice").writeStream.foreachBatch(record)
-
-
 def stream_landing_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
@@ -144,26 +91,3 @@ def stream_quality_gate(
     job = partial(watch_quality, table=table)
     run_stream("checks", job, layout, data_dir if live else None, csv_lines=lines)
     return table.read()
-
-
-def stream_search_fetch_match(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
-) -> DataFrame:
-    """Stream searches and responses, and tell which searches were fully fetched within an hour."""
-    layout = Layout.at(spark, out_dir)
-    table = match_table(layout)
-    run_stream(
-        "fetches",
-        partial(watch_fetches, table=table),
-        layout,
-        data_dir if live else None,
-        search_responses=read_table(spark, data_dir, "search_responses"),
-        summary_responses=read_table(spark, data_dir, "summary_responses"),
-    )
-    return table.read().selectExpr(
-        "search_id",
-        "n_expected",
-        "size(chunks) AS n_on_time",
-        "last_fetched_at",
-        "size(chunks) = n_expected AS complete",
-    )

@@ -19,7 +19,7 @@ from citelake.runtime import checkpoint_and_count, run_together
 from citelake.schema import RECORD_FIELDS, TABLES
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.summaries import UNREADABLE_REASON, copy_rows, parsed_copies
-from citelake.sources.tables import read_for_parsing, read_table, small_table
+from citelake.sources.tables import read_for_parsing, read_if_present, read_table, small_table
 from citelake.streaming.landing_zone import run_stream
 from citelake.streaming.state import first_arrivals
 
@@ -122,7 +122,7 @@ def stream_upsert_store(
 ) -> DataFrame:
     """Stream the response bodies into the store, across restarts; return the store."""
     layout = Layout.at(spark, out_dir)
-    store = live_store(layout, read_table(spark, data_dir, "citations"))
+    store = live_store(layout, read_if_present(spark, data_dir, "citations"))
     responses = read_for_parsing(spark, data_dir, "summary_responses")
     job = partial(keep_store_current, store=store, layout=layout)
     run_stream("store", job, layout, data_dir if live else None, summary_responses=responses)

@@ -9,15 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from citelake.sources.snapshots import SnapshotTable
 
-LANES = 32
-
-# A value of each type, to give ``coalesce`` a last argument that is not null.
-_NEVER_USED = {"int": "0", "bigint": "0L", "timestamp_ntz": "TIMESTAMP_NTZ '1970-01-01'"}
-
-
-def lane(row_id: str, n_lanes: int) -> str:
-    """A number below ``n_lanes`` that spreads rows, equal ones too, and is the same in a retry."""
-    return f"pmod(hash({row_id}, spark_partition_id()), {n_lanes})"
+LANES = 256
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -26,25 +18,11 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], row_id: str) -> DataF
     Streaming de-duplication has no step before its shuffle, so all repeats of a key would meet in
     one task. They are first thinned out in lanes, each of which passes a key on at most once.
     """
-    in_lanes = stream.selectExpr("*", f"{lane(row_id, LANES)} AS _lane")
+    lane = f"pmod(hash({row_id}, spark_partition_id()), {LANES})"
+    in_lanes = stream.selectExpr("*", f"{lane} AS _lane")
     return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 
-def join_streams(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join of two streams of integers and timestamps that are never null.
-
-    Spark infers a column's nullability differently in a batch where its side has no new files, and
-    then refuses the saved state on a restart. So every column is declared non-null beforehand.
-    """
-
-    def declared(stream: DataFrame) -> DataFrame:
-        return stream.selectExpr(
-            *(f"coalesce({name}, {_NEVER_USED[kind]}) AS {name}" for name, kind in stream.dtypes)
-        )
-
-    return declared(left).join(declared(right), list(keys))
-
-
 def publish_totals(totals: DataFrame, table: SnapshotTable) -> DataStreamWriter:
     """Keep a table equal to a running aggregate that has one row per hour or day.
 

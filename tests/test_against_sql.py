@@ -43,7 +43,14 @@ from citelake.reports import (
     subjects,
     subjects_sql,
 )
-from citelake.streaming import monitors, monitors_sql, records, records_sql
+from citelake.streaming import (
+    fetch_matches,
+    fetch_matches_sql,
+    monitors,
+    monitors_sql,
+    records,
+    records_sql,
+)
 from tests.rows import assert_same_table, run_sql
 
 EXPECTED = {
@@ -75,7 +82,7 @@ EXPECTED = {
     records.stream_record_alerts: records_sql.RECORD_ALERTS,
     monitors.stream_landing_monitor: monitors_sql.LANDING_HOURS,
     monitors.stream_quality_gate: monitors_sql.LIVE_CHECKS,
-    monitors.stream_search_fetch_match: monitors_sql.FETCH_MATCHES,
+    fetch_matches.stream_search_fetch_match: fetch_matches_sql.FETCH_MATCHES,
     feeds.feed_coverage_gaps: feeds_sql.COVERAGE_GAPS,
     feeds.plan_gap_searches: feeds_sql.GAP_SEARCHES,
     feeds.feed_overlap: feeds_sql.OVERLAPS,

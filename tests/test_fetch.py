@@ -12,6 +12,7 @@ import pytest
 from citelake.plans import fetch
 from citelake.plans.loads import backfill_load
 from citelake.runtime import ship_with_tasks
+from citelake.schema import TABLES
 from citelake.sources import service
 from citelake.sources.service import NO_ANSWER, FetchPolicy, HttpTransport, send_with_retries
 from citelake.sources.tables import read_table
@@ -79,7 +80,7 @@ def test_http_calls_are_escaped_and_failures_become_statuses(monkeypatch):
 def test_fetched_days_land_in_request_order_and_can_be_loaded(spark, data_dir_with, monkeypatch):
     feeds = [feed(1, "250"), feed(2, "0"), feed(3, "refused"), feed(4, "3", start_date=day(2))]
     feeds[0]["end_date"] = day(1)
-    data_dir = data_dir_with(feeds=feeds, search_responses=None, summary_responses=None)
+    data_dir = data_dir_with(**dict.fromkeys(TABLES) | {"feeds": feeds})
     monkeypatch.setattr(fetch, "HttpTransport", lambda *urls: made_up_service)
 
     calls = fetch.fetch_day(spark, data_dir, day(1), "", "", requests_per_second=0)

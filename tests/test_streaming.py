@@ -14,7 +14,14 @@ from citelake.layout import Layout
 from citelake.schema import TABLES
 from citelake.sources.snapshots import SnapshotTable
 from citelake.sources.tables import table_path
-from citelake.streaming import monitors, monitors_sql, records, records_sql
+from citelake.streaming import (
+    fetch_matches,
+    fetch_matches_sql,
+    monitors,
+    monitors_sql,
+    records,
+    records_sql,
+)
 from tests.rows import (
     assert_same_table,
     citation,
@@ -89,14 +96,15 @@ def test_a_restart_passes_no_content_and_raises_no_alert_twice(spark, live_dir,
 
 def test_a_response_may_arrive_before_its_search(spark, live_dir, land, out_dir):
     def matches() -> list[tuple]:
-        table = monitors.stream_search_fetch_match(spark, live_dir, out_dir, live=True)
+        table = fetch_matches.stream_search_fetch_match(spark, live_dir, out_dir, live=True)
         return values(table, "search_id", "complete")
 
     land("search_responses", search(2, 9, [1]))
     land("summary_responses", response(1, 1, search_id=1))
-    assert matches() == [(2, False)]
+    waiting = Layout(spark, out_dir).table("unmatched-responses")
+    assert (matches(), waiting.current().n_rows) == ([(2, False)], 1)
     land("search_responses", search(1, 1, [1]))
-    assert matches() == [(1, True), (2, False)]
+    assert (matches(), waiting.current().n_rows) == ([(1, True), (2, False)], 0)
 
 
 @pytest.mark.parametrize(
@@ -104,7 +112,7 @@ def test_a_response_may_arrive_before_its_search(spark, live_dir, land, out_dir)
     [
         (monitors.stream_landing_monitor, monitors_sql.LANDING_HOURS),
         (monitors.stream_quality_gate, monitors_sql.LIVE_CHECKS),
-        (monitors.stream_search_fetch_match, monitors_sql.FETCH_MATCHES),
+        (fetch_matches.stream_search_fetch_match, fetch_matches_sql.FETCH_MATCHES),
         (records.stream_record_alerts, records_sql.RECORD_ALERTS),
     ],
     ids=["landing", "quality", "fetches", "alerts"],

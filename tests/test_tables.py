@@ -12,7 +12,7 @@ from citelake.operators.quality import KeyViolation
 from citelake.runtime import shared_folder
 from citelake.sources import keyed_table
 from citelake.sources.keyed_table import KeyedTable
-from citelake.sources.snapshots import SnapshotTable
+from citelake.sources.snapshots import Part, SnapshotTable
 from tests.rows import frame, physical_plan, values
 
 
@@ -74,6 +74,14 @@ def test_only_folders_that_no_kept_version_needs_expire(table, rows):
     assert table.expired_folders(2) == [f"{table.root}/{table.version(2).parts[0].folder}"]
 
 
+def test_a_version_whose_files_are_gone_cannot_be_restored(table, rows):
+    table.publish(None, rows().schema, [Part("data/gone", 1)])
+    table.replace(rows((1, "kept")))
+    with pytest.raises(FileNotFoundError):
+        table.restore(1)
+    assert values(table.read()) == [(1, "kept")]
+
+
 def test_an_upsert_writes_only_its_own_rows(store, table, rows):
     store.upsert(rows((1, "first"), (50, "first")))
     earlier = table.current().parts

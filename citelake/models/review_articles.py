@@ -13,10 +13,11 @@ from citelake.functions.records import has_pubtype
 from citelake.functions.text import distinct_words
 from citelake.layout import Layout
 from citelake.models import IS_HELD_OUT
+from citelake.operators.joins import salted_join
 from citelake.sources.tables import read_table
 
-# The model keeps this many of the most telling words, and so is always small enough to broadcast.
-MODEL_WORDS = 100_000
+# A word gets a weight if its share of reviews is this many standard errors from the overall share.
+_SIGNIFICANCE = 2
 # A word's share of reviews is pulled towards the overall share as if by this many more titles.
 _PRIOR_TITLES = 30
 # Every title has the empty word, whose weight is the overall log-odds.
@@ -27,15 +28,15 @@ def learn_weights(examples: DataFrame) -> DataFrame:
     """The ``weight`` of each ``word``, in log-odds, from rows with a ``title`` and a ``label``."""
     overall = examples.selectExpr("(count_if(label) + 1) / (count(*) + 2)").scalar()
     share = f"(n_reviews + {_PRIOR_TITLES} * overall) / (n + {_PRIOR_TITLES})"
+    deviation = "abs(n_reviews - n * overall) / sqrt(n * overall * (1 - overall))"
     base = "ln(overall / (1 - overall))"
     return (
         examples.selectExpr("label", f"explode({_FEATURES}) AS word")
         .groupBy("word")
         .agg(F.expr("count(*) AS n"), F.expr("count_if(label) AS n_reviews"))
         .withColumn("overall", overall)
+        .where(f"word = '' OR {deviation} >= {_SIGNIFICANCE}")
         .selectExpr("*", f"{share} AS share")
-        .orderBy(F.expr("word <> ''"), F.expr("-n * pow(share - overall, 2)"), "word")
-        .limit(MODEL_WORDS)
         .selectExpr("word", f"IF(word = '', {base}, ln(share / (1 - share)) - {base}) AS weight")
         # Decimals add up alike in any order, so equal titles get exactly equal scores.
         .selectExpr("word", "CAST(weight AS decimal(8, 5)) AS weight")
@@ -45,9 +46,9 @@ def learn_weights(examples: DataFrame) -> DataFrame:
 def score_titles(records: DataFrame, weights: DataFrame) -> DataFrame:
     """Replace ``title`` by a ``score`` from 0 to 1. The other columns must identify the record."""
     kept = [name for name in records.columns if name != "title"]
+    words = records.selectExpr(*kept, f"explode({_FEATURES}) AS word")
     return (
-        records.selectExpr(*kept, f"explode({_FEATURES}) AS word")
-        .join(F.broadcast(weights), "word", "left")
+        salted_join(words, weights, ["word"], "left")
         .groupBy(*kept)
         .agg(F.expr("1 / (1 + exp(-double(coalesce(sum(weight), 0)))) AS score"))
     )

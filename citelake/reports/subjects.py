@@ -53,10 +53,11 @@ def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
 
 def search_store(feeds: DataFrame, citations: DataFrame, cap: int = MAX_LISTED_IDS) -> DataFrame:
     """What each term's search finds on each run day: the count and the ``cap`` highest uids."""
+    # Numbering samples its input before it shuffles it, which would match the titles twice.
     found = checkpoint(term_matches(feeds, citations)).selectExpr(
         "term", "uid", "explode(array(date_add(modified, 1), date_add(modified, 2))) AS ds"
     )
-    listed = "CAST(sort_array(collect_list(uid), false) AS array<string>)"
+    listed = "CAST(sort_array(collect_list(uid), false) AS array<string>)"  # at most ``cap`` uids
     return (
         number_rows(found, ["term", "ds"], [F.desc("uid")], "place")
         .where(f"place < {cap}")

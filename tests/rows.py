@@ -31,6 +31,12 @@ def copy(uid, **fields) -> dict:
     return {"uid": uid, **dict.fromkeys(REQUIRED_DATES, "2031 Jan 5"), **fields}
 
 
+def delivery(copy_id: int, day_no: int, uid, **fields) -> dict:
+    """A row of raw_records."""
+    fetched_at = datetime.combine(day(day_no), time(6))
+    return copy(uid, copy_id=copy_id, ds=day(day_no), fetched_at=fetched_at, **fields)
+
+
 def citation(uid, **fields) -> dict:
     """A dated record, typed as in the store."""
     return {"uid": uid, **dict.fromkeys(REQUIRED_DATES, datetime(2030, 6, 1)), **fields}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +10,7 @@ import pytest
 from citelake.reports import sketches
 from citelake.sources.snapshots import SnapshotTable
 from citelake.terms_sql import DELIVERIES, NAMES, milestone
-from tests.rows import copy, day, run_sql, values
+from tests.rows import delivery, run_sql, values
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
@@ -42,8 +41,7 @@ def test_distinct_uids_are_within_a_few_percent(spark, data_dir):
 
 def test_daily_summaries_of_separate_runs_are_combined(spark, data_dir_with, out_dir):
     for number, uids in ((1, range(50)), (2, range(9)), (2, range(40, 70))):
-        when = {"ds": day(number), "fetched_at": datetime(2031, 3, number)}
-        copies = [copy(str(uid), copy_id=uid, **when) for uid in uids]
+        copies = [delivery(uid, number, str(uid)) for uid in uids]
         estimates = sketches.approx_distinct_ids(spark, data_dir_with(raw_records=copies), out_dir)
     assert values(estimates.where("grain = 'all'"), "n_days", "approx_uids") == [(2, 70)]
 

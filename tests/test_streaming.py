@@ -5,8 +5,6 @@ All records, and the corrupted bodies and lines, are made up for the tests.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -26,7 +24,7 @@ from tests.rows import (
     assert_same_table,
     citation,
     copy,
-    day,
+    delivery,
     frame,
     response,
     run_sql,
@@ -50,10 +48,6 @@ def land(spark, live_dir):
     return append
 
 
-def delivered(copy_id: int, uid: str, **fields) -> dict:
-    return copy(uid, copy_id=copy_id, ds=day(1), fetched_at=datetime(2031, 3, 1), **fields)
-
-
 def test_a_late_response_never_overwrites_a_newer_one(spark, live_dir, land, out_dir):
     land("summary_responses", response(1, 2, copy("1", title="newer"), copy("x")))
     records.stream_upsert_store(spark, live_dir, out_dir, live=True)
@@ -87,10 +81,10 @@ def test_a_restart_passes_no_content_and_raises_no_alert_twice(spark, live_dir,
         alerts = records.stream_record_alerts(spark, live_dir, out_dir, live=True)
         return values(contents, "uid", "recordstatus"), values(alerts, "uid", "alert", "copy_id")
 
-    land("raw_records", delivered(5, "2"), delivered(6, "1"))
+    land("raw_records", delivery(5, 1, "2"), delivery(6, 1, "1"))
     assert run() == ([(1, None), (2, None)], [(2, "new", 5)])
-    respelled = delivered(3, "02", pubdate="2031-01-05", issue="NA")
-    land("raw_records", respelled, delivered(7, "1", recordstatus="indexed"))
+    respelled = delivery(3, 1, "02", pubdate="2031-01-05", issue="NA")
+    land("raw_records", respelled, delivery(7, 1, "1", recordstatus="indexed"))
     assert run() == ([(1, None), (1, "indexed"), (2, None)], [(1, "indexed", 7), (2, "new", 3)])
 
 

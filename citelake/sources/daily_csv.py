@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citelake.functions.sql import literal, matches
+from citelake.functions.sql import literal, literals, matches
 from citelake.schema import DATE, FLAT_TYPES, RECORD_FIELDS, TEXT, struct_of, wire_name
 from citelake.sources.day_folders import DAY_IN_PATH, write_days
 from citelake.sources.relational import lists_from_json, lists_to_json
 
-# Quotes are doubled, a backslash is plain text, and outer spaces belong to the value.
+# Quotes are doubled and a backslash is plain text. Without the second option, the parser takes NUL
+# characters for escapes and drops them.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Outer spaces belong to the value.
 _DIALECT = {
+    **_QUOTING,
     "header": True,
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -62,7 +66,8 @@ def split_lines(lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Data
     """Replace each well-formed ``line`` by the text of the chosen fields; empty ones are null."""
     # A leading extra field keeps the parser from taking the line's start for a byte order mark.
     schema = ", ".join(f"{name} string" for name in ("_start", *RECORD_FIELDS))
-    parsed = f"""from_csv(concat(',', line), {literal(schema)}, map('escape', '"'))"""
+    options = literals(chain(*_QUOTING.items()))
+    parsed = f"from_csv(concat(',', line), {literal(schema)}, map({options}))"
     kept = [name for name in lines.columns if name != "line"]
     return lines.selectExpr(*kept, f"inline(array({parsed}))").selectExpr(*kept, *fields)
 

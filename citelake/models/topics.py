@@ -105,18 +105,19 @@ def title_topics(
 
 def _times_co_occurrence(titles: DataFrame, words: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """For each word, the sum of the other words' vectors in its titles, over title length."""
-    shared = titles.sparkSession.sparkContext.broadcast((words, vectors))
+    shared = titles.sparkSession.sparkContext.broadcast((words, vectors.T.copy()))
     axes = [f"x{axis}" for axis in range(vectors.shape[1])]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, given = shared.value
-        sums = np.zeros(given.shape[::-1])
+        sums = np.zeros_like(given)
         for batch in batches:
             places = pc.index_in(batch["words"].flatten(), known)
             title = batch["words"].value_parent_indices().filter(places.is_valid()).to_numpy()
             word = places.drop_null().to_numpy()
             lengths = np.bincount(title)[title]
-            for total, values in zip(sums, given.T[:, word]):
+            for total, axis in zip(sums, given):
+                values = axis[word]
                 others = np.bincount(title, values)[title] - values
                 total += np.bincount(word, others / lengths, len(known))
         seen = np.flatnonzero(sums.any(axis=0))

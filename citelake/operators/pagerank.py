@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from citelake.operators.joins import stacked
-from citelake.runtime import checkpoint
+from citelake.runtime import checkpoint, checkpoint_and_count, partitions_for
+
+_BYTES_PER_LINK = 32
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -21,10 +23,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``edges`` holds distinct (``source``, ``target``) pairs of nodes. The score of nodes without
     outgoing edges is shared among all. A much-cited target is summed before each shuffle.
     """
-    links = checkpoint(
+    links, n_links = checkpoint_and_count(
         edges.selectExpr("*", f"{damping}D / count(*) OVER (PARTITION BY source) AS share")
     )
-    walks, totals = _walk_weights(links, iterations)
+    n_partitions = partitions_for(links.sparkSession, n_links * _BYTES_PER_LINK)
+    walks, totals = _walk_weights(links.repartition(n_partitions, "source"), iterations)
     bases = _base_amounts(max(nodes.count(), 1), totals, iterations)
     parts = [nodes.selectExpr("node", f"{bases[-1]}D AS score")]
     parts += [
@@ -41,7 +44,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 def _walk_weights(links: DataFrame, longest: int) -> tuple[list[DataFrame], list[float]]:
     """For lengths 1, 2 and so on, the weight of the walks that end in each node, and in any."""
-    by_source = links.repartition("source").sortWithinPartitions("source").persist()
+    by_source = links.sortWithinPartitions("source").persist()
     walks: list[DataFrame] = []
     totals: list[float] = []
     flow = by_source.selectExpr("target", "share AS amount")

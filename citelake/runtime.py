@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from citelake.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 8 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,6 +79,15 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many partitions suit this much data, where adaptive execution cannot choose them.
+
+    That is the session's number, unless the data is too small to fill more than one per core.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_PARTITION)
+    return min(needed, int(spark.conf.get(PARTITIONS_SETTING)))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citelake.folders import Folder
 from citelake.layout import Layout
-from citelake.runtime import run_together
+from citelake.runtime import PARTITIONS_SETTING, estimated_bytes, partitions_for, run_together
 from citelake.schema import TABLES
 from citelake.sources.tables import table_path
 
@@ -37,7 +38,7 @@ def run_stream(
     home = layout.folder(f"streams/{name}")
     if live_dir:
         streams = (read_landing(layout.spark, table_path(live_dir, t), t) for t in tables)
-        _drain(job(*streams), home)
+        _start(job(*streams), home).awaitTermination()
     else:
         _replay(layout.spark, job, home, tables)
 
@@ -58,13 +59,27 @@ def _replay(spark: SparkSession, job: Job, home: str, tables: dict[str, DataFram
 
     run_together(spark, *(partial(deal, *table) for table in tables.items()))
     writer = job(*(read_landing(spark, f"{home}/landing/{table}/*", table) for table in tables))
+    n_partitions = partitions_for(spark, sum(map(estimated_bytes, tables.values())))
     for number in range(DELIVERIES):
         for table in tables:
             if folder.exists(waiting := f"waiting/{table}/delivery={number}"):
                 folder.rename(waiting, f"landing/{table}/delivery-{number}")
-        _drain(writer, home)
+        with _state_partitions(spark, n_partitions):
+            query = _start(writer, home)
+        query.awaitTermination()
 
 
-def _drain(writer: DataStreamWriter, home: str) -> None:
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{home}/progress")
-    query.awaitTermination()
+def _start(writer: DataStreamWriter, home: str) -> StreamingQuery:
+    """Start a job that stops by itself once it has processed all that has landed."""
+    return writer.trigger(availableNow=True).start(checkpointLocation=f"{home}/progress")
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
+    """A stream takes the number of its state's partitions from the session when it starts."""
+    usual = spark.conf.get(PARTITIONS_SETTING)
+    spark.conf.set(PARTITIONS_SETTING, n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS_SETTING, usual)

@@ -101,6 +101,14 @@ def test_a_response_may_arrive_before_its_search(spark, live_dir, land, out_dir)
     assert (matches(), waiting.current().n_rows) == ([(1, True), (2, False)], 0)
 
 
+def test_a_small_replay_gets_few_state_partitions(spark, awkward_dir, out_dir, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    records.stream_drop_redeliveries(spark, awkward_dir, out_dir)
+    state = spark.read.load(f"{out_dir}/streams/contents/progress", "state-metadata")
+    assert set(values(state, "numPartitions")) == {(spark.sparkContext.defaultParallelism,)}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [

@@ -54,7 +54,7 @@ def large_sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("awkward"), by_day=True, **awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="session")

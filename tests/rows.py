@@ -94,12 +94,15 @@ def csv_line(record: dict) -> str:
     return line.getvalue().removesuffix("\r\n")
 
 
-def write_tables(folder: Path, **tables: list[dict] | None) -> str:
+def write_tables(folder: Path, by_day: bool = False, **tables: list[dict] | None) -> str:
     """Write a data folder. A table that is not given is empty, and one given as None is absent."""
     for name, schema in TABLES.items():
         if (rows := tables.get(name, [])) is not None:
             table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
-            pq.write_table(table, folder / f"{name}.parquet")
+            if by_day and "ds" in schema.names:
+                pq.write_to_dataset(table, folder / f"{name}.parquet", partition_cols=["ds"])
+            else:
+                pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

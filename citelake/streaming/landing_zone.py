@@ -77,9 +77,12 @@ def _start(writer: DataStreamWriter, home: str) -> StreamingQuery:
 @contextmanager
 def _state_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
     """A stream takes the number of its state's partitions from the session when it starts."""
-    usual = spark.conf.get(PARTITIONS_SETTING)
+    usual = spark.conf.get(PARTITIONS_SETTING, None)
     spark.conf.set(PARTITIONS_SETTING, n_partitions)
     try:
         yield
     finally:
-        spark.conf.set(PARTITIONS_SETTING, usual)
+        if usual is None:
+            spark.conf.unset(PARTITIONS_SETTING)
+        else:
+            spark.conf.set(PARTITIONS_SETTING, usual)

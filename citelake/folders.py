@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_CONCURRENT_RENAMES = 16
 
 
 class Folder:
@@ -24,11 +27,12 @@ class Folder:
         """Whether the folder, or a name inside it, exists."""
         return self._system.exists(self._inside(name))
 
-    def names(self) -> list[str]:
-        """The names inside the folder, sorted; none if it does not exist."""
-        if not self.exists():
+    def names(self, subfolder: str = ".") -> list[str]:
+        """The names inside the folder or a subfolder, sorted; none if it does not exist."""
+        if not self.exists(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._inside(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -55,6 +59,23 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(self._inside(name), target):
             raise FileExistsError(target.toString())
 
+    def rename_all(self, new_names: dict[str, str]) -> None:
+        """Rename many files, several at a time, as each takes a call to the file system."""
+        with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+            list(pool.map(self.rename, new_names, new_names.values()))
+
+    def write_files(self, files: DataFrame) -> None:
+        """Make one file of each row's plain ``name`` and its ``content``, plus a line feed.
+
+        The executors write them through Spark's committer, so a failed task leaves no file behind.
+        """
+        draft = self.temporary_path("_draft")
+        files.selectExpr("name", "string(content)").write.partitionBy("name").mode("append").text(draft)
+        written = self._system.globStatus(self._path_class(f"{draft}/name=*/part-*"))
+        paths = [entry.getPath().toString() for entry in written]
+        self.rename_all({path: path.split("/")[-2].removeprefix("name=") for path in paths})
+        Folder(files.sparkSession, draft).remove_temporary()
+
     def temporary_path(self, purpose: str) -> str:
         """A new, unique path inside the folder, which lasts until this application ends."""
         path = self._inside(f"{purpose}-{uuid.uuid4().hex}")
@@ -62,5 +83,10 @@ class Folder:
         self._system.deleteOnExit(path)
         return path.toString()
 
+    def remove_temporary(self) -> None:
+        """Remove this folder early, but only if ``temporary_path`` made it in this application."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
     def _inside(self, name: str) -> JavaObject:
         return self._path_class(self._path, name)

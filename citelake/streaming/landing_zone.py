@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citelake.folders import Folder
 from citelake.layout import Layout
-from citelake.runtime import PARTITIONS_SETTING, estimated_bytes, partitions_for, run_together
+from citelake.runtime import (
+    PARTITIONS_SETTING,
+    estimated_bytes,
+    partitions_for,
+    run_together,
+    settings,
+)
 from citelake.schema import TABLES
 from citelake.sources.tables import table_path
 
@@ -64,7 +69,8 @@ def _replay(spark: SparkSession, job: Job, home: str, tables: dict[str, DataFram
         for table in tables:
             if folder.exists(waiting := f"waiting/{table}/delivery={number}"):
                 folder.rename(waiting, f"landing/{table}/delivery-{number}")
-        with _state_partitions(spark, n_partitions):
+        # A stream takes the number of its state's partitions from the session when it starts.
+        with settings(spark, {PARTITIONS_SETTING: str(n_partitions)}):
             query = _start(writer, home)
         query.awaitTermination()
 
@@ -72,17 +78,3 @@ def _replay(spark: SparkSession, job: Job, home: str, tables: dict[str, DataFram
 def _start(writer: DataStreamWriter, home: str) -> StreamingQuery:
     """Start a job that stops by itself once it has processed all that has landed."""
     return writer.trigger(availableNow=True).start(checkpointLocation=f"{home}/progress")
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession, n_partitions: int) -> Iterator[None]:
-    """A stream takes the number of its state's partitions from the session when it starts."""
-    usual = spark.conf.get(PARTITIONS_SETTING, None)
-    spark.conf.set(PARTITIONS_SETTING, n_partitions)
-    try:
-        yield
-    finally:
-        if usual is None:
-            spark.conf.unset(PARTITIONS_SETTING)
-        else:
-            spark.conf.set(PARTITIONS_SETTING, usual)

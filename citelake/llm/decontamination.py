@@ -21,7 +21,7 @@ from citelake.llm.arrays import group_heads, ranges, runs
 from citelake.llm.corpus import read_corpus, with_results, with_text
 from citelake.llm.scratch import store
 from citelake.llm.suffix_automaton import SuffixAutomaton
-from citelake.llm.words import ALPHANUMERIC_FOLDED, Words, window_hashes
+from citelake.llm.words import ALPHANUMERIC_FOLDED, SPANS, Words, window_hashes
 
 # About 700,000 words, whose automaton takes some 50 MB.
 MAX_AUTOMATON_BYTES = 4 << 20
@@ -34,7 +34,7 @@ RESULTS = pa.schema(
         "n_hit": pa.int64(),
         "longest_match": pa.int64(),
         "item_ids": pa.list_(pa.string()),
-        "spans": pa.list_(pa.struct({"first_word": pa.int64(), "end_word": pa.int64()})),
+        "spans": SPANS,
         "cleaned_text": pa.string(),
     }
 )
@@ -193,7 +193,7 @@ def _scan(texts: pa.Array, earlier: pa.Array, shared: Broadcast) -> dict:
 
     per_text = [found[text] for text in range(len(texts))]
     spans = [hits.merged_spans() for hits in per_text]
-    cleaned = [_without(words, text, cuts) for text, cuts in enumerate(spans) if cuts]
+    cleaned = [words.text_without(text, cuts) for text, cuts in enumerate(spans) if cuts]
     is_hit = pa.array(map(bool, spans), pa.bool_())
     return {
         "n_words": words.counts,
@@ -220,11 +220,3 @@ def _stream(words: Words, index: _Index) -> defaultdict[int, _Hits]:
     for text, window in windows:
         found[text].item_ids.update(index.item_ids[item] for item in automaton.items_of(window))
     return found
-
-
-def _without(words: Words, text: int, spans: list[tuple[int, int]]) -> str:
-    """A text without the bytes from the first to the last word of each span."""
-    firsts, ends = (np.array(spans) + words.firsts[text]).T
-    starts = [words.text_starts[text], *words.ends[ends - 1]]
-    stops = [*words.starts[firsts], words.text_starts[text + 1] - 1]
-    return b"".join(words.raw[start:stop] for start, stop in zip(starts, stops)).decode()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,9 @@ from citelake.llm.arrays import bounds, from_binary, mix, ranges, runs, to_binar
 # This much text keeps the arrays made from it within the processor's caches.
 CHUNK_BYTES = 512 << 10
 
+# Stretches of words, numbered from the start of their text.
+SPANS = pa.list_(pa.struct({"first_word": pa.int64(), "end_word": pa.int64()}))
+
 _GAP = 0x20
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _ODD_FACTOR = 0x9E3779B97F4A7C15
@@ -72,6 +76,13 @@ class Words:
         """The normalised words from ``first`` up to ``end``."""
         return self.normal[self.starts[first] : self.ends[end - 1]].split() if end > first else []
 
+    def text_without(self, text: int, spans: Sequence[tuple[int, int]]) -> bytes:
+        """One text as written, but without the bytes from the first to the last word of each span."""
+        first_word = self.firsts[text]
+        starts = [self.text_starts[text], *(self.ends[first_word + end - 1] for _, end in spans)]
+        stops = [*(self.starts[first_word + first] for first, _ in spans), self.text_starts[text + 1] - 1]
+        return b"".join(self.raw[start:stop] for start, stop in zip(starts, stops))
+
     def count_per_text(self, mask: np.ndarray) -> np.ndarray:
         """How many of each text's words are marked."""
         return np.diff(np.searchsorted(np.flatnonzero(mask), self.firsts))
@@ -81,7 +92,7 @@ class Words:
         per_text = np.maximum(self.counts - width + 1, 0)
         return ranges(self.firsts[:-1], per_text), np.repeat(np.arange(len(per_text)), per_text)
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each normalised word, which is the same in every task."""
         eight_bytes_at = np.ndarray(len(self.normal), "<u8", self.normal + bytes(8), strides=(1,))
 
@@ -89,14 +100,15 @@ class Words:
             return mix(hashes ^ (eight_bytes_at[starts] & _LOW_BYTES[np.minimum(n_bytes, 8)]))
 
         lengths = self.ends - self.starts
-        hashes = absorb(lengths.view(np.uint64) * _ODD_FACTOR, self.starts, lengths)
+        hashes = absorb((lengths + (seed << 32)).view(np.uint64) * _ODD_FACTOR, self.starts, lengths)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
             hashes[longer] = absorb(hashes[longer], self.starts[longer] + done, left)
             longer = longer[left > 8]
         for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(self.normal[self.starts[word] : self.ends[word]])
+            spelling = self.normal[self.starts[word] : self.ends[word]]
+            hashes[word] = xxhash.xxh3_64_intdigest(spelling, seed)
         return hashes
 
     def codes(self) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -138,10 +139,10 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "**/*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM '{files}'")

@@ -125,7 +125,7 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int, work: Work
     )
     is_near = f"levenshtein(cell, other.cell, {max_edits}) >= 0"
     return (
-        variants.join(work.store(earliest.drop("deleted"), "first-variants").for_join(), "variant")
+        variants.join(work.store(earliest.drop("deleted"), "first-variants").rows, "variant")
         .where(f"other.place < place AND other.rest = rest AND {is_near}")
         .select("place")
         .distinct()

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from citelake.functions.sql import literal
 from citelake.llm.corpus import with_results
-from citelake.llm.scratch import Stored
 
 # No word of the model is longer. Names and unknown stretches may be.
 MAX_WORD_LETTERS = 24
@@ -43,13 +42,13 @@ def segment(name: str, counts: Mapping[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
-def segment_names(names: DataFrame, word_counts: Stored) -> DataFrame:
+def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Each distinct ``name`` with its ``words``, under the counts ``n`` of each ``word``.
 
     The vocabulary stays a table of any size: a name's substrings are looked up by a join, and the
     search sees only the counts that concern it.
     """
-    total = word_counts.rows.agg(F.sum("n")).first()[0] or 0
+    total = word_counts.agg(F.sum("n")).first()[0] or 0
 
     def split(names: pa.Array, counts: pa.Array) -> dict:
         tables = ({word["word"]: word["n"] for word in found or ()} for found in counts.to_pylist())
@@ -62,7 +61,7 @@ def segment_names(names: DataFrame, word_counts: Stored) -> DataFrame:
     known = (
         distinct.selectExpr("digest", f"explode(regexp_extract_all(name, {from_each_letter})) stretch")
         .selectExpr("digest", f"explode({prefixes}) AS word")
-        .join(word_counts.for_join(), "word")
+        .join(word_counts, "word")
         .groupBy("digest")
         .agg(F.expr("collect_set(struct(word, n)) AS counts"))
     )

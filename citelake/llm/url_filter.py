@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.sql import literal, literals
+from citelake.functions.text import ascii_lower
 from citelake.llm.corpus import one_per_id, read_corpus
 from citelake.llm.scratch import Stored, Workspace, store
 from citelake.llm.segmentation import MAX_WORD_LETTERS, segment_names
@@ -37,7 +38,6 @@ _SEED_SHARE = 1e-5
 _SMOOTHING = 0.1
 _HOST_AND_PATH = literal(r"://([^/?#]*)([^?#]*)")
 _MARKUP = literal(r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&\w+;")
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -67,14 +67,15 @@ def judge_urls(
     any length are read whole. Null and repeated ids are settled by ``one_per_id``. Rules with a null
     fit nothing. Other columns are ignored, and an empty table gives no rows.
     """
-    parts = (f"coalesce(regexp_extract(url, {_HOST_AND_PATH}, {n}), '')" for n in (1, 2))
+    host, path = (f"coalesce(regexp_extract(url, {_HOST_AND_PATH}, {n}), '')" for n in (1, 2))
     addresses = one_per_id(pages.select("page_id", "url"), "page_id", "url").selectExpr(
         "page_id",
-        f"translate({next(parts)}, '{_CAPITALS}', '{_CAPITALS.lower()}') AS host",
-        f"{next(parts)} AS path",
+        f"{ascii_lower(host)} AS host",
+        f"{path} AS path",
     )
     with Workspace(pages.sparkSession) as work:
-        vocabulary = work.store(_with_seeds(work.store(word_counts, "words"), seed_words), "words")
+        counted = work.store(word_counts, "word-counts").rows
+        vocabulary = work.store(_with_seeds(counted, seed_words), "vocabulary").rows
         tokens = work.store(_tokens(addresses, vocabulary, work), "url-tokens").rows
         labels = work.store(_labels(tokens, seed_words, host_labels), "host-labels")
         scores = store(_scores(tokens, *_train(tokens, labels, work)), "url-scores").rows
@@ -126,15 +127,15 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_seeds(word_counts: Stored, seed_words: Sequence[str]) -> DataFrame:
-    counts = word_counts.rows.select("word", "n").where(f"length(word) <= {MAX_WORD_LETTERS}")
+def _with_seeds(word_counts: DataFrame, seed_words: Sequence[str]) -> DataFrame:
+    counts = word_counts.select("word", "n").where(f"length(word) <= {MAX_WORD_LETTERS}")
     floor = math.ceil(_SEED_SHARE * (counts.agg(F.sum("n")).first()[0] or 1))
     listed = [{"word": word, "n": floor} for word in seed_words]
     seeds = small_table(counts.sparkSession, listed, "word string, n bigint")
     return counts.union(seeds).groupBy("word").agg(F.expr("sum(n) AS n"))
 
 
-def _tokens(addresses: DataFrame, vocabulary: Stored, work: Workspace) -> DataFrame:
+def _tokens(addresses: DataFrame, vocabulary: DataFrame, work: Workspace) -> DataFrame:
     """One row per word of each page's host and path, in the order of ``place``."""
     names = addresses.selectExpr(
         "page_id", "host", "posexplode(array(host, path)) AS (part_no, part)"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
 def bounds(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive pieces starts, followed by where the last one ends."""
@@ -61,6 +63,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def byte_reader(raw: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that reads up to eight bytes from each of many places, as one integer each."""
+    eight_bytes_at = np.ndarray(len(raw), "<u8", raw + bytes(8), strides=(1,))
+    return lambda starts, n_bytes: eight_bytes_at[starts] & _LOW_BYTES[np.minimum(n_bytes, 8)]
+
+
 def to_binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """The raw bytes of ``values[cuts[i]:cuts[i + 1]]`` for every ``i``, without a copy."""
     offsets = pa.array(cuts * values.itemsize, pa.int32()).buffers()[1]

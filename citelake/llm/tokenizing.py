@@ -1,15 +1,9 @@
-"""Token ids from a file of the ``tokenizers`` library, without encoding any word twice.
-
-Most of a corpus is the same words over and over. Texts are cut at places where the tokenizer would
-cut them too, and only the pieces that a worker has not seen yet go to the library.
-"""
+"""Token ids from a file of the ``tokenizers`` library, for use inside tasks."""
 
 from __future__ import annotations
 
 import hashlib
 import os
-import re
-from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -18,25 +12,14 @@ import pyarrow as pa
 import tokenizers
 from pyspark.sql import SparkSession
 
-from citelake.llm.arrays import from_binary, text_chunks, to_binary
+from citelake.llm.arrays import text_chunks
+from citelake.llm.piece_encoder import PieceEncoder
+from citelake.llm.words import CHUNK_BYTES
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
-_CHUNK_BYTES = 2 << 20
-# The remembered pieces take about 100 MB per worker.
-_MAX_REMEMBERED = 690_000
-_MAX_REMEMBERED_BYTES = 48
-_PIECES_PER_CALL = 512
-
-# Bytes that start a character that is no white space, ASCII letters, and signs that end a word.
-_VISIBLE, _LETTER, _WORD_END = (
-    bytes(bool(re.match(pattern, bytes([code]))) for code in range(256))
-    for pattern in (rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]", rb"[A-Za-z]", rb"[.,;:!?\n]")
-)
-_PROBE = "It's  one, two.\n\n Three:\t4,5 e.g. été ; a\nb   (c)? 'd'!  12 中 文 of the  "
-
 
 class Tokenizer:
     """A tokenizer that tasks can use. Its file, a few megabytes, is read where the job starts.
@@ -61,7 +44,7 @@ class Tokenizer:
         # A worker keeps a broadcast value from task to task, and with it what the encoder has seen.
         state = self._shared.value
         if "encoder" not in state:
-            state["encoder"] = _Encoder(state["definition"], self.dtype)
+            state["encoder"] = PieceEncoder(state["definition"], self.dtype)
         ids, cuts = state["encoder"].encode(texts)
         if end_id is None:
             return ids, cuts
@@ -71,62 +54,5 @@ class Tokenizer:
         self, batches: Iterable[pa.RecordBatch], end_id: int | None = None
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """The rows in chunks of bounded size, each with the result of ``encode`` for its ``text``."""
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches, CHUNK_BYTES):
             yield chunk, *self.encode(chunk["text"], end_id)
-
-
-class _Encoder:
-    def __init__(self, definition: str, dtype: np.dtype) -> None:
-        # A task owns one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._library = tokenizers.Tokenizer.from_str(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self._dtype = dtype
-        self._remembered: dict[bytes, bytes] = {}
-
-        # A tokenizer that joins words, or marks the start of a text, gets whole texts.
-        self._may_cut = True
-        added = (token.content for token in self._library.get_added_tokens_decoder().values())
-        probe = _PROBE + "".join(f" a  {token}  b" for token in added)
-        whole = self._library.encode(probe, add_special_tokens=False).ids
-        self._may_cut = self.encode(pa.array([probe]))[0].tolist() == whole
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_cuts = from_binary(texts, np.uint8)
-        cuts = _piece_bounds(data, text_cuts) if self._may_cut else np.unique(text_cuts)
-        pieces = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary), pa.binary())
-        ids, id_cuts = from_binary(encoded.take(pieces.indices), self._dtype)
-        return ids, id_cuts[np.searchsorted(cuts, text_cuts)]
-
-    def _ids_of(self, distinct: pa.Array) -> list[bytes]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._remembered.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        # The pieces that came first are the common ones, so the latest make room.
-        while self._remembered and len(self._remembered) + len(new) > _MAX_REMEMBERED:
-            self._remembered.popitem()
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            places = new[start : start + _PIECES_PER_CALL]
-            texts = [pieces[place].decode() for place in places]
-            results = self._library.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(places, results):
-                encoded[place] = array(self._dtype.char, result.ids).tobytes()
-                if len(pieces[place]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[pieces[place]] = encoded[place]
-        return encoded
-
-
-def _piece_bounds(data: np.ndarray, text_cuts: np.ndarray) -> np.ndarray:
-    """Cut between texts, before the space that leads a word, and between a letter and a sign."""
-    raw = data.tobytes()
-    visible, letter, word_end = (
-        np.frombuffer(raw.translate(table), bool) for table in (_VISIBLE, _LETTER, _WORD_END)
-    )
-    cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & visible[1:]
-    cut[text_cuts - 1] = False
-    cut[1:-1] |= letter[:-1] & word_end[1:]
-    cut[text_cuts] = True
-    return np.flatnonzero(cut)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from citelake.llm.arrays import bounds, from_binary, mix, ranges, runs, to_binary
+from citelake.llm.arrays import bounds, byte_reader, from_binary, mix, ranges, runs, to_binary
 
 # This much text keeps the arrays made from it within the processor's caches.
 CHUNK_BYTES = 512 << 10
@@ -19,7 +19,6 @@ CHUNK_BYTES = 512 << 10
 SPANS = pa.list_(pa.struct({"first_word": pa.int64(), "end_word": pa.int64()}))
 
 _GAP = 0x20
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _ODD_FACTOR = 0x9E3779B97F4A7C15
 # Longer words are rare, and are hashed one by one.
 _LONG_WORD_BYTES = 64
@@ -94,17 +93,13 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each normalised word, which is the same in every task."""
-        eight_bytes_at = np.ndarray(len(self.normal), "<u8", self.normal + bytes(8), strides=(1,))
-
-        def absorb(hashes: np.ndarray, starts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
-            return mix(hashes ^ (eight_bytes_at[starts] & _LOW_BYTES[np.minimum(n_bytes, 8)]))
-
-        lengths = self.ends - self.starts
-        hashes = absorb((lengths + (seed << 32)).view(np.uint64) * _ODD_FACTOR, self.starts, lengths)
+        read, lengths = byte_reader(self.normal), self.ends - self.starts
+        salts = (lengths + (seed << 32)).view(np.uint64) * _ODD_FACTOR
+        hashes = mix(salts ^ read(self.starts, lengths))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = lengths[longer] - done
-            hashes[longer] = absorb(hashes[longer], self.starts[longer] + done, left)
+            hashes[longer] = mix(hashes[longer] ^ read(self.starts[longer] + done, left))
             longer = longer[left > 8]
         for word in longer:
             spelling = self.normal[self.starts[word] : self.ends[word]]

@@ -17,8 +17,9 @@ from citelake.llm.corpus import one_per_id, read_corpus, with_results
 from citelake.llm.scratch import store
 from citelake.llm.tokenizing import BYTE_BPE, Tokenizer
 
-# The pieces of one length are ranked in this many lanes, so that a common length fills no task.
-_LANES = 1024
+# The pieces of one length are ranked in lanes, so that a common length fills no single task.
+_PIECES_PER_LANE = 64
+_MAX_LANES = 4096
 _PIECES = "doc_id bigint, cut bigint, piece_length bigint, doc_tokens bigint, token_ids binary"
 _SLOTS = pa.schema(dict.fromkeys([*Lot._fields, *Slot._fields[1:]], pa.int64()))
 
@@ -57,15 +58,20 @@ def pack(
     piece = "struct(offset, doc_id, cut + skip AS start, length, doc_tokens) AS piece"
     joined = "aggregate(parts, X'', (ids, part) -> concat(ids, part.token_ids))"
     padded_length = f"IF(bit_count(n_tokens) = 1, n_tokens, {capacity})"
+
+    def placed(condition: str) -> DataFrame:
+        chosen = pieces.where(condition).join(places.for_join(), ["doc_id", "cut"])
+        return chosen.selectExpr("sequence_id", f"struct({piece}, {part}) AS part")
+
+    # A full piece is a sequence by itself, and need not travel to meet any other.
+    full = placed(f"piece_length = {capacity}").selectExpr("sequence_id", "array(part) AS parts")
     return (
-        pieces.join(places.for_join(), ["doc_id", "cut"])
-        .selectExpr("sequence_id", piece, part)
+        placed(f"piece_length < {capacity}")
         .repartition("sequence_id")
         .groupBy("sequence_id")
-        .agg(
-            F.expr("sum(piece.length) AS n_tokens"),
-            F.expr("sort_array(collect_list(struct(piece, token_ids))) AS parts"),
-        )
+        .agg(F.expr("sort_array(collect_list(part)) AS parts"))
+        .union(full)
+        .withColumn("n_tokens", F.expr("aggregate(parts.piece.length, 0L, (sum, n) -> sum + n)"))
         .selectExpr(
             "sequence_id",
             "n_tokens",
@@ -130,7 +136,7 @@ def _places(pieces: DataFrame, capacity: int, max_slack: int) -> DataFrame:
     slots = pa.Table.from_struct_array(pa.array(plan, pa.struct(_SLOTS)))
     seat = "(first_seat + rank - first_rank)"
     return (
-        _ranked_by_length(pieces)
+        _ranked_by_length(pieces, histogram)
         .join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "piece_length")
         .where("rank >= first_rank AND rank < first_rank + n_pieces")
         .selectExpr(
@@ -144,11 +150,13 @@ def _places(pieces: DataFrame, capacity: int, max_slack: int) -> DataFrame:
     )
 
 
-def _ranked_by_length(pieces: DataFrame) -> DataFrame:
+def _ranked_by_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. The lanes also mix the documents."""
     lane = ["piece_length", "lane"]
+    counts = ", ".join(str(histogram.get(n, 0)) for n in range(max(histogram, default=0) + 1))
+    n_lanes = f"least(ceil(array({counts})[int(piece_length)] / {_PIECES_PER_LANE}), {_MAX_LANES})"
     dealt = pieces.selectExpr(
-        "doc_id", "cut", "piece_length", f"pmod(xxhash64(doc_id, cut), {_LANES}) AS lane"
+        "doc_id", "cut", "piece_length", f"pmod(xxhash64(doc_id, cut), {n_lanes}) AS lane"
     )
     earlier_lanes = "sum(count) OVER (PARTITION BY piece_length ORDER BY lane) - count"
     lane_starts = dealt.groupBy(lane).count().selectExpr(*lane, f"{earlier_lanes} AS lane_start")

@@ -2,22 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from citelake.functions.sql import let, literal
 
+# White space between tokens, and a number that is not a plain integer and ends a value.
+GAP = r"[ \t\r\n]*+"
+_EXPONENT = r"[eE][+-]?\d++"
+_FRACTION = rf"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0)(?={GAP}[,}}\]])"
+_ANY_FRACTION = rf"[:,\[]{GAP}(?=[-0-9]){_FRACTION}"
+
 
 def whole_value(text: str, data_type: str, *, single_quotes: bool = False) -> str:
     """The value if the text is exactly one well-formed JSON value of that type, else null.
 
-    ``from_json`` alone stops after the first value and keeps what it read before an error. Inside
-    an envelope, cut-off text and trailing text both keep the parser from reaching the seal.
+    ``from_json`` alone stops after the first value and keeps what it read before an error. So the
+    text is read inside an envelope, between two keys that are its own hash. Text that is cut off,
+    goes on, or closes the envelope itself cannot leave exactly those two keys.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"sealed":true}}')"""
-    schema = literal(f"struct<items:array<{data_type}>,sealed:boolean,misfit:string>")
+    envelope = """concat('{"inside":{"', seal, '":[', given, '],"', seal, '.":null}}')"""
+    schema = literal(f"struct<inside:map<string,array<{data_type}>>,misfit:string>")
     options = f"""map('allowSingleQuotes', '{str(single_quotes).lower()}',
         'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
-    intact = "envelope.sealed AND envelope.misfit IS NULL AND size(envelope.items) = 1"
-    parsed = f"from_json({envelope}, {schema}, {options})"
-    return let("envelope", parsed, f"IF({intact}, envelope.items[0], NULL)")
+    intact = """envelope.misfit IS NULL AND map_keys(envelope.inside) = array(seal, seal || '.')
+        AND size(envelope.inside[seal]) = 1"""
+    value = f"IF({intact}, envelope.inside[seal][0], NULL)"
+    opened = let("envelope", f"from_json({envelope}, {schema}, {options})", value)
+    return let("given", text, let("seal", "hex(xxhash64(given))", opened))
+
+
+def with_numbers_quoted(text: str, string_keys: Iterable[str], list_keys: Iterable[str]) -> str:
+    """JSON text in which the fractions under these keys, or in lists under those, are strings.
+
+    The parser would otherwise respell them where it reads a string: ``1.50`` as ``1.5``.
+    """
+    item = rf'(?:"(?:[^"\\]++|\\.)*+"|(?!{_FRACTION})[\w-]++){GAP},{GAP}'
+    before_value = f'"(?:{"|".join(string_keys)})"{GAP}:{GAP}'
+    list_start = rf'"(?:{"|".join(list_keys)})"{GAP}:{GAP}\['
+    before_item = rf"(?:{list_start}|\G(?!\A){GAP},){GAP}(?:{item})*+"
+    quoted = text
+    for before in (before_value, before_item):
+        quoted = f"""regexp_replace({quoted}, {literal(f"({before})({_FRACTION})")}, '$1"$2"')"""
+    return f"IF({text} RLIKE {literal(_ANY_FRACTION)}, {quoted}, {text})"
 
 
 def compact_json(value: str) -> str:

@@ -6,6 +6,7 @@ import json
 import random
 import re
 from datetime import datetime
+from itertools import product
 
 from citelake.functions.dates import readable_date
 from citelake.schema import RECORD_FIELDS
@@ -44,6 +45,8 @@ def test_bodies(spark):
     shapes = ['"uids": ["1", "2"],MEMBERS', 'MEMBERS,"uids":[]', '"3":"{}",MEMBERS']
     originals = ['{"n":[1],"result":{' + s.replace("MEMBERS", members) + "}}" for s in shapes]
     bodies = damaged(originals, "{}[]\",:\\' \n1x\f")
+    closings = ["]", "}", "]}", ',"x":[1', ',"x":{"y":[', ',"inside":{"z":[', ",", originals[0]]
+    bodies += [originals[0] + "".join(tail) for tail in product(["", *closings], repeat=3)]
     rows = frame(spark, list(enumerate(bodies)), "id int, body string")
 
     expected = list(enumerate(map(copies, bodies)))

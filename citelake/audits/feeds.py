@@ -70,8 +70,11 @@ def overlaps(searches: DataFrame) -> DataFrame:
     )
 
 
-def contributions(searches: DataFrame) -> DataFrame:
-    """Per feed, the records that it lists, and those of them that no other feed lists."""
+def contributions(feeds: DataFrame, searches: DataFrame) -> DataFrame:
+    """Per feed, the records that it lists, and those of them that no other feed lists.
+
+    A feed that lists nothing, which is the safest to retire, has zeros and a null share.
+    """
     listed = checkpoint(listed_uids(searches).select("feed_id", "uid").distinct())
     exclusive = (
         listed.groupBy("uid")
@@ -79,10 +82,10 @@ def contributions(searches: DataFrame) -> DataFrame:
         .where("n_feeds = 1")
     )
     return (
-        stacked(listed, exclusive)
+        stacked(feeds.select("feed_id"), searches.select("feed_id"), listed, exclusive.drop("uid"))
         .groupBy("feed_id")
-        .agg(F.expr("count_if(n_feeds IS NULL) AS n_listed"), F.expr("count(n_feeds) AS n_only"))
-        .selectExpr("*", "n_only / n_listed AS only_share")
+        .agg(F.expr("count(uid) AS n_listed"), F.expr("count(n_feeds) AS n_only"))
+        .selectExpr("*", "try_divide(n_only, n_listed) AS only_share")
     )
 
 
@@ -133,7 +136,8 @@ def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that only one feed brings, which is what retiring that feed would lose."""
-    return contributions(read_for_parsing(spark, data_dir, "search_responses"))
+    feeds = read_table(spark, data_dir, "feeds")
+    return contributions(feeds, read_for_parsing(spark, data_dir, "search_responses"))
 
 
 def feed_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

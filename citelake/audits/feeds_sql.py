@@ -49,9 +49,10 @@ WITH {SEARCHES}, members AS (
     FROM (SELECT DISTINCT feed_id, {valid_uid("id")} AS uid FROM searches, unnest(ids) AS i(id))
     WHERE uid IS NOT NULL
 )
-SELECT feed_id, count(*) AS n_listed, count(*) FILTER (n_feeds = 1) AS n_only,
-    n_only / n_listed AS only_share
-FROM members GROUP BY feed_id
+SELECT feed_id, count(uid) AS n_listed, count(*) FILTER (n_feeds = 1) AS n_only,
+    n_only / nullif(n_listed, 0) AS only_share
+FROM (SELECT feed_id FROM feeds UNION SELECT feed_id FROM searches)
+LEFT JOIN members USING (feed_id) GROUP BY feed_id
 """
 
 VOLUME_ANOMALIES = f"""

@@ -115,7 +115,7 @@ def call_outcomes(searches: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run day and ``kind`` of request, how many calls failed and how much retrying helped.
 
     A request is a feed's search of that day, or one chunk of a search, and may take several calls.
-    It is recovered if some of them failed and some did not, and unanswered if all failed.
+    It is recovered if a good call followed a failed one, and unanswered if all failed.
     """
     search_calls = read_searches(searches).selectExpr(
         "ds", "'search' AS kind", "feed_id", "search_id AS call_id", "ids IS NOT NULL AS good"
@@ -131,13 +131,17 @@ def call_outcomes(searches: DataFrame, responses: DataFrame) -> DataFrame:
     return (
         stacked(search_calls, summary_calls.distinct())
         .groupBy("ds", "kind", "feed_id", "search_id", "chunk_no")
-        .agg(F.expr("count(*) AS calls"), F.expr("count_if(NOT good) AS failures"))
+        .agg(
+            F.expr("count(*) AS calls"),
+            F.expr("count_if(NOT good) AS failures"),
+            F.expr("max(IF(good, call_id, NULL)) > min(IF(good, NULL, call_id)) AS recovered"),
+        )
         .groupBy("ds", "kind")
         .agg(
             F.expr("sum(calls) AS n_calls"),
             F.expr("sum(failures) AS n_failed_calls"),
             F.expr("count(*) AS n_requests"),
-            F.expr("count_if(failures > 0 AND failures < calls) AS n_recovered"),
+            F.expr("count_if(recovered) AS n_recovered"),
             F.expr("count_if(failures = calls) AS n_unanswered"),
         )
     )

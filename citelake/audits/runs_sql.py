@@ -42,14 +42,16 @@ FROM (SELECT ds FROM search_responses UNION SELECT ds FROM summary_responses) AS
 
 CALL_OUTCOMES = f"""
 WITH {SEARCHES}, {RESPONSES}, requests AS (
-    SELECT ds, 'search' AS kind, list(ids IS NOT NULL) AS calls FROM searches GROUP BY ds, feed_id
+    SELECT ds, 'search' AS kind, list(ids IS NOT NULL ORDER BY search_id) AS calls
+    FROM searches GROUP BY ds, feed_id
     UNION ALL
-    SELECT ds, 'summary', list(readable) FROM responses GROUP BY ds, search_id, chunk_no
+    SELECT ds, 'summary', list(readable ORDER BY response_id)
+    FROM responses GROUP BY ds, search_id, chunk_no
 )
 SELECT ds, kind, sum(len(calls))::BIGINT AS n_calls,
     sum(len([good FOR good IN calls IF NOT good]))::BIGINT AS n_failed_calls,
     count(*) AS n_requests,
-    count(*) FILTER (list_has_all(calls, [true, false])) AS n_recovered,
+    count(*) FILTER (list_contains(calls[list_position(calls, false):], true)) AS n_recovered,
     count(*) FILTER (NOT list_contains(calls, true)) AS n_unanswered
 FROM requests GROUP BY ds, kind
 """

@@ -9,6 +9,7 @@ from citelake.functions.sql import literals
 from citelake.layout import Layout
 from citelake.operators.dedupe import keep_last
 from citelake.operators.joins import narrowed_to, salted_join
+from citelake.plans.store import read_citations
 from citelake.schema import RECORD_FIELDS
 from citelake.sources.day_folders import write_and_read_days
 from citelake.sources.tables import read_table, run_days
@@ -80,7 +81,7 @@ def overwrite_counts(staged: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write, by run day, what each staged row would change in the store, and return it."""
     staged = read_table(spark, data_dir, "staged_citations")
-    feed = change_feed(staged, read_table(spark, data_dir, "citations"))
+    feed = change_feed(staged, read_citations(spark, data_dir))
     folder = Layout.at(spark, out_dir).folder("change-feed")
     return write_and_read_days(feed.hint("rebalance"), folder, run_days(staged))
 
@@ -88,4 +89,4 @@ def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 def null_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, how many stored values the staged rows would erase, fill or alter."""
     staged = read_table(spark, data_dir, "staged_citations")
-    return overwrite_counts(staged, read_table(spark, data_dir, "citations"))
+    return overwrite_counts(staged, read_citations(spark, data_dir))

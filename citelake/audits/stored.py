@@ -12,7 +12,7 @@ from citelake.functions.text import ascii_lower, uid_number
 from citelake.layout import Layout
 from citelake.operators.components import connected_components
 from citelake.operators.joins import salted_join, stacked
-from citelake.sources.tables import read_table
+from citelake.plans.store import read_citations
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
@@ -99,25 +99,25 @@ def same_work_clusters(citations: DataFrame) -> DataFrame:
 
 def store_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all 43 columns of the store: nulls, empties, distinct values and longest value."""
-    return profile_columns(read_table(spark, data_dir, "citations"))
+    return profile_columns(read_citations(spark, data_dir))
 
 
 def record_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored records whose derived fields, ids or dates contradict the rest of the record."""
-    return broken_rules(read_table(spark, data_dir, "citations"))
+    return broken_rules(read_citations(spark, data_dir))
 
 
 def article_id_crosswalk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write and return each record's external identifiers, showing which DOIs are shared."""
-    ids = crosswalk(read_table(spark, data_dir, "citations"))
+    ids = crosswalk(read_citations(spark, data_dir))
     return Layout.at(spark, out_dir).table("article-ids").replace(ids)
 
 
 def duplicate_citation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the records that are one work under different uids."""
-    return same_work_clusters(read_table(spark, data_dir, "citations"))
+    return same_work_clusters(read_citations(spark, data_dir))
 
 
 def _cell(column: StructField) -> str:

@@ -15,8 +15,20 @@ from pyspark.sql import DataFrame
 
 from citelake.audits import changes, copies, csv_files, deliveries, feeds, runs, stored
 from citelake.models import feed_volume, namesakes, online_dates, review_articles, topics
-from citelake.plans import fetch, history, landing, loads, requests, staging, store
-from citelake.reports import authors, journals, links, sketches, subjects
+from citelake.plans import (
+    database_sync,
+    feed_runs,
+    fetch,
+    history,
+    landing,
+    linked_records,
+    loads,
+    recovery,
+    requests,
+    staging,
+    store,
+)
+from citelake.reports import authors, journals, links, published, sketches, subjects
 from citelake.session import build_session, local_session
 from citelake.streaming import fetch_matches, monitors, records
 
@@ -26,16 +38,26 @@ log = logging.getLogger(__name__)
 REJECTED = 3
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
+    feed_runs.search_to_store,
+    feed_runs.feed_run_ledger,
     fetch.fetch_day,
+    fetch.fetch_summaries,
+    linked_records.fetch_linked_records,
     loads.daily_load,
     loads.backfill_load,
     loads.catch_up_load,
     loads.resume_after_stop,
-    loads.load_from_archive,
+    recovery.reload_grown_days,
+    recovery.reload_late_days,
+    recovery.load_archived_days,
+    recovery.rebuild_store,
+    recovery.load_from_archive,
+    recovery.roll_back_store,
     store.read_store,
     store.store_ledger,
     store.store_versions,
-    store.roll_back_store,
+    store.undo_days,
+    store.restore_store_version,
     store.compact_store,
     requests.plan_search_requests,
     requests.parse_search_responses,
@@ -55,6 +77,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     staging.append_to_temp,
     staging.relational_export,
     staging.export_to_database,
+    database_sync.sync_database_batches,
     history.bootstrap_store,
     history.merge_reject_older,
     history.store_as_of,
@@ -101,6 +124,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     journals.journal_directory,
     journals.journal_output_rollup,
     journals.journal_review_lag,
+    published.report_store,
+    published.report_published_store,
     links.cites_after_retraction,
     links.citation_rank,
     links.update_chain_roots,
@@ -130,7 +155,7 @@ _OPTIONS = {
 }
 
 _HELP = {
-    "data_dir": "folder of the input tables",
+    "data_dir": "folder of the input tables; reports also read a store that is published there",
     "out_dir": "folder of the store and all other output",
     "archive_dir": "folder of raw JSON files",
     "csv_dir": "read daily CSV files from this folder instead of the table of lines",
@@ -138,6 +163,8 @@ _HELP = {
     "last": "last run day to take",
     "strict": "stop at an unreadable body instead of only setting it aside",
     "reject_older": "keep stored rows that came from a later run day",
+    "in_order": "refuse the day while an earlier one is failed or blocked",
+    "bad_day": "first run day to undo",
     "live": "follow the input folders as files land instead of replaying them",
 }
 
@@ -175,7 +202,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["on_failure"] = on_failure
     try:
         result = job(local_session(cores) if cores else build_session(), **options)
-    except loads.UnreadableBodies as refusal:
+    except loads.LoadRefused as refusal:
         log.error("%s", refusal)
         return REJECTED
 

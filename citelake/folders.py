@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +66,19 @@ class Folder:
         with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
             list(pool.map(self.rename, new_names, new_names.values()))
 
-    def write_files(self, files: DataFrame) -> None:
-        """Make one file of each row's plain ``name`` and its ``content``, plus a line feed.
+    def write_files(self, files: DataFrame, make_room: Callable[[], None] = lambda: None) -> None:
+        """Make one file of each row's relative ``name`` and its ``content``, plus a line feed.
 
         The executors write them through Spark's committer, so a failed task leaves no file behind.
+        ``make_room`` is called once they are complete, before they get their names.
         """
         draft = self.temporary_path("_draft")
-        files.selectExpr("name", "string(content)").write.partitionBy("name").mode("append").text(draft)
+        writer = files.selectExpr("name", "string(content)").write
+        writer.partitionBy("name").mode("append").text(draft)
         written = self._system.globStatus(self._path_class(f"{draft}/name=*/part-*"))
         paths = [entry.getPath().toString() for entry in written]
-        self.rename_all({path: path.split("/")[-2].removeprefix("name=") for path in paths})
+        make_room()
+        self.rename_all({path: unquote(path.split("/")[-2].removeprefix("name=")) for path in paths})
         Folder(files.sparkSession, draft).remove_temporary()
 
     def temporary_path(self, purpose: str) -> str:

@@ -51,6 +51,10 @@ def link_targets(relation: str, refs: str = "refs", uid: str = "uid") -> str:
     return f"array_remove(array_distinct({targets}), {uid})"
 
 
+# The distinct other uids that a record links to in any way.
+ALL_LINK_TARGETS = f"array_distinct(concat({', '.join(map(link_targets, RELATIONS))}))"
+
+
 def identifiers(idtype: str, articleids: str = "articleids") -> str:
     """The trimmed, non-empty identifiers of one type, in list order."""
     value = f"IF(item.idtype = {literal(idtype)}, trim(item.value), NULL)"

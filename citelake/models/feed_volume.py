@@ -10,31 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.operators.dedupe import keep_last, top_per_group
+from citelake.operators.joins import broadcast_if_few
+from citelake.runtime import checkpoint, checkpoint_and_count
 from citelake.sources.searches import MAX_LISTED_IDS, usable_searches
 from citelake.sources.tables import read_for_parsing, read_table
 
-# A feed's norm and peak are those of this many of its latest run days.
-_MEMORY_DAYS = 28
 # A search should be planned to fill no more than this share of the cap.
 _SAFE_FILL = 0.8
 
 
 def feed_histories(searches: DataFrame) -> DataFrame:
-    """Per feed, the usual ``level`` and ``noise`` of its hit count, and its last two searches."""
-    days = keep_last(usable_searches(searches), ["feed_id", "ds"], ["search_id"])
-    counted = days.where("found_count IS NOT NULL")
+    """Per feed, the ``level`` and ``noise`` of its hit count over all days, and its last searches.
+
+    Only the last two searches of a feed take their ids into a shuffle.
+    """
+    counts = usable_searches(searches).select("feed_id", "ds", "search_id", "found_count")
+    days = checkpoint(keep_last(counts, ["feed_id", "ds"], ["search_id"]).dropna())
     spread = "(percentile(found_count, 0.75) - percentile(found_count, 0.25)) / 1.35"
+    norms = days.groupBy("feed_id").agg(
+        F.expr("count(*) AS n_days"),
+        F.expr("median(found_count) AS level"),
+        F.expr(f"greatest({spread}, sqrt(median(found_count) + 1)) AS noise"),
+        F.expr("max(found_count) AS peak_count"),
+    )
+
+    last_two = top_per_group(days, ["feed_id"], ["ds DESC"], 2, "age").select("search_id", "age")
+    chosen = searches.join(broadcast_if_few(*checkpoint_and_count(last_two)), "search_id")
     return (
-        top_per_group(counted, ["feed_id"], ["ds DESC"], _MEMORY_DAYS, "age")
+        usable_searches(chosen)
         .groupBy("feed_id")
         .agg(
-            F.expr("count(*) AS n_days"),
-            F.expr("median(found_count) AS level"),
-            F.expr(f"greatest({spread}, sqrt(median(found_count) + 1)) AS noise"),
-            F.expr("max(found_count) AS recent_peak"),
             F.expr("first(struct(ds, found_count, ids)) FILTER (WHERE age = 1) AS latest"),
             F.expr("first(struct(ds, ids)) FILTER (WHERE age = 2) AS previous"),
         )
+        .join(norms, "feed_id")
     )
 
 
@@ -42,13 +51,13 @@ def forecast_hits(feeds: DataFrame, searches: DataFrame) -> DataFrame:
     """For every feed that is due on the day after the latest search, what its search may find.
 
     ``high_count`` adds room for noise to ``expected_count``. ``n_searches`` is how many parts keep
-    even the recent peak safely under the cap. Without history, the counts are null.
+    even the highest count safely under the cap. Without history, the counts are null.
     """
     new_share = "try_divide(size(array_except(latest.ids, previous.ids)), size(latest.ids))"
     found_again = f"""CASE WHEN datediff(ds, latest.ds) > 1 THEN level / 2
         WHEN datediff(ds, previous.ds) = 2 THEN latest.found_count * coalesce({new_share}, 0.5)
         ELSE least(latest.found_count, level + noise) / 2 END"""
-    worst = "greatest(high_count, recent_peak, 1)"
+    worst = "greatest(high_count, peak_count, 1)"
     return (
         feeds.withColumn("ds", searches.selectExpr("date_add(max(ds), 1)").scalar())
         .where("ds BETWEEN start_date AND coalesce(end_date, ds)")
@@ -61,7 +70,7 @@ def forecast_hits(feeds: DataFrame, searches: DataFrame) -> DataFrame:
             "coalesce(n_days, 0) AS n_days",
             "expected_count",
             "ceil(expected_count + 3 * noise) AS high_count",
-            "recent_peak",
+            "peak_count",
         )
         .selectExpr("*", f"ceil({worst} / {_SAFE_FILL * MAX_LISTED_IDS}D) AS n_searches")
     )

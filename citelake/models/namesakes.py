@@ -1,9 +1,12 @@
 """Telling apart people who share an author name.
 
 The mentions that carry a cluster id show which names belong to several people. All mentions of any
-other name are taken for one person. A shared name's mentions are grouped into circles through the
-co-authors that they have in common, counting only co-authors whose own name is not shared. A circle
-is then the person whose cluster id occurs in it most often, or a person of its own if it has none.
+other name are taken for one person. For a shared name, each co-author whose own name is not shared
+is a clue. A mention is the person that its clues speak for most. Where they speak for nobody, it
+goes with the circle of mentions that common clues connect it to.
+
+Bylines of any length follow one rule: a record vouches for a clue with one over its team's size,
+since a large team brings strangers together.
 """
 
 from __future__ import annotations
@@ -14,9 +17,9 @@ from pyspark.sql import functions as F
 from citelake.models import IS_HELD_OUT
 from citelake.operators.components import connected_components
 from citelake.operators.joins import salted_join
-from citelake.reports.authors import SMALL_TEAM, authorships
+from citelake.plans.store import read_citations
+from citelake.reports.authors import authorships
 from citelake.runtime import scratch_table
-from citelake.sources.tables import read_table
 
 
 def identify_people(mentions: DataFrame) -> DataFrame:
@@ -30,9 +33,16 @@ def identify_people(mentions: DataFrame) -> DataFrame:
     plain = marked.where("is_shared IS NULL")
     doubtful = marked.where("is_shared").selectExpr("*", "concat(uid, '/', author_no) AS node")
 
-    circles = doubtful.join(_coauthor_circles(doubtful, plain), "node", "left").selectExpr(
-        "uid", "author_no", "name", "clusterid", "coalesce(label, node) AS circle"
+    clues = _weighed_clues(doubtful, plain)
+    # A clue that is known to fit two people must not tie their circles together.
+    ties = clues.where("n_ids <= 1").selectExpr("clue AS a", "node AS b")
+    circles = (
+        doubtful.join(_best_supported(clues), "node", "left")
+        .join(connected_components(ties), "node", "left")
+        .withColumn("clusterid", F.coalesce("clusterid", "supported_id"))
+        .selectExpr("uid", "author_no", "name", "clusterid", "coalesce(label, node) AS circle")
     )
+    circles = scratch_table(circles, "circles")
     identities = (
         circles.groupBy("circle", "clusterid")
         .agg(F.expr("count(clusterid) AS votes"), F.expr("min(struct(uid, author_no)) AS first"))
@@ -50,24 +60,46 @@ def identify_people(mentions: DataFrame) -> DataFrame:
 
 def disambiguate_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell apart people who share a name, without using the cluster ids of held-out records."""
-    mentions = authorships(read_table(spark, data_dir, "citations")).selectExpr(
+    mentions = authorships(read_citations(spark, data_dir)).selectExpr(
         "uid", "author_no", "name", f"IF({IS_HELD_OUT}, NULL, clusterid) AS clusterid", "n_persons"
     )
     return identify_people(mentions)
 
 
-def _coauthor_circles(doubtful: DataFrame, plain: DataFrame) -> DataFrame:
-    """Components of the graph that ties each doubtful mention to its (name, co-author) clues.
+def _weighed_clues(doubtful: DataFrame, plain: DataFrame) -> DataFrame:
+    """Each doubtful ``node`` with every ``clue`` that it shares, and whom that clue speaks for.
 
     Mentions are never compared with each other, so a very common name costs no more per mention
-    than a rare one. A consortium brings strangers together by design, so its byline is one clue as
-    a whole: its least hash, which similar bylines are likely to share.
+    than a rare one.
     """
-    colleagues = plain.groupBy("uid", F.expr(f"IF(n_persons <= {SMALL_TEAM}, name, NULL)")).agg(
-        F.expr("min(xxhash64(name)) AS colleague")
+    colleagues = plain.selectExpr("uid", "xxhash64(name) AS colleague").distinct()
+    sightings = doubtful.join(colleagues, "uid").selectExpr(
+        "node", "concat(colleague, ' ', name) AS clue", "clusterid", "n_persons"
+    )
+    sightings = scratch_table(sightings, "sightings")
+    # Whole numbers add up alike in any order.
+    vouching = "sum(IF(clusterid IS NULL, 0, 1000000000 DIV n_persons)) AS weight"
+    evidence = (
+        sightings.groupBy("clue", "clusterid")
+        .agg(F.expr(vouching), F.expr("count(*) AS n"))
+        .groupBy("clue")
+        .agg(
+            F.expr("max(struct(weight, clusterid)) AS best"),
+            F.expr("count(clusterid) AS n_ids"),
+            F.expr("sum(n) AS n_mentions"),
+        )
+        .where("n_mentions > 1")
+    )
+    return scratch_table(salted_join(sightings.select("node", "clue"), evidence, ["clue"]), "clues")
+
+
+def _best_supported(clues: DataFrame) -> DataFrame:
+    return (
+        clues.groupBy("node", "best.clusterid")
+        .agg(F.expr("sum(best.weight) AS weight"))
+        .groupBy("node")
+        .agg(F.expr("max(struct(weight, clusterid)).clusterid AS supported_id"))
     )
-    clues = doubtful.join(colleagues, "uid")
-    return connected_components(clues.selectExpr("concat(colleague, ' ', name) AS a", "node AS b"))
 
 
 def _labelled(mentions: DataFrame, which: str) -> DataFrame:

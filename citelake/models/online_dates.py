@@ -15,6 +15,7 @@ from citelake.models import IS_HELD_OUT
 from citelake.operators.cleaning import clean, with_valid_uid
 from citelake.operators.dedupe import keep_last
 from citelake.operators.joins import salted_join
+from citelake.plans.store import read_citations
 from citelake.sources.tables import read_table
 
 # The days that an estimate can start from, most reliable first.
@@ -61,7 +62,7 @@ def impute_epubdate(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Held-out records are estimated too, beside their ``known_day``, to show how good the model is.
     """
-    offsets = learn_offsets(read_table(spark, data_dir, "citations").where(f"NOT {IS_HELD_OUT}"))
+    offsets = learn_offsets(read_citations(spark, data_dir).where(f"NOT {IS_HELD_OUT}"))
     model = Layout.at(spark, out_dir).table("models/online-dates").replace(offsets)
 
     copies = clean(with_valid_uid(read_table(spark, data_dir, "raw_records")))

@@ -14,7 +14,7 @@ from citelake.functions.text import distinct_words
 from citelake.layout import Layout
 from citelake.models import IS_HELD_OUT
 from citelake.operators.joins import salted_join
-from citelake.sources.tables import read_table
+from citelake.plans.store import read_citations
 
 # A word gets a weight if its share of reviews is this many standard errors from the overall share.
 _SIGNIFICANCE = 2
@@ -58,7 +58,7 @@ def classify_review_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn and save a model of review titles, and score every stored record with it."""
-    records = read_table(spark, data_dir, "citations").selectExpr(
+    records = read_citations(spark, data_dir).selectExpr(
         "uid",
         f"IF(size(pubtype) > 0, {has_pubtype('Review Article')}, NULL) AS label",
         f"{IS_HELD_OUT} AS held_out",

@@ -4,16 +4,15 @@ The leading eigenvectors of the word co-occurrence matrix span the subjects, and
 turns them into one axis per subject (Rohe and Zeng, "Vintage factor analysis with varimax performs
 statistical inference", 2023). The matrix itself is never formed: a few passes over all titles each
 multiply it by a thin block of vectors (Halko, Martinsson and Tropp, "Finding structure with
-randomness", 2011). Only that block, one row per vocabulary word, is ever held in one place.
+randomness", 2011). That block is a table with a row for every word. Only square matrices whose size
+depends on the number of topics are ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,54 +20,62 @@ from pyspark.sql import functions as F
 from citelake.functions.sql import literals
 from citelake.functions.text import distinct_words
 from citelake.layout import Layout
-from citelake.runtime import checkpoint
-from citelake.sources.tables import read_table, small_table
+from citelake.operators.dedupe import top_per_group
+from citelake.operators.joins import salted_join, stacked
+from citelake.operators.tall_matrix import gram, orthonormalizer, times
+from citelake.plans.store import read_citations
+from citelake.runtime import scratch_table, ship_with_tasks
+
+ship_with_tasks(__name__)
 
-# The model has a row for at most this many words, and so is always small enough to broadcast.
-VOCABULARY_WORDS = 30_000
-_MIN_TITLES_PER_WORD = 3
 # Added to every word's number of titles, so that a few rare words cannot make a subject.
 _PRIOR_TITLES = 10
+_SCALE = f"pow(n_titles + {_PRIOR_TITLES}, -0.5)"
 _PASSES = 4
+_VARIMAX_STEPS = 60
 _WORDS_SHOWN = 8
-_MODEL_COLUMNS = "word string, topic int, weight double, n_titles bigint"
 
 
-def learn_topics(titles: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
-    """From rows of distinct ``words``, the ``topic`` that each word signals, and its ``weight``."""
-    spark = titles.sparkSession
+def title_words(citations: DataFrame) -> DataFrame:
+    """Each ``uid`` with each ``word`` of its title that is no stop word, and their ``n_words``."""
     stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
-    vocabulary = (
-        titles.selectExpr("explode(words) AS word")
-        .groupBy("word")
-        .agg(F.expr("count(*) AS n_titles"))
-        .where(f"n_titles >= {_MIN_TITLES_PER_WORD} AND word NOT IN ({stop_words})")
-        .orderBy(F.desc("n_titles"), "word")
-        .limit(VOCABULARY_WORDS)
-        .toArrow()
+    words = f"filter({distinct_words('title')}, word -> word NOT IN ({stop_words}))"
+    listed = citations.selectExpr("uid", f"{words} AS words")
+    return listed.selectExpr("uid", "size(words) AS n_words", "explode_outer(words) AS word").dropna()
+
+
+def learn_topics(words: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
+    """From ``title_words``, the ``topic`` that every word signals, and with what ``weight``."""
+    axes = [f"x{axis}" for axis in range(2 * n_topics)]
+    vectors = scratch_table(
+        words.groupBy("word")
+        .agg(F.expr("count(*) AS n_titles"), F.expr("sum(1 / n_words) AS own_share"))
+        .selectExpr("*", *(f"{_SCALE} * xxhash64(word, {seed}, '{x}') / 1e19 AS {x}" for x in axes)),
+        "word-vectors",
+    )
+    for passes_left in reversed(range(_PASSES)):
+        if not passes_left:
+            vectors = times(vectors, axes, orthonormalizer(gram(_unscaled(vectors, axes), axes)))
+        vectors = scratch_table(_times_co_occurrence(words, vectors, axes), "word-vectors")
+
+    basis, topics = _unscaled(vectors, axes), axes[:n_topics]
+    leading = orthonormalizer(gram(basis, axes))[:, :n_topics]
+    moments = gram(times(basis, axes, leading), topics, _with_products)
+    weights = f"array({', '.join(topics)})"
+    return times(vectors, axes, leading @ _varimax(moments, n_topics)).selectExpr(
+        "word",
+        f"int(array_position({weights}, array_max({weights})) - 1) AS topic",
+        f"array_max({weights}) AS weight",
+        "n_titles",
     )
-    if not vocabulary.num_rows:
-        return small_table(spark, [], _MODEL_COLUMNS)
-
-    words, n_titles = (column.combine_chunks() for column in vocabulary.columns)
-    scale = (n_titles.to_numpy()[:, None] + _PRIOR_TITLES) ** -0.5
-    basis = np.random.default_rng(seed).normal(size=(len(words), 2 * n_topics))
-    for _ in range(_PASSES):
-        spread_out = scale * _times_co_occurrence(titles, words, scale * basis)
-        basis = np.linalg.svd(spread_out, full_matrices=False).U
-
-    weights = scale * _varimax(basis[:, :n_topics])
-    columns = [words, weights.argmax(axis=1).astype("int32"), weights.max(axis=1), n_titles]
-    return spark.createDataFrame(pa.table(columns, ["word", "topic", "weight", "n_titles"]))
 
 
-def assign_topics(titles: DataFrame, model: DataFrame) -> DataFrame:
-    """Each ``uid`` with the ``topic`` that its words speak for most; null without a known word."""
+def assign_topics(words: DataFrame, model: DataFrame) -> DataFrame:
+    """Each ``uid`` of ``title_words`` with the ``topic`` that its words speak for most."""
     # Whole numbers add up alike in any order, so equal titles always get the same topic.
-    signs = model.selectExpr("word", "topic", "CAST(weight * 1e12 AS bigint) AS votes")
+    signs = model.selectExpr("word", "topic", "greatest(bigint(weight * 1e15), 1) AS votes")
     return (
-        titles.selectExpr("uid", "explode_outer(words) AS word")
-        .join(F.broadcast(signs.where("votes > 0")), "word", "left")
+        salted_join(words.select("uid", "word"), signs, ["word"])
         .groupBy("uid", "topic")
         .agg(F.expr("sum(votes) AS votes"))
         .groupBy("uid")
@@ -81,10 +88,11 @@ def assign_topics(titles: DataFrame, model: DataFrame) -> DataFrame:
 
 def describe_topics(model: DataFrame) -> DataFrame:
     """Each topic's most characteristic words, the first of which is suggested as a search term."""
-    ranked = "sort_array(collect_list(struct(-weight * weight * n_titles, word))).word"
+    typical_first = ["weight * abs(weight) * n_titles DESC", "word"]
     return (
-        model.groupBy("topic")
-        .agg(F.expr(f"slice({ranked}, 1, {_WORDS_SHOWN}) AS words"))
+        top_per_group(model, ["topic"], typical_first, _WORDS_SHOWN, "place")
+        .groupBy("topic")
+        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS words"))
         .selectExpr("topic", "array_join(words, ' ') AS topic_words", "words[0] AS suggested_term")
     )
 
@@ -92,56 +100,70 @@ def describe_topics(model: DataFrame) -> DataFrame:
 def title_topics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_topics: int = 24
 ) -> DataFrame:
-    """Discover subject areas, save the model, and assign each stored record to one."""
-    citations = read_table(spark, data_dir, "citations")
-    titles = checkpoint(citations.selectExpr("uid", f"{distinct_words('title')} AS words"))
-    model = Layout.at(spark, out_dir).table("models/topics").replace(learn_topics(titles, n_topics))
+    """Discover subject areas, save the model, and assign each stored record to one.
+
+    Only a record whose title has no word but stop words gets none.
+    """
+    citations = read_citations(spark, data_dir)
+    words = scratch_table(title_words(citations), "title-words")
+    model = Layout.at(spark, out_dir).table("models/topics").replace(learn_topics(words, n_topics))
+    one_per_topic = F.broadcast(describe_topics(model))
     return (
-        assign_topics(titles, model)
-        .join(F.broadcast(describe_topics(model)), "topic", "left")
+        citations.select("uid")
+        .join(assign_topics(words, model), "uid", "left")
+        .join(one_per_topic, "topic", "left")
         .select("uid", "topic", "topic_share", "topic_words", "suggested_term")
     )
 
 
-def _times_co_occurrence(titles: DataFrame, words: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """For each word, the sum of the other words' vectors in its titles, over title length."""
-    shared = titles.sparkSession.sparkContext.broadcast((words, vectors.T.copy()))
-    axes = [f"x{axis}" for axis in range(vectors.shape[1])]
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, given = shared.value
-        sums = np.zeros_like(given)
-        for batch in batches:
-            places = pc.index_in(batch["words"].flatten(), known)
-            title = batch["words"].value_parent_indices().filter(places.is_valid()).to_numpy()
-            word = places.drop_null().to_numpy()
-            lengths = np.bincount(title)[title]
-            for total, axis in zip(sums, given):
-                values = axis[word]
-                others = np.bincount(title, values)[title] - values
-                total += np.bincount(word, others / lengths, len(known))
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([seen, *sums[:, seen]], ["word_no", *axes])
-
-    totals = (
-        titles.select("words")
-        .mapInArrow(partial_sums, ", ".join(["word_no bigint", *(f"{x} double" for x in axes)]))
-        .groupBy("word_no")
-        .sum(*axes)
-        .toArrow()
+def _times_co_occurrence(words: DataFrame, vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """For each word, the sum of the other words' vectors in its titles, over title length.
+
+    The matrix is scaled on both sides, and vectors are kept with one scale already applied.
+    """
+    title_means = (
+        salted_join(words.select("uid", "word"), vectors.select("word", *axes), ["word"])
+        .groupBy("uid")
+        .agg(F.expr("collect_list(word) AS words"), *(F.expr(f"avg({x}) AS {x}") for x in axes))
+        .selectExpr("explode(words) AS word", *axes)
+    )
+    about = ("n_titles", "own_share")
+    own_part = vectors.selectExpr("word", *about, *(f"-own_share * {x} AS {x}" for x in axes))
+    return (
+        stacked(title_means, own_part)
+        .groupBy("word")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*about, *axes)))
+        .selectExpr("word", *about, *(f"{x} / (n_titles + {_PRIOR_TITLES}) AS {x}" for x in axes))
     )
-    shared.unpersist()
-    word_nos, *sums = (column.to_numpy() for column in totals.columns)
-    product = np.zeros_like(vectors)
-    product[word_nos] = np.column_stack(sums)
-    return product
-
-
-def _varimax(loadings: np.ndarray, steps: int = 60) -> np.ndarray:
-    """Rotate the axes so that each has a few large positive loadings and many near zero."""
-    rotated = loadings
-    for _ in range(steps):
-        squares = rotated * rotated
-        left, _, right = np.linalg.svd(loadings.T @ (rotated * (squares - squares.mean(axis=0))))
-        rotated = loadings @ (left @ right)
-    return rotated * np.where((rotated * rotated * rotated).sum(axis=0) < 0, -1, 1)
+
+
+def _unscaled(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
+    return vectors.selectExpr(*(f"{x} / {_SCALE} AS {x}" for x in axes))
+
+
+def _with_products(loadings: np.ndarray) -> np.ndarray:
+    """A one, the loadings and all products of two; their Gram matrix has the first four moments."""
+    products = (loadings[:, :, None] * loadings[:, None, :]).reshape(len(loadings), -1)
+    return np.column_stack([np.ones(len(loadings)), loadings, products])
+
+
+def _varimax(moments: np.ndarray, n_axes: int) -> np.ndarray:
+    """The rotation that gives each axis a few large positive loadings and many near zero.
+
+    The criterion is a polynomial of degree four in the loadings, so their moments determine it.
+    """
+    singles, pairs = slice(1, 1 + n_axes), slice(1 + n_axes, None)
+    n_words, second = max(moments[0, 0], 1), moments[singles, singles]
+
+    def squared(rotation: np.ndarray) -> np.ndarray:
+        return (rotation[:, None] * rotation).reshape(-1, n_axes)
+
+    rotation = np.eye(n_axes)
+    for _ in range(_VARIMAX_STEPS):
+        by_squares = (moments[pairs, pairs] @ squared(rotation)).reshape(n_axes, n_axes, n_axes)
+        mean_squares = np.diag(rotation.T @ second @ rotation) / n_words
+        gradient = (by_squares * rotation).sum(axis=1) - second @ rotation * mean_squares
+        left, _, right = np.linalg.svd(gradient)
+        rotation = left @ right
+    sums_of_cubes = (rotation * (moments[singles, pairs] @ squared(rotation))).sum(axis=0)
+    return rotation * np.where(sums_of_cubes < 0, -1, 1)

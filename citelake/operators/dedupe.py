@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from citelake.operators.cleaning import with_valid_uid
-from citelake.operators.joins import narrowed_to
+from citelake.operators.joins import broadcast_if_few, narrowed_to
+from citelake.runtime import checkpoint_and_count
 
 
 def top_per_group(
@@ -38,6 +39,16 @@ def drop_repeats(rows: DataFrame, row_id: str) -> DataFrame:
     return keep_first(rows, [row_id], [row_id])
 
 
+def drop_rare_repeats(rows: DataFrame, row_id: str) -> DataFrame:
+    """``drop_repeats`` for large rows: the repeated ids are found first, and only they shuffled."""
+    repeated, n_repeated = checkpoint_and_count(rows.groupBy(row_id).count().where("count > 1"))
+    if not n_repeated:
+        return rows
+    repeated = broadcast_if_few(repeated.select(row_id), n_repeated)
+    once_each = drop_repeats(rows.join(repeated, row_id, "left_semi"), row_id)
+    return rows.join(repeated, row_id, "left_anti").union(once_each)
+
+
 def fetch_rows(rows: DataFrame, row_id: str, chosen: DataFrame, n_chosen: int) -> DataFrame:
     """The row of each id in ``chosen``, once, with the other columns of ``chosen`` added.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citelake.runtime import is_small
+from citelake.runtime import is_small, scratch_table
 
 # This many rows of one or two short keys make a hash table of roughly 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -17,6 +19,8 @@ ROWS_PER_SLICE = 1_000
 MAX_SLICES = 4096
 # Every key outside the heaviest 10,000 holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+_MAX_LISTED_KEYS = 200_000
+_MAX_GAPS = 31
 
 
 def stacked(*frames: DataFrame) -> DataFrame:
@@ -41,19 +45,37 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], n_rows:
     return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
 
 
+def key_ranges(batch: DataFrame, key: str, n_rows: int) -> str:
+    """A condition that holds for the integer ``key`` of each of a batch's ``n_rows`` rows.
+
+    Unlike a join it reaches the scan, which then skips most of a table that is laid out by key. A
+    small batch is covered by a few ranges that leave out its widest gaps, a large one by one range.
+    """
+    if n_rows > _MAX_LISTED_KEYS:
+        ranges = [batch.agg(F.min(key), F.max(key)).first()]
+    else:
+        keys = sorted(set(batch.select(key).dropna().toArrow()[key].to_pylist()))
+        cuts = sorted(nlargest(_MAX_GAPS, range(1, len(keys)), lambda i: keys[i] - keys[i - 1]))
+        ranges = [(keys[a], keys[b - 1]) for a, b in pairwise([0, *cuts, len(keys)]) if keys]
+    between = (f"({key} >= {low}L AND {key} <= {high}L)" for low, high in ranges if low is not None)
+    return " OR ".join(between) or "false"
+
+
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` for an inner or left join where ``rows`` may have hot keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
     nothing above needs their partitioning. Here the heaviest keys are counted, their rows are dealt
-    into slices, and only their rows of ``other`` are repeated per slice.
+    into slices, and only their rows of ``other`` are repeated per slice. That takes two passes over
+    ``rows``, so ``costly`` ones are written to a table first.
     """
     keys = list(keys)
     if is_small(other) or is_small(rows):
         return rows.join(other, keys, how)
 
+    rows = scratch_table(rows, "join-input") if costly else rows
     hot_keys = _hot_keys(rows, keys)
     repeated = other.join(hot_keys, keys, "left").selectExpr(
         *other.columns, "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice"

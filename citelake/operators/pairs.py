@@ -7,6 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citelake.operators.joins import salted_join
+from citelake.runtime import scratch_table
+
 # A group with more members is cut into blocks of about this many.
 BLOCK_MEMBERS = 256
 
@@ -24,9 +27,10 @@ def co_occurrences(
     A large group is cut into tiles of two blocks each, which go to different tasks.
     """
     combined = [F.expr(f"{how}({name}) AS {name}") for name, how in measures.items()]
+    memberships = scratch_table(memberships, "memberships")
+    sizes = memberships.groupBy(group).agg(F.expr("count(*) AS n_members")).where("n_members > 1")
     tiles = (
-        memberships.selectExpr("*", f"count(*) OVER (PARTITION BY {group}) AS n_members")
-        .where("n_members > 1")
+        salted_join(memberships, sizes, [group])
         .selectExpr("*", f"ceil(n_members / {BLOCK_MEMBERS}) AS n_blocks")
         .selectExpr(
             "*",

@@ -79,6 +79,13 @@ def check_report(
     )
 
 
+def require_checks(rows: DataFrame, checks: Sequence[Check] = STAGING_CHECKS) -> None:
+    """Raise ``ValueError`` if the rows, taken as one batch, fail a check."""
+    for batch in judge_batches(rows.withColumn("_batch", F.lit(0)), "_batch", checks).collect():
+        if batch.failed_checks:
+            raise ValueError(f"failed checks: {', '.join(batch.failed_checks)}")
+
+
 def require_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``KeyViolation`` if a key is null or repeated."""
     any_null = " OR ".join(f"{key} IS NULL" for key in keys)

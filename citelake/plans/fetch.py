@@ -3,28 +3,62 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelake.layout import Layout
 from citelake.operators.joins import stacked
 from citelake.operators.numbering import number_rows
-from citelake.plans.requests import SEARCH_QUERY, SUMMARY_QUERY, id_chunks, with_search_window
+from citelake.plans.requests import (
+    SEARCH_PARAMETERS,
+    SUMMARY_PARAMETERS,
+    id_chunks,
+    request_columns,
+    runs_so_far,
+    with_search_window,
+)
 from citelake.schema import TABLES
-from citelake.sources.service import FetchPolicy, HttpTransport, Transport, send_requests
+from citelake.sources.recorded_calls import RecordedService
+from citelake.sources.service import FetchPolicy, HttpTransport, LiveService, Service
 from citelake.sources.tables import read_if_present, read_table, table_path
 
+# Where calls that are answered from recorded ones land, so that they never mix with those.
+REPLAYED_FOLDER = "replayed"
 
-def searches_due(feeds: DataFrame, day: date) -> DataFrame:
-    """The search request of every feed that is active on a run day."""
-    runs = feeds.selectExpr("*", f"DATE '{day}' AS ds")
-    due = runs.where("ds BETWEEN start_date AND coalesce(end_date, ds)")
-    return with_search_window(due).selectExpr("feed_id", "ds", f"{SEARCH_QUERY} AS query")
 
+class Fetched(NamedTuple):
+    """The search and the summary requests that were sent, each with its last reply."""
+
+    searches: DataFrame
+    summaries: DataFrame
+
+    def call_log(self) -> DataFrame:
+        """One row per request, without the bodies."""
+        return stacked(*self).selectExpr(
+            "kind",
+            "feed_id",
+            "ds",
+            "search_id",
+            "chunk_no",
+            "response_id",
+            "query",
+            "attempts",
+            "http_status",
+            "answered",
+            "bigint(length(body)) AS n_chars",
+        )
 
-def fetch_and_land(
-    requests: DataFrame, feeds: DataFrame, transport: Transport, policy: FetchPolicy, data_dir: str
-) -> DataFrame:
-    """Run the search ``requests`` and their summary requests, and return a log of all calls.
+
+def runs_on(feeds: DataFrame, days: list[date]) -> DataFrame:
+    """Every feed with each of these run days, as ``ds``, on which it is active."""
+    listed = ", ".join(f"'{day}'" for day in days)
+    runs = feeds.selectExpr("*", f"explode(CAST(array({listed}) AS array<date>)) AS ds")
+    return runs.where("ds BETWEEN start_date AND coalesce(end_date, ds)")
+
+
+def fetch_and_land(runs: DataFrame, feeds: DataFrame, service: Service, data_dir: str) -> Fetched:
+    """Send the search of each of the feeds' ``runs``, and then its summary requests.
 
     The answers are appended by run day to the two response tables of ``data_dir``, where the loads
     and streams read them. Requests get their ids before they are sent, so ids follow request order
@@ -40,32 +74,24 @@ def fetch_and_land(
         numbered = number_rows(rows, [], order, "place").selectExpr(
             *rows.columns, f"'{kind}' AS kind", f"{first_id} + place AS {row_id}"
         )
-        answers = send_requests(numbered, transport, policy)
-        landing = answers.select(*TABLES[table].names).repartitionByRange("ds", row_id)
-        landing.sortWithinPartitions("ds", row_id).write.parquet(
-            table_path(data_dir, table), mode="append", partitionBy="ds"
-        )
-        return answers
+        answers = service(kind, numbered)
+        calls = answers.where("attempts > 0").select(*TABLES[table].names).orderBy("ds", row_id)
+        calls.write.parquet(table_path(data_dir, table), mode="append", partitionBy="ds")
+        return answers.drop("parameters")
 
-    searches = send("search", requests, ["ds", "feed_id"])
-    chunks = id_chunks(searches.select(*TABLES["search_responses"].names), feeds)
-    summary_requests = chunks.selectExpr(
-        "feed_id", "ds", "search_id", "chunk_no", f"{SUMMARY_QUERY} AS query"
-    )
-    summaries = send("summary", summary_requests, ["search_id", "chunk_no"])
-    return stacked(searches, summaries).selectExpr(
-        "kind",
-        "feed_id",
-        "ds",
-        "search_id",
-        "chunk_no",
-        "response_id",
-        "query",
-        "attempts",
-        "http_status",
-        "answered",
-        "bigint(length(body)) AS n_chars",
+    planned = with_search_window(runs).selectExpr("feed_id", "ds", *request_columns(SEARCH_PARAMETERS))
+    searches = send("search", planned, ["ds", "feed_id"])
+    listings = searches.selectExpr(*TABLES["search_responses"].names, "call_id AS search_call_id")
+    chunks = id_chunks(listings, feeds, "search_call_id").selectExpr(
+        "feed_id", "ds", "search_id", "search_call_id", "chunk_no", *request_columns(SUMMARY_PARAMETERS)
     )
+    return Fetched(searches, send("summary", chunks, ["search_id", "chunk_no"]))
+
+
+def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
+    """The service as the response tables of a data folder recorded it."""
+    tables = ("search_responses", "summary_responses")
+    return RecordedService(*(read_table(spark, data_dir, table) for table in tables))
 
 
 def fetch_day(
@@ -79,6 +105,16 @@ def fetch_day(
 ) -> DataFrame:
     """Fetch one run day of all active feeds over HTTP, land the bodies, and return the call log."""
     feeds = read_table(spark, data_dir, "feeds")
-    transport = HttpTransport(search_url, summary_url)
     policy = FetchPolicy(connections, requests_per_second)
-    return fetch_and_land(searches_due(feeds, day), feeds, transport, policy, data_dir)
+    service = LiveService(HttpTransport(search_url, summary_url), policy)
+    return fetch_and_land(runs_on(feeds, [day]), feeds, service, data_dir).call_log()
+
+
+def fetch_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fetch every planned run from the recorded calls, retries included; return the call log.
+
+    What lands is one body per request, in request order, without failed tries and second calls.
+    """
+    feeds, service = read_table(spark, data_dir, "feeds"), recorded_service(spark, data_dir)
+    landing = Layout.at(spark, out_dir).folder(REPLAYED_FOLDER)
+    return fetch_and_land(runs_so_far(feeds, service.searches), feeds, service, landing).call_log()

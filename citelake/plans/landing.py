@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from citelake.functions.records import IS_DATED
 from citelake.functions.sql import computed_once, literals
 from citelake.layout import Layout
-from citelake.operators.cleaning import clean_and_drop_undated
-from citelake.operators.dedupe import drop_repeats, keep_last
+from citelake.operators.cleaning import clean
+from citelake.operators.dedupe import drop_rare_repeats, drop_repeats, keep_last
 from citelake.operators.joins import salted_join
 from citelake.runtime import checkpoint, run_together
 from citelake.schema import RECORD_FIELDS, wire_name
@@ -21,32 +23,58 @@ from citelake.sources.day_folders import write_and_read_days, write_days
 from citelake.sources.raw_archive import read_archive, write_archive
 from citelake.sources.tables import of_days, read_days, read_for_parsing, read_table, spread
 
+log = logging.getLogger(__name__)
 
-def daily_batches(responses: DataFrame) -> DataFrame:
+
+def sift(responses: DataFrame) -> DataFrame:
+    """Parse every body once, for both ``batches_of`` and ``unreadable_of``.
+
+    A row is either ``readable`` and a record of its day's batch, or holds a whole unreadable
+    response. The bodies are parsed where they lie, and the rows are shuffled once.
+    """
+    opened = responses.selectExpr(
+        "ds", "response_id", "struct(*) AS whole", computed_once(summaries.parsed_copies(), "copies")
+    ).selectExpr(
+        "*",
+        "IF(copies IS NULL, response_id, NULL) AS unreadable_id",
+        "IF(copies IS NULL, whole, NULL) AS unreadable",
+    )
+    kept = ["ds", "response_id", "unreadable_id", "unreadable"]
+    rows = summaries.copy_rows(opened, "coalesce(copies, array(NULL))", kept)
+    last = keep_last(rows, ["ds", "uid", "unreadable_id"], ["response_id", "entry_no"])
+    return (
+        clean(last.withColumn("readable", F.expr("unreadable_id IS NULL")))
+        .where(f"NOT readable OR {IS_DATED}")
+        .drop("entry_no", "entry_name", "unreadable_id")
+    )
+
+
+def batches_of(sifted: DataFrame) -> DataFrame:
     """Each run day's batch: the last copy per uid text, cleaned, if it is dated.
 
-    "Last" means in the latest response, and last within its body. The bodies are parsed where they
-    lie, and the records are shuffled once.
+    "Last" means in the latest response, whose ``response_id`` is kept, and last within its body.
     """
-    copies = summaries.read_copies(responses.select("ds", "response_id", "body"))
-    last = keep_last(copies, ["ds", "uid"], ["response_id", "entry_no"])
-    return clean_and_drop_undated(last.drop("response_id", "entry_no", "entry_name"))
+    return sifted.where("readable").drop("readable", "unreadable")
+
 
+def unreadable_of(sifted: DataFrame) -> DataFrame:
+    """Each unreadable response once and unchanged, with the ``reason``."""
+    responses = sifted.where("NOT readable").select("unreadable.*")
+    return responses.selectExpr("*", f"{summaries.UNREADABLE_REASON} AS reason")
 
-def set_unreadable_aside(responses: DataFrame, layout: Layout, days: Sequence[date]) -> list[date]:
+
+def set_unreadable_aside(sifted: DataFrame, layout: Layout, days: Sequence[date]) -> list[date]:
     """Replace these days' unreadable bodies in the quarantine; return the days that have any."""
-    unreadable = drop_repeats(summaries.unreadable_responses(responses), "response_id")
-    return write_days(unreadable, layout.quarantine("responses"), days)
+    return write_days(unreadable_of(sifted), layout.quarantine("responses"), days)
 
 
-def flatten(responses: DataFrame, counts: Observation | str = "response_bodies") -> DataFrame:
+def flatten(responses: DataFrame, counts: Observation) -> DataFrame:
     """Every copy as a raw record, with the response and the place in the body that it came from.
 
-    The same pass counts ``n_responses`` and ``n_unreadable``. They are delivered to ``counts`` once
-    the result is computed: to an ``Observation``, or to query listeners under a name.
+    The same pass counts ``n_responses`` and ``n_unreadable``, which ``counts`` gives afterwards.
     """
     opened = (
-        drop_repeats(responses.select("response_id", "ds", "body"), "response_id")
+        spread(drop_rare_repeats(responses.select("response_id", "ds", "body"), "response_id"))
         .selectExpr("response_id", "ds", f"{summaries.parsed_copies()} AS copies")
         .observe(
             counts,
@@ -125,11 +153,13 @@ def archive_raw_responses(
     )
 
 
-def flatten_responses(
-    spark: SparkSession, data_dir: str, counts: Observation | str = "response_bodies"
-) -> DataFrame:
-    """Flatten all bodies into raw records in their order, counting the unreadable bodies."""
-    return flatten(read_table(spark, data_dir, "summary_responses"), counts)
+def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten all bodies into raw records in their order, and log how many are unreadable."""
+    counts = Observation()
+    copies = checkpoint(flatten(read_table(spark, data_dir, "summary_responses"), counts))
+    level = logging.WARNING if counts.get["n_unreadable"] else logging.INFO
+    log.log(level, "%(n_unreadable)d of %(n_responses)d responses are unreadable", counts.get)
+    return copies
 
 
 def quarantine_bad_responses(
@@ -168,9 +198,10 @@ def transform_to_csv(
     """Write each run day's batch as CSV, and return the files read back and typed."""
     layout = Layout.at(spark, out_dir)
     responses, days = read_days(spark, data_dir, "summary_responses", first, last)
+    sifted = checkpoint(sift(spread(responses)))
     run_together(
         spark,
-        lambda: write_daily_csv(daily_batches(spread(responses)), layout.csv, days),
-        lambda: set_unreadable_aside(responses, layout, days),
+        lambda: write_daily_csv(batches_of(sifted), layout.csv, days),
+        lambda: set_unreadable_aside(sifted, layout, days),
     )
     return of_days(read_daily_csv(spark, layout.csv), days)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citelake.layout import Layout
-from citelake.plans.landing import daily_batches, set_unreadable_aside
+from citelake.plans.landing import batches_of, set_unreadable_aside, sift
 from citelake.plans.store import (
     DayOutcome,
     OnFailure,
@@ -20,18 +21,48 @@ from citelake.plans.store import (
     saved_outcomes,
     warn_of_failure,
 )
-from citelake.runtime import run_together
+from citelake.runtime import counting, run_together
 from citelake.sources.daily_csv import write_daily_csv
-from citelake.sources.day_folders import days_of_files, grouped_by_day
+from citelake.sources.day_folders import grouped_by_day
 from citelake.sources.keyed_table import KeyedTable
-from citelake.sources.raw_archive import read_archive, write_archive
+from citelake.sources.raw_archive import write_archive
+from citelake.sources.snapshots import Part
 from citelake.sources.tables import of_days, read_if_present, read_table, run_days, spread
 
 
-class UnreadableBodies(ValueError):
+class LoadRefused(ValueError):
+    """A load stopped before it changed the store."""
+
+
+class UnreadableBodies(LoadRefused):
     """A strict load met response bodies that cannot be read."""
 
 
+class EarlierDayOpen(LoadRefused):
+    """A load that must wait for earlier days found one that is not merged."""
+
+
+def response_counts(responses: DataFrame) -> dict[date, int]:
+    """How many different responses have landed for each run day."""
+    return dict(responses.groupBy("ds").agg(F.count_distinct("response_id")).collect())
+
+
+def stage(responses: DataFrame, layout: Layout, days: Sequence[date]) -> DataFrame:
+    """Empty the staging table and refill it with these days' batches; return the sifted rows.
+
+    One job writes the batches, a folder per day, and beside them the unreadable responses.
+    """
+    staging = layout.table("staging")
+    previous = staging.current()
+    sifted = grouped_by_day(sift(spread(of_days(responses, days))), days)
+    counted, n_records = counting(sifted, "readable")
+    written = staging.write(counted, "readable", "ds")
+    parts = [Part(f"{written.folder}/readable=true", n_records())] if n_records() else []
+    staged = staging.read_parts([written], sifted.schema)
+    staging.publish(previous, batches_of(staged).schema, parts)
+    return staged
+
+
 @dataclass(frozen=True)
 class Loader:
     """Takes summary responses through staging and the quality gate into a store.
@@ -49,18 +80,14 @@ class Loader:
 
     def load_day(self, responses: DataFrame, day: date) -> DayOutcome:
         """Archive, transform, stage, check and merge one day. Doing it again changes no row."""
-        spark, days = self.layout.spark, [day]
-        staged, _ = run_together(
-            spark,
-            lambda: self.stage(responses, days),
-            lambda: write_archive(of_days(responses, days), self.layout.raw, days),
+        days = [day]
+        sifted, counts, _ = self._stage(
+            responses, days, lambda: write_archive(of_days(responses, days), self.layout.raw, days)
         )
-        outcomes, _ = run_together(
-            spark,
-            lambda: judge_days(self.store, staged, days),
-            lambda: write_daily_csv(staged, self.layout.csv, days),
+        outcomes = self._judge(
+            sifted, days, counts, lambda: write_daily_csv(batches_of(sifted), self.layout.csv, days)
         )
-        merge_accepted(self.store, staged, outcomes, self.on_failure, self.reject_older)
+        merge_accepted(self.store, batches_of(sifted), outcomes, self.on_failure, self.reject_older)
         return outcomes[0]
 
     def load_days(self, responses: DataFrame, days: Sequence[date]) -> list[DayOutcome]:
@@ -69,45 +96,67 @@ class Loader:
         The store ends as if they had been loaded one by one: the first day that fails its checks
         and all later ones are left out.
         """
-        return self._merge(self.stage(responses, days), days, self.reject_older)
+        sifted, counts = self._stage(responses, days)
+        outcomes = self._judge(sifted, days, counts)
+        merge_accepted(self.store, batches_of(sifted), outcomes, self.on_failure, self.reject_older)
+        return outcomes
 
     def catch_up(self, responses: DataFrame, stop_at: date | None = None) -> list[DayOutcome]:
-        """Load every landed day that the store has not merged yet, failed ones included.
+        """Load every landed day that is not merged yet, or that has grown since it was.
 
         Progress is read from the published store and nowhere else, so after a crash at any point
-        the same call carries on with no day lost or merged twice. A day that lands after later ones
-        were merged does not overwrite them. With ``stop_at``, the load ends once that day is
-        staged, before it is published.
+        the same call carries on with no day lost or merged twice. A day that is loaded after later
+        ones does not overwrite them. With ``stop_at``, the load ends once that day is staged, before
+        it is published.
         """
-        merged = {day.ds for day in saved_outcomes(self.store) if day.status == "merged"}
-        due = [day for day in run_days(responses, last=stop_at) if day not in merged]
+        tried, landed = saved_outcomes(self.store), response_counts(responses)
+        done = {day.ds for day in tried if day.status == "merged"} - set(self.grown_days(landed))
+        due = sorted(day for day in landed.keys() - done if day <= (stop_at or date.max))
         if not due:
             return []
-        staged = self.stage(responses, due)
-        is_late = due[0] < max(merged, default=date.min)
-        return self._merge(staged, [d for d in due if d != stop_at], self.reject_older or is_late)
-
-    def stage(self, responses: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Empty the staging table and refill it with these days' batches, a folder per day."""
-        landed = of_days(responses, days)
-        batches = grouped_by_day(daily_batches(spread(landed)), days)
-        staged, damaged_days, _ = run_together(
+        sifted, counts = self._stage(responses, due)
+        outcomes = self._judge(sifted, [day for day in due if day != stop_at], counts)
+        guarded = self.reject_older or any(day.ds > due[0] for day in tried)
+        merge_accepted(self.store, batches_of(sifted), outcomes, self.on_failure, guarded)
+        return outcomes
+
+    def grown_days(self, landed: dict[date, int]) -> list[date]:
+        """The merged days for which more responses have landed than the ledger knows of."""
+        merged = (day for day in saved_outcomes(self.store) if day.status == "merged")
+        return [day.ds for day in merged if landed.get(day.ds, 0) > (day.n_responses or 0)]
+
+    def require_earlier_days(self, day: date) -> None:
+        """Raise ``EarlierDayOpen`` if the ledger has a failed or blocked day before ``day``."""
+        for earlier in saved_outcomes(self.store):
+            if earlier.ds < day and earlier.status != "merged":
+                raise EarlierDayOpen(f"{day} waits for {earlier.ds}, which is {earlier.status}")
+
+    def _stage(self, responses: DataFrame, days: Sequence[date], *beside: Callable) -> list:
+        """The sifted rows and each day's number of responses; other steps may run meanwhile."""
+        return run_together(
             self.layout.spark,
-            lambda: self.layout.table("staging").replace(batches, "ds"),
-            lambda: set_unreadable_aside(landed, self.layout, days),
             self.store.compact,
+            lambda: stage(responses, self.layout, days),
+            lambda: response_counts(of_days(responses, days)),
+            *beside,
+        )[1:]
+
+    def _judge(
+        self, sifted: DataFrame, days: Sequence[date], counts: dict[date, int], *beside: Callable
+    ) -> list[DayOutcome]:
+        sifted = of_days(sifted, days)
+        outcomes, damaged_days, *_ = run_together(
+            self.layout.spark,
+            lambda: judge_days(self.store, batches_of(sifted), days),
+            lambda: set_unreadable_aside(sifted, self.layout, days),
+            *beside,
         )
         if self.strict and damaged_days:
             raise UnreadableBodies(
                 f"unreadable bodies on {', '.join(map(str, damaged_days))}; "
                 f"see {self.layout.quarantine('responses')}"
             )
-        return staged
-
-    def _merge(self, staged: DataFrame, days: Sequence[date], guarded: bool) -> list[DayOutcome]:
-        outcomes = judge_days(self.store, of_days(staged, days), days)
-        merge_accepted(self.store, staged, outcomes, self.on_failure, guarded)
-        return outcomes
+        return [replace(day, n_responses=counts.get(day.ds, 0)) for day in outcomes]
 
 
 def daily_load(
@@ -118,11 +167,14 @@ def daily_load(
     strict: bool = False,
     reject_older: bool = False,
     on_failure: OnFailure = warn_of_failure,
+    in_order: bool = False,
 ) -> DataFrame:
     """Load one run day, by default the latest, behind the quality gate; return the whole store."""
     loader = Loader(*_open(spark, data_dir, out_dir), on_failure, strict, reject_older)
     responses = read_table(spark, data_dir, "summary_responses")
     if day := day or max(run_days(responses), default=None):
+        if in_order:
+            loader.require_earlier_days(day)
         loader.load_day(responses, day)
     return loader.store.read()
 
@@ -151,7 +203,7 @@ def catch_up_load(
     strict: bool = False,
     on_failure: OnFailure = warn_of_failure,
 ) -> DataFrame:
-    """Load every run day that the store has not merged yet; write and return the run ledger."""
+    """Load every run day that is unmerged or has new responses; write and return the run ledger."""
     loader = Loader(*_open(spark, data_dir, out_dir), on_failure, strict)
     loader.catch_up(read_table(spark, data_dir, "summary_responses"))
     return loader.layout.table("ledger").replace(ledger_table(loader.store))
@@ -171,26 +223,6 @@ def resume_after_stop(
     )
 
 
-def load_from_archive(
-    spark: SparkSession,
-    data_dir: str,
-    archive_dir: str,
-    out_dir: str | None = None,
-    first: date | None = None,
-    last: date | None = None,
-    on_failure: OnFailure = warn_of_failure,
-) -> DataFrame:
-    """Load run days from a raw archive, with no call to the service; return the whole store."""
-    loader = Loader(*_open(spark, data_dir, out_dir), on_failure)
-    days = days_of_files(spark, archive_dir, first, last)
-    # The archive keeps no ids, so each body gets one from its day and its position in the day.
-    responses = read_archive(spark, archive_dir, days).selectExpr(
-        "shiftleft(bigint(unix_date(ds)), 40) + item_no AS response_id", "ds", "body"
-    )
-    loader.load_days(responses, days)
-    return loader.store.read()
-
-
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Layout, KeyedTable]:
     layout = Layout.at(spark, out_dir)
     return layout, open_store(layout, read_if_present(spark, data_dir, "citations"))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.functions.dates import slashed_day
-from citelake.functions.records import RELATIONS, link_targets
+from citelake.functions.records import ALL_LINK_TARGETS
 from citelake.layout import CSV_FOLDER, RAW_FOLDER, Layout
 from citelake.operators.cleaning import with_valid_uid
 from citelake.operators.joins import salted_join
 from citelake.operators.numbering import number_rows
+from citelake.plans.store import read_citations
 from citelake.sources.searches import (
     IDS_PER_REQUEST,
     MAX_LISTED_IDS,
@@ -25,12 +27,25 @@ from citelake.sources.tables import read_for_parsing, read_table
 
 log = logging.getLogger(__name__)
 
-# Every request ends like this.
-_RESULT_FORMAT = f"&retmax={MAX_LISTED_IDS}&retmode=json"
+# The parameters of the two kinds of request, in order, as expressions over a planned row.
+_RESULT_FORMAT = {"retmax": f"'{MAX_LISTED_IDS}'", "retmode": "'json'"}
+SEARCH_PARAMETERS = {n: n for n in ("db", "term", "mindate", "maxdate", "datetype")} | _RESULT_FORMAT
+SUMMARY_PARAMETERS = {"db": "db", "id": "ids"} | _RESULT_FORMAT
 
-SEARCH_QUERY = f"""concat('db=', db, '&term=', term, '&mindate=', mindate, '&maxdate=', maxdate,
-    '&datetype=', datetype, '{_RESULT_FORMAT}')"""
-SUMMARY_QUERY = f"concat('db=', db, '&id=', ids, '{_RESULT_FORMAT}')"
+
+def query_text(parameters: Mapping[str, str]) -> str:
+    """A request as one readable text. Nothing in it is escaped, so it is not what is sent."""
+    pairs = (f"'{name}=', {value}" for name, value in parameters.items())
+    return f"""concat({", '&', ".join(pairs)})"""
+
+
+def request_columns(parameters: Mapping[str, str]) -> list[str]:
+    """A request's ``query`` text for logs, and its ``parameters`` one by one for the transport."""
+    named = ", ".join(f"{value} AS {name}" for name, value in parameters.items())
+    return [f"{query_text(parameters)} AS query", f"struct({named}) AS parameters"]
+
+
+SEARCH_QUERY, SUMMARY_QUERY = map(query_text, (SEARCH_PARAMETERS, SUMMARY_PARAMETERS))
 
 
 def active_spans(feeds: DataFrame, searches: DataFrame) -> DataFrame:
@@ -55,12 +70,17 @@ def with_search_window(runs: DataFrame) -> DataFrame:
     )
 
 
-def search_requests(feeds: DataFrame, searches: DataFrame) -> DataFrame:
-    """One search request per feed and run day so far, with the names for that day's files."""
+def runs_so_far(feeds: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every feed with each of its run days, as ``ds``, up to the latest searched day."""
     runs = active_spans(feeds, searches).selectExpr(
         "*", "explode(sequence(unix_date(start_date), unix_date(last_run_day))) AS day_no"
     )
-    return with_search_window(runs.selectExpr("*", "date_from_unix_date(day_no) AS ds")).selectExpr(
+    return runs.selectExpr("*", "date_from_unix_date(day_no) AS ds")
+
+
+def search_requests(feeds: DataFrame, searches: DataFrame) -> DataFrame:
+    """One search request per feed and run day so far, with the names for that day's files."""
+    return with_search_window(runs_so_far(feeds, searches)).selectExpr(
         "feed_id",
         "ds",
         "mindate",
@@ -71,7 +91,7 @@ def search_requests(feeds: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def id_chunks(searches: DataFrame, feeds: DataFrame) -> DataFrame:
+def id_chunks(searches: DataFrame, feeds: DataFrame, *kept: str) -> DataFrame:
     """Each usable search's ids in consecutive hundreds, with the ``db`` of its feed.
 
     A list is cut within its own row, so the order needs no sort.
@@ -86,11 +106,12 @@ def id_chunks(searches: DataFrame, feeds: DataFrame) -> DataFrame:
             "search_id",
             "chunk_no",
             "ds",
+            *kept,
             "size(chunk) AS n_ids",
             "array_join(chunk, ',') AS ids",
         )
     )
-    return salted_join(cut, feeds.selectExpr("feed_id", "db"), ["feed_id"], "left")
+    return salted_join(cut, feeds.selectExpr("feed_id", "db"), ["feed_id"], "left", costly=True)
 
 
 def search_outcomes(searches: DataFrame) -> DataFrame:
@@ -118,7 +139,7 @@ def refetch_requests(searches: DataFrame, responses: DataFrame) -> DataFrame:
     copies = read_copies(responses.select("ds", "body"), ["uid", "error"]).where("error IS NULL")
     delivered = with_valid_uid(copies).groupBy("uid").agg(F.expr("max(ds) AS delivered_on"))
     owed = (
-        salted_join(listed, delivered, ["uid"], "left")
+        salted_join(listed, delivered, ["uid"], "left", costly=True)
         .where("delivered_on IS NULL OR delivered_on < listed_on")
         .selectExpr("feed_id", "uid")
     )
@@ -127,8 +148,7 @@ def refetch_requests(searches: DataFrame, responses: DataFrame) -> DataFrame:
 
 def link_requests(citations: DataFrame) -> DataFrame:
     """In ascending hundreds, the uids that stored records link to but that the store lacks."""
-    targets = f"concat({', '.join(map(link_targets, RELATIONS))})"
-    linked = citations.selectExpr(f"explode({targets}) AS uid").distinct()
+    linked = citations.selectExpr(f"explode({ALL_LINK_TARGETS}) AS uid").distinct()
     return in_hundreds(linked.join(citations, "uid", "left_anti"), [])
 
 
@@ -178,4 +198,4 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_link_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan requests of 100 ids for the linked records that no feed has brought into the store."""
-    return link_requests(read_table(spark, data_dir, "citations"))
+    return link_requests(read_citations(spark, data_dir))

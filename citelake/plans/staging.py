@@ -13,7 +13,14 @@ from citelake.layout import Layout
 from citelake.operators.cleaning import clean, conform
 from citelake.operators.quality import check_report
 from citelake.operators.upsert import merge_ledger
-from citelake.plans.store import OnFailure, judge_days, merge_accepted, open_store, warn_of_failure
+from citelake.plans.store import (
+    OnFailure,
+    judge_days,
+    merge_accepted,
+    open_store,
+    read_citations,
+    warn_of_failure,
+)
 from citelake.runtime import run_together
 from citelake.schema import FLAT_TYPES, RECORD_TYPES, struct_of
 from citelake.sources.daily_csv import IS_WELL_FORMED, read_csv_text, well_formed_records
@@ -156,12 +163,12 @@ def append_to_temp(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def relational_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the store as flat rows with its lists as JSON text, and return them as read back."""
-    flat = lists_to_json(read_table(spark, data_dir, "citations"))
+    flat = lists_to_json(read_citations(spark, data_dir))
     return Layout.at(spark, out_dir).table("flat-store").replace(conform(flat, FLAT_TABLE))
 
 
 def export_to_database(spark: SparkSession, data_dir: str, url: str, table: str) -> DataFrame:
     """Empty and refill a JDBC table with the store's flat rows, and return them."""
-    flat = lists_to_json(read_table(spark, data_dir, "citations"))
+    flat = lists_to_json(read_citations(spark, data_dir))
     write_jdbc(flat, url, table)
     return flat

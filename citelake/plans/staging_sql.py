@@ -1,10 +1,6 @@
 """What staging must hold, and what checking, merging and exporting must give, in DuckDB SQL."""
 
-from citelake.schema import LIST_TYPES
-from citelake.terms_sql import CSV_ROWS, FIELDS, MERGE
-
-_STAGED = f"""batches AS (SELECT * FROM staged_citations),
-    days AS (SELECT DISTINCT ds FROM batches), {MERGE}"""
+from citelake.terms_sql import CSV_ROWS, FIELDS, LISTS_AS_JSON, STAGED_MERGE
 
 STAGED_CSV_ROWS = f"WITH {CSV_ROWS} SELECT ds, {FIELDS} FROM csv_rows"
 
@@ -22,15 +18,12 @@ SELECT *, 0::BIGINT AS expected, observed = 0 AS passed,
 FROM measured
 """
 
-MERGED_STORE = f"WITH {_STAGED} SELECT * FROM store"
+MERGED_STORE = f"WITH {STAGED_MERGE} SELECT * FROM store"
 
-MERGE_LEDGER = f"WITH {_STAGED} SELECT * FROM ledger"
+MERGE_LEDGER = f"WITH {STAGED_MERGE} SELECT * FROM ledger"
 
 SIDE_TABLE_ROWS = f"""
 SELECT * RENAME (pages AS page) FROM citations UNION ALL SELECT {FIELDS} FROM staged_citations
 """
 
-FLAT_STORE = f"""
-SELECT * REPLACE ({", ".join(f"to_json({name})::VARCHAR AS {name}" for name in LIST_TYPES)})
-FROM citations
-"""
+FLAT_STORE = f"SELECT * REPLACE ({LISTS_AS_JSON}) FROM citations"

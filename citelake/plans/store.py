@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from citelake.layout import Layout
+from citelake.operators.cleaning import conform
 from citelake.operators.dedupe import keep_last
 from citelake.operators.upsert import merge_ledger, without_stale
+from citelake.runtime import run_together
 from citelake.schema import DATE, RECORD_TYPES, struct_of
 from citelake.sources.keyed_table import KeyedTable
-from citelake.sources.tables import small_table
+from citelake.sources.tables import of_days, read_table, run_days, small_table
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +29,16 @@ OnFailure = Callable[[date, list[str]], None]
 
 _LEDGER_COLUMNS = (
     "ds date, status string, batch_rows bigint, rows_before bigint, inserted bigint, "
-    "updated bigint, rows_after bigint, failed_checks array<string>"
+    "updated bigint, rows_after bigint, failed_checks array<string>, n_responses bigint"
 )
 
 
 @dataclass(frozen=True)
 class DayOutcome:
-    """What becomes of one run day's batch: it is ``merged``, ``failed`` or ``blocked``."""
+    """What becomes of one run day's batch: it is ``merged``, ``failed`` or ``blocked``.
+
+    ``n_responses`` is how many responses the batch was made from, if it came from any.
+    """
 
     ds: date
     status: str
@@ -42,6 +48,7 @@ class DayOutcome:
     updated: int
     rows_after: int
     failed_checks: list[str]
+    n_responses: int | None = None
 
 
 def warn_of_failure(day: date, failed_checks: list[str]) -> None:
@@ -49,18 +56,35 @@ def warn_of_failure(day: date, failed_checks: list[str]) -> None:
     log.warning("the batch of %s failed its checks: %s", day, ", ".join(failed_checks))
 
 
-def open_store(layout: Layout, citations: DataFrame | None = None) -> KeyedTable:
-    """The store, which holds ``citations`` until its first version is published."""
-    seed = None if citations is None else citations.selectExpr("*", "date(NULL) AS loaded_ds")
+def open_store(layout: Layout, citations: DataFrame | None = None, **origin: str) -> KeyedTable:
+    """The store, which holds ``citations`` until its first version is published.
+
+    ``origin`` gives a new store more columns, by name and type, that tell where a row came from.
+    """
+    untouched = (f"{kind}(NULL) AS {name}" for name, kind in {"loaded_ds": "date", **origin}.items())
+    seed = None if citations is None else citations.selectExpr("*", *untouched)
     return KeyedTable(layout.table("store"), ["uid"], seed)
 
 
+def read_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current records: the store that is published in this folder, or else its ``citations``."""
+    store = open_store(Layout.at(spark, data_dir))
+    if store.snapshots.current():
+        return store.read().select(*RECORD_TYPES)
+    return read_table(spark, data_dir, "citations")
+
+
 def judge_days(store: KeyedTable, staged: DataFrame, days: Sequence[date] = ()) -> list[DayOutcome]:
     """Check the staged batches, and work out in day order what merging them would do.
 
     ``days`` adds run days that may have no staged rows.
     """
-    ledger = merge_ledger(staged, store.read(), days).collect()
+    return judge_against(store.read(), staged, days)
+
+
+def judge_against(stored: DataFrame, staged: DataFrame, days: Sequence[date]) -> list[DayOutcome]:
+    """``judge_days`` for any table of ``stored`` uids."""
+    ledger = merge_ledger(staged, stored, days).collect()
     return sorted((DayOutcome(**day.asDict()) for day in ledger), key=lambda outcome: outcome.ds)
 
 
@@ -77,24 +101,58 @@ def merge_accepted(
     outcomes are saved in the same step, so progress and content cannot disagree. A replay of an old
     day overwrites rows from later days, unless ``reject_older`` is set.
     """
-    merged = [outcome for outcome in outcomes if outcome.status == "merged"]
-    rows = staged.where(f"ds <= DATE '{merged[-1].ds}'" if merged else "false")
-    if len(merged) > 1:
-        rows = keep_last(rows, ["uid"], ["ds"])
-    rows = rows.withColumnRenamed("ds", "loaded_ds")
+    rows = conform(_newest_accepted(staged, outcomes), store.columns(), {"ds": "loaded_ds"})
     if reject_older:
-        at_most = sum(outcome.batch_rows for outcome in merged)
+        at_most = sum(outcome.batch_rows for outcome in outcomes)
         rows = without_stale(rows, store.read(), ["uid"], "old.loaded_ds > new.loaded_ds", at_most)
-    progress = {str(outcome.ds): asdict(outcome) | {"ds": str(outcome.ds)} for outcome in outcomes}
-    store.upsert(rows, check_keys=False, notes=progress)
+    store.upsert(rows, check_keys=False, notes=as_notes(outcomes))
+    announce(outcomes, on_failure)
+
 
-    for day in merged:
-        log.info("%s: the store went from %d to %d rows", day.ds, day.rows_before, day.rows_after)
+def replace_with_accepted(
+    store: KeyedTable, empty: DataFrame, staged: DataFrame, days: Sequence[date], on_failure: OnFailure
+) -> None:
+    """Check and merge the staged batches as if the store were ``empty``, and publish just that."""
+    outcomes = judge_against(empty, staged, days)
+    rows = conform(_newest_accepted(staged, outcomes), empty.schema, {"ds": "loaded_ds"})
+    store.replace(rows, outcomes[-1].rows_after if outcomes else 0, as_notes(outcomes))
+    announce(outcomes, on_failure)
+
+
+def merge_one_by_one(
+    store: KeyedTable, staged: DataFrame, on_failure: OnFailure = warn_of_failure
+) -> Iterator[DayOutcome]:
+    """Publish a version of the store and its ledger per batch that is due, and yield after each."""
+    done = set(merged_days(store.notes()))
+    due = of_days(staged, [day for day in run_days(staged) if day not in done]) if done else staged
+    outcomes, _ = run_together(store.spark, lambda: judge_days(store, due), store.compact)
+    for number, outcome in enumerate(outcomes):
+        if outcome.status != "merged":
+            merge_accepted(store, due, outcomes[number:], on_failure)
+            return
+        merge_accepted(store, due, [outcome])
+        yield outcome
+
+
+def announce(outcomes: Sequence[DayOutcome], on_failure: OnFailure) -> None:
+    """Log the merged days, and signal the failed one."""
     for day in outcomes:
-        if day.status == "failed":
+        if day.status == "merged":
+            log.info("%s: the table went from %d to %d rows", day.ds, day.rows_before, day.rows_after)
+        elif day.status == "failed":
             on_failure(day.ds, day.failed_checks)
 
 
+def as_notes(outcomes: Sequence[DayOutcome]) -> dict[str, Any]:
+    """The outcomes as they are saved with a version of a table."""
+    return {str(outcome.ds): asdict(outcome) | {"ds": str(outcome.ds)} for outcome in outcomes}
+
+
+def merged_days(notes: Mapping[str, Any]) -> list[date]:
+    """The days that the notes of a store's version give as merged, in order."""
+    return sorted(date.fromisoformat(ds) for ds, day in notes.items() if day["status"] == "merged")
+
+
 def saved_outcomes(store: KeyedTable) -> list[DayOutcome]:
     """The latest outcome of every day that a load has tried, from the published store alone."""
     progress = sorted(store.notes().items())
@@ -122,10 +180,7 @@ def store_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     versions = [
         {
             "version": version.number,
-            "last_merged_ds": max(
-                (day for day, saved in version.notes.items() if saved["status"] == "merged"),
-                default=None,
-            ),
+            "last_merged_ds": max(merged_days(version.notes), default=None),
             "base_rows": version.parts[0].n_rows,
             "upserted_rows": version.n_rows - version.parts[0].n_rows,
         }
@@ -135,15 +190,35 @@ def store_versions(spark: SparkSession, out_dir: str) -> DataFrame:
     return small_table(spark, versions, columns)
 
 
-def roll_back_store(spark: SparkSession, out_dir: str, version: int) -> DataFrame:
+def restore_store_version(spark: SparkSession, out_dir: str, version: int) -> DataFrame:
     """Undo loads by making an earlier version of the store and its ledger current again."""
     open_store(Layout.at(spark, out_dir)).snapshots.restore(version)
     return store_versions(spark, out_dir)
 
 
+def undo_days(spark: SparkSession, out_dir: str, bad_day: date) -> DataFrame:
+    """Restore the latest store and ledger from before a bad day; return that ledger.
+
+    The bad day and all later ones are due again. Doing this twice changes nothing.
+    """
+    store = open_store(Layout.at(spark, out_dir))
+    for age, version in enumerate(store.snapshots.history()):
+        if max(merged_days(version.notes), default=date.min) < bad_day:
+            if age:
+                store.snapshots.restore(version.number)
+            return ledger_table(store)
+    raise FileNotFoundError(f"no version of {store.snapshots.root} is from before {bad_day}")
+
+
 def compact_store(spark: SparkSession, out_dir: str, kept_versions: int = 7) -> DataFrame:
     """Rewrite the store as one Parquet folder, and list the folders that may now be removed."""
     store = open_store(Layout.at(spark, out_dir))
     store.compact(fold_share=0)
     expired = store.snapshots.expired_folders(kept_versions)
     return small_table(spark, [{"expired": folder} for folder in expired], "expired string")
+
+
+def _newest_accepted(staged: DataFrame, outcomes: Sequence[DayOutcome]) -> DataFrame:
+    days = [outcome.ds for outcome in outcomes if outcome.status == "merged"]
+    rows = of_days(staged, days)
+    return keep_last(rows, ["uid"], ["ds"]) if len(days) > 1 else rows

@@ -11,8 +11,8 @@ from citelake.layout import Layout
 from citelake.operators.components import connected_components
 from citelake.operators.joins import salted_join
 from citelake.operators.pairs import co_occurrences
+from citelake.plans.store import read_citations
 from citelake.runtime import checkpoint, scratch_table
-from citelake.sources.tables import read_table
 
 # Up to this size, pairing a team's members costs a small, fixed amount per member.
 SMALL_TEAM = 24
@@ -158,20 +158,20 @@ def collaboration_groups(citations: DataFrame) -> DataFrame:
 
 def authorship_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the store's author lists as a relational table of who wrote what."""
-    rows = authorships(read_table(spark, data_dir, "citations"))
+    rows = authorships(read_citations(spark, data_dir))
     return Layout.at(spark, out_dir).table("authorships").replace(rows)
 
 
 def author_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each author name's output and citation impact within the store."""
-    return productivity(read_table(spark, data_dir, "citations"))
+    return productivity(read_citations(spark, data_dir))
 
 
 def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weighted co-authorship network of lasting collaborations."""
-    return lasting_collaborations(read_table(spark, data_dir, "citations"))
+    return lasting_collaborations(read_citations(spark, data_dir))
 
 
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all author names into groups connected by co-authorship."""
-    return collaboration_groups(read_table(spark, data_dir, "citations"))
+    return collaboration_groups(read_citations(spark, data_dir))

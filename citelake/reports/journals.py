@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from citelake.functions.records import has_pubtype, milestone, team
 from citelake.functions.sql import computed_once
 from citelake.layout import Layout
+from citelake.plans.store import read_citations
 from citelake.runtime import checkpoint
-from citelake.sources.tables import read_table
 
 _DESCRIPTIONS = ("source", "fulljournalname", "issn", "essn")
 
@@ -110,18 +110,18 @@ def review_lags(citations: DataFrame) -> DataFrame:
 
 def journal_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return one row per journal, with its usual names and serial numbers."""
-    journals = directory(read_table(spark, data_dir, "citations"))
+    journals = directory(read_citations(spark, data_dir))
     return Layout.at(spark, out_dir).table("journals").replace(journals)
 
 
 def journal_output_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count publications by journal, year and month, with subtotals."""
-    return output_rollup(read_table(spark, data_dir, "citations"))
+    return output_rollup(read_citations(spark, data_dir))
 
 
 def journal_review_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per journal how long manuscripts take from receipt to acceptance."""
-    return review_lags(read_table(spark, data_dir, "citations"))
+    return review_lags(read_citations(spark, data_dir))
 
 
 def _in_journals(citations: DataFrame) -> DataFrame:

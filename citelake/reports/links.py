@@ -10,8 +10,8 @@ from citelake.operators.dedupe import keep_first
 from citelake.operators.forest import climb_to_roots
 from citelake.operators.joins import salted_join, stacked
 from citelake.operators.pagerank import page_rank
+from citelake.plans.store import read_citations
 from citelake.runtime import checkpoint
-from citelake.sources.tables import read_table
 
 
 def links_of(citations: DataFrame, relation: str, *carried: str) -> DataFrame:
@@ -78,14 +78,14 @@ def update_families(citations: DataFrame) -> DataFrame:
 
 def cites_after_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """List retracted records and count the records that still cited them afterwards."""
-    return retraction_impact(read_table(spark, data_dir, "citations"))
+    return retraction_impact(read_citations(spark, data_dir))
 
 
 def citation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stored records by their influence in the citation graph."""
-    return influence(read_table(spark, data_dir, "citations"))
+    return influence(read_citations(spark, data_dir))
 
 
 def update_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each updated review back to its original and forward to its newest edition."""
-    return update_families(read_table(spark, data_dir, "citations"))
+    return update_families(read_citations(spark, data_dir))

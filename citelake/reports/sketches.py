@@ -12,6 +12,7 @@ from citelake.operators import bloom
 from citelake.operators.cleaning import with_valid_uid
 from citelake.operators.dedupe import drop_repeats
 from citelake.operators.upsert import upsert
+from citelake.plans.store import read_citations
 from citelake.runtime import checkpoint
 from citelake.sources.snapshots import SnapshotTable
 from citelake.sources.tables import read_table
@@ -109,7 +110,7 @@ def approx_distinct_ids(
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of the wait from acceptance to online publication."""
-    return publication_wait(read_table(spark, data_dir, "citations"))
+    return publication_wait(read_citations(spark, data_dir))
 
 
 def approx_frequent_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +123,5 @@ def approx_known_uid_screen(
 ) -> DataFrame:
     """Screen delivered uids against a compact summary of the store, to find the sure inserts."""
     table = Layout.at(spark, out_dir).table("uid-filter")
-    save_uid_filter(read_table(spark, data_dir, "citations"), table)
+    save_uid_filter(read_citations(spark, data_dir), table)
     return screen_uids(read_table(spark, data_dir, "raw_records"), table)

@@ -9,9 +9,10 @@ from citelake.functions.records import modification_day
 from citelake.functions.sql import computed_once, let
 from citelake.functions.text import distinct_words
 from citelake.operators.dedupe import keep_first, top_per_group
-from citelake.operators.joins import salted_join
+from citelake.operators.joins import broadcast_if_few, salted_join
 from citelake.operators.numbering import number_rows
-from citelake.runtime import checkpoint, run_together, scratch_table
+from citelake.plans.store import read_citations
+from citelake.runtime import checkpoint, checkpoint_and_count, run_together, scratch_table
 from citelake.sources.searches import MAX_LISTED_IDS
 from citelake.sources.tables import read_table
 
@@ -52,21 +53,26 @@ def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
 
 
 def search_store(feeds: DataFrame, citations: DataFrame, cap: int = MAX_LISTED_IDS) -> DataFrame:
-    """What each term's search finds on each run day: the count and the ``cap`` highest uids."""
-    # Numbering samples its input before it shuffles it, which would match the titles twice.
+    """What each term's search finds on each run day: the count and the ``cap`` highest uids.
+
+    Searches are counted first, and only those that find more than ``cap`` are put in order.
+    """
+    search = ["term", "ds"]
     found = checkpoint(term_matches(feeds, citations)).selectExpr(
         "term", "uid", "explode(array(date_add(modified, 1), date_add(modified, 2))) AS ds"
     )
-    listed = "CAST(sort_array(collect_list(uid), false) AS array<string>)"  # at most ``cap`` uids
-    return (
-        number_rows(found, ["term", "ds"], [F.desc("uid")], "place")
-        .where(f"place < {cap}")
-        .groupBy("term", "ds")
-        .agg(
-            F.expr("max(group_rows) AS found_count"),
-            F.expr(f"array_join({listed}, ',') AS ids"),
-            F.expr(f"max(group_rows) > {cap} AS truncated"),
-        )
+    over_cap, n_over = checkpoint_and_count(found.groupBy(search).count().where(f"count > {cap}"))
+    over_cap = broadcast_if_few(over_cap, n_over)
+    listed = found.join(over_cap, search, "left_anti").selectExpr("*", "0L AS group_rows")
+    if n_over:
+        ranked = number_rows(found.join(over_cap, search, "left_semi"), search, [F.desc("uid")], "place")
+        listed = listed.unionByName(ranked.where(f"place < {cap}").drop("place"))
+
+    ids = "CAST(sort_array(collect_list(uid), false) AS array<string>)"  # at most ``cap`` uids
+    return listed.groupBy(search).agg(
+        F.expr("greatest(count(*), max(group_rows)) AS found_count"),
+        F.expr(f"array_join({ids}, ',') AS ids"),
+        F.expr(f"max(group_rows) > {cap} AS truncated"),
     )
 
 
@@ -130,17 +136,17 @@ def rising_words(citations: DataFrame, top: int = 10, min_titles: int = 3) -> Da
 def windowed_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the daily term search from the store itself, with the service's cap on listed ids."""
     feeds = read_table(spark, data_dir, "feeds")
-    return search_store(feeds, read_table(spark, data_dir, "citations"))
+    return search_store(feeds, read_citations(spark, data_dir))
 
 
 def pubtype_language_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each year's mix of publication types and languages."""
-    return facet_shares(read_table(spark, data_dir, "citations"))
+    return facet_shares(read_citations(spark, data_dir))
 
 
 def title_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each quarter's ten fastest-rising title words, as candidates for new search terms."""
-    return rising_words(read_table(spark, data_dir, "citations"))
+    return rising_words(read_citations(spark, data_dir))
 
 
 def _period_sizes(records: DataFrame, period: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,39 +38,35 @@ def grouped_by_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def write_days(
-    rows: DataFrame,
-    folder: str,
-    days: Sequence[date],
-    file_format: str = "parquet",
-    *,
-    order_by: str | None = None,
-    **options: object,
+    rows: DataFrame, folder: str, days: Sequence[date], file_format: str = "parquet", **options: object
 ) -> list[date]:
     """Write ``rows`` to ``<folder>/ds=<day>``, replacing these run days and no others.
 
     A day that an earlier run wrote and that has no rows now is replaced by no rows. Returns the
-    days that have rows. With ``order_by``, rows stay in their partition and are written in the
-    order of that column, which is itself left out.
+    days that have rows.
     """
-    target = Folder(rows.sparkSession, folder)
-    present = set(target.names())
-    rerun = [day for day in days if f"ds={day}" in present]
-
+    rerun = days_present(rows.sparkSession, folder, days)
     seen = Observation()
-    days_seen = F.expr("collect_set(string(ds)) AS days")
-    if order_by:
-        output = rows.observe(seen, days_seen).sortWithinPartitions("ds", order_by).drop(order_by)
-    else:
-        output = grouped_by_day(rows, days).observe(seen, days_seen)
+    output = grouped_by_day(rows, days).observe(seen, F.expr("collect_set(string(ds)) AS days"))
     writer = output.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
     writer.save(folder, mode="overwrite" if rerun else "append", partitionBy="ds")
     written = sorted(map(date.fromisoformat, seen.get["days"]))
+    write_no_rows(rows.sparkSession, folder, set(rerun).difference(written))
+    return written
+
 
-    for day in set(rerun).difference(written):
+def days_present(spark: SparkSession, folder: str, days: Sequence[date]) -> list[date]:
+    """Those of these run days that an earlier run has written to a folder."""
+    present = set(Folder(spark, folder).names())
+    return [day for day in days if f"ds={day}" in present]
+
+
+def write_no_rows(spark: SparkSession, folder: str, days: Iterable[date]) -> None:
+    """Replace some run days of a folder by no rows."""
+    for day in days:
         # A partitioned write of no rows leaves no file behind, not even an empty one.
-        nothing = rows.limit(0).write.options(partitionOverwriteMode="static")
-        nothing.parquet(f"{folder}/ds={day}", mode="overwrite", partitionBy="ds")
-    return written
+        nothing = spark.range(0).selectExpr("id", "id AS ds").write
+        nothing.option("partitionOverwriteMode", "static").parquet(f"{folder}/ds={day}", "overwrite", "ds")
 
 
 def write_and_read_days(rows: DataFrame, folder: str, days: Sequence[date]) -> DataFrame:

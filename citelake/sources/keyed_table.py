@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from citelake.functions.sql import literal
 from citelake.operators.dedupe import keep_last
+from citelake.operators.joins import key_ranges
 from citelake.operators.quality import require_key
 from citelake.operators.upsert import upsert
 from citelake.runtime import run_together
@@ -32,20 +33,36 @@ MAX_BUCKETS = 65_536
 
 
 class KeyedTable:
-    """A keyed table in ``snapshots``. Until something is published there, it holds ``seed``."""
+    """A keyed table in ``snapshots``. Until something is published there, it holds ``seed``.
+
+    With ``in_key_order`` its files are sorted by key, so that a filter on the key skips most rows.
+    """
 
     def __init__(
-        self, snapshots: SnapshotTable, keys: Sequence[str], seed: DataFrame | None = None
+        self,
+        snapshots: SnapshotTable,
+        keys: Sequence[str],
+        seed: DataFrame | None = None,
+        in_key_order: bool = False,
     ) -> None:
         self.spark = snapshots.spark
         self.snapshots = snapshots
         self.keys = list(keys)
         self._seed = seed
+        self._in_key_order = in_key_order
 
     def read(self, number: int | None = None) -> DataFrame:
         """All rows, one per key, now or as of an earlier version."""
         return self._rows(self.snapshots.version(number) if number else self.snapshots.current())
 
+    def read_near(self, batch: DataFrame, n_rows: int) -> DataFrame:
+        """The current rows around the first keys of a batch, which include all that match it."""
+        return self.read().where(key_ranges(batch, self.keys[0], n_rows))
+
+    def columns(self) -> StructType:
+        """The table's schema."""
+        return (self.snapshots.current() or self.read()).schema
+
     def notes(self) -> dict[str, Any]:
         """All that the upserts so far have saved beside their rows."""
         version = self.snapshots.current()
@@ -59,6 +76,7 @@ class KeyedTable:
         Null or repeated keys raise ``KeyViolation``, and nothing is published. A caller that has
         already ruled them out can turn that check off.
         """
+        rows = rows.sortWithinPartitions(self.keys) if self._in_key_order else rows
         previous, batch = run_together(self.spark, self.compact, lambda: self.snapshots.write(rows))
         columns = {(field.name, field.dataType.simpleString()) for field in previous.schema}
         if differing := columns.symmetric_difference(rows.dtypes):
@@ -69,12 +87,12 @@ class KeyedTable:
             parts = [*previous.parts, batch] if batch.n_rows else previous.parts
             self.snapshots.publish(previous, previous.schema, parts, previous.notes | (notes or {}))
 
-    def replace(self, rows: DataFrame, at_most: int) -> None:
+    def replace(self, rows: DataFrame, at_most: int, notes: dict[str, Any] | None = None) -> None:
         """Start over with ``rows``, which are published once their written keys are verified."""
         previous = self.snapshots.current()
         base = self._write_base(rows, at_most)
         require_key(self._read_base(base, rows.schema), self.keys)
-        self.snapshots.publish(previous, rows.schema, [base])
+        self.snapshots.publish(previous, rows.schema, [base], notes)
 
     def compact(self, fold_share: float = FOLD_SHARE) -> Version:
         """Keep reading cheap without changing the content; return the version that results.
@@ -91,7 +109,8 @@ class KeyedTable:
         if version.n_rows - base.n_rows > fold_share * base.n_rows:
             parts = [self._write_base(self._rows(version), version.n_rows)]
         elif len(batches) >= MAX_BATCH_FOLDERS:
-            parts = [base, self.snapshots.write(self._newest(batches, version.schema))]
+            newest = self._laid_out(self._newest(batches, version.schema))
+            parts = [base, self.snapshots.write(newest)]
         else:
             return version
         return self.snapshots.publish(version, version.schema, parts, version.notes)
@@ -114,9 +133,12 @@ class KeyedTable:
         numbered = (rows.selectExpr("*", f"{n} AS _batch") for n, rows in enumerate(frames))
         return keep_last(reduce(DataFrame.union, numbered), self.keys, ["_batch"]).drop("_batch")
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.keys) if self._in_key_order else rows
+
     def _write_base(self, rows: DataFrame, at_most: int) -> Part:
         if at_most < MIN_BUCKETED_ROWS:
-            return self.snapshots.write(rows)
+            return self.snapshots.write(self._laid_out(rows))
         n_buckets = min(MAX_BUCKETS, 1 << (at_most // ROWS_PER_BUCKET).bit_length())
         folder = self.snapshots.new_folder()
         with self._external_table() as table:

@@ -2,82 +2,79 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citelake.operators.dedupe import drop_repeats
+from citelake.folders import Folder
+from citelake.functions.sql import literal
 from citelake.operators.joins import broadcast_if_few
-from citelake.runtime import checkpoint_and_count, ship_with_tasks
-from citelake.sources.day_folders import DAY_IN_PATH, write_days
+from citelake.runtime import checkpoint_and_count
+from citelake.sources.day_folders import DAY_IN_PATH, days_present, write_no_rows
 from citelake.sources.tables import of_days
 
-ship_with_tasks(__name__)
+# A JSON array cannot be split for reading, so a day is cut into files of about this size.
+BYTES_PER_FILE = 16 << 20
+# Sizes are added up within stretches of this many ids, so that a large day fills no single task.
+_IDS_PER_STRETCH = 1 << 22
 
-# A JSON array cannot be split for reading, so a day is cut into files of about this length.
-CHARS_PER_FILE = 16 << 20
+# A file is named after its first id, made unsigned and padded, and its number of bodies.
+_FILE_NAME = f"""concat('ds=', ds, '/part-', lpad(items[0].response_id + {1 << 63}BD, 20, '0'),
+    '-of', size(items), '.json')"""
+_COUNT_IN_NAME = f"""try_cast(regexp_extract(file, {literal(r"-of(\d+)\.json$")}) AS bigint)"""
 
 
-def write_archive(responses: DataFrame, folder: str, days: Sequence[date]) -> None:
-    """Archive the bodies under ``<folder>/ds=<day>``, replacing these run days.
+def archive_files(responses: DataFrame) -> DataFrame:
+    """The ``name`` and ``content`` of each file of the archive.
 
     In name order, a day's files hold its bodies by ascending ``response_id``. Repeated rows are
-    written once and null bodies not at all. The range shuffle spreads a large day over many tasks.
+    written once and null bodies not at all. Files are chosen from the bodies' sizes alone, so that
+    the bodies are shuffled once.
     """
     bodies = responses.where("body IS NOT NULL").select("ds", "response_id", "body")
-    files = (
-        drop_repeats(bodies, "response_id")
-        .repartitionByRange("ds", "response_id")
-        .sortWithinPartitions("ds", "response_id")
-        .mapInArrow(partial(_pack, limit=CHARS_PER_FILE), "ds date, first_id bigint, value string")
+    stretch = f"floor(response_id / {_IDS_PER_STRETCH})"
+    before = f"sum(n_bytes) OVER (PARTITION BY ds, {stretch} ORDER BY response_id) - n_bytes"
+    places = (
+        bodies.selectExpr("ds", "response_id", """octet_length(body) + length('"",') AS n_bytes""")
+        .distinct()
+        .selectExpr("response_id", f"({stretch}, ({before}) DIV {BYTES_PER_FILE}) AS file")
+    )
+    return (
+        bodies.join(broadcast_if_few(*checkpoint_and_count(places)), "response_id")
+        .repartition("ds", "file")
+        .groupBy("ds", "file")
+        .agg(F.expr("sort_array(collect_set(struct(response_id, body))) AS items"))
+        .selectExpr(f"{_FILE_NAME} AS name", "to_json(items.body) AS content")
     )
-    write_days(files, folder, days, "text", order_by="first_id", maxRecordsPerFile=1)
+
+
+def write_archive(responses: DataFrame, folder: str, days: Sequence[date]) -> None:
+    """Write ``archive_files`` under ``<folder>/ds=<day>``, replacing these run days."""
+    spark = responses.sparkSession
+    rerun = days_present(spark, folder, days)
+    files = archive_files(responses)
+    Folder(spark, folder).write_files(files, make_room=lambda: write_no_rows(spark, folder, rerun))
 
 
 def read_archive(spark: SparkSession, folder: str, days: Sequence[date]) -> DataFrame:
     """These days' bodies, with ``ds`` and their position ``item_no`` in the day, from 0.
 
     A day may be a folder as ``write_archive`` leaves it, or one file named like 2031-03-11.json.
+    Only a file whose name does not tell its number of bodies is opened twice.
     """
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    named = texts.selectExpr(f"{DAY_IN_PATH} AS ds", "_metadata.file_name AS file", "value")
-    files = of_days(named, days)
-    # Spark pads the task and file numbers in a name, but lets them outgrow the padding.
-    name_order = "length(split_part(file, '-', 2)), split_part(file, '-', 2), length(file), file"
-    starts, n_files = checkpoint_and_count(
-        files.selectExpr("ds", "file", "json_array_length(value) AS n").selectExpr(
-            "ds", "file", f"sum(n) OVER (PARTITION BY ds ORDER BY {name_order}) - n AS first_item"
-        )
+    named = (f"{DAY_IN_PATH} AS ds", "_metadata.file_name AS file")
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = of_days(listing.selectExpr(*named, "string(content) AS text"), days)
+    told = files.selectExpr("ds", "file", f"{_COUNT_IN_NAME} AS n").dropna()
+    untold = files.where(f"{_COUNT_IN_NAME} IS NULL")
+    starts = told.union(untold.selectExpr("ds", "file", "json_array_length(text)")).selectExpr(
+        "ds", "file", "sum(n) OVER (PARTITION BY ds ORDER BY file) - n AS first_item"
     )
-    bodies = "from_json(value, 'array<string>', map('mode', 'FAILFAST'))"
+    bodies = "from_json(text, 'array<string>', map('mode', 'FAILFAST'))"
     return (
-        files.join(broadcast_if_few(starts, n_files), ["ds", "file"])
+        files.join(broadcast_if_few(*checkpoint_and_count(starts)), ["ds", "file"])
         .selectExpr("ds", "first_item", f"posexplode({bodies}) AS (place, body)")
         .selectExpr("ds", "first_item + place AS item_no", "body")
     )
-
-
-def _pack(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Turn a sorted run of bodies into one row per file."""
-    held: list[dict] = []
-    length = 0
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and (row["ds"] != held[0]["ds"] or length >= limit):
-                yield _file_of(held)
-                held, length = [], 0
-            held.append(row)
-            length += len(row["body"]) + len('"", ')
-    if held:
-        yield _file_of(held)
-
-
-def _file_of(rows: list[dict]) -> pa.RecordBatch:
-    first, text = rows[0], json.dumps([row["body"] for row in rows])
-    return pa.RecordBatch.from_pylist(
-        [{"ds": first["ds"], "first_id": first["response_id"], "value": text}]
-    )

@@ -33,11 +33,11 @@ def write_jdbc(
     url: str,
     table: str,
     *,
-    replace: bool = True,
+    mode: str = "overwrite",
     connections: int = 16,
     properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Empty and refill a database table with flat rows, or append to it.
+    """Empty and refill a database table with flat rows, or write them in another ``mode``.
 
     The table is truncated and not dropped, so it keeps its keys and grants. Every connection
     commits on its own, and a retried task may send its rows again; load a staging table this way,
@@ -45,7 +45,7 @@ def write_jdbc(
     """
     options = {"truncate": "true", "numPartitions": str(connections), "batchsize": "5000"}
     flat.toDF(*map(wire_name, flat.columns)).write.jdbc(
-        url, table, "overwrite" if replace else "append", {**options, **(properties or {})}
+        url, table, mode, {**options, **(properties or {})}
     )
 
 

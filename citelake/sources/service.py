@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -12,23 +13,29 @@ from functools import partial
 from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
-from urllib.parse import quote
+from urllib.parse import urlencode
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from citelake.runtime import scratch_table, ship_with_tasks
+from citelake.folders import Folder
+from citelake.runtime import checkpoint_and_count, shared_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Takes a request row with ``kind``, ``query`` and ``attempt``; gives the HTTP status and the body.
+# Takes a request row with ``kind``, ``parameters`` and ``attempt``; gives HTTP status and body.
 Transport = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 
+# Takes the kind, ``search`` or ``summary``, and a table of requests. Adds their ``attempts``, whether
+# they were ``answered``, and the last reply with the ``call_id`` under which it is recorded, if any.
+Service = Callable[[str, DataFrame], DataFrame]
+
 NO_ANSWER = 0
 _WORTH_RETRYING = frozenset({NO_ANSWER, 200, 408, 429, 500, 502, 503, 504})
 _REQUESTS_PER_BATCH = 64
+REQUESTS_PER_WAVE = 3000
 _REPLY = pa.schema(
     {
         "attempts": pa.int32(),
@@ -59,7 +66,7 @@ class HttpTransport:
     timeout_seconds: float = 60.0
 
     def __call__(self, request: Mapping[str, Any]) -> tuple[int, str | None]:
-        query = quote(request["query"], safe="=&+,/%")
+        query = urlencode(request["parameters"], safe=",/")
         if request["kind"] == "search":
             call = urllib.request.Request(f"{self.search_url}?{query}")
         else:
@@ -73,17 +80,29 @@ class HttpTransport:
             return NO_ANSWER, None
 
 
-def send_requests(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """Add to each request its ``attempts``, whether it was ``answered``, and the last reply.
+@dataclass(frozen=True)
+class LiveService:
+    """The ``Service`` that sends requests through a transport.
 
-    The answers are written to the shared folder at once, so that using them twice or losing an
-    executor afterwards sends nothing again.
+    They go in waves, whose answers are written to the shared folder at once. A lost executor thus
+    sends only its share of one wave again, and using the answers twice sends nothing.
     """
-    answered = requests.repartition(policy.connections).mapInArrow(
-        partial(_send_batches, transport=transport, policy=policy),
-        StructType([*requests.schema, *from_arrow_schema(_REPLY, prefer_timestamp_ntz=True)]),
-    )
-    return scratch_table(answered, "answers")
+
+    transport: Transport
+    policy: FetchPolicy = FetchPolicy()
+
+    def __call__(self, kind: str, requests: DataFrame) -> DataFrame:
+        spark = requests.sparkSession
+        send = partial(_send_batches, transport=self.transport, policy=self.policy)
+        schema = StructType([*requests.schema, *from_arrow_schema(_REPLY, prefer_timestamp_ntz=True)])
+        folder = Folder(spark, shared_folder(spark)).temporary_path(f"{kind}-answers")
+        requests, n_requests = checkpoint_and_count(requests)
+        n_waves = math.ceil(n_requests / REQUESTS_PER_WAVE)
+        for number in range(n_waves):
+            wave = requests.where(f"pmod(xxhash64(*), {n_waves}) = {number}")
+            answers = wave.repartition(self.policy.connections).mapInArrow(send, schema)
+            answers.write.parquet(folder, mode="append")
+        return spark.read.schema(schema).parquet(folder).selectExpr("*", "bigint(NULL) AS call_id")
 
 
 def send_with_retries(

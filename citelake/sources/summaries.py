@@ -8,11 +8,12 @@ read a column named ``body``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import VariantType
 
-from citelake.functions.json_text import whole_value
+from citelake.functions.json_text import GAP, whole_value, with_numbers_quoted
 from citelake.functions.sql import let, literal
 from citelake.schema import LIST_TYPES, RAW_TYPES, RECORD_FIELDS, wire_name
 
@@ -24,9 +25,8 @@ _FIELD_TYPES = RAW_TYPES | {"error": VariantType()}
 _ANY_OBJECT = "struct<_:string>"
 
 # The text up to the value of the first key ``uids``, and then that value as a list of plain ids.
-_GAP = r"[ \t\r\n]*+"
-_PLAIN_ID = rf'"[^"\\\x00-\x1f]*+"{_GAP}'
-_INDEX = rf'(?s)\A((?>.*?"uids"){_GAP}:){_GAP}\[{_GAP}(?:{_PLAIN_ID}(?:,{_GAP}{_PLAIN_ID})*+)?\]'
+_PLAIN_ID = rf'"[^"\\\x00-\x1f]*+"{GAP}'
+_INDEX = rf'(?s)\A((?>.*?"uids"){GAP}:){GAP}\[{GAP}(?:{_PLAIN_ID}(?:,{GAP}{_PLAIN_ID})*+)?\]'
 
 IS_READABLE = f"({whole_value('body', f'struct<result:{_ANY_OBJECT}>')}.result IS NOT NULL)"
 
@@ -34,11 +34,6 @@ UNREADABLE_REASON = f"""CASE WHEN body IS NULL OR body = '' THEN 'empty'
     WHEN {whole_value("body", _ANY_OBJECT)} IS NULL THEN 'not_json' ELSE 'no_result' END"""
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The responses whose body is not readable, with the ``reason``."""
-    return responses.where(f"NOT {IS_READABLE}").selectExpr("*", f"{UNREADABLE_REASON} AS reason")
-
-
 def read_copies(responses: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """One row per copy, with ``entry_no``, ``entry_name`` and raw fields in place of the body."""
     kept = [name for name in responses.columns if name != "body"]
@@ -58,44 +53,47 @@ def parsed_copies(fields: Sequence[str] = RECORD_FIELDS) -> str:
     """A body's copies in written order, each as its name (``key``) and raw fields (``value``).
 
     Null for an unreadable body. A name written twice gives two copies. Unknown keys are ignored;
-    absent keys and lists that do not fit their type are null.
+    absent keys and lists that do not fit their type are null. Numbers keep their spelling.
     """
-    return _copies_as(_struct(fields), _field_by_field("copy.value", fields))
+    lists = [name for name in fields if name in LIST_TYPES]
+    members = (getattr(LIST_TYPES[name].elementType, "names", []) for name in lists)
+    body = with_numbers_quoted("body", chain(fields, *members), map(wire_name, lists))
+    return _copies_as(body, _struct(fields), _field_by_field("copy.value", fields))
 
 
 def copy_keys() -> str:
     """For each copy of a body, the list of its keys as written; null for an unreadable body."""
     any_record = "map<string,string>"
-    copies = _copies_as(any_record, f"from_json(copy.value, '{any_record}')")
+    copies = _copies_as("body", any_record, f"from_json(copy.value, '{any_record}')")
     return f"transform({copies}, copy -> map_keys(copy.value))"
 
 
-def _copy_texts() -> str:
+def _copy_texts(body: str) -> str:
     """Like ``parsed_copies``, with each ``value`` as compact JSON text."""
     # Read as text, an object and a string that holds one look alike. A second reading, in which no
     # string starts with a brace any more, tells them apart.
     opening_brace = literal(r'"(?:\{|\\u007[bB])')
     members, blanked = (
         f"map_entries({whole_value(text, 'struct<result:map<string,string>>')}.result)"
-        for text in ("body", f"""regexp_replace(body, {opening_brace}, '"_')""")
+        for text in (body, f"""regexp_replace({body}, {opening_brace}, '"_')""")
     )
     copy = "IF(member.key <> 'uids' AND startswith(other.value, '{'), member, NULL)"
     return f"array_compact(zip_with({members}, {blanked}, (member, other) -> {copy}))"
 
 
-def _copies_as(record_type: str, from_text: str) -> str:
+def _copies_as(body: str, record_type: str, from_text: str) -> str:
     """The copies as ``record_type``, in a single pass over the body wherever that is possible.
 
     With its index blanked, an ordinary ``result`` is a map of records. If anything in it does not
     fit, the body is cut into texts instead, and ``from_text`` reads each ``copy``.
     """
-    without_index = f"regexp_replace(body, {literal(_INDEX)}, '$1null')"
+    without_index = f"regexp_replace({body}, {literal(_INDEX)}, '$1null')"
     at_once = let(
         "members",
         whole_value(without_index, f"struct<result:map<string,{record_type}>>") + ".result",
         "IF(array_contains(map_keys(members), 'uids'), map_entries(members), NULL)",
     )
-    one_by_one = f"transform({_copy_texts()}, copy -> (copy.key AS key, {from_text} AS value))"
+    one_by_one = f"transform({_copy_texts(body)}, copy -> (copy.key AS key, {from_text} AS value))"
     is_copy = "copy.key <> 'uids' AND copy.value IS NOT NULL"
     return f"filter(coalesce({at_once}, {one_by_one}), copy -> {is_copy})"
 

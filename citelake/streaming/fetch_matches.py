@@ -15,11 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from citelake.layout import Layout
 from citelake.operators.dedupe import keep_last
-from citelake.operators.joins import broadcast_if_few, salted_join, stacked
+from citelake.operators.joins import broadcast_if_few, key_ranges, salted_join, stacked
 from citelake.runtime import checkpoint, checkpoint_and_count, run_together
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.searches import read_searches, requests_needed
-from citelake.sources.snapshots import SnapshotTable
+from citelake.sources.snapshots import Part, SnapshotTable, Version
 from citelake.sources.summaries import IS_READABLE
 from citelake.sources.tables import read_table, small_table
 from citelake.streaming.landing_zone import run_stream
@@ -28,6 +28,7 @@ _SEARCH = ("search_id", "asked_at", "n_expected")
 _RESPONSE = ("search_id", "chunk_no", "fetched_at")
 _IS_ON_TIME = """chunk_no BETWEEN 0 AND n_expected - 1
     AND fetched_at BETWEEN asked_at AND asked_at + INTERVAL 60 MINUTES"""
+_MAX_WAITING_FOLDERS = 64
 
 
 def match_table(layout: Layout) -> KeyedTable:
@@ -37,7 +38,7 @@ def match_table(layout: Layout) -> KeyedTable:
         "chunks array<int>, last_fetched_at timestamp_ntz"
     )
     seed = small_table(layout.spark, [], columns)
-    return KeyedTable(layout.table("fetch-matches"), ["search_id"], seed)
+    return KeyedTable(layout.table("fetch-matches"), ["search_id"], seed, in_key_order=True)
 
 
 def match_batch(batch: DataFrame, matches: KeyedTable, waiting: SnapshotTable) -> None:
@@ -46,13 +47,16 @@ def match_batch(batch: DataFrame, matches: KeyedTable, waiting: SnapshotTable) -
     Matches are merged by set union and maximum, so repeating a batch changes nothing. They are
     published before the waiting responses are let go, so a crash in between loses none.
     """
-    carried_over = [waiting.read()] if waiting.current() else []
-    events, n_events = checkpoint_and_count(stacked(batch, *carried_over))
+    events, n_events = checkpoint_and_count(batch)
+    nearby = key_ranges(events, "search_id", n_events)
     responses = events.where("chunk_no IS NOT NULL").select(*_RESPONSE)
     new_searches = events.where("chunk_no IS NULL").select(*_SEARCH)
 
+    so_far_waiting = waiting.current() or waiting.publish(None, responses.schema, [], {"n_met": 0})
+    awaited = broadcast_if_few(new_searches, n_events)
+    met, n_met = checkpoint_and_count(waiting.read().where(nearby).join(awaited, "search_id"))
     touched = broadcast_if_few(events.select("search_id").distinct(), n_events)
-    known = matches.read().join(touched, "search_id", "left_semi")
+    known = matches.read().where(nearby).join(touched, "search_id", "left_semi")
     searches = checkpoint(keep_last(stacked(new_searches, known), ["search_id"], ["chunks"]))
     paired = salted_join(responses, searches.select(*_SEARCH), ["search_id"], "left")
 
@@ -60,7 +64,7 @@ def match_batch(batch: DataFrame, matches: KeyedTable, waiting: SnapshotTable) -
         *_SEARCH, "explode_outer(chunks) AS chunk_no", "last_fetched_at AS fetched_at"
     )
     updated = (
-        stacked(so_far, paired.where(_IS_ON_TIME))
+        stacked(so_far, stacked(paired, met).where(_IS_ON_TIME))
         .groupBy(*_SEARCH)
         .agg(
             F.expr("collect_set(chunk_no) AS chunks"),  # at most n_expected numbers
@@ -68,12 +72,24 @@ def match_batch(batch: DataFrame, matches: KeyedTable, waiting: SnapshotTable) -
         )
     )
     unmatched = paired.where("asked_at IS NULL").select(*_RESPONSE)
-    _, still_waiting = run_together(
+    _, added = run_together(
         matches.spark,
         lambda: matches.upsert(updated, check_keys=False),
-        lambda: waiting.write(unmatched),
+        lambda: waiting.write(unmatched.sortWithinPartitions("search_id")),
     )
-    waiting.publish(waiting.current(), unmatched.schema, [still_waiting])
+    _keep_waiting(waiting, so_far_waiting, added, n_met, matches)
+
+
+def _keep_waiting(
+    waiting: SnapshotTable, version: Version, added: Part, n_newly_met: int, matches: KeyedTable
+) -> None:
+    """Append to the waiting responses. They are rewritten only once half have met their search."""
+    parts = [part for part in (*version.parts, added) if part.n_rows]
+    n_met = version.notes["n_met"] + n_newly_met
+    if 2 * n_met > sum(part.n_rows for part in parts) or len(parts) > _MAX_WAITING_FOLDERS:
+        unmet = waiting.read_parts(parts, version.schema).join(matches.read(), "search_id", "left_anti")
+        parts, n_met = [waiting.write(unmet.orderBy("search_id"))], 0
+    waiting.publish(version, version.schema, parts, {"n_met": n_met})
 
 
 def watch_fetches(searches: DataFrame, responses: DataFrame, layout: Layout) -> DataStreamWriter:

@@ -52,15 +52,18 @@ def _replay(spark: SparkSession, job: Job, home: str, tables: dict[str, DataFram
     """Land the rows in several deliveries, stopping and resuming the job after each.
 
     Rows are dealt by a hash of their id, and so arrive out of order. An interrupted replay carries
-    on where it was.
+    on where it was, and a later one lands the rows whose ids are new.
     """
     folder = Folder(spark, home)
 
     def deal(table: str, rows: DataFrame) -> None:
-        if not folder.exists(f"waiting/{table}/_SUCCESS"):
-            delivery = f"pmod(xxhash64({TABLES[table].names[0]}), {DELIVERIES}) AS delivery"
-            dealt = rows.selectExpr("*", delivery)
-            dealt.write.parquet(f"{home}/waiting/{table}", mode="append", partitionBy="delivery")
+        row_id = TABLES[table].names[0]
+        for place in (f"waiting/{table}", f"landing/{table}"):
+            if folder.exists(place):
+                reader = spark.read.schema(f"{row_id} bigint").option("recursiveFileLookup", True)
+                rows = rows.join(reader.parquet(f"{home}/{place}"), row_id, "left_anti")
+        dealt = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {DELIVERIES}) AS delivery")
+        dealt.write.parquet(f"{home}/waiting/{table}", mode="append", partitionBy="delivery")
 
     run_together(spark, *(partial(deal, *table) for table in tables.items()))
     writer = job(*(read_landing(spark, f"{home}/landing/{table}/*", table) for table in tables))
@@ -68,7 +71,8 @@ def _replay(spark: SparkSession, job: Job, home: str, tables: dict[str, DataFram
     for number in range(DELIVERIES):
         for table in tables:
             if folder.exists(waiting := f"waiting/{table}/delivery={number}"):
-                folder.rename(waiting, f"landing/{table}/delivery-{number}")
+                n_landed = len(folder.names(f"landing/{table}"))
+                folder.rename(waiting, f"landing/{table}/delivery-{n_landed}")
         # A stream takes the number of its state's partitions from the session when it starts.
         with settings(spark, {PARTITIONS_SETTING: str(n_partitions)}):
             query = _start(writer, home)

@@ -7,17 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import BooleanType
 
 from citelake.layout import Layout
 from citelake.operators.cleaning import clean
 from citelake.operators.joins import stacked
-from citelake.schema import REQUIRED_DATES
+from citelake.runtime import checkpoint
+from citelake.schema import BIGINT, DATE, REQUIRED_DATES, struct_of
 from citelake.sources.daily_csv import IS_WELL_FORMED, split_lines
+from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.snapshots import SnapshotTable
 from citelake.sources.summaries import parsed_copies
 from citelake.sources.tables import read_table
 from citelake.streaming.landing_zone import run_stream
-from citelake.streaming.state import first_arrivals, publish_totals
+from citelake.streaming.state import first_arrivals, publish_totals, seen_keys
 
 _CHECKED = ("uid", *REQUIRED_DATES)
 
@@ -31,7 +34,7 @@ def watch_landing(responses: DataFrame, table: SnapshotTable) -> DataStreamWrite
         "date(fetched_at) > ds AS late",
     )
     hourly = (
-        first_arrivals(facts, ["response_id"], "response_id")
+        facts.dropDuplicates(["response_id"])
         .groupBy("hour_start")
         .agg(
             F.expr("count(*) AS n_responses"),
@@ -43,30 +46,40 @@ def watch_landing(responses: DataFrame, table: SnapshotTable) -> DataStreamWrite
     return publish_totals(hourly, table)
 
 
-def watch_quality(lines: DataFrame, table: SnapshotTable) -> DataStreamWriter:
+def watch_quality(lines: DataFrame, table: SnapshotTable, seen: KeyedTable) -> DataStreamWriter:
     """The job that keeps each run day's column checks current while its CSV lines arrive.
 
-    A stream cannot count distinct values, so the first sighting of each uid on each day is counted
-    as a fact of its own beside the lines.
+    All counts add up from batch to batch, if a uid is a repeat unless it is the first sighting of
+    its day. The totals are published with their batch's number, so none is added twice.
     """
-    marked = lines.selectExpr("*", f"{IS_WELL_FORMED} AS well_formed")
-    guarded = marked.withColumn("line", F.expr("IF(well_formed, line, NULL)"))
-    rows = clean(split_lines(guarded, _CHECKED))
-    uids = rows.selectExpr("line_id", "ds", "uid AS new_uid")
-    sightings = first_arrivals(uids, ["ds", "new_uid"], "line_id")
-    faults = [*(f"null_{name}" for name in _CHECKED), "repeated_uid"]
-    daily = (
-        stacked(rows, sightings)
-        .groupBy("ds")
-        .agg(
-            F.expr("count_if(well_formed) AS n_rows"),
-            F.expr("count_if(NOT well_formed) AS n_malformed"),
-            *(F.expr(f"count_if(well_formed AND {c} IS NULL) AS null_{c}") for c in _CHECKED),
-            F.expr("count(uid) - count(new_uid) AS repeated_uid"),
+    faults = {
+        **{f"null_{name}": f"count_if(well_formed AND {name} IS NULL)" for name in _CHECKED},
+        "repeated_uid": "count(uid) - count(new_uid)",
+    }
+    counts = {"n_rows": "count_if(well_formed)", "n_malformed": "count_if(NOT well_formed)"} | faults
+    if table.current() is None:
+        columns = struct_of(ds=DATE, **dict.fromkeys(counts, BIGINT), passed=BooleanType())
+        table.publish(None, columns, [], {"batch_id": -1})
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        previous = table.current()
+        if previous.notes["batch_id"] >= batch_id:
+            return
+        rows = checkpoint(batch)
+        sightings = first_arrivals(rows.select("uid", "ds").dropna(), batch_id, seen)
+        by_day = stacked(rows, sightings.selectExpr("ds", "uid AS new_uid")).groupBy("ds")
+        added = by_day.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+        totals = (
+            stacked(table.read(previous), added)
+            .groupBy("ds")
+            .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
+            .selectExpr("*", f"{' + '.join(faults)} = 0 AS passed")
         )
-        .selectExpr("*", f"{' + '.join(faults)} = 0 AS passed")
-    )
-    return publish_totals(daily, table)
+        table.publish(previous, totals.schema, [table.write(totals)], {"batch_id": batch_id})
+
+    marked = lines.selectExpr("ds", "line", f"{IS_WELL_FORMED} AS well_formed")
+    guarded = marked.withColumn("line", F.expr("IF(well_formed, line, NULL)"))
+    return clean(split_lines(guarded, _CHECKED)).writeStream.foreachBatch(add)
 
 
 def stream_landing_monitor(
@@ -88,6 +101,7 @@ def stream_quality_gate(
     layout = Layout.at(spark, out_dir)
     table = layout.table("live-checks")
     lines = read_table(spark, data_dir, "csv_lines")
-    job = partial(watch_quality, table=table)
+    seen = seen_keys(layout.table("streams/checks/seen"), "uid bigint, ds date")
+    job = partial(watch_quality, table=table, seen=seen)
     run_stream("checks", job, layout, data_dir if live else None, csv_lines=lines)
     return table.read()

@@ -7,21 +7,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from citelake.folders import Folder
 from citelake.functions.records import content_digest, has_pubtype
 from citelake.functions.sql import computed_once, let, names_where
 from citelake.functions.text import uid_number
 from citelake.layout import Layout
 from citelake.operators.cleaning import clean_and_drop_undated, with_valid_uid
 from citelake.operators.dedupe import keep_first, keep_last
-from citelake.operators.joins import narrowed_to, stacked
+from citelake.operators.joins import key_ranges, stacked
 from citelake.operators.upsert import without_stale
-from citelake.runtime import checkpoint_and_count, run_together
+from citelake.runtime import checkpoint, checkpoint_and_count, run_together
 from citelake.schema import RECORD_FIELDS, TABLES
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.summaries import UNREADABLE_REASON, copy_rows, parsed_copies
 from citelake.sources.tables import read_for_parsing, read_if_present, read_table, small_table
 from citelake.streaming.landing_zone import run_stream
-from citelake.streaming.state import first_arrivals
+from citelake.streaming.state import first_arrivals, seen_keys
 
 # The alerts that a copy qualifies for. A stored record answers those that it qualifies for itself.
 _ALERTS = names_where(
@@ -29,31 +30,43 @@ _ALERTS = names_where(
 )
 _ALERT_INPUTS = ("copy_id", "ds", "uid", "title", "recordstatus", "pubtype")
 
+_UIDS = f"transform(copies, copy -> {uid_number('copy.value.uid')})"
+_IS_FAULTY = "(entry_nos IS NULL OR size(entry_nos) > 0)"
+
 
 def live_store(layout: Layout, citations: DataFrame) -> KeyedTable:
     """The store that the stream keeps, with the run day and response that each row came from."""
     seed = citations.selectExpr("*", "date(NULL) AS loaded_ds", "bigint(NULL) AS response_id")
-    return KeyedTable(layout.table("live-store"), ["uid"], seed)
+    return KeyedTable(layout.table("live-store"), ["uid"], seed, in_key_order=True)
+
+
+def opened(responses: DataFrame) -> DataFrame:
+    """The responses with their parsed ``copies``, and the ``entry_nos`` of those without valid uid.
+
+    Only a faulty response, which is unreadable or has such copies, keeps its body.
+    """
+    keyless = f"transform({_UIDS}, (uid, i) -> IF(uid IS NULL, i, NULL))"
+    return (
+        responses.selectExpr("*", computed_once(parsed_copies(), "copies"))
+        .selectExpr("*", f"array_compact({keyless}) AS entry_nos")
+        .withColumn("body", F.expr(f"IF({_IS_FAULTY}, body, NULL)"))
+    )
 
 
 def newest_records(responses: DataFrame) -> DataFrame:
-    """Each valid uid's newest dated record. A body offers only its last copy of a uid."""
+    """Each valid uid's newest dated record. An ``opened`` body offers only its last copy of a uid."""
     from_the_end = "size(copies) - i"
     is_last = f"array_position(backwards, element_at(backwards, {from_the_end})) = {from_the_end}"
-    last = let("backwards", f"reverse({_uids('copies')})", f"filter(copies, (c, i) -> {is_last})")
-    copies = copy_rows(responses, let("copies", parsed_copies(), last), ["ds", "response_id"])
+    last = let("backwards", f"reverse({_UIDS})", f"filter(copies, (c, i) -> {is_last})")
+    copies = copy_rows(responses, last, ["ds", "response_id"])
     records = clean_and_drop_undated(copies.drop("entry_no", "entry_name"))
     return keep_last(records, ["uid"], ["ds", "response_id"]).withColumnRenamed("ds", "loaded_ds")
 
 
 def faulty_responses(responses: DataFrame) -> DataFrame:
-    """The responses that are unreadable, or whose copies at ``entry_nos`` have no valid uid."""
-    keyless = f"transform({_uids(parsed_copies(['uid']))}, (uid, i) -> IF(uid IS NULL, i, NULL))"
-    return (
-        responses.selectExpr("*", computed_once(f"array_compact({keyless})", "entry_nos"))
-        .where("entry_nos IS NULL OR size(entry_nos) > 0")
-        .selectExpr("*", f"IF(entry_nos IS NULL, {UNREADABLE_REASON}, 'invalid_uid') AS reason")
-    )
+    """The faulty ones of the ``opened`` responses, with the ``reason``."""
+    reason = f"IF(entry_nos IS NULL, {UNREADABLE_REASON}, 'invalid_uid') AS reason"
+    return responses.where(_IS_FAULTY).drop("copies").selectExpr("*", reason)
 
 
 def upsert_responses(batch: DataFrame, batch_id: int, store: KeyedTable, layout: Layout) -> None:
@@ -63,14 +76,15 @@ def upsert_responses(batch: DataFrame, batch_id: int, store: KeyedTable, layout:
     batches does not matter, and repeating one changes nothing.
     """
     quarantine = f"{layout.quarantine('streamed-responses')}/batch={batch_id}"
-    (candidates, n_rows), *_ = run_together(
+    responses, _ = run_together(layout.spark, lambda: checkpoint(opened(batch)), store.compact)
+    (candidates, n_rows), _ = run_together(
         layout.spark,
-        lambda: checkpoint_and_count(newest_records(batch)),
-        lambda: faulty_responses(batch).write.parquet(quarantine, mode="overwrite"),
-        store.compact,
+        lambda: checkpoint_and_count(newest_records(responses)),
+        lambda: faulty_responses(responses).write.parquet(quarantine, mode="overwrite"),
     )
     stale = "(old.loaded_ds, old.response_id) >= (new.loaded_ds, new.response_id)"
-    store.upsert(without_stale(candidates, store.read(), ["uid"], stale, n_rows), check_keys=False)
+    held = store.read_near(candidates, n_rows)
+    store.upsert(without_stale(candidates, held, ["uid"], stale, n_rows), check_keys=False)
 
 
 def keep_store_current(responses: DataFrame, store: KeyedTable, layout: Layout) -> DataStreamWriter:
@@ -78,25 +92,37 @@ def keep_store_current(responses: DataFrame, store: KeyedTable, layout: Layout)
     return responses.writeStream.foreachBatch(partial(upsert_responses, store=store, layout=layout))
 
 
-def pass_new_contents(copies: DataFrame, sink: str) -> DataStreamWriter:
-    """The job that appends each distinct cleaned, dated record to a folder exactly once.
+def pass_new_contents(copies: DataFrame, sink: str, seen: KeyedTable) -> DataStreamWriter:
+    """The job that adds each distinct cleaned, dated record to a folder exactly once.
 
-    Its state holds a 32-byte digest per content and not the content itself.
+    ``seen`` holds one uid and 32-byte digest per content. Every batch has a subfolder of its own,
+    which it fills alike if it is repeated.
     """
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_arrivals(batch, batch_id, seen).select(*RECORD_FIELDS)
+        fresh.write.parquet(f"{sink}/batch={batch_id}", mode="overwrite")
+
     records = clean_and_drop_undated(with_valid_uid(copies))
-    digested = records.selectExpr("*", f"{content_digest()} AS digest")
-    fresh = first_arrivals(digested, ["digest"], "copy_id").selectExpr(*RECORD_FIELDS)
-    return fresh.writeStream.format("parquet").option("path", sink)
+    return records.selectExpr("*", f"{content_digest()} AS digest").writeStream.foreachBatch(pass_on)
 
 
 def alert_table(layout: Layout) -> KeyedTable:
     """The table with one row per record and alert."""
     columns = "uid bigint, alert string, copy_id bigint, ds date, title string"
     seed = small_table(layout.spark, [], columns)
-    return KeyedTable(layout.table("alerts"), ["uid", "alert"], seed)
+    return KeyedTable(layout.table("alerts"), ["uid", "alert"], seed, in_key_order=True)
+
 
+def answered_alerts(layout: Layout, citations: DataFrame) -> KeyedTable:
+    """The alerts that the stored records answer themselves, written once in key order."""
+    seed = citations.selectExpr("uid", f"explode({_ALERTS}) AS alert")
+    answered = KeyedTable(layout.table("answered-alerts"), seed.columns, seed, in_key_order=True)
+    answered.compact()
+    return answered
 
-def raise_alerts(copies: DataFrame, citations: DataFrame, alerts: KeyedTable) -> DataStreamWriter:
+
+def raise_alerts(copies: DataFrame, answered: KeyedTable, alerts: KeyedTable) -> DataStreamWriter:
     """The job that notes when a record is first seen, indexed or retracted, unless it is stored so.
 
     An alert names its earliest copy. If a still earlier one arrives late, the alert is corrected
@@ -105,8 +131,7 @@ def raise_alerts(copies: DataFrame, citations: DataFrame, alerts: KeyedTable) ->
 
     def record(batch: DataFrame, _: int) -> None:
         candidates, n_rows = checkpoint_and_count(keep_first(batch, alerts.keys, ["copy_id"]))
-        stored = narrowed_to(citations, candidates, ["uid"], n_rows)
-        settled = stacked(alerts.read(), stored.selectExpr("uid", f"explode({_ALERTS}) AS alert"))
+        settled = stacked(alerts.read(), answered.read()).where(key_ranges(candidates, "uid", n_rows))
         stale = "old.copy_id IS NULL OR old.copy_id <= new.copy_id"
         news = without_stale(candidates, settled, alerts.keys, stale, n_rows)
         alerts.upsert(news, check_keys=False)
@@ -136,9 +161,11 @@ def stream_drop_redeliveries(
     layout = Layout.at(spark, out_dir)
     sink = layout.folder("contents")
     copies = read_for_parsing(spark, data_dir, "raw_records")
-    job = partial(pass_new_contents, sink=sink)
+    seen = seen_keys(layout.table("streams/contents/seen"), "uid bigint, digest binary")
+    job = partial(pass_new_contents, sink=sink, seen=seen)
     run_stream("contents", job, layout, data_dir if live else None, raw_records=copies)
-    return spark.read.schema(TABLES["citations"]).parquet(sink)
+    received = [sink] if Folder(spark, sink).exists() else []
+    return spark.read.schema(TABLES["citations"]).parquet(*received).select(*RECORD_FIELDS)
 
 
 def stream_record_alerts(
@@ -148,10 +175,7 @@ def stream_record_alerts(
     layout = Layout.at(spark, out_dir)
     alerts = alert_table(layout)
     copies = read_table(spark, data_dir, "raw_records").select(*_ALERT_INPUTS)
-    job = partial(raise_alerts, citations=read_table(spark, data_dir, "citations"), alerts=alerts)
+    answered = answered_alerts(layout, read_table(spark, data_dir, "citations"))
+    job = partial(raise_alerts, answered=answered, alerts=alerts)
     run_stream("alerts", job, layout, data_dir if live else None, raw_records=copies)
     return alerts.read()
-
-
-def _uids(copies: str) -> str:
-    return f"transform({copies}, copy -> {uid_number('copy.value.uid')})"

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from citelake.operators.dedupe import keep_first
+from citelake.operators.upsert import without_stale
+from citelake.runtime import checkpoint_and_count
+from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.snapshots import SnapshotTable
+from citelake.sources.tables import small_table
+
 
-LANES = 256
+def seen_keys(snapshots: SnapshotTable, key_columns: str) -> KeyedTable:
+    """A table with one row per key that a stream has seen. The first column must be an integer."""
+    seed = small_table(snapshots.spark, [], f"{key_columns}, batch_id bigint")
+    return KeyedTable(snapshots, seed.columns[:-1], seed, in_key_order=True)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """The first row of each key, across all batches and restarts.
+def first_arrivals(batch: DataFrame, batch_id: int, seen: KeyedTable) -> DataFrame:
+    """One row of each key that no earlier batch had. A batch that is repeated gets the same keys.
 
-    Streaming de-duplication has no step before its shuffle, so all repeats of a key would meet in
-    one task. They are first thinned out in lanes, each of which passes a key on at most once.
+    Spark's streaming de-duplication has no step before its shuffle, so all repeats of a hot key
+    would meet in one task. Here they are thinned out first, and the rows are shuffled once.
     """
-    lane = f"pmod(hash({row_id}, spark_partition_id()), {LANES})"
-    in_lanes = stream.selectExpr("*", f"{lane} AS _lane")
-    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    distinct, n_rows = checkpoint_and_count(keep_first(batch, seen.keys, seen.keys))
+    earlier = seen.read_near(distinct, n_rows)
+    fresh = without_stale(distinct, earlier, seen.keys, f"old.batch_id < {batch_id}", n_rows)
+    seen.upsert(fresh.selectExpr(*seen.keys, f"{batch_id}L AS batch_id"), check_keys=False)
+    return fresh
 
 
 def publish_totals(totals: DataFrame, table: SnapshotTable) -> DataStreamWriter:

@@ -15,6 +15,7 @@ from citelake.schema import DATE_FIELDS, LIST_TYPES, RECORD_FIELDS, TEXT_FIELDS,
 FIELDS = ", ".join(RECORD_FIELDS)
 DATED = "(pubdate IS NOT NULL AND epubdate IS NOT NULL AND sortpubdate IS NOT NULL)"
 MARKS = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
+LISTS_AS_JSON = ", ".join(f"to_json({name})::VARCHAR AS {name}" for name in LIST_TYPES)
 
 NAMES = """[trim(a.name, ' ') FOR a IN coalesce(authors, [])
     IF a.authtype = 'Person' AND trim(a.name, ' ') <> '']"""
@@ -161,6 +162,10 @@ MERGE = f"""verdicts AS (
     FROM sizes
 )"""
 
+# The same for the staged batches.
+STAGED_MERGE = f"""batches AS (SELECT * FROM staged_citations),
+    days AS (SELECT DISTINCT ds FROM batches), {MERGE}"""
+
 # The cleaned copies of raw_records, those with a valid uid, and each uid's last one per run day.
 DELIVERIES = f"""delivered AS (
     SELECT * FROM {cleaned("(SELECT DISTINCT * FROM raw_records)")}

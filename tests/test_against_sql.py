@@ -22,12 +22,20 @@ from citelake.audits import (
 )
 from citelake.operators import joins
 from citelake.plans import (
+    database_sync,
+    database_sync_sql,
+    feed_runs,
+    feed_runs_sql,
     history,
     history_sql,
     landing,
     landing_sql,
+    linked_records,
+    linked_records_sql,
     loads,
     loads_sql,
+    recovery,
+    recovery_sql,
     requests,
     requests_sql,
     staging,
@@ -40,6 +48,8 @@ from citelake.reports import (
     journals_sql,
     links,
     links_sql,
+    published,
+    published_sql,
     subjects,
     subjects_sql,
 )
@@ -57,6 +67,13 @@ EXPECTED = {
     loads.daily_load: loads_sql.STORE_AFTER_LATEST_DAY,
     loads.backfill_load: loads_sql.STORE_AFTER_ALL_DAYS,
     loads.resume_after_stop: loads_sql.RUN_LEDGER,
+    feed_runs.search_to_store: feed_runs_sql.STORE_AFTER_ALL_RUNS,
+    recovery.load_from_archive: recovery_sql.REBUILT_STORE,
+    recovery.roll_back_store: recovery_sql.ROLLBACK_EFFECTS,
+    recovery.reload_late_days: recovery_sql.REPAIRS,
+    linked_records.fetch_linked_records: linked_records_sql.REQUESTED_LINKS,
+    database_sync.sync_database_batches: database_sync_sql.SUMMARY_AND_STAGING,
+    published.report_published_store: published_sql.JOURNALS_BY_VERSION,
     requests.plan_search_requests: requests_sql.SEARCH_REQUESTS,
     requests.plan_summary_requests: requests_sql.SUMMARY_REQUESTS,
     requests.parse_search_responses: requests_sql.SEARCH_OUTCOMES,

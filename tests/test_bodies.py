@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Observation
 
+from citelake.functions.list_literals import list_literal
 from citelake.layout import Layout
-from citelake.plans.landing import flatten
+from citelake.plans.landing import flatten, flatten_responses, sift, unreadable_of
 from citelake.plans.requests import plan_summary_requests
-from citelake.schema import TABLES
+from citelake.schema import LIST_TYPES, TABLES
 from citelake.sources.searches import read_searches
-from citelake.sources.summaries import read_copies, unreadable_responses
+from citelake.sources.summaries import read_copies
 from tests.rows import copy, feed, frame, response, search, values
 
 
@@ -44,6 +45,20 @@ def test_escapes_are_decoded_and_other_values_read_as_json(copies_in):
     ]
 
 
+def test_numbers_in_string_fields_keep_their_spelling(copies_in):
+    record = r"""{"volume": 1.50, "issue" : 0.00001, "pages": 12345678901234567890.25, "medium": -0,
+        "title": "\"issue\": 1.50,", "source": {"a": 1.5}, "lang": [1e3, "a,\"", 7, null, 2.0],
+        "authors": [{"name": -1.10E+2}]}"""
+    columns = ("volume", "issue", "pages", "medium", "title", "source", "lang", "authors.name")
+    assert copies_in(f'"1": {record}', *columns) == [
+        (
+            *("1.50", "0.00001", "12345678901234567890.25", "-0", '"issue": 1.50,', '{"a":1.5}'),
+            ["1e3", 'a,"', "7", None, "2.0"],
+            ["-1.10E+2"],
+        )
+    ]
+
+
 def test_a_list_that_does_not_fit_spoils_nothing_else(copies_in):
     members = '"1": {"authors": [{}, "x"], "lang": "eng", "pubtype": ["a"], "title": "t"}, "2": {}'
     assert copies_in(members, "authors", "lang", "pubtype", "title") == [
@@ -63,13 +78,17 @@ def test_only_strict_json_is_readable(spark):
         '{"result": {"uids": [], "1": {},}}',
         '{"result": {"uids": [], "1": {}}',
         '{"result": {"uids": []}} // done',
+        '{"result":{"uids":["3"],"3":{"uid":"3"}}}],"x":[1',
+        '{"result":{"3":{}}}],"sealed":true} <html>junk',
+        '{"result":{"3":{}}}]},"inside":{"x":[{"result":{"3":{}}}',
         "[]",
         " ",
     ]
     expected = dict.fromkeys(not_json, "not_json") | {"": "empty", None: "empty"}
     expected |= dict.fromkeys(['{"result": []}', '{"error": "busy"}'], "no_result")
-    rows = frame(spark, [(body,) for body in [*expected, ' {"result": {}}\n']], "body string")
-    assert dict(values(unreadable_responses(rows))) == expected
+    landed = [response(n, 1, body=body) for n, body in enumerate([*expected, ' {"result": {}}\n'])]
+    rows = frame(spark, landed, TABLES["summary_responses"])
+    assert dict(values(unreadable_of(sift(rows)), "body", "reason")) == expected
     assert read_copies(rows).count() == 0
 
 
@@ -81,6 +100,19 @@ def test_flattening_counts_the_unreadable_bodies(spark):
     assert counts.get == {"n_responses": 3, "n_unreadable": 1}
 
 
+def test_the_job_logs_its_unreadable_bodies(spark, data_dir_with, caplog):
+    flatten_responses(spark, data_dir_with(summary_responses=[response(1, 1), response(2, 1, body="")]))
+    assert "1 of 2 responses are unreadable" in caplog.text
+
+
+def test_no_tail_makes_a_search_or_a_list_readable(spark):
+    tailed = search(1, 1, [1])
+    tailed["body"] += '],"x":[1'
+    assert values(read_searches(frame(spark, [tailed], TABLES["search_responses"])), "ids") == [(None,)]
+    lists = frame(spark, [("['a']], 'x': [['b']",)], "text string")
+    assert values(lists, list_literal("text", LIST_TYPES["lang"])) == [(None,)]
+
+
 def test_a_search_is_truncated_if_it_found_more_than_it_lists(spark):
     rows = [search(1, 1, range(10_000)), search(2, 1, range(10_000), 10_001), search(3, 1, [], "?")]
     searches = read_searches(frame(spark, rows, TABLES["search_responses"]))

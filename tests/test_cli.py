@@ -40,7 +40,7 @@ def test_options_follow_the_parameters():
     given = parse("distinct_ids_three_days --data-dir d --days 2031-03-01 2031-03-03".split())
     assert given.days == [day(1), day(3)]
     with pytest.raises(SystemExit):
-        parse(["roll_back_store", "--out-dir", "lacks-a-version"])
+        parse(["restore_store_version", "--out-dir", "lacks-a-version"])
 
 
 def test_the_readme_names_every_job():

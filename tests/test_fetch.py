@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import urllib.request
 from urllib.error import HTTPError
-from urllib.parse import parse_qs
 
 import pytest
 
@@ -27,11 +26,11 @@ GOOD = (200, summary_body())
 
 def made_up_service(request: dict) -> tuple[int, str]:
     """Finds as many records as the term says, and refuses any term that is not a number."""
-    asked = {name: value for name, (value,) in parse_qs(request["query"]).items()}
+    asked = request["parameters"]
     if request["kind"] == "summary":
         return 200, summary_body(*map(copy, asked["id"].split(",")))
     if not asked["term"].isdigit():
-        return 400, "bad term"
+        return 400, f"bad term: {asked['term']}"
     return 200, search(0, 1, range(int(asked["term"])))["body"]
 
 
@@ -68,20 +67,21 @@ def test_http_calls_are_escaped_and_failures_become_statuses(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     send = HttpTransport("https://service.invalid/search", "https://service.invalid/summary")
 
-    assert send({"kind": "search", "query": "db=x&term=a é"}) == (200, "found")
-    assert send({"kind": "summary", "query": "id=1,2"}) == (429, "slow down")
-    assert send({"kind": "summary", "query": "id=1,2"}) == (NO_ANSWER, None)
+    assert send({"kind": "search", "parameters": {"db": "x", "term": "R&D CD4+ 5% é"}}) == (200, "found")
+    assert send({"kind": "summary", "parameters": {"id": "1,2"}}) == (429, "slow down")
+    assert send({"kind": "summary", "parameters": {"id": "1,2"}}) == (NO_ANSWER, None)
     assert calls[:2] == [
-        ("GET", "https://service.invalid/search?db=x&term=a%20%C3%A9", None),
+        ("GET", "https://service.invalid/search?db=x&term=R%26D+CD4%2B+5%25+%C3%A9", None),
         ("POST", "https://service.invalid/summary", b"id=1,2"),
     ]
 
 
 def test_fetched_days_land_in_request_order_and_can_be_loaded(spark, data_dir_with, monkeypatch):
-    feeds = [feed(1, "250"), feed(2, "0"), feed(3, "refused"), feed(4, "3", start_date=day(2))]
+    feeds = [feed(1, "250"), feed(2, "0"), feed(3, "R&D CD4+"), feed(4, "3", start_date=day(2))]
     feeds[0]["end_date"] = day(1)
     data_dir = data_dir_with(**dict.fromkeys(TABLES) | {"feeds": feeds})
     monkeypatch.setattr(fetch, "HttpTransport", lambda *urls: made_up_service)
+    monkeypatch.setattr(service, "REQUESTS_PER_WAVE", 2)
 
     calls = fetch.fetch_day(spark, data_dir, day(1), "", "", requests_per_second=0)
     fetch.fetch_day(spark, data_dir, day(2), "", "", requests_per_second=0)
@@ -89,6 +89,8 @@ def test_fetched_days_land_in_request_order_and_can_be_loaded(spark, data_dir_wi
     assert values(calls.where("NOT answered"), "feed_id", "http_status") == [(3, 400)]
     searches = values(read_table(spark, data_dir, "search_responses"), "search_id", "feed_id")
     assert searches == [(1, 1), (2, 2), (3, 3), (4, 2), (5, 3), (6, 4)]
+    refusals = read_table(spark, data_dir, "search_responses").where("http_status = 400")
+    assert set(values(refusals, "body")) == {("bad term: R&D CD4+",)}
     summaries = read_table(spark, data_dir, "summary_responses")
     order = values(summaries, "response_id", "search_id", "chunk_no")
     assert order == [(1, 1, 0), (2, 1, 1), (3, 1, 2), (4, 6, 0)]

@@ -44,15 +44,15 @@ def test_a_large_day_is_archived_in_many_ordered_json_arrays(
     spark, out_dir, configure, monkeypatch
 ):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(raw_archive, "CHARS_PER_FILE", 60)
+    monkeypatch.setattr(raw_archive, "BYTES_PER_FILE", 60)
     bodies = [text for text in TEXTS * 4 if text is not None]
-    landed = [response(n, 1, body=body) for n, body in enumerate(bodies)]
+    landed = [response(n, 1, body=body) for n, body in enumerate(bodies, start=-12)]
 
     responses = frame(spark, landed[::-1] + landed[:9], TABLES["summary_responses"])
     raw_archive.write_archive(responses, out_dir, [day(1)])
 
     files = data_files(out_dir)
-    assert len(files) > 8
+    assert len(files) > 8 and {file.suffix for file in files} == {".json"}
     assert [body for file in files for body in json.loads(file.read_text())] == bodies
     archived = raw_archive.read_archive(spark, out_dir, [day(1)])
     assert values(archived, "item_no", "body") == list(enumerate(bodies))

@@ -10,7 +10,7 @@ import pytest
 
 from citelake.audits.csv_files import distinct_ids_three_days
 from citelake.layout import Layout
-from citelake.plans import loads, staging, store
+from citelake.plans import loads, recovery, staging, store
 from citelake.plans.landing import transform_to_csv
 from citelake.schema import RECORD_FIELDS, TABLES, wire_name
 from citelake.sources.snapshots import SnapshotTable
@@ -68,7 +68,7 @@ def test_a_backfill_equals_loading_day_by_day(spark, loader, landed, data_dir_wi
     assert sizes == [(2, 2, 1, 4), (4, 0, 1, 4), (4, 1, 0, 5), (5, 0, 0, 5)]
     data_dir = data_dir_with(citations=STORED, summary_responses=THREE_DAYS)
     assert_same_table(loads.backfill_load(spark, data_dir), loader.store.read().toArrow())
-    assert titles(loads.load_from_archive(spark, data_dir, loader.layout.raw)) == AFTER_THREE_DAYS
+    assert titles(recovery.load_archived_days(spark, data_dir, loader.layout.raw)) == AFTER_THREE_DAYS
 
 
 def test_running_a_day_again_gives_the_same_store_and_files(loader, landed):
@@ -169,7 +169,7 @@ def test_a_rollback_restores_rows_and_progress(spark, loader, landed, out_dir):
     loader.load_days(landed(*THREE_DAYS), [day(2)])
 
     versions = store.store_versions(spark, out_dir).where(f"last_merged_ds = '{day(1)}'")
-    store.roll_back_store(spark, out_dir, values(versions, "version")[0][0])
+    store.restore_store_version(spark, out_dir, values(versions, "version")[0][0])
     assert values(store.store_ledger(spark, out_dir), "ds") == [(day(1),)]
     assert titles(store.read_store(spark, out_dir)) == after_one_day
 
@@ -203,7 +203,7 @@ def test_files_named_by_their_day_can_be_loaded(spark, data_dir_with, tmp_path):
     line = csv_line(copy("2", title="two\nlines", authors=byline("D'Or L")))
     (transformed / f"{day(1)}.csv").write_text(f"{header}\n{line}\n")
 
-    assert titles(loads.load_from_archive(spark, data_dir, str(raw))) == AFTER_THREE_DAYS
+    assert titles(recovery.load_archived_days(spark, data_dir, str(raw))) == AFTER_THREE_DAYS
     loaded = staging.load_store_from_csv(spark, data_dir, csv_dir=str(transformed)).where("uid = 2")
     assert values(loaded, "title", "authors.name") == [("two\nlines", ["D'Or L"])]
     counted = distinct_ids_three_days(spark, data_dir, csv_dir=str(transformed))

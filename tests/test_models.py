@@ -19,7 +19,7 @@ from citelake.reports.authors_sql import AUTHORSHIPS
 from citelake.sources.tables import read_table
 from citelake.terms_sql import DELIVERIES, first_per, milestone
 from tests.awkward import awkward_tables
-from tests.rows import assert_same_table, citation, day, feed, run_sql, search, values
+from tests.rows import assert_same_table, byline, citation, day, feed, run_sql, search, values
 
 MODELS = [classify_review_articles, impute_epubdate, disambiguate_authors]
 
@@ -88,6 +88,27 @@ def test_namesakes_are_told_apart(spark, sample_dir):
     assert right / (right + verdicts[True, False]) > 0.95
 
 
+def test_shared_co_authors_count_in_bylines_of_any_length(spark, data_dir_with):
+    bearers = [{"name": "Li X", "authtype": "Person", "clusterid": f"c{n}"} for n in (1, 2)]
+    stored = [citation(uid, authors=[bearer]) for uid, bearer in enumerate(bearers, start=1)]
+    for size in (24, 25, 300):
+        for uid in (10 * size + 1, 10 * size + 2):
+            names = (f"Both {size} {n}" if n < 3 else f"One {uid} {n}" for n in range(size - 1))
+            stored.append(citation(uid, authors=byline("Li X", *names)))
+
+    mentions = disambiguate_authors(spark, data_dir_with(citations=stored))
+
+    people = set(values(mentions.where("name = 'Li X' AND uid > 2"), "uid DIV 10", "person"))
+    assert len(people) == len({person for _, person in people}) == 3
+
+
+def test_every_title_gets_a_topic_however_many_and_rare_the_words(spark, data_dir_with):
+    stored = [citation(n, title=f"a{n} b{n} c{n // 2} d{n // 2}") for n in range(14_000)]
+    stored.append(citation(14_000, title="Alone"))
+    assigned = title_topics(spark, data_dir_with(citations=stored), n_topics=3)
+    assert values(assigned, "count(topic)", "count(suggested_term)") == [(len(stored), len(stored))]
+
+
 def test_planted_subjects_are_recovered(spark, data_dir_with):
     chance = random.Random(5)
     subjects = ["heart", "lung", "skin", "bone"]
@@ -97,13 +118,13 @@ def test_planted_subjects_are_recovered(spark, data_dir_with):
         return " ".join([*words, "of the", f"general{chance.randrange(9)}"])
 
     stored = [citation(uid, title=made_up_title(subjects[uid % 4])) for uid in range(400)]
-    stored += [citation(400), citation(401, title="unheard of")]
+    stored += [citation(400), citation(401, title="Of the")]
 
     assigned = title_topics(spark, data_dir_with(citations=stored), n_topics=4)
 
-    *titled, no_title, no_known_word = values(assigned, "uid", "suggested_term")
+    *titled, no_title, only_stop_words = values(assigned, "uid", "suggested_term")
     assert all(term.startswith(subjects[uid % 4]) for uid, term in titled)
-    assert (no_title, no_known_word) == ((400, None), (401, None))
+    assert (no_title, only_stop_words) == ((400, None), (401, None))
 
 
 def test_forecasts_beat_repeating_the_day_before(spark, large_sample_dir):
@@ -126,3 +147,9 @@ def test_a_feed_near_the_cap_is_split_and_a_new_one_is_not(spark, data_dir_with)
     forecasts = forecast_feed_volume(spark, data_dir_with(feeds=feeds, search_responses=searches))
     shown = values(forecasts, "feed_id", "ds", "expected_count", "n_searches")
     assert shown == [(1, day(9), 19_000, 3), (2, day(9), None, 1)]
+
+
+def test_a_forecast_remembers_every_day(spark, data_dir_with):
+    searches = [search(n, n, [], count=30_000 if n == 5 else 100) for n in range(1, 61)]
+    forecast = forecast_feed_volume(spark, data_dir_with(feeds=[feed(1)], search_responses=searches))
+    assert values(forecast, "n_days", "expected_count", "peak_count", "n_searches") == [(60, 100, 30_000, 4)]

@@ -12,8 +12,10 @@ from citelake.operators.joins import MAX_BROADCAST_ROWS
 from citelake.operators.quality import check_report
 from citelake.operators.upsert import upsert
 from citelake.plans.history import newest_copies
-from citelake.plans.landing import daily_batches
+from citelake.plans.landing import batches_of, sift
+from citelake.plans.requests import id_chunks
 from citelake.schema import REQUIRED_DATES
+from citelake.sources.raw_archive import archive_files
 from citelake.sources.tables import of_days, read_table
 from tests.rows import day, physical_plan
 
@@ -35,15 +37,26 @@ def columns_read(plan: str) -> list[set[str]]:
 
 
 def test_a_batch_takes_one_scan_of_its_day_one_shuffle_and_no_python(table):
-    plan = physical_plan(daily_batches(of_days(table("summary_responses"), [day(2)])))
+    plan = physical_plan(batches_of(sift(of_days(table("summary_responses"), [day(2)]))))
     assert columns_read(plan) == [{"response_id", "ds", "body"}]
     assert "EqualTo(ds,2031-03-02)" in plan
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_the_archive_shuffles_its_bodies_once_and_runs_no_python(table):
+    plan = physical_plan(archive_files(table("summary_responses")))
+    assert len(re.findall(r"\bExchange", plan)) == 1
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_salted_join_does_not_parse_its_input_twice(table):
+    plan = physical_plan(id_chunks(table("search_responses"), table("feeds")))
+    assert not any("body" in columns for columns in columns_read(plan))
+
+
 def test_copies_are_thinned_out_before_their_shuffle(table):
-    for rows in (daily_batches(table("summary_responses")), last_copies(table("raw_records"))):
+    for rows in (sift(table("summary_responses")), last_copies(table("raw_records"))):
         assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", physical_plan(rows))
 
 

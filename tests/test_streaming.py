@@ -101,10 +101,36 @@ def test_a_response_may_arrive_before_its_search(spark, live_dir, land, out_dir)
     assert (matches(), waiting.current().n_rows) == ([(1, True), (2, False)], 0)
 
 
+def test_a_second_replay_lands_the_new_rows_and_keeps_one_state_row_per_key(
+    spark, data_dir_with, out_dir
+):
+    copies = [delivery(n, 1, "1", title=f"content {n % 2}") for n in range(300)]
+    records.stream_drop_redeliveries(spark, data_dir_with(raw_records=copies), out_dir)
+    grown = data_dir_with(raw_records=[*copies, delivery(300, 2, "2", title="new")])
+
+    contents = records.stream_drop_redeliveries(spark, grown, out_dir)
+
+    assert values(contents, "title") == [("content 0",), ("content 1",), ("new",)]
+    assert Layout(spark, out_dir).table("streams/contents/seen").current().n_rows == 3
+
+
+def test_a_small_batch_reads_only_its_part_of_a_store_of_many_files(spark, out_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "10"})
+    store = records.live_store(Layout(spark, out_dir), spark.range(5000).toDF("uid").repartition(3))
+    store.compact()
+
+    nearby = store.read_near(frame(spark, [(17,), (4999,), (None,)], "uid bigint"), 3)
+
+    assert sorted(row.uid for row in nearby.collect()) == [17, 4999]
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(nearby.inputFiles()) == 10
+    assert scan.metrics().apply("numOutputRows").value() < 1500
+
+
 def test_a_small_replay_gets_few_state_partitions(spark, awkward_dir, out_dir, configure):
     configure({"spark.sql.shuffle.partitions": "200"})
-    records.stream_drop_redeliveries(spark, awkward_dir, out_dir)
-    state = spark.read.load(f"{out_dir}/streams/contents/progress", "state-metadata")
+    monitors.stream_landing_monitor(spark, awkward_dir, out_dir)
+    state = spark.read.load(f"{out_dir}/streams/landing/progress", "state-metadata")
     assert set(values(state, "numPartitions")) == {(spark.sparkContext.defaultParallelism,)}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
 
@@ -116,8 +142,9 @@ def test_a_small_replay_gets_few_state_partitions(spark, awkward_dir, out_dir, c
         (monitors.stream_quality_gate, monitors_sql.LIVE_CHECKS),
         (fetch_matches.stream_search_fetch_match, fetch_matches_sql.FETCH_MATCHES),
         (records.stream_record_alerts, records_sql.RECORD_ALERTS),
+        (records.stream_drop_redeliveries, records_sql.DISTINCT_CONTENTS),
     ],
-    ids=["landing", "quality", "fetches", "alerts"],
+    ids=["landing", "quality", "fetches", "alerts", "contents"],
 )
 def test_a_crash_between_publishing_and_saving_progress_counts_nothing_twice(
     spark, awkward_dir, out_dir, monkeypatch, job, expected
@@ -126,7 +153,7 @@ def test_a_crash_between_publishing_and_saving_progress_counts_nothing_twice(
 
     def publish_and_crash(table, *version):
         published = publish(table, *version)
-        if published.n_rows:
+        if published.n_rows and not table.root.endswith("answered-alerts"):
             raise OSError("made-up outage")
         return published
 

@@ -86,33 +86,38 @@ def crowded_documents(segmented: DataFrame) -> DataFrame:
     return counted.where("zeroifnull(n_own) <= max_differing")
 
 
-def candidate_cells(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+def candidate_cells(
+    texts: DataFrame, segmented: DataFrame, similarity: Similarity, work: Workspace
+) -> DataFrame:
     """Rows of ``cell``, ``doc_id`` and ``cost``, such that every similar pair shares a cell.
 
     One of the two probes there, which its positive ``cost`` shows. A cell is some lists of the index
     with the documents that probe them. Near copies meet in many lists, so lists that lead to the
     same early document are merged: the copies are then verified once, and no pairs are formed.
     """
+    segments = segmented.join(texts, "doc_id", "left_semi").selectExpr("explode(keys) AS key")
+    segment_keys = work.store(segments.distinct(), "segment-keys").rows
+    # A neighbour matters only where it equals some whole segment, which few do.
     indexed = texts.mapInArrow(partial(_as_entries, similarity=similarity), _ENTRIES)
-    entries = work.store(indexed, "segment-index").rows
-    lists = work.store(
+    entries = work.store(indexed.join(segment_keys, "key", "left_semi"), "segment-index").rows
+    lists = (
         entries.groupBy("key")
         .agg(
             F.expr("count_if(NOT visiting AND NOT cut) AS n_whole"),
             F.expr("count_if(NOT visiting AND cut) AS n_cut"),
             F.expr("min(doc_id) AS earliest"),
-            F.expr("count(*) > 1 AND NOT min(cut) AS can_match"),
+            F.expr("count(*) > 1 AS is_shared"),
         )
-        .where("can_match"),
-        "segment-lists",
+        .where("is_shared")
     )
-    matching = work.store(entries.join(lists.for_join(), "key"), "matching-segments").rows
+    lists = work.store(lists, "segment-lists").rows
+    matching = work.store(entries.join(lists, "key"), "matching-segments").rows
     probes = work.store(_cheapest_probes(matching), "probes").rows
     cells = work.store(probes.groupBy("key", "cut").agg(F.expr("min(home) AS cell")), "cells")
     postings = matching.where("NOT visiting").selectExpr("doc_id", "key", "cut", "0L AS cost")
     return (
         postings.unionByName(probes.drop("home"))
-        .join(cells.for_join(), ["key", "cut"])
+        .join(cells.rows, ["key", "cut"])
         .groupBy("cell", "doc_id")
         .agg(F.expr("sum(cost) AS cost"))
     )

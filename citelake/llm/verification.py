@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.llm.pigeonhole import Similarity
-from citelake.llm.scratch import Stored, Workspace
+from citelake.llm.scratch import Workspace
 from citelake.llm.shingles import overlap_counts
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 # A document weighs at least this, which also bounds the number of documents in a block.
 _LEAST_BYTES = 2 << 10
 
@@ -26,7 +26,7 @@ _LINKS = "cell bigint, a bigint, b bigint, n_common bigint, n_union bigint"
 
 def verified_links(
     members: DataFrame,
-    texts: Stored,
+    texts: DataFrame,
     similarity: Similarity,
     work: Workspace,
     spanning: bool,
@@ -37,7 +37,7 @@ def verified_links(
     With ``spanning`` the result is instead a few links that connect the same documents, about one
     per document and block. They need not be similar pairs, and carry no counts.
     """
-    weights = texts.rows.selectExpr("doc_id", f"greatest(octet_length(text), {_LEAST_BYTES}) weight")
+    weights = texts.selectExpr("doc_id", f"greatest(octet_length(text), {_LEAST_BYTES}) weight")
     members = work.store(members.join(weights, "doc_id"), "cell-members").rows
     n_blocks = F.expr(f"ceil(sum(weight) / {block_bytes}) AS n_blocks")
     central = F.expr("max_by(doc_id, cost) AS anchor")
@@ -47,7 +47,7 @@ def verified_links(
         def in_tile(docs: pa.Table) -> pa.Table:
             return _links(docs, similarity, spanning)
 
-        with_texts = tiles.select("cell", "tile", "doc_id", "anchor").join(texts.for_join(), "doc_id")
+        with_texts = tiles.select("cell", "tile", "doc_id", "anchor").join(texts, "doc_id")
         links = with_texts.groupBy("cell", "tile").applyInArrow(in_tile, _LINKS)
         return work.store(links, "links").rows
 

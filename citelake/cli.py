@@ -37,7 +37,9 @@ log = logging.getLogger(__name__)
 # The exit status of a job that bad data stopped, so that a scheduler holds back what follows it.
 REJECTED = 3
 
-JOBS: tuple[Callable[..., DataFrame], ...] = (
+Job = Callable[..., DataFrame]
+
+JOBS: tuple[Job, ...] = (
     feed_runs.search_to_store,
     feed_runs.feed_run_ledger,
     fetch.fetch_day,
@@ -169,11 +171,11 @@ _HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("citelake", description="Load and analyse citation records.")
+    parser = argparse.ArgumentParser("citelake", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -185,9 +187,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> int:
     """Run one job, print or save its result, and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, cores, n_shown, target = (options.pop(name) for name in ("job", "local", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("citelake").setLevel(logging.INFO)

@@ -78,7 +78,9 @@ class Folder:
         written = self._system.globStatus(self._path_class(f"{draft}/name=*/part-*"))
         paths = [entry.getPath().toString() for entry in written]
         make_room()
-        self.rename_all({path: unquote(path.split("/")[-2].removeprefix("name=")) for path in paths})
+        self.rename_all(
+            {path: unquote(path.split("/")[-2].removeprefix("name=")) for path in paths}
+        )
         Folder(files.sparkSession, draft).remove_temporary()
 
     def temporary_path(self, purpose: str) -> str:

@@ -41,7 +41,8 @@ def title_words(citations: DataFrame) -> DataFrame:
     stop_words = literals(StopWordsRemover.loadDefaultStopWords("english"))
     words = f"filter({distinct_words('title')}, word -> word NOT IN ({stop_words}))"
     listed = citations.selectExpr("uid", f"{words} AS words")
-    return listed.selectExpr("uid", "size(words) AS n_words", "explode_outer(words) AS word").dropna()
+    rows = listed.selectExpr("uid", "size(words) AS n_words", "explode_outer(words) AS word")
+    return rows.dropna()
 
 
 def learn_topics(words: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
@@ -50,7 +51,9 @@ def learn_topics(words: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
     vectors = scratch_table(
         words.groupBy("word")
         .agg(F.expr("count(*) AS n_titles"), F.expr("sum(1 / n_words) AS own_share"))
-        .selectExpr("*", *(f"{_SCALE} * xxhash64(word, {seed}, '{x}') / 1e19 AS {x}" for x in axes)),
+        .selectExpr(
+            "*", *(f"{_SCALE} * xxhash64(word, {seed}, '{x}') / 1e19 AS {x}" for x in axes)
+        ),
         "word-vectors",
     )
     for passes_left in reversed(range(_PASSES)):

@@ -39,7 +39,9 @@ def send_batches(
         arrived = database.read("staging").withColumnRenamed("sent_ds", "ds")
         (outcome,) = judge_against(database.read("summary"), arrived, [day])
         if outcome.batch_rows != sizes[day]:
-            raise OSError(f"{day}: {sizes[day]} rows were sent, and staging has {outcome.batch_rows}")
+            raise OSError(
+                f"{day}: {sizes[day]} rows were sent, and staging has {outcome.batch_rows}"
+            )
         if outcome.status == "merged":
             database.merge()
         version = progress.publish(version, version.schema, [], version.notes | as_notes([outcome]))
@@ -60,7 +62,8 @@ def sync_database_batches(
     The tables are in the database of a JDBC ``url``, or else in the output folder.
     """
     layout = Layout.at(spark, out_dir)
-    database = JdbcDatabase(spark, url) if url else ParquetDatabase(spark, layout.folder("database"))
+    folder = layout.folder("database")
+    database = JdbcDatabase(spark, url) if url else ParquetDatabase(spark, folder)
     database.create(_flat(read_if_present(spark, data_dir, "citations")))
     staged = read_table(spark, data_dir, "staged_citations")
     send_batches(database, staged, layout.table("database-progress"), on_failure)

@@ -30,7 +30,9 @@ _LEDGER_COLUMNS = "feed_id bigint, ds date, status string, causes array<string>,
 
 def run_ledger(layout: Layout) -> KeyedTable:
     """The table that tells for each feed and run day whether it was merged, failed or blocked."""
-    return KeyedTable(layout.table("run-ledger"), _RUN, small_table(layout.spark, [], _LEDGER_COLUMNS))
+    return KeyedTable(
+        layout.table("run-ledger"), _RUN, small_table(layout.spark, [], _LEDGER_COLUMNS)
+    )
 
 
 def run_batches(summaries: DataFrame) -> DataFrame:
@@ -43,8 +45,9 @@ def run_batches(summaries: DataFrame) -> DataFrame:
 def judge_feed_runs(fetched: Fetched, staged: DataFrame, earlier: DataFrame) -> DataFrame:
     """The ledger rows of the fetched runs.
 
-    A run fails if its search or one of its responses is lacking, or if its batch fails a check. That
-    blocks the feed's later runs, and so does a failure in the ``earlier`` ledger until it is rerun.
+    A run fails if its search or one of its responses is lacking, or if its batch fails a check.
+    That blocks the feed's later runs, and so does a failure in the ``earlier`` ledger until it is
+    rerun.
     """
     checked = judge_batches(staged.withColumn("run", F.struct(*_RUN)), "run")
     unanswered = stacked(*fetched).where("NOT answered")
@@ -67,7 +70,7 @@ def judge_feed_runs(fetched: Fetched, staged: DataFrame, earlier: DataFrame) ->
         .where("is_due")
         .selectExpr(
             *_RUN,
-            "CASE WHEN ds > stop THEN 'blocked' WHEN ds = stop THEN 'failed' ELSE 'merged' END status",
+            "IF(ds > stop, 'blocked', IF(ds = stop, 'failed', 'merged')) AS status",
             "IF(ds > stop, array(concat('waits for ', stop)), causes) AS causes",
             "batch_rows",
         )

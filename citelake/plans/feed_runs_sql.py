@@ -7,7 +7,8 @@ WITH {SEARCHES}, {COPIES}, usable AS (
     SELECT * FROM searches WHERE ids IS NOT NULL {first_per("feed_id, ds", "search_id")}
 ), runs AS (
     SELECT feed_id, ds, search_id, n_ids
-    FROM feeds JOIN (SELECT DISTINCT ds FROM usable) ON ds BETWEEN start_date AND coalesce(end_date, ds)
+    FROM feeds JOIN (SELECT DISTINCT ds FROM usable)
+        ON ds BETWEEN start_date AND coalesce(end_date, ds)
     LEFT JOIN usable USING (feed_id, ds)
 ), chunks AS (
     SELECT feed_id, c.ds, chunk_no, min(response_id) FILTER (readable) AS response_id
@@ -21,7 +22,8 @@ WITH {SEARCHES}, {COPIES}, usable AS (
 ), failed AS (
     SELECT feed_id, ds FROM runs WHERE search_id IS NULL
     UNION SELECT feed_id, ds FROM chunks WHERE response_id IS NULL
-    UNION SELECT feed_id, ds FROM batches GROUP BY feed_id, ds HAVING count(*) <> count(DISTINCT uid)
+    UNION SELECT feed_id, ds FROM batches
+    GROUP BY feed_id, ds HAVING count(*) <> count(DISTINCT uid)
 ), writes AS (
     SELECT *, NULL::DATE AS loaded_ds, NULL::BIGINT AS feed_id FROM citations
     UNION ALL

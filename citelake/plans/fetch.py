@@ -79,11 +79,18 @@ def fetch_and_land(runs: DataFrame, feeds: DataFrame, service: Service, data_dir
         calls.write.parquet(table_path(data_dir, table), mode="append", partitionBy="ds")
         return answers.drop("parameters")
 
-    planned = with_search_window(runs).selectExpr("feed_id", "ds", *request_columns(SEARCH_PARAMETERS))
+    planned = with_search_window(runs).selectExpr(
+        "feed_id", "ds", *request_columns(SEARCH_PARAMETERS)
+    )
     searches = send("search", planned, ["ds", "feed_id"])
     listings = searches.selectExpr(*TABLES["search_responses"].names, "call_id AS search_call_id")
     chunks = id_chunks(listings, feeds, "search_call_id").selectExpr(
-        "feed_id", "ds", "search_id", "search_call_id", "chunk_no", *request_columns(SUMMARY_PARAMETERS)
+        "feed_id",
+        "ds",
+        "search_id",
+        "search_call_id",
+        "chunk_no",
+        *request_columns(SUMMARY_PARAMETERS),
     )
     return Fetched(searches, send("summary", chunks, ["search_id", "chunk_no"]))
 

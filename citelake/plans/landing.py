@@ -33,7 +33,10 @@ def sift(responses: DataFrame) -> DataFrame:
     response. The bodies are parsed where they lie, and the rows are shuffled once.
     """
     opened = responses.selectExpr(
-        "ds", "response_id", "struct(*) AS whole", computed_once(summaries.parsed_copies(), "copies")
+        "ds",
+        "response_id",
+        "struct(*) AS whole",
+        computed_once(summaries.parsed_copies(), "copies"),
     ).selectExpr(
         "*",
         "IF(copies IS NULL, response_id, NULL) AS unreadable_id",

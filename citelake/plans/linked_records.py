@@ -39,7 +39,9 @@ def follow_links(stored: DataFrame, answers: DataFrame, log: SnapshotTable) -> D
     schema = small_table(log.spark, [], f"{_LOG_COLUMNS}, targets array<bigint>").schema
     reached, parts = stored.selectExpr(f"{ALL_LINK_TARGETS} AS targets"), []
     for round_no in count(1):
-        linked, n_linked = checkpoint_and_count(reached.selectExpr("explode(targets) uid").distinct())
+        linked, n_linked = checkpoint_and_count(
+            reached.selectExpr("explode(targets) uid").distinct()
+        )
         known = stacked(stored, log.read_parts(parts, schema)).select("uid")
         wanted = linked.join(narrowed_to(known, linked, ["uid"], n_linked), "uid", "left_anti")
         wanted, n_wanted = checkpoint_and_count(wanted)

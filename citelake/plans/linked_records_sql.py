@@ -22,7 +22,8 @@ WITH RECURSIVE {DELIVERIES}, answers AS (
     WHERE stored OR origin IN (SELECT uid FROM requested) GROUP BY target
 )
 SELECT uid, round_no,
-    CASE WHEN copy_id IS NULL THEN 'not_found' WHEN dated THEN 'added' ELSE 'undated' END AS outcome,
+    CASE WHEN copy_id IS NULL THEN 'not_found' WHEN dated THEN 'added'
+         ELSE 'undated' END AS outcome,
     copy_id, title, pubdate, n_linked_from
 FROM requested JOIN link_counts USING (uid) LEFT JOIN answers USING (uid)
 """

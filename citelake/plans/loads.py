@@ -106,8 +106,8 @@ class Loader:
 
         Progress is read from the published store and nowhere else, so after a crash at any point
         the same call carries on with no day lost or merged twice. A day that is loaded after later
-        ones does not overwrite them. With ``stop_at``, the load ends once that day is staged, before
-        it is published.
+        ones does not overwrite them. With ``stop_at``, the load ends once that day is staged,
+        before it is published.
         """
         tried, landed = saved_outcomes(self.store), response_counts(responses)
         done = {day.ds for day in tried if day.status == "merged"} - set(self.grown_days(landed))

@@ -45,7 +45,9 @@ def repairs(reloaded: DataFrame, stored: DataFrame, n_reloaded: int) -> DataFram
     return (
         reloaded.selectExpr("ds", "uid", "response_id", digest)
         .join(held.withColumnRenamed("digest", "held"), "uid", "left")
-        .selectExpr("*", f"coalesce(lag({let_in}) OVER (PARTITION BY uid ORDER BY ds), held) AS met")
+        .selectExpr(
+            "*", f"coalesce(lag({let_in}) OVER (PARTITION BY uid ORDER BY ds), held) AS met"
+        )
         .selectExpr(
             "ds",
             "uid",

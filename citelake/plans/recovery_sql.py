@@ -3,14 +3,20 @@
 from citelake.terms_sql import COPIES, DATED, FIELDS, STAGED_MERGE, cleaned, first_per
 
 
+def _batches(copies: str) -> str:
+    """A subquery of the daily batches made from some copies."""
+    last_copy = first_per("ds, uid_text", "response_id DESC, entry_no DESC")
+    return f"(SELECT ds, response_id, {FIELDS} FROM {cleaned(copies)} {last_copy} AND {DATED})"
+
+
+def _before_any_fault(copies: str) -> str:
+    """Holds for the days before the first whose batch fails its checks."""
+    faulty = f"SELECT ds FROM {_batches(copies)} GROUP BY ds HAVING count(*) <> count(DISTINCT uid)"
+    return f"ds < ALL ({faulty})"
+
+
 def _passing(copies: str) -> str:
-    """A subquery of the batches made from some copies, up to the first that fails its checks."""
-    return f"""(WITH kept AS (
-        SELECT * FROM {cleaned(copies)} {first_per("ds, uid_text", "response_id DESC, entry_no DESC")}
-    ), batches AS (
-        SELECT ds, response_id, {FIELDS} FROM kept WHERE {DATED}
-    ), faulty AS (SELECT ds FROM batches GROUP BY ds HAVING count(*) <> count(DISTINCT uid))
-    SELECT * FROM batches WHERE ds < ALL (SELECT ds FROM faulty))"""
+    return f"(SELECT * FROM {_batches(copies)} WHERE {_before_any_fault(copies)})"
 
 
 REBUILT_STORE = f"""
@@ -27,7 +33,8 @@ WITH {STAGED_MERGE}, restored AS (
     SELECT * FROM writes WHERE (loaded_ds >= '2031-01-04') IS NOT TRUE
     {first_per("uid", "loaded_ds DESC NULLS LAST")}
 ), undone AS (
-    SELECT uid, max(loaded_ds) FILTER (loaded_ds >= '2031-01-04') AS undone_ds FROM writes GROUP BY uid
+    SELECT uid, max(loaded_ds) FILTER (loaded_ds >= '2031-01-04') AS undone_ds
+    FROM writes GROUP BY uid
 )
 SELECT {FIELDS}, loaded_ds,
     CASE WHEN restored.uid IS NULL THEN 'removed' WHEN undone_ds IS NOT NULL THEN 'restored'
@@ -42,12 +49,8 @@ WITH {COPIES}, late AS (
     SELECT ds, response_id FROM responses WHERE fetched_at::DATE > ds
 ), on_time AS (
     SELECT * FROM copies ANTI JOIN late USING (response_id)
-), first_faulty AS (
-    SELECT ds FROM (
-        SELECT * FROM {cleaned("on_time")} {first_per("ds, uid_text", "response_id DESC, entry_no DESC")})
-    WHERE {DATED} GROUP BY ds HAVING count(*) <> count(DISTINCT uid)
 ), grown AS (
-    SELECT * FROM copies SEMI JOIN late USING (ds) WHERE ds < ALL (SELECT ds FROM first_faulty)
+    SELECT * FROM copies SEMI JOIN late USING (ds) WHERE {_before_any_fault("on_time")}
 ), writes AS (
     SELECT 0 AS pass, NULL::DATE AS ds, NULL::BIGINT AS response_id, uid,
         struct_pack({FIELDS}) AS content FROM citations

@@ -29,7 +29,8 @@ log = logging.getLogger(__name__)
 
 # The parameters of the two kinds of request, in order, as expressions over a planned row.
 _RESULT_FORMAT = {"retmax": f"'{MAX_LISTED_IDS}'", "retmode": "'json'"}
-SEARCH_PARAMETERS = {n: n for n in ("db", "term", "mindate", "maxdate", "datetype")} | _RESULT_FORMAT
+_SEARCHED = ("db", "term", "mindate", "maxdate", "datetype")
+SEARCH_PARAMETERS = {name: name for name in _SEARCHED} | _RESULT_FORMAT
 SUMMARY_PARAMETERS = {"db": "db", "id": "ids"} | _RESULT_FORMAT
 
 

@@ -61,13 +61,15 @@ def open_store(layout: Layout, citations: DataFrame | None = None, **origin: str
 
     ``origin`` gives a new store more columns, by name and type, that tell where a row came from.
     """
-    untouched = (f"{kind}(NULL) AS {name}" for name, kind in {"loaded_ds": "date", **origin}.items())
+    untouched = (
+        f"{kind}(NULL) AS {name}" for name, kind in {"loaded_ds": "date", **origin}.items()
+    )
     seed = None if citations is None else citations.selectExpr("*", *untouched)
     return KeyedTable(layout.table("store"), ["uid"], seed)
 
 
 def read_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current records: the store that is published in this folder, or else its ``citations``."""
+    """The current records: the store published in this folder, or else its ``citations``."""
     store = open_store(Layout.at(spark, data_dir))
     if store.snapshots.current():
         return store.read().select(*RECORD_TYPES)
@@ -110,7 +112,11 @@ def merge_accepted(
 
 
 def replace_with_accepted(
-    store: KeyedTable, empty: DataFrame, staged: DataFrame, days: Sequence[date], on_failure: OnFailure
+    store: KeyedTable,
+    empty: DataFrame,
+    staged: DataFrame,
+    days: Sequence[date],
+    on_failure: OnFailure,
 ) -> None:
     """Check and merge the staged batches as if the store were ``empty``, and publish just that."""
     outcomes = judge_against(empty, staged, days)
@@ -138,7 +144,9 @@ def announce(outcomes: Sequence[DayOutcome], on_failure: OnFailure) -> None:
     """Log the merged days, and signal the failed one."""
     for day in outcomes:
         if day.status == "merged":
-            log.info("%s: the table went from %d to %d rows", day.ds, day.rows_before, day.rows_after)
+            log.info(
+                "%s: the table went from %d to %d rows", day.ds, day.rows_before, day.rows_after
+            )
         elif day.status == "failed":
             on_failure(day.ds, day.failed_checks)
 

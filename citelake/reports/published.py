@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from citelake.functions.records import has_pubtype, team
 from citelake.layout import Layout
-from citelake.plans.store import OnFailure, merge_one_by_one, merged_days, open_store, warn_of_failure
+from citelake.plans.store import (
+    OnFailure,
+    merge_one_by_one,
+    merged_days,
+    open_store,
+    warn_of_failure,
+)
 from citelake.sources.tables import read_if_present, read_table
 
 _FOLDER = "journal-report"

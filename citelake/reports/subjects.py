@@ -65,7 +65,9 @@ def search_store(feeds: DataFrame, citations: DataFrame, cap: int = MAX_LISTED_I
     over_cap = broadcast_if_few(over_cap, n_over)
     listed = found.join(over_cap, search, "left_anti").selectExpr("*", "0L AS group_rows")
     if n_over:
-        ranked = number_rows(found.join(over_cap, search, "left_semi"), search, [F.desc("uid")], "place")
+        ranked = number_rows(
+            found.join(over_cap, search, "left_semi"), search, [F.desc("uid")], "place"
+        )
         listed = listed.unionByName(ranked.where(f"place < {cap}").drop("place"))
 
     ids = "CAST(sort_array(collect_list(uid), false) AS array<string>)"  # at most ``cap`` uids

@@ -38,7 +38,11 @@ def grouped_by_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def write_days(
-    rows: DataFrame, folder: str, days: Sequence[date], file_format: str = "parquet", **options: object
+    rows: DataFrame,
+    folder: str,
+    days: Sequence[date],
+    file_format: str = "parquet",
+    **options: object,
 ) -> list[date]:
     """Write ``rows`` to ``<folder>/ds=<day>``, replacing these run days and no others.
 
@@ -66,7 +70,9 @@ def write_no_rows(spark: SparkSession, folder: str, days: Iterable[date]) -> Non
     for day in days:
         # A partitioned write of no rows leaves no file behind, not even an empty one.
         nothing = spark.range(0).selectExpr("id", "id AS ds").write
-        nothing.option("partitionOverwriteMode", "static").parquet(f"{folder}/ds={day}", "overwrite", "ds")
+        nothing.option("partitionOverwriteMode", "static").parquet(
+            f"{folder}/ds={day}", "overwrite", "ds"
+        )
 
 
 def write_and_read_days(rows: DataFrame, folder: str, days: Sequence[date]) -> DataFrame:

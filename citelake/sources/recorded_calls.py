@@ -37,7 +37,9 @@ class RecordedService:
             calls = self.responses.withColumnsRenamed(names).withColumn("http_status", F.lit(200))
             judged = calls.selectExpr(*request, "call_id", f"{IS_READABLE} AS good")
 
-        replies = drop_repeats(calls.select("call_id", "http_status", "fetched_at", "body"), "call_id")
+        replies = drop_repeats(
+            calls.select("call_id", "http_status", "fetched_at", "body"), "call_id"
+        )
         answers = (
             requests.join(_last_attempts(judged, request), request, "left")
             .join(replies, "call_id", "left")
@@ -47,7 +49,7 @@ class RecordedService:
 
 
 def _last_attempts(calls: DataFrame, request: list[str]) -> DataFrame:
-    """Per request, the ``call_id`` that it ends with, its ``attempts`` and if it is ``answered``."""
+    """Per request, its last ``call_id``, its ``attempts`` and if it is ``answered``."""
     calls = scratch_table(calls.distinct(), "calls")
     first_good = calls.where("good").groupBy(request).agg(F.expr("min(call_id) AS good_id"))
     return (

@@ -28,8 +28,8 @@ ship_with_tasks(__name__)
 # Takes a request row with ``kind``, ``parameters`` and ``attempt``; gives HTTP status and body.
 Transport = Callable[[Mapping[str, Any]], tuple[int, str | None]]
 
-# Takes the kind, ``search`` or ``summary``, and a table of requests. Adds their ``attempts``, whether
-# they were ``answered``, and the last reply with the ``call_id`` under which it is recorded, if any.
+# Takes the kind, ``search`` or ``summary``, and a table of requests. Adds their ``attempts``, if
+# they were ``answered``, and the last reply with its recorded ``call_id``, if it has one.
 Service = Callable[[str, DataFrame], DataFrame]
 
 NO_ANSWER = 0
@@ -94,7 +94,9 @@ class LiveService:
     def __call__(self, kind: str, requests: DataFrame) -> DataFrame:
         spark = requests.sparkSession
         send = partial(_send_batches, transport=self.transport, policy=self.policy)
-        schema = StructType([*requests.schema, *from_arrow_schema(_REPLY, prefer_timestamp_ntz=True)])
+        schema = StructType(
+            [*requests.schema, *from_arrow_schema(_REPLY, prefer_timestamp_ntz=True)]
+        )
         folder = Folder(spark, shared_folder(spark)).temporary_path(f"{kind}-answers")
         requests, n_requests = checkpoint_and_count(requests)
         n_waves = math.ceil(n_requests / REQUESTS_PER_WAVE)

@@ -87,7 +87,9 @@ def _keep_waiting(
     parts = [part for part in (*version.parts, added) if part.n_rows]
     n_met = version.notes["n_met"] + n_newly_met
     if 2 * n_met > sum(part.n_rows for part in parts) or len(parts) > _MAX_WAITING_FOLDERS:
-        unmet = waiting.read_parts(parts, version.schema).join(matches.read(), "search_id", "left_anti")
+        unmet = waiting.read_parts(parts, version.schema).join(
+            matches.read(), "search_id", "left_anti"
+        )
         parts, n_met = [waiting.write(unmet.orderBy("search_id"))], 0
     waiting.publish(version, version.schema, parts, {"n_met": n_met})
 

@@ -56,7 +56,8 @@ def watch_quality(lines: DataFrame, table: SnapshotTable, seen: KeyedTable) -> D
         **{f"null_{name}": f"count_if(well_formed AND {name} IS NULL)" for name in _CHECKED},
         "repeated_uid": "count(uid) - count(new_uid)",
     }
-    counts = {"n_rows": "count_if(well_formed)", "n_malformed": "count_if(NOT well_formed)"} | faults
+    sizes = {"n_rows": "count_if(well_formed)", "n_malformed": "count_if(NOT well_formed)"}
+    counts = sizes | faults
     if table.current() is None:
         columns = struct_of(ds=DATE, **dict.fromkeys(counts, BIGINT), passed=BooleanType())
         table.publish(None, columns, [], {"batch_id": -1})

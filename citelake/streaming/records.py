@@ -55,7 +55,7 @@ def opened(responses: DataFrame) -> DataFrame:
 
 
 def newest_records(responses: DataFrame) -> DataFrame:
-    """Each valid uid's newest dated record. An ``opened`` body offers only its last copy of a uid."""
+    """Each valid uid's newest dated record. An ``opened`` body offers only its last copy."""
     from_the_end = "size(copies) - i"
     is_last = f"array_position(backwards, element_at(backwards, {from_the_end})) = {from_the_end}"
     last = let("backwards", f"reverse({_UIDS})", f"filter(copies, (c, i) -> {is_last})")
@@ -105,7 +105,8 @@ def pass_new_contents(copies: DataFrame, sink: str, seen: KeyedTable) -> DataStr
         fresh.write.parquet(f"{sink}/batch={batch_id}", mode="overwrite")
 
     records = clean_and_drop_undated(with_valid_uid(copies))
-    return records.selectExpr("*", f"{content_digest()} AS digest").writeStream.foreachBatch(pass_on)
+    digested = records.selectExpr("*", f"{content_digest()} AS digest")
+    return digested.writeStream.foreachBatch(pass_on)
 
 
 def alert_table(layout: Layout) -> KeyedTable:
@@ -132,7 +133,8 @@ def raise_alerts(copies: DataFrame, answered: KeyedTable, alerts: KeyedTable) ->
 
     def record(batch: DataFrame, _: int) -> None:
         candidates, n_rows = checkpoint_and_count(keep_first(batch, alerts.keys, ["copy_id"]))
-        settled = stacked(alerts.read(), answered.read()).where(key_ranges(candidates, "uid", n_rows))
+        nearby = key_ranges(candidates, "uid", n_rows)
+        settled = stacked(alerts.read(), answered.read()).where(nearby)
         stale = "old.copy_id IS NULL OR old.copy_id <= new.copy_id"
         news = without_stale(candidates, settled, alerts.keys, stale, n_rows)
         alerts.upsert(news, check_keys=False)

@@ -101,14 +101,18 @@ def test_flattening_counts_the_unreadable_bodies(spark):
 
 
 def test_the_job_logs_its_unreadable_bodies(spark, data_dir_with, caplog):
-    flatten_responses(spark, data_dir_with(summary_responses=[response(1, 1), response(2, 1, body="")]))
+    flatten_responses(
+        spark, data_dir_with(summary_responses=[response(1, 1), response(2, 1, body="")])
+    )
     assert "1 of 2 responses are unreadable" in caplog.text
 
 
 def test_no_tail_makes_a_search_or_a_list_readable(spark):
     tailed = search(1, 1, [1])
     tailed["body"] += '],"x":[1'
-    assert values(read_searches(frame(spark, [tailed], TABLES["search_responses"])), "ids") == [(None,)]
+    assert values(
+        read_searches(frame(spark, [tailed], TABLES["search_responses"])), "ids"
+    ) == [(None,)]
     lists = frame(spark, [("['a']], 'x': [['b']",)], "text string")
     assert values(lists, list_literal("text", LIST_TYPES["lang"])) == [(None,)]
 

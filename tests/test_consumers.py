@@ -13,7 +13,9 @@ from citelake.reports.published import report_published_store
 from citelake.sources.flat_database import JdbcDatabase
 from tests.rows import byline, citation, copy, day, response, values
 
-STORED = [citation(1, nlmuniqueid="a", authors=byline("Li X", "Wu Y")), citation(2, nlmuniqueid="a")]
+STORED = [
+    citation(1, nlmuniqueid="a", authors=byline("Li X", "Wu Y")), citation(2, nlmuniqueid="a")
+]
 STAGED = [
     citation(1, ds=day(1), recordstatus="indexed", authors=byline("Li X", " Li X")),
     citation(3, ds=day(2), nlmuniqueid="a", pubtype=["Retracted"]),
@@ -58,7 +60,9 @@ def test_a_database_gets_each_batch_once_and_never_a_faulty_merge(
     for _ in range(2):
         sync_database_batches(spark, data_dir, out_dir, url="jdbc:x:y")
 
-    assert sent == [("summary", [1, 2]), *(("staging", uids) for uids in ([], [1], [3], [4, 4], [4, 4]))]
+    assert sent == [
+        ("summary", [1, 2]), *(("staging", uids) for uids in ([], [1], [3], [4, 4], [4, 4]))
+    ]
     assert len(statements) == 2 and '"references" = staging."references"' in statements[0]
     progress = Layout(spark, out_dir).table("database-progress").current().notes.values()
     sizes = [(d["status"], d["batch_rows"], d["rows_before"], d["rows_after"]) for d in progress]

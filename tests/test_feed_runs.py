@@ -16,11 +16,15 @@ from tests.rows import citation, copy, day, delivery, feed, response, search, va
 def test_a_request_takes_all_its_recorded_calls_up_to_the_first_good_one(
     spark, data_dir_with, out_dir
 ):
-    searches = [search(10, 1, range(101)), *(search(n, 1, [], http_status=500) for n in range(11, 16))]
+    searches = [
+        search(10, 1, range(101)), *(search(n, 1, [], http_status=500) for n in range(11, 16))
+    ]
     searches += [*(search(n, 3, [], http_status=500) for n in range(20, 26)), search(26, 3, [])]
     good = response(8, 1, copy("1"), search_id=10)
     responses = [response(7, 1, search_id=10, body="{"), good, good, response(9, 1, search_id=10)]
-    data_dir = data_dir_with(feeds=[feed(1)], search_responses=searches, summary_responses=responses)
+    data_dir = data_dir_with(
+        feeds=[feed(1)], search_responses=searches, summary_responses=responses
+    )
 
     calls = fetch_summaries(spark, data_dir, out_dir)
 
@@ -49,7 +53,9 @@ def test_a_failed_run_blocks_only_its_own_feed_also_in_a_later_job(spark, data_d
     search_to_store(spark, data_dir, out_dir, last=day(2))
     store = search_to_store(spark, data_dir, out_dir, first=day(3))
 
-    assert values(store, "uid", "loaded_ds", "feed_id") == [(1, day(1), 2), (2, day(2), 1), (3, day(3), 1)]
+    assert values(store, "uid", "loaded_ds", "feed_id") == [
+        (1, day(1), 2), (2, day(2), 1), (3, day(3), 1)
+    ]
     stopped = feed_run_ledger(spark, out_dir).where("status <> 'merged'")
     assert values(stopped, "feed_id", "ds", "status", "causes") == [
         (2, day(2), "failed", ["summary unanswered"]),
@@ -72,7 +78,9 @@ def test_links_are_followed_through_dated_answers_until_a_cycle_ends(spark, data
         delivery(5, 1, "1", title="newer"),
     ]
 
-    requested = fetch_linked_records(spark, data_dir_with(citations=stored, raw_records=copies), out_dir)
+    requested = fetch_linked_records(
+        spark, data_dir_with(citations=stored, raw_records=copies), out_dir
+    )
 
     assert values(requested, "uid", "round_no", "outcome", "copy_id", "n_linked_from") == [
         (2, 1, "added", 1, 2),
@@ -80,4 +88,6 @@ def test_links_are_followed_through_dated_answers_until_a_cycle_ends(spark, data
         (8, 1, "undated", 4, 1),
         (9, 1, "not_found", None, 1),
     ]
-    assert values(read_store(spark, out_dir), "uid", "title") == [(1, "stored"), (2, None), (3, None)]
+    assert values(read_store(spark, out_dir), "uid", "title") == [
+        (1, "stored"), (2, None), (3, None)
+    ]

@@ -67,7 +67,9 @@ def test_http_calls_are_escaped_and_failures_become_statuses(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     send = HttpTransport("https://service.invalid/search", "https://service.invalid/summary")
 
-    assert send({"kind": "search", "parameters": {"db": "x", "term": "R&D CD4+ 5% é"}}) == (200, "found")
+    assert send(
+        {"kind": "search", "parameters": {"db": "x", "term": "R&D CD4+ 5% é"}}
+    ) == (200, "found")
     assert send({"kind": "summary", "parameters": {"id": "1,2"}}) == (429, "slow down")
     assert send({"kind": "summary", "parameters": {"id": "1,2"}}) == (NO_ANSWER, None)
     assert calls[:2] == [

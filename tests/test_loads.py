@@ -68,7 +68,9 @@ def test_a_backfill_equals_loading_day_by_day(spark, loader, landed, data_dir_wi
     assert sizes == [(2, 2, 1, 4), (4, 0, 1, 4), (4, 1, 0, 5), (5, 0, 0, 5)]
     data_dir = data_dir_with(citations=STORED, summary_responses=THREE_DAYS)
     assert_same_table(loads.backfill_load(spark, data_dir), loader.store.read().toArrow())
-    assert titles(recovery.load_archived_days(spark, data_dir, loader.layout.raw)) == AFTER_THREE_DAYS
+    assert titles(
+        recovery.load_archived_days(spark, data_dir, loader.layout.raw)
+    ) == AFTER_THREE_DAYS
 
 
 def test_running_a_day_again_gives_the_same_store_and_files(loader, landed):

@@ -151,5 +151,9 @@ def test_a_feed_near_the_cap_is_split_and_a_new_one_is_not(spark, data_dir_with)
 
 def test_a_forecast_remembers_every_day(spark, data_dir_with):
     searches = [search(n, n, [], count=30_000 if n == 5 else 100) for n in range(1, 61)]
-    forecast = forecast_feed_volume(spark, data_dir_with(feeds=[feed(1)], search_responses=searches))
-    assert values(forecast, "n_days", "expected_count", "peak_count", "n_searches") == [(60, 100, 30_000, 4)]
+    forecast = forecast_feed_volume(
+        spark, data_dir_with(feeds=[feed(1)], search_responses=searches)
+    )
+    assert values(forecast, "n_days", "expected_count", "peak_count", "n_searches") == [
+        (60, 100, 30_000, 4)
+    ]

@@ -79,7 +79,9 @@ def test_catching_up_loads_a_body_that_lands_for_a_merged_day(spark, data_dir_wi
 
 
 def test_a_day_can_be_made_to_wait_for_an_earlier_failed_one(spark, data_dir_with, out_dir):
-    data_dir = data_dir_with(summary_responses=[response(1, 1, copy("x")), response(2, 2, copy("2"))])
+    data_dir = data_dir_with(
+        summary_responses=[response(1, 1, copy("x")), response(2, 2, copy("2"))]
+    )
     loads.daily_load(spark, data_dir, out_dir, day(1))
     with pytest.raises(loads.EarlierDayOpen, match="2031-03-01"):
         loads.daily_load(spark, data_dir, out_dir, day(2), in_order=True)

@@ -15,7 +15,9 @@ from tests.rows import citation, copy, day, delivery, feed, response, search, va
 def test_staged_batches_replace_whole_rows_until_one_is_faulty(spark, data_dir_with):
     stored = [citation(1, title="stored", pages="7"), citation(2, title="stored")]
     staged = [citation(1, ds=day(1), title="new"), citation(3, ds=day(1), title="new")]
-    staged += [citation(3, ds=day(2)), citation(4, ds=day(3), epubdate=None), citation(5, ds=day(4))]
+    staged += [
+        citation(3, ds=day(2)), citation(4, ds=day(3), epubdate=None), citation(5, ds=day(4))
+    ]
     data_dir = data_dir_with(citations=stored, staged_citations=staged)
 
     assert values(merge_staging(spark, data_dir), "uid", "title", "pages", "loaded_ds") == [
@@ -40,21 +42,29 @@ def test_the_last_copy_of_the_latest_dated_day_makes_the_store(spark, data_dir_w
     stored = [citation(2, title="stored"), citation(3, title="stored")]
     data_dir = data_dir_with(raw_records=[*copies, delivery(7, 1, "x")], citations=stored)
 
-    assert values(bootstrap_store(spark, data_dir), "uid", "title") == [(1, "last of day 1"), (2, "day 2")]
+    assert values(bootstrap_store(spark, data_dir), "uid", "title") == [
+        (1, "last of day 1"), (2, "day 2")
+    ]
     before_day_2 = store_as_of(spark, data_dir, moment=datetime(2031, 3, 2, 6))
-    assert values(before_day_2, "uid", "title") == [(1, "last of day 1"), (2, "replay"), (3, "stored")]
+    assert values(before_day_2, "uid", "title") == [
+        (1, "last of day 1"), (2, "replay"), (3, "stored")
+    ]
 
 
 def test_ids_are_owed_until_a_real_copy_comes_on_or_after_their_last_listing(spark, data_dir_with):
     searches = [search(1, 1, [1, 2, 3, "x"]), search(2, 3, [1, 10])]
     landed = [response(1, 1, copy("1"), copy("2"), {"uid": "3", "error": "gone"})]
-    planned = refetch_plan(spark, data_dir_with(search_responses=searches, summary_responses=landed))
+    planned = refetch_plan(
+        spark, data_dir_with(search_responses=searches, summary_responses=landed)
+    )
     assert values(planned, "feed_id", "chunk_no", "n_ids", "ids") == [(1, 0, 3, "1,3,10")]
 
 
 def test_missing_link_targets_are_planned_in_ascending_hundreds(spark, data_dir_with):
     links = [*(f"cites {uid}" for uid in range(103, 0, -1)), "retracts 003", "likes 999"]
-    planned = plan_link_fetches(spark, data_dir_with(citations=[citation(1, refs=links), citation(2)]))
+    planned = plan_link_fetches(
+        spark, data_dir_with(citations=[citation(1, refs=links), citation(2)])
+    )
     assert values(planned) == [(0, 100, ",".join(map(str, range(3, 103)))), (1, 1, "103")]
 
 

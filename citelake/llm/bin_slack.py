@@ -107,8 +107,8 @@ class _Pool:
             lot = self._lots[length].popleft()
             taken.append(lot._replace(n_pieces=min(wanted, lot.n_pieces)))
             if lot.n_pieces > wanted:
-                rest = lot._replace(first_rank=lot.first_rank + wanted, n_pieces=lot.n_pieces - wanted)
-                self._lots[length].appendleft(rest)
+                rank, n_left = lot.first_rank + wanted, lot.n_pieces - wanted
+                self._lots[length].appendleft(lot._replace(first_rank=rank, n_pieces=n_left))
             wanted -= lot.n_pieces
         return taken
 

@@ -74,10 +74,10 @@ def format_windows(turns: DataFrame, tokenizer: Tokenizer, budget: Budget = Budg
     is new in exactly one window. ``loss_spans`` (code points of ``text``) and ``loss_token_spans``
     cover the texts of the new assistant turns, so repeated answers are masked.
 
-    Nothing is truncated: a turn that is too long for the budget gets a window of its own, marked
-    ``over_budget``. Null texts and roles read as empty, and null ids form one conversation. Null
-    turn numbers come last, ties go by role and text, and repeated rows are repeated turns. Other
-    columns are ignored, and an empty table gives no rows.
+    Nothing is truncated: a turn that does not fit beside the system turn gets a window of its own,
+    marked ``over_budget``. Null texts and roles read as empty, and null ids form one conversation.
+    Null turn numbers come last, ties go by role and text, and repeated rows are repeated turns.
+    Other columns are ignored, and an empty table gives no rows.
     """
     turns = turns.selectExpr(
         "bigint(conv_id)", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
@@ -96,7 +96,8 @@ def summarize_windows(windows: DataFrame) -> DataFrame:
     """Parse the windows' texts again, to show per conversation that nothing was lost or doubled.
 
     ``turns_sha256`` digests role, line feed, text and line feed of each new turn, and
-    ``loss_sha256`` the unescaped text under the loss mask. Windows are streamed through the digests.
+    ``loss_sha256`` the unescaped text under the loss mask. Windows are streamed through the
+    digests.
     """
     return (
         windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
@@ -130,8 +131,9 @@ def choose_spans(
 
         # History gives way to the first new turn. A system turn within it is counted twice.
         for_history = min(budget.history_tokens, left - costs[start])
-        oldest = bisect_left(before, before[start] - for_history, hi=start)
-        history = [t for t in range(max(oldest, start - budget.history_turns), start) if t != system]
+        oldest = max(start - budget.history_turns, 0)
+        oldest = bisect_left(before, before[start] - for_history, oldest, start)
+        history = [turn for turn in range(oldest, start) if turn != system]
         left -= sum(costs[turn] for turn in history)
 
         end = max(start + 1, bisect_right(before, before[start] + left) - 1)
@@ -158,7 +160,8 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     short = keyed.join(long_ones.for_join(), "conv", "left_anti")
     long = keyed.join(long_ones.for_join(), "conv", "left_semi")
     numbered = number_rows(long, ["conv"], _turn_order(), "position")
-    systems = numbered.where("role = 'system'").groupBy("conv").agg(F.expr("min(position) AS system"))
+    first_position = F.expr("min(position) AS system")
+    systems = numbered.where("role = 'system'").groupBy("conv").agg(first_position)
     last_use = f"IF(position = system, group_rows, position + {budget.history_turns})"
     sections = f"sequence(position DIV {size}, least({last_use}, group_rows - 1) DIV {size})"
     return (
@@ -194,12 +197,13 @@ def _as_windows(
 ) -> Iterator[pa.RecordBatch]:
     def windows() -> Iterator[dict]:
         start_ids, _ = tokenizer.encode(pa.array([WINDOW_START]))
+        room = budget.tokens - len(start_ids)
         sections = groupby(_rendered(batches, tokenizer), attrgetter("conv_id", "section"))
         for (conv_id, section), group in sections:
             turns = list(group)
             costs = [sum(map(len, turn.ids)) for turn in turns]
             roles, n_old = [turn.role for turn in turns], sum(not turn.is_new for turn in turns)
-            for old, new in choose_spans(costs, roles, n_old, budget.tokens - len(start_ids), budget):
+            for old, new in choose_spans(costs, roles, n_old, room, budget):
                 window = _window(start_ids, [turns[turn] for turn in (*old, *new)], len(old))
                 yield window | {
                     "conv_id": conv_id,

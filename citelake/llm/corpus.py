@@ -64,8 +64,9 @@ def with_results(
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         chunks = slices_by_size(columns[0], CHUNK_BYTES)
-        results = [compute(*(column[chunk] for column in columns)) for chunk in chunks]
-        return pa.concat_arrays([pa.record_batch(r, schema=schema).to_struct_array() for r in results])
+        computed = (compute(*(column[chunk] for column in columns)) for chunk in chunks)
+        batches = [pa.record_batch(fields, schema=schema) for fields in computed]
+        return pa.concat_batches(batches).to_struct_array()
 
     # Spark would copy a deterministic function into every filter on one of its results.
     function = F.arrow_udf(in_chunks, from_arrow_schema(schema)).asNondeterministic()

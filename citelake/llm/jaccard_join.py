@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.llm.corpus import one_per_id, read_corpus
-from citelake.llm.pigeonhole import Similarity, candidate_cells, crowded_documents, segment_documents
+from citelake.llm.pigeonhole import (
+    Similarity,
+    candidate_cells,
+    crowded_documents,
+    segment_documents,
+)
 from citelake.llm.scratch import Stored, Workspace, store
 from citelake.llm.verification import BLOCK_BYTES, verified_links
 from citelake.operators.components import connected_components
@@ -49,9 +54,10 @@ def similarity_classes(
         join = _join(one_per_id(docs), Similarity(width, threshold), work, True, block_bytes)
         labels = connected_components(join.links.select("a", "b"))
         smallest = work.store(labels.groupBy("label").agg(F.expr("min(node) smallest")), "labels")
-        linked = labels.join(smallest.for_join(), "label").withColumnRenamed("node", "representative")
-        classes = join.representatives.rows.join(linked, "representative", "left").selectExpr(
-            *_SET, "coalesce(smallest, representative) AS component_id"
+        classes = (
+            join.representatives.rows.withColumnRenamed("representative", "node")
+            .join(labels.join(smallest.for_join(), "label"), "node", "left")
+            .selectExpr(*_SET, "coalesce(smallest, node) AS component_id")
         )
         return _per_document(join.sets, work.store(classes, "set-classes"), "component_id")
 

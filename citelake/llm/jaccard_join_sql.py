@@ -7,11 +7,12 @@ WITH RECURSIVE texts AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ')
+        FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), links AS (
     SELECT a, b FROM (
         SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n_common
@@ -23,5 +24,6 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """

@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line up to a few edits, with built-in functions only.
 
-Two lines within ``k`` edits become equal when at most ``k`` characters are deleted from each (Bocek,
-Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). So every such variant is
-emitted as a hashed key, equal variants are joined, and the edit distance is verified.
+Two lines within ``k`` edits become equal when at most ``k`` characters are deleted from each
+(Bocek, Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). So every such
+variant is emitted as a hashed key, equal variants are joined, and the edit distance is verified.
 
 A line has as many one-deletion variants as characters, which is too many to shuffle. For one edit,
 whole stretches are therefore deleted first: a half, then a cell. A stretch whose deletion leaves a
@@ -27,8 +27,8 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Each document that repeats lines, as ``doc_id`` and their ``line_nos``, sorted and from 0.
 
     A line is repeated if an earlier one, by ``doc_id`` and then position, is at most ``max_edits``
-    inserted, deleted or replaced characters away. Lines are judged on the input, so that earlier one
-    may itself be repeated. Blank lines take no part. Ids must be unique and not null.
+    inserted, deleted or replaced characters away. Lines are judged on the input, so that earlier
+    one may itself be repeated. Blank lines take no part. Ids must be unique and not null.
 
     For two or more edits all variants are emitted, about ``length ** max_edits`` per distinct line,
     which suits short lines only.
@@ -141,7 +141,8 @@ def _with_shared_rest(rows: DataFrame, work: Workspace) -> DataFrame:
 def _with_lines(docs: DataFrame, wanted: DataFrame, work: Workspace) -> DataFrame:
     """The ``line`` at each distinct wanted ``place``."""
     line_nos = wanted.select("place.*").groupBy("doc_id").agg(F.expr("collect_set(line_no) AS nos"))
-    picked = "transform(nos, line_no -> struct(struct(doc_id, line_no) AS place, lines[line_no] line))"
+    placed_line = "struct(struct(doc_id, line_no) AS place, lines[line_no] AS line)"
+    picked = f"transform(nos, line_no -> {placed_line})"
     return docs.join(work.store(line_nos, "wanted-lines").for_join(), "doc_id").selectExpr(
         f"inline(transform(array({_LINES}), lines -> {picked})[0])"
     )

@@ -49,7 +49,8 @@ def pack(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
-    pieces = store(one_per_id(docs.select("doc_id", "text")).mapInArrow(cut, _PIECES), "pieces").rows
+    texts = one_per_id(docs.select("doc_id", "text"))
+    pieces = store(texts.mapInArrow(cut, _PIECES), "pieces").rows
     places = store(_places(pieces, capacity, max_slack), "piece-places")
 
     width = tokenizer.dtype.itemsize

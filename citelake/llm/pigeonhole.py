@@ -1,7 +1,7 @@
 """Candidates for a Jaccard join, by partitioning the universe of shingles.
 
-Hashing deals a set's shingles into *segments*. Two similar sets differ in at most ``H`` shingles. If
-a set spreads ``H + 1`` *steps* over its segments, at most two on each, then some segment differs
+Hashing deals a set's shingles into *segments*. Two similar sets differ in at most ``H`` shingles.
+If a set spreads ``H + 1`` *steps* over its segments, at most two on each, then some segment differs
 from the other set's in fewer shingles than it has steps: it is equal, or equal up to one deletion.
 So segments and their one-deletion neighbours are indexed, and each set spends its steps where the
 index's lists are shortest (Deng, Li, Wen and Feng, "An efficient partition based method for exact
@@ -64,7 +64,7 @@ class Similarity:
 
 
 def segment_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per document and band with its segments' ``keys``; ``set_a``, ``set_b`` digest its set."""
+    """Per document and band, its segments' ``keys``. ``set_a`` and ``set_b`` digest its set."""
     return texts.mapInArrow(partial(_as_segmented, similarity=similarity), _SEGMENTED)
 
 
@@ -91,9 +91,9 @@ def candidate_cells(
 ) -> DataFrame:
     """Rows of ``cell``, ``doc_id`` and ``cost``, such that every similar pair shares a cell.
 
-    One of the two probes there, which its positive ``cost`` shows. A cell is some lists of the index
-    with the documents that probe them. Near copies meet in many lists, so lists that lead to the
-    same early document are merged: the copies are then verified once, and no pairs are formed.
+    One of the two probes there, which its positive ``cost`` shows. A cell is some lists of the
+    index with the documents that probe them. Near copies meet in many lists, so lists that lead to
+    the same early document are merged: the copies are then verified once, and no pairs are formed.
     """
     segments = segmented.join(texts, "doc_id", "left_semi").selectExpr("explode(keys) AS key")
     segment_keys = work.store(segments.distinct(), "segment-keys").rows

@@ -38,7 +38,7 @@ def store(rows: DataFrame, purpose: str) -> Stored:
     """Write ``rows`` to a new table that lasts until the application ends."""
     spark = rows.sparkSession
     path = Folder(spark, shared_folder(spark)).temporary_path(purpose)
-    row_bytes = sum((_bytes(F.col(f.name), f.dataType) for f in rows.schema), F.lit(8))
+    row_bytes = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in rows.schema), F.lit(8))
     seen = Observation()
     measured = rows.observe(seen, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes"))
     with settings(spark, _RELEASE_SHUFFLES):

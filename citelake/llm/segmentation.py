@@ -57,9 +57,10 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     # A long name must not travel with each of its substrings, so a digest stands for it.
     distinct = names.select("name").distinct().withColumn("digest", F.md5("name"))
     from_each_letter = literal(f"(?=(.{{1,{MAX_WORD_LETTERS}}}))")
+    stretches = f"regexp_extract_all(name, {from_each_letter})"
     prefixes = "transform(sequence(1, length(stretch)), n -> left(stretch, n))"
     known = (
-        distinct.selectExpr("digest", f"explode(regexp_extract_all(name, {from_each_letter})) stretch")
+        distinct.selectExpr("digest", f"explode({stretches}) AS stretch")
         .selectExpr("digest", f"explode({prefixes}) AS word")
         .join(word_counts, "word")
         .groupBy("digest")

@@ -53,7 +53,7 @@ def overlap_counts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
         part = slice(*np.searchsorted(columns, [first, first + _COLUMNS_PER_PRODUCT]))
         has = np.zeros((len(texts), columns[part][-1] - first + 1), np.float32)
         has[rows[part], columns[part] - first] = 1
-        np.add(common, has @ has.T, out=common, casting="unsafe", where=~np.tri(len(texts), dtype=bool))
+        common += np.triu(has @ has.T, 1).astype(np.int32)
     return np.bincount(owners, minlength=len(texts)), common
 
 

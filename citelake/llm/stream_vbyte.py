@@ -21,7 +21,7 @@ _STEP = 1 << 15
 
 
 def encode(values: np.ndarray) -> tuple[bytes, bytes]:
-    """The control bytes and the data bytes of ``values``, filled up with zeros to groups of four."""
+    """The control and the data bytes of ``values``, filled up with zeros to groups of four."""
     controls, data = [], []
     for start in range(0, len(values), 4 * _STEP):
         part = values[start : start + 4 * _STEP].astype("<u4")

@@ -99,9 +99,9 @@ def remove_repeats(
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the passages of 13 words or more that an earlier one has."""
-    return remove_repeats(read_corpus(spark, data_dir), single_spaces=True).selectExpr(
-        "doc_id", "n_words", "n_removed", "sha2(coalesce(cleaned_text, ''), 256) kept_sha256", "spans"
-    )
+    cleaned = remove_repeats(read_corpus(spark, data_dir), single_spaces=True)
+    digest = "sha2(coalesce(cleaned_text, ''), 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", digest, "spans")
 
 
 def counted_twice(addresses: np.ndarray) -> np.ndarray:
@@ -197,7 +197,9 @@ def _ask_shards(
             keys = high.astype(step.key_type)
         shards = ((high >> 32) * n_shards >> 32).view(np.int64)
         cuts = np.append(np.flatnonzero(group_heads(shards)), len(shards))
-        yield _messages(shards[cuts[:-1]], doc_ids[0], to_binary(firsts, cuts), to_binary(keys, cuts))
+        yield _messages(
+            shards[cuts[:-1]], doc_ids[0], to_binary(firsts, cuts), to_binary(keys, cuts)
+        )
 
 
 def _sorted_windows(block: pa.RecordBatch, step: _Pass, width: int) -> list[np.ndarray]:

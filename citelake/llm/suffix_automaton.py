@@ -142,7 +142,9 @@ class _Graph:
         target = self.edges[state][symbol]
         if self.longest[target] == self.longest[state] + 1:
             return target
-        part = self._new_state(dict(self.edges[target]), self.links[target], self.longest[state] + 1)
+        part = self._new_state(
+            dict(self.edges[target]), self.links[target], self.longest[state] + 1
+        )
         self.links[target] = part
         while state != _NO_STATE and self.edges[state].get(symbol) == target:
             self.edges[state][symbol] = part

@@ -80,11 +80,11 @@ class TokenLedger:
     ) -> bool:
         """Apply one batch, all or nothing. Returns false, and does nothing, if its id is known.
 
-        ``counts`` come from ``count_tokens``. Each inserts a document, or revises what is booked for
-        it under that tokenizer, also if it moved to another source or language. Of several counts
-        for one document and tokenizer the highest holds, and a null count is 0. ``deleted`` lists
-        the ``doc_id`` of documents that go under every tokenizer, before the counts are applied.
-        Null, unknown and repeated ids change nothing. An empty batch is recorded too.
+        ``counts`` come from ``count_tokens``. Each inserts a document, or revises what is booked
+        for it under that tokenizer, also if it moved to another source or language. Of several
+        counts for one document and tokenizer the highest holds, and a null count is 0. ``deleted``
+        lists the ``doc_id`` of documents that go under every tokenizer, before the counts are
+        applied. Null, unknown and repeated ids change nothing. An empty batch is recorded too.
         """
         version = self._table.current()
         notes = version.notes if version else {}
@@ -109,7 +109,7 @@ class TokenLedger:
 
     def _as_entries(self, counts: DataFrame | None) -> DataFrame:
         """One positive entry per document and tokenizer, in id order for later lookups."""
-        measures = "bigint(zeroifnull(n_tokens)) AS n_tokens, bigint(zeroifnull(n_bytes)) AS n_bytes"
+        measures = ", ".join(f"bigint(zeroifnull({n})) AS {n}" for n in ("n_tokens", "n_bytes"))
         return (
             (counts or self._no_entries)
             .where("doc_id IS NOT NULL")

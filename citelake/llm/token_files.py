@@ -80,8 +80,13 @@ def write_token_files(
         contents = blocks.select("shard", "before", "doc_ids", "lengths", "ids")
         target.write_files(contents.mapInArrow(as_files, "name string, content binary"))
 
-    about = {"tokenizer": tokenizer.version, "end_id": end_id, "n_tokens": sum(shard_sizes.values())}
-    target.create_text(MANIFEST, json.dumps(about | {"ids_by_rank": ids_by_rank}))
+    manifest = {
+        "tokenizer": tokenizer.version,
+        "end_id": end_id,
+        "n_tokens": sum(shard_sizes.values()),
+        "ids_by_rank": ids_by_rank,
+    }
+    target.create_text(MANIFEST, json.dumps(manifest))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +98,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     as_documents = partial(_as_documents, ids_by_rank=np.array(manifest["ids_by_rank"], "<u4"))
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="tokens-*.bin").select("content")
     documents = files.mapInArrow(as_documents, "doc_id bigint, start bigint, token_ids binary")
-    return documents.selectExpr("doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "token_ids")
+    return documents.selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "token_ids"
+    )
 
 
 def decode_file(content: bytes, ids_by_rank: np.ndarray) -> pa.RecordBatch:
@@ -178,7 +185,9 @@ def _as_files(
             start = shard_starts[shard.as_py()] + before.as_py()
             n_docs = doc_ids.as_buffer().size // 8
             header = struct.pack(_HEADER, _MAGIC, zlib.crc32(body), start, n_docs)
-            yield pa.record_batch({"name": [f"tokens-{start:018d}.bin"], "content": [header + body]})
+            yield pa.record_batch(
+                {"name": [f"tokens-{start:018d}.bin"], "content": [header + body]}
+            )
 
 
 def _as_documents(

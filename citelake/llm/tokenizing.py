@@ -53,6 +53,6 @@ class Tokenizer:
     def encode_batches(
         self, batches: Iterable[pa.RecordBatch], end_id: int | None = None
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """The rows in chunks of bounded size, each with the result of ``encode`` for its ``text``."""
+        """The rows in bounded chunks, each with the result of ``encode`` for its ``text``."""
         for chunk in text_chunks(batches, CHUNK_BYTES):
             yield chunk, *self.encode(chunk["text"], end_id)

@@ -57,15 +57,16 @@ def judge_urls(
 
     The host follows the first ``://`` and has A-Z lower-cased; the path is what comes next, up to
     ``?`` or ``#``. ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all
-    subdomains if the path starts with its own. The longest wins, and of equally long ones that which
-    blocks. Without a rule a page is blocked if its ``score``, the model's log odds, is positive.
+    subdomains if the path starts with its own. The longest wins, and of equally long ones that
+    which blocks. Without a rule a page is blocked if its ``score``, the model's log odds, is
+    positive.
 
     ``word_counts`` come from ``count_words``. ``host_labels`` (``host``, ``blocked``) overrule the
     seed words as examples. If examples of either kind are lacking, words tell nothing.
 
     A null or empty url, or one without ``://``, has an empty host and path and is allowed. Urls of
-    any length are read whole. Null and repeated ids are settled by ``one_per_id``. Rules with a null
-    fit nothing. Other columns are ignored, and an empty table gives no rows.
+    any length are read whole. Null and repeated ids are settled by ``one_per_id``. Rules with a
+    null fit nothing. Other columns are ignored, and an empty table gives no rows.
     """
     host, path = (f"coalesce(regexp_extract(url, {_HOST_AND_PATH}, {n}), '')" for n in (1, 2))
     addresses = one_per_id(pages.select("page_id", "url"), "page_id", "url").selectExpr(
@@ -115,10 +116,10 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         rules.selectExpr("host AS domain", "path AS prefix", "verdict").dropna().distinct(), "rules"
     )
     depth = listed.rows.agg(F.expr(r"max(size(split(domain, '\\.')))")).first()[0] or 1
-    domains = f"array_distinct(transform(sequence(1, {depth}), n -> substring_index(host, '.', -n)))"
+    domains = f"transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))"
     ranked = "struct(length(domain || prefix), verdict, domain || prefix AS rule)"
     return (
-        addresses.selectExpr("page_id", "path", f"explode({domains}) AS domain")
+        addresses.selectExpr("page_id", "path", f"explode(array_distinct({domains})) AS domain")
         .join(listed.for_join(), "domain")
         .where("startswith(path, prefix)")
         .groupBy("page_id")
@@ -174,7 +175,8 @@ def _train(tokens: DataFrame, labels: Stored, work: Workspace) -> tuple[Stored,
     totals = counts.rows.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
     unseen = _SMOOTHING * counts.n_rows
     bad, good = (
-        F.log((F.col(kind) + _SMOOTHING) / ((totals[kind] or 0) + unseen)) for kind in ("bad", "good")
+        F.log((F.col(kind) + _SMOOTHING) / ((totals[kind] or 0) + unseen))
+        for kind in ("bad", "good")
     )
     weight = bad - good if all(totals) else F.lit(0.0)
     n_bad, n_good = labels.rows.selectExpr("count_if(blocked)", "count_if(NOT blocked)").first()

@@ -41,7 +41,9 @@ def verified_links(
     members = work.store(members.join(weights, "doc_id"), "cell-members").rows
     n_blocks = F.expr(f"ceil(sum(weight) / {block_bytes}) AS n_blocks")
     central = F.expr("max_by(doc_id, cost) AS anchor")
-    large = work.store(members.groupBy("cell").agg(n_blocks, central).where("n_blocks > 1"), "cells")
+    large = work.store(
+        members.groupBy("cell").agg(n_blocks, central).where("n_blocks > 1"), "cells"
+    )
 
     def verify(tiles: DataFrame) -> DataFrame:
         def in_tile(docs: pa.Table) -> pa.Table:
@@ -66,7 +68,9 @@ def verified_links(
     )
     in_large = work.store(in_large, "large-cell-members").rows
     kinds = in_large.groupBy("cell", "kind").agg(n_blocks)
-    kinds = kinds.groupBy("cell").agg(F.expr("map_from_entries(collect_list((kind, n_blocks))) kinds"))
+    kinds = kinds.groupBy("cell").agg(
+        F.expr("map_from_entries(collect_list((kind, n_blocks))) kinds")
+    )
     return links.union(verify(_tiles(in_large.join(work.store(kinds, "kinds").for_join(), "cell"))))
 
 
@@ -84,7 +88,9 @@ def _tiles(members: DataFrame) -> DataFrame:
 def _links(docs: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     doc_ids = docs["doc_id"].to_numpy()
     sizes, common = overlap_counts(docs["text"].combine_chunks(), similarity.width)
-    similar = np.array([row >= similarity.min_common(size + sizes) for size, row in zip(sizes, common)])
+    similar = np.array(
+        [row >= similarity.min_common(size + sizes) for size, row in zip(sizes, common)]
+    )
     if spanning:
         anchors = np.flatnonzero(doc_ids == docs["anchor"][0].as_py())
         roots = _roots(similar | similar.T, anchors)

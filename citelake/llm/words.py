@@ -42,8 +42,8 @@ class Words:
     """The words of some texts, numbered through.
 
     ``raw`` holds the texts as UTF-8, each followed by a line feed, and ``text_starts`` their bounds
-    in it. ``normal`` is the same under the alphabet. Word ``i`` spans ``starts[i]:ends[i]`` in both,
-    and text ``t`` has the words from ``firsts[t]`` up to ``firsts[t + 1]``.
+    in it. ``normal`` is the same under the alphabet. Word ``i`` spans ``starts[i]:ends[i]`` in
+    both, and text ``t`` has the words from ``firsts[t]`` up to ``firsts[t + 1]``.
     """
 
     raw: bytes
@@ -76,10 +76,10 @@ class Words:
         return self.normal[self.starts[first] : self.ends[end - 1]].split() if end > first else []
 
     def text_without(self, text: int, spans: Sequence[tuple[int, int]]) -> bytes:
-        """One text as written, but without the bytes from the first to the last word of each span."""
-        first_word = self.firsts[text]
+        """One text as written, without the bytes from the first to the last word of each span."""
+        first_word, line_feed = self.firsts[text], self.text_starts[text + 1] - 1
         starts = [self.text_starts[text], *(self.ends[first_word + end - 1] for _, end in spans)]
-        stops = [*(self.starts[first_word + first] for first, _ in spans), self.text_starts[text + 1] - 1]
+        stops = [*(self.starts[first_word + first] for first, _ in spans), line_feed]
         return b"".join(self.raw[start:stop] for start, stop in zip(starts, stops))
 
     def count_per_text(self, mask: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citelake.cli import main
 from citelake.llm.corpus import read_corpus
 from citelake.llm.decontamination import decontaminate
 from citelake.llm.jaccard_join import keep_one_per_class
@@ -56,9 +57,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages, and return the packed sequences.
 
-    Each stage's result is written to the shared folder as Parquet, and the next reads it from there.
-    Null and empty texts go in the first stage, and rows with a null or repeated id in the second.
-    No text is too long, extra columns are carried up to the last stage whatever their names, and an
+    Each stage's result is written to the shared folder as Parquet, and the next reads it from
+    there. Null and empty texts go in the first stage, and rows with a null or repeated id in the
+    second. No text is too long, the stages carry extra columns of any name up to the last, and an
     empty table gives no rows.
     """
     docs = read_corpus(spark, sf_dir)
@@ -67,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir), name).rows
         return store(last_stage(spark, docs, sf_dir), last_name).rows
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs=[run]))

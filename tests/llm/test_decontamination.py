@@ -44,7 +44,9 @@ def brute_force(docs, items, min_words=10, share=1.0) -> list[tuple]:
         words = words_of(text)
         found = [(i, w) for n in widths for i, w in enumerate(windows(words, n)) if w in owners]
         hit = {start + k for start, window in found for k in range(len(window))}
-        rows.append((doc_id, len(words), len(hit), sorted({i for _, w in found for i in owners[w]})))
+        rows.append(
+            (doc_id, len(words), len(hit), sorted({i for _, w in found for i in owners[w]}))
+        )
     return in_order(rows)
 
 
@@ -56,8 +58,14 @@ def test_the_automaton_tracks_the_longest_match_and_every_window(items, text):
     for end, (state, length) in enumerate(automaton.stream(text), 1):
         matching = (n for n in range(1, end + 1) if any(text[end - n : end] in i for i in items))
         assert length == max(matching, default=0)
-        hit = {i for window in automaton.windows_ending(state, length) for i in automaton.items_of(window)}
-        assert hit == {i for i, n in enumerate(widths) if 0 < n <= end and text[end - n : end] in items[i]}
+        hit = {
+            i
+            for window in automaton.windows_ending(state, length)
+            for i in automaton.items_of(window)
+        }
+        assert hit == {
+            i for i, n in enumerate(widths) if 0 < n <= end and text[end - n : end] in items[i]
+        }
 
 
 @pytest.mark.parametrize(("share", "max_bytes"), [(1.0, 1 << 20), (0.5, 150)])
@@ -69,7 +77,9 @@ def test_hits_in_odd_rows_equal_brute_force_with_any_number_of_automata(spark, s
 
     found = find_overlap(documents(spark, docs), frame(spark, items, ITEMS), 5, share, max_bytes)
 
-    assert values(found, "doc_id", "n_words", "n_hit", "item_ids") == brute_force(docs, items, 5, share)
+    assert values(found, "doc_id", "n_words", "n_hit", "item_ids") == brute_force(
+        docs, items, 5, share
+    )
 
 
 def test_spans_are_cut_out_and_mostly_quoted_documents_go(spark):
@@ -79,7 +89,9 @@ def test_spans_are_cut_out_and_mostly_quoted_documents_go(spark):
 
     rows = decontaminate(given, items).toArrow().to_pylist()
 
-    assert sorted((row["doc_id"], row["text"]) for row in rows) == [(1, f"Été: !\n{own}"), *docs[2:]]
+    assert sorted((row["doc_id"], row["text"]) for row in rows) == [
+        (1, f"Été: !\n{own}"), *docs[2:]
+    ]
     assert_own_columns_are_kept(rows)
     first = values(find_overlap(given, items), "doc_id", "longest_match", "spans")[0]
     assert first == (1, 12, [{"first_word": 1, "end_word": 13}])

@@ -38,13 +38,15 @@ def shingles(text: str | None, width: int) -> frozenset:
 def families() -> list[tuple[int, str]]:
     """Texts of many sizes, each with edited copies and copies of those, on both sides of a link."""
     chance, texts = random.Random(6), []
-    for n_words, n_copies in [*((n, 7) for n in (1, 2, 4, 9, 14, 20, 31, 45, 68, 100, 230)), (60, 90)]:
+    copies_by_size = dict.fromkeys((1, 2, 4, 9, 14, 20, 31, 45, 68, 100, 230), 7) | {60: 90}
+    for n_words, n_copies in copies_by_size.items():
         family = [prose(chance, n_words, vocabulary=300).split()]
         for _ in range(n_copies):
             words = list(chance.choice(family[:9]))
             for _ in range(chance.randrange(2 + n_words // 50)):
                 place = chance.choice([0, len(words), chance.randrange(len(words) + 1)])
-                words[place : place + chance.randrange(2)] = [prose(chance, 1)] * chance.randrange(3)
+                inserted = [prose(chance, 1)] * chance.randrange(3)
+                words[place : place + chance.randrange(2)] = inserted
             family.append(words)
         texts += [chance.choice([" ", "\n"]).join(words) for words in family]
     texts += [texts[-1].upper()]

@@ -26,7 +26,9 @@ def is_within(a: str, b: str, edits: int) -> bool:
     if a == b or not edits:
         return a == b
     same = len(commonprefix([a, b]))
-    return any(is_within(a[same + i :], b[same + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
+    return any(
+        is_within(a[same + i :], b[same + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1))
+    )
 
 
 def brute_force(docs, edits: int) -> list[tuple]:
@@ -49,7 +51,8 @@ def edited_lines(originals: list[str]) -> list[tuple[int, str]]:
     for line in originals * 5:
         for _ in range(chance.randrange(4)):
             place = chance.choice([0, len(line) // 2, len(line), chance.randrange(len(line) + 1)])
-            line = line[:place] + chance.choice(["", "a", "😀"]) + line[place + chance.randrange(2) :]
+            inserted = chance.choice(["", "a", "😀"])
+            line = line[:place] + inserted + line[place + chance.randrange(2) :]
         lines.append(line)
     chance.shuffle(lines)
     return [(n, "\n".join(lines[n : n + 5])) for n in range(0, len(lines), 5)]
@@ -83,13 +86,17 @@ def test_emptied_documents_go_and_no_step_runs_python(spark, monkeypatch):
         plans.append(physical_plan(rows))
         return rows
 
-    docs = [(1, "first line\n\nfirst line"), (2, "first lime\n"), (3, "first line!\nnew"), (4, None)]
+    docs = [
+        (1, "first line\n\nfirst line"), (2, "first lime\n"), (3, "first line!\nnew"), (4, None)
+    ]
     given = documents(spark, docs)
     kept = noted(keep_new_lines(given))
 
     assert kept.columns == given.columns
     rows = kept.toArrow().to_pylist()
-    assert sorted((r["doc_id"], r["text"]) for r in rows) == [(1, "first line\n"), (3, "new"), (4, None)]
+    assert sorted((r["doc_id"], r["text"]) for r in rows) == [
+        (1, "first line\n"), (3, "new"), (4, None)
+    ]
     assert_own_columns_are_kept(rows)
     assert not any(node in "".join(plans) for node in ("Python", "InArrow", "Pandas", "Cartesian"))
 

@@ -29,7 +29,9 @@ def assert_gapless(stretches: list[tuple[int, int]]) -> int:
 @settings(deadline=None)
 def test_the_subset_is_the_fullest_of_all(counts, room):
     chosen = fullest_subset(counts, room)
-    sums = (np.dot(list(counts), taken) for taken in product(*(range(n + 1) for n in counts.values())))
+    sums = (
+        np.dot(list(counts), taken) for taken in product(*(range(n + 1) for n in counts.values()))
+    )
     assert sum(chosen.elements()) == max(total for total in sums if total <= room)
     assert chosen <= Counter(counts)
 
@@ -38,7 +40,9 @@ def test_the_subset_is_the_fullest_of_all(counts, room):
 @settings(deadline=None)
 def test_a_plan_seats_every_token_once_and_leaves_little_slack(histogram, max_slack):
     in_piece, in_sequence = defaultdict(list), defaultdict(list)
-    for lot, length, first_seat, per_sequence, first, offset in plan_slots(histogram, 32, max_slack):
+    for lot, length, first_seat, per_sequence, first, offset in plan_slots(
+        histogram, 32, max_slack
+    ):
         for n in range(lot.n_pieces):
             sequence, place = divmod(first_seat + n, per_sequence)
             in_piece[lot.piece_length, lot.first_rank + n].append((lot.skip, length))
@@ -69,7 +73,9 @@ def test_sequences_of_odd_rows_give_back_every_document(
         assert ids[n_tokens:] == [7] * (0 if n_tokens.bit_count() == 1 else 100 - n_tokens)
         for p in row["pieces"]:
             pieces[p["doc_id"]][p["start"]] = ids[p["offset"] : p["offset"] + p["length"]]
-    rebuilt = {i: [n for _, ids in sorted(parts.items()) for n in ids] for i, parts in pieces.items()}
+    rebuilt = {
+        i: [n for _, ids in sorted(parts.items()) for n in ids] for i, parts in pieces.items()
+    }
     assert rebuilt == {doc_id: [*library_ids(text), 1] for doc_id, text in by_id(docs).items()}
     assert [row["sequence_id"] for row in sequences] == list(range(len(sequences)))
     assert min(row["n_tokens"] for row in sequences[:-1]) >= 98
@@ -88,7 +94,9 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, library_ids):
     docs = sample_rows(sample_dir, "documents", "doc_id", "text")
     ids = {doc_id: np.array([*library_ids(text), 1], "<u4") for doc_id, text in docs}
     in_doc, in_sequence = defaultdict(list), defaultdict(list)
-    for doc_id, start, length, crc, total, sequence, offset in values(pack_documents(spark, sample_dir)):
+    for doc_id, start, length, crc, total, sequence, offset in values(
+        pack_documents(spark, sample_dir)
+    ):
         assert (crc, total) == (zlib.crc32(ids[doc_id][start : start + length]), len(ids[doc_id]))
         in_doc[doc_id].append((start, length))
         in_sequence[sequence].append((offset, length))

@@ -72,7 +72,9 @@ def test_each_rule_removes_its_lines_and_spares_prose(spark):
     }
     assessed = assess_quality(documents(spark, list(enumerate(lines)))).toArrow().to_pylist()
     assert {row["text"]: [r for r in LINE_RULES if row[f"n_{r}"]] for row in assessed} == lines
-    assert all(row["cleaned_text"] == ("" if lines[row["text"]] else row["text"]) for row in assessed)
+    assert all(
+        row["cleaned_text"] == ("" if lines[row["text"]] else row["text"]) for row in assessed
+    )
 
 
 def test_a_document_goes_only_if_it_loses_too_much(spark):
@@ -85,7 +87,9 @@ def test_a_document_goes_only_if_it_loses_too_much(spark):
     assert kept.columns == given.columns
     assert physical_plan(kept).count("ArrowEvalPython") == 1
     rows = kept.toArrow().to_pylist()
-    assert [(r["doc_id"], r["text"], r["n_chars"]) for r in rows] == [(1, f"{good}\n", len(good) + 1)]
+    assert [(r["doc_id"], r["text"], r["n_chars"]) for r in rows] == [
+        (1, f"{good}\n", len(good) + 1)
+    ]
     assert_own_columns_are_kept(rows)
 
 
@@ -96,7 +100,9 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_sample_is_measured_exactly_and_judged_like_its_labels(spark, sample_dir):
     judged = values(judge_document_quality(spark, sample_dir), "doc_id", *MEASURES, "kept")
     docs = sample_rows(sample_dir, "documents", "doc_id", "text")
-    assert [row[:-1] for row in judged] == [(doc_id, *measured(text)) for doc_id, text in sorted(docs)]
+    assert [row[:-1] for row in judged] == [
+        (doc_id, *measured(text)) for doc_id, text in sorted(docs)
+    ]
 
     quality = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
     verdicts = Counter((quality.get(row[0]), row[-1]) for row in judged if not row[-2])

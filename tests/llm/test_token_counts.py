@@ -11,7 +11,7 @@ from citelake.sources.snapshots import SnapshotTable
 from tests.llm.texts import by_id, documents, odd_documents, sample_rows
 from tests.rows import frame, values
 
-COUNTS = "doc_id bigint, source string, lang string, tokenizer string, n_tokens bigint, n_bytes bigint"
+COUNTS = "doc_id bigint, source string, lang string, tokenizer string, n_tokens long, n_bytes long"
 
 
 def test_counts_of_odd_rows_are_those_of_the_library(spark, tokenizer, library_ids):
@@ -56,7 +56,8 @@ def test_inserts_revisions_and_deletes_leave_the_totals_of_what_remains(
 
 
 def test_a_commit_that_dies_counts_nothing_and_can_be_repeated(spark, out_dir, monkeypatch):
-    ledger, counts = TokenLedger(spark, out_dir), frame(spark, [(1, "web", "en", "v1", 7, 1)], COUNTS)
+    ledger = TokenLedger(spark, out_dir)
+    counts = frame(spark, [(1, "web", "en", "v1", 7, 1)], COUNTS)
 
     def die(*_):
         raise OSError("made-up outage")

@@ -36,7 +36,10 @@ def judged(spark, pages, rules=DEFAULT_RULES, **options):
     return judge_urls(rows, listed, counts, **options)
 
 
-@given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", max_size=3), st.integers(1, 50)))
+@given(
+    st.text("ab", min_size=1, max_size=8),
+    st.dictionaries(st.text("ab", max_size=3), st.integers(1, 50)),
+)
 @settings(deadline=None)
 def test_viterbi_finds_the_most_probable_of_all_splits(name, counts):
     def cost(words):

@@ -15,7 +15,9 @@ from citelake.llm.tokenizing import BYTE_BPE, WORD_BPE, Tokenizer
 from citelake.llm.words import ALPHANUMERIC_FOLDED, SPACED, Words
 from tests.llm.texts import ASCII_LOWER, spaced_words
 
-PARTS = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000aAsZéÉßÿ×\u0301Σ中😀1.,;:!?'_[\x00", "'ll", "<|endoftext|>"]
+PARTS = [
+    *" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000aAsZéÉßÿ×\u0301Σ中😀1.,;:!?'_[\x00", "'ll", "<|endoftext|>"
+]
 text_lists = st.lists(
     st.none() | st.lists(st.sampled_from([*PARTS, "  ", "long" * 9]), max_size=25).map("".join),
     max_size=6,

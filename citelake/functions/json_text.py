@@ -20,15 +20,16 @@ def whole_value(text: str, data_type: str, *, single_quotes: bool = False) -> st
     text is read inside an envelope, between two keys that are its own hash. Text that is cut off,
     goes on, or closes the envelope itself cannot leave exactly those two keys.
     """
-    envelope = """concat('{"inside":{"', seal, '":[', given, '],"', seal, '.":null}}')"""
+    seal = "hex(xxhash64(given))"
+    envelope = f"""concat('{{"inside":{{"', {seal}, '":[', given, '],"', {seal}, '.":null}}}}')"""
+    keys = f"array({seal}, {seal} || '.')"
     schema = literal(f"struct<inside:map<string,array<{data_type}>>,misfit:string>")
     options = f"""map('allowSingleQuotes', '{str(single_quotes).lower()}',
         'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"""
-    intact = """envelope.misfit IS NULL AND map_keys(envelope.inside) = array(seal, seal || '.')
-        AND size(envelope.inside[seal]) = 1"""
-    value = f"IF({intact}, envelope.inside[seal][0], NULL)"
-    opened = let("envelope", f"from_json({envelope}, {schema}, {options})", value)
-    return let("given", text, let("seal", "hex(xxhash64(given))", opened))
+    items = "map_values(envelope.inside)[0]"
+    intact = f"envelope.misfit IS NULL AND map_keys(envelope.inside) = {keys} AND size({items}) = 1"
+    parsed = f"from_json({envelope}, {schema}, {options})"
+    return let("given", text, let("envelope", parsed, f"IF({intact}, {items}[0], NULL)"))
 
 
 def with_numbers_quoted(text: str, string_keys: Iterable[str], list_keys: Iterable[str]) -> str:

@@ -32,6 +32,11 @@ def whole_value(text: str, data_type: str, *, single_quotes: bool = False) -> st
     return let("given", text, let("envelope", parsed, f"IF({intact}, {items}[0], NULL)"))
 
 
+def may_hold_fraction(text: str) -> str:
+    """False if JSON text has no numbers but plain integers."""
+    return f"({text} RLIKE {literal(_ANY_FRACTION)})"
+
+
 def with_numbers_quoted(text: str, string_keys: Iterable[str], list_keys: Iterable[str]) -> str:
     """JSON text in which the fractions under these keys, or in lists under those, are strings.
 
@@ -44,7 +49,7 @@ def with_numbers_quoted(text: str, string_keys: Iterable[str], list_keys: Iterab
     quoted = text
     for before in (before_value, before_item):
         quoted = f"""regexp_replace({quoted}, {literal(f"({before})({_FRACTION})")}, '$1"$2"')"""
-    return f"IF({text} RLIKE {literal(_ANY_FRACTION)}, {quoted}, {text})"
+    return f"IF({may_hold_fraction(text)}, {quoted}, {text})"
 
 
 def compact_json(value: str) -> str:

@@ -15,11 +15,11 @@ from citelake.layout import Layout
 from citelake.operators.cleaning import clean
 from citelake.operators.dedupe import drop_rare_repeats, drop_repeats, keep_last
 from citelake.operators.joins import salted_join
-from citelake.runtime import checkpoint, run_together
+from citelake.runtime import checkpoint, estimated_bytes, run_together
 from citelake.schema import RECORD_FIELDS, wire_name
 from citelake.sources import summaries
 from citelake.sources.daily_csv import read_daily_csv, write_daily_csv
-from citelake.sources.day_folders import write_and_read_days, write_days
+from citelake.sources.day_folders import grouped_by_day, write_and_read_days, write_days
 from citelake.sources.raw_archive import read_archive, write_archive
 from citelake.sources.tables import of_days, read_days, read_for_parsing, read_table, spread
 
@@ -52,6 +52,12 @@ def sift(responses: DataFrame) -> DataFrame:
     )
 
 
+def sift_days(responses: DataFrame, days: Sequence[date]) -> DataFrame:
+    """``sift`` some run days' responses, ready to be written to a folder per day."""
+    landed = of_days(responses, days)
+    return grouped_by_day(sift(spread(landed)), days, estimated_bytes(landed))
+
+
 def batches_of(sifted: DataFrame) -> DataFrame:
     """Each run day's batch: the last copy per uid text, cleaned, if it is dated.
 
@@ -201,7 +207,7 @@ def transform_to_csv(
     """Write each run day's batch as CSV, and return the files read back and typed."""
     layout = Layout.at(spark, out_dir)
     responses, days = read_days(spark, data_dir, "summary_responses", first, last)
-    sifted = checkpoint(sift(spread(responses)))
+    sifted = checkpoint(sift_days(responses, days))
     run_together(
         spark,
         lambda: write_daily_csv(batches_of(sifted), layout.csv, days),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.layout import Layout
-from citelake.plans.landing import batches_of, set_unreadable_aside, sift
+from citelake.plans.landing import batches_of, set_unreadable_aside, sift_days
 from citelake.plans.store import (
     DayOutcome,
     OnFailure,
@@ -23,11 +23,10 @@ from citelake.plans.store import (
 )
 from citelake.runtime import counting, run_together
 from citelake.sources.daily_csv import write_daily_csv
-from citelake.sources.day_folders import grouped_by_day
 from citelake.sources.keyed_table import KeyedTable
 from citelake.sources.raw_archive import write_archive
 from citelake.sources.snapshots import Part
-from citelake.sources.tables import of_days, read_if_present, read_table, run_days, spread
+from citelake.sources.tables import of_days, read_if_present, read_table, run_days
 
 
 class LoadRefused(ValueError):
@@ -54,7 +53,7 @@ def stage(responses: DataFrame, layout: Layout, days: Sequence[date]) -> DataFra
     """
     staging = layout.table("staging")
     previous = staging.current()
-    sifted = grouped_by_day(sift(spread(of_days(responses, days))), days)
+    sifted = sift_days(responses, days)
     counted, n_records = counting(sifted, "readable")
     written = staging.write(counted, "readable", "ds")
     parts = [Part(f"{written.folder}/readable=true", n_records())] if n_records() else []

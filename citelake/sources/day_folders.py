@@ -18,6 +18,7 @@ _DATED_PATH = literal(r"[/=](\d{4}-\d\d-\d\d)[./][^/]*$")
 DAY_IN_PATH = f"try_cast(regexp_extract(_metadata.file_path, {_DATED_PATH}) AS DATE)"
 
 _MAX_DAYS_PER_TASK = 31
+_SMALL_DAY_BYTES = 32 << 20
 
 
 def days_of_files(
@@ -28,13 +29,14 @@ def days_of_files(
     return run_days(files.selectExpr(f"{DAY_IN_PATH} AS ds").dropna(), first, last)
 
 
-def grouped_by_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+def grouped_by_day(rows: DataFrame, days: Sequence[date], n_bytes: int | None = None) -> DataFrame:
     """Prepare rows for a folder per day, in which every task writes a file of its own.
 
-    Over many days those files would be tiny, so the days are brought together first. Adaptive
-    execution cuts a large day into pieces again.
+    Over many days, or with few ``n_bytes`` in all, those files would be tiny, so the days are
+    brought together first. Adaptive execution cuts a large day into pieces again.
     """
-    return rows.hint("rebalance", "ds") if len(days) > _MAX_DAYS_PER_TASK else rows
+    are_small = n_bytes is not None and len(days) > 1 and n_bytes < len(days) * _SMALL_DAY_BYTES
+    return rows.hint("rebalance", "ds") if are_small or len(days) > _MAX_DAYS_PER_TASK else rows
 
 
 def write_days(

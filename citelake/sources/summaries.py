@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql.types import VariantType
 
-from citelake.functions.json_text import GAP, whole_value, with_numbers_quoted
+from citelake.functions.json_text import GAP, may_hold_fraction, whole_value, with_numbers_quoted
 from citelake.functions.sql import let, literal
 from citelake.schema import LIST_TYPES, RAW_TYPES, RECORD_FIELDS, wire_name
 
@@ -75,7 +75,7 @@ def _copy_texts(body: str) -> str:
     opening_brace = literal(r'"(?:\{|\\u007[bB])')
     members, blanked = (
         f"map_entries({whole_value(text, 'struct<result:map<string,string>>')}.result)"
-        for text in (body, f"""regexp_replace({body}, {opening_brace}, '"_')""")
+        for text in (body, f"""regexp_replace(body, {opening_brace}, '"_')""")
     )
     copy = "IF(member.key <> 'uids' AND startswith(other.value, '{'), member, NULL)"
     return f"array_compact(zip_with({members}, {blanked}, (member, other) -> {copy}))"
@@ -85,9 +85,10 @@ def _copies_as(body: str, record_type: str, from_text: str) -> str:
     """The copies as ``record_type``, in a single pass over the body wherever that is possible.
 
     With its index blanked, an ordinary ``result`` is a map of records. If anything in it does not
-    fit, the body is cut into texts instead, and ``from_text`` reads each ``copy``.
+    fit or is a fraction, ``body`` is cut into texts instead, and ``from_text`` reads each ``copy``.
     """
-    without_index = f"regexp_replace({body}, {literal(_INDEX)}, '$1null')"
+    ordinary = f"IF({may_hold_fraction('body')}, NULL, body)"
+    without_index = f"regexp_replace({ordinary}, {literal(_INDEX)}, '$1null')"
     at_once = let(
         "members",
         whole_value(without_index, f"struct<result:map<string,{record_type}>>") + ".result",

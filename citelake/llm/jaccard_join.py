@@ -93,7 +93,7 @@ def _join(
 
     wanted = representatives.for_join().selectExpr("representative AS doc_id")
     crowded = work.store(texts.join(wanted, "doc_id", "left_semi"), "crowded-texts").rows
-    members = candidate_cells(crowded, segmented, similarity, work)
+    members = candidate_cells(crowded, similarity, work)
     links = verified_links(members, crowded, similarity, work, spanning, block_bytes)
     return _Join(segmented.where("NOT visiting"), representatives, links)
 

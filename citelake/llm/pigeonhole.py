@@ -86,16 +86,14 @@ def crowded_documents(segmented: DataFrame) -> DataFrame:
     return counted.where("zeroifnull(n_own) <= max_differing")
 
 
-def candidate_cells(
-    texts: DataFrame, segmented: DataFrame, similarity: Similarity, work: Workspace
-) -> DataFrame:
+def candidate_cells(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """Rows of ``cell``, ``doc_id`` and ``cost``, such that every similar pair shares a cell.
 
     One of the two probes there, which its positive ``cost`` shows. A cell is some lists of the
     index with the documents that probe them. Near copies meet in many lists, so lists that lead to
     the same early document are merged: the copies are then verified once, and no pairs are formed.
     """
-    segments = segmented.join(texts, "doc_id", "left_semi").selectExpr("explode(keys) AS key")
+    segments = segment_documents(texts, similarity).selectExpr("explode(keys) AS key")
     segment_keys = work.store(segments.distinct(), "segment-keys").rows
     # A neighbour matters only where it equals some whole segment, which few do.
     indexed = texts.mapInArrow(partial(_as_entries, similarity=similarity), _ENTRIES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, batched, groupby
@@ -30,6 +30,7 @@ WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
         "first_turn": pa.int64(),
+        "next_turn": pa.int64(),
         "n_repeated": pa.int64(),
         "text": pa.string(),
         "loss_spans": _SPANS,
@@ -49,6 +50,8 @@ _SUMMARY = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_READ_BACK = ("conv_id", "first_turn", "next_turn", "n_repeated", "text", "loss_spans")
+_WINDOW_OR_SUMMARY = pa.schema([*map(WINDOWS.field, _READ_BACK), ("summary", pa.struct(_SUMMARY))])
 _ROWS_PER_BATCH = 256
 
 
@@ -70,9 +73,10 @@ def format_windows(turns: DataFrame, tokenizer: Tokenizer, budget: Budget = Budg
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into rows of ``WINDOWS``.
 
     A window is whole turns: ``n_repeated`` that are only context, namely the conversation's first
-    system turn and the latest history, and then new ones from position ``first_turn`` on. Each turn
-    is new in exactly one window. ``loss_spans`` (code points of ``text``) and ``loss_token_spans``
-    cover the texts of the new assistant turns, so repeated answers are masked.
+    system turn and the latest history, and then new ones from position ``first_turn`` up to
+    ``next_turn``, which is null in the last window. Each turn is new in exactly one window.
+    ``loss_spans`` (code points of ``text``) and ``loss_token_spans`` cover the texts of the new
+    assistant turns, so repeated answers are masked.
 
     Nothing is truncated: a turn that does not fit beside the system turn gets a window of its own,
     marked ``over_budget``. Null texts and roles read as empty, and null ids form one conversation.
@@ -96,15 +100,24 @@ def summarize_windows(windows: DataFrame) -> DataFrame:
     """Parse the windows' texts again, to show per conversation that nothing was lost or doubled.
 
     ``turns_sha256`` digests role, line feed, text and line feed of each new turn, and
-    ``loss_sha256`` the unescaped text under the loss mask. Windows are streamed through the
-    digests.
+    ``loss_sha256`` the unescaped text under the loss mask.
+
+    The windows may come in any order. A conversation whose windows lie together, as formatting
+    leaves nearly all, is digested in place. Only the others are shuffled, and then streamed through
+    the digests.
     """
-    return (
-        windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
+    partly = store(
+        windows.select(*_READ_BACK).mapInArrow(_in_place, from_arrow_schema(_WINDOW_OR_SUMMARY)),
+        "chat-digests",
+    ).rows
+    scattered = (
+        partly.where("summary IS NULL")
+        .select(*_READ_BACK)
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_turn")
         .mapInArrow(_as_summaries, from_arrow_schema(_SUMMARY))
     )
+    return partly.where("summary IS NOT NULL").select("summary.*").union(scattered)
 
 
 def format_conversations(
@@ -148,12 +161,15 @@ def _turn_order() -> list:
 
 
 def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add ``section`` and ``is_new``. A later section also gets copies of what it may repeat."""
+    """Add ``section``, ``last_section`` and ``is_new``.
+
+    A later section also gets copies of what it may repeat.
+    """
     size = budget.section_turns
     sizes = turns.groupBy(F.struct("conv_id").alias("conv")).count()
     long_ones = store(sizes.where(f"count > {size}").select("conv"), "long-conversations")
     keyed = turns.withColumn("conv", F.struct("conv_id"))
-    whole = [*turns.columns, "0L AS section", "true AS is_new"]
+    whole = [*turns.columns, "0L AS section", "0L AS last_section", "true AS is_new"]
     if not long_ones.n_rows:
         return turns.selectExpr(*whole)
 
@@ -163,11 +179,12 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     first_position = F.expr("min(position) AS system")
     systems = numbered.where("role = 'system'").groupBy("conv").agg(first_position)
     last_use = f"IF(position = system, group_rows, position + {budget.history_turns})"
-    sections = f"sequence(position DIV {size}, least({last_use}, group_rows - 1) DIV {size})"
+    sections = f"sequence(position DIV {size}, least({last_use} DIV {size}, last_section))"
     return (
         numbered.join(store(systems, "system-turns").for_join(), "conv", "left")
+        .selectExpr("*", f"(group_rows - 1) DIV {size} AS last_section")
         .selectExpr("*", f"posexplode({sections}) AS (copy, section)")
-        .selectExpr(*turns.columns, "section", "copy = 0 AS is_new")
+        .selectExpr(*turns.columns, "section", "last_section", "copy = 0 AS is_new")
         .union(short.selectExpr(*whole))
     )
 
@@ -177,6 +194,7 @@ class _Turn(NamedTuple):
 
     conv_id: int | None
     section: int
+    last_section: int
     is_new: bool
     role: str
     parts: tuple[str, ...]
@@ -203,11 +221,14 @@ def _as_windows(
             turns = list(group)
             costs = [sum(map(len, turn.ids)) for turn in turns]
             roles, n_old = [turn.role for turn in turns], sum(not turn.is_new for turn in turns)
+            shift = section * budget.section_turns - n_old
+            end = len(turns) if section == turns[0].last_section else None
             for old, new in choose_spans(costs, roles, n_old, room, budget):
                 window = _window(start_ids, [turns[turn] for turn in (*old, *new)], len(old))
                 yield window | {
                     "conv_id": conv_id,
-                    "first_turn": section * budget.section_turns + new.start - n_old,
+                    "first_turn": shift + new.start,
+                    "next_turn": None if new.stop == end else shift + new.stop,
                     "over_budget": len(window["token_ids"]) > budget.tokens,
                 }
 
@@ -232,13 +253,32 @@ def _window(start_ids: np.ndarray, turns: list[_Turn], n_repeated: int) -> dict:
     }
 
 
-def _as_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, Iterator[dict]]]:
+    """Each run of neighbouring windows of one conversation, with its id."""
     windows = (row for chunk in text_chunks(batches, CHUNK_BYTES) for row in chunk.to_pylist())
-    conversations = groupby(windows, itemgetter("conv_id"))
-    return _in_batches((_summary(*conversation) for conversation in conversations), _SUMMARY)
+    return groupby(windows, itemgetter("conv_id"))
+
+
+def _in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace windows that chain from a conversation's start to its end by their ``summary``."""
+
+    def rows() -> Iterator[dict]:
+        for conv_id, run in _runs(batches):
+            for some in batched(run, _ROWS_PER_BATCH):
+                starts, ends = zip(*map(itemgetter("first_turn", "next_turn"), some))
+                if (0, *ends) == (*starts, None):
+                    yield {"summary": _summary(conv_id, some)}
+                else:
+                    yield from some
+
+    return _in_batches(rows(), _WINDOW_OR_SUMMARY)
+
+
+def _as_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _in_batches((_summary(*run) for run in _runs(batches)), _SUMMARY)
 
 
-def _summary(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _summary(conv_id: int | None, windows: Iterable[dict]) -> dict:
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     for window in windows:

@@ -9,6 +9,7 @@ from collections import defaultdict
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from citelake.llm import chat_windows
 from citelake.llm.chat_template import (
     CONTROL_STRINGS,
     WINDOW_START,
@@ -23,6 +24,7 @@ from citelake.llm.chat_windows import (
     format_windows,
     summarize_windows,
 )
+from citelake.llm.scratch import store
 from tests.llm.texts import in_order, prose, sample_rows
 from tests.rows import frame, values
 
@@ -96,6 +98,34 @@ def test_odd_and_very_long_conversations_lose_and_double_nothing(spark, tokenize
             assert repeated == [whole[0], *whole[first - 2 : first]]
 
 
+def test_only_scattered_conversations_are_shuffled_for_their_digests(spark, tokenizer, monkeypatch):
+    chance = random.Random(5)
+    rows = [
+        (n_turns, n, ("user", "assistant")[n % 2], prose(chance, 4))
+        for n_turns in (1, 7, 16, 17, 32)
+        for n in range(n_turns)
+    ]
+    budget = Budget(80, 1, 30, section_turns=16)
+    windows = store(format_windows(frame(spark, rows, TURNS), tokenizer, budget), "windows").rows
+    written = []
+
+    def recording_store(*arguments):
+        written.append(store(*arguments))
+        return written[-1]
+
+    monkeypatch.setattr(chat_windows, "store", recording_store)
+    together = windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn")
+    interleaved = windows.coalesce(1).sortWithinPartitions("first_turn", "conv_id")
+    with_gaps = windows.repartition(2, "text").sortWithinPartitions("conv_id", "first_turn")
+    for placed in (together, interleaved, with_gaps):
+        assert values(summarize_windows(placed), *DIGESTS) == digests(rows)
+
+    left_over = [table.rows.where("summary IS NULL").count() for table in written]
+    assert left_over[0] == 0 and min(left_over[1:]) > 0
+    ends = values(windows.where("next_turn IS NULL"), "conv_id")
+    assert ends == [(1,), (7,), (16,), (17,), (32,)]
+
+
 def test_an_empty_table_gives_no_rows(spark, tokenizer):
     assert summarize_windows(format_windows(frame(spark, [], TURNS), tokenizer)).collect() == []
 

@@ -7,6 +7,8 @@ batch's entries, and no text outside the batch is read again.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +74,7 @@ class TokenLedger:
 
     def batch_ids(self) -> list[str]:
         """The committed batches, oldest first."""
-        version = self._table.current()
-        return list(version.notes) if version else []
+        return _batch_ids(self._table.current())
 
     def commit(
         self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None
@@ -87,8 +88,7 @@ class TokenLedger:
         applied. Null, unknown and repeated ids change nothing. An empty batch is recorded too.
         """
         version = self._table.current()
-        notes = version.notes if version else {}
-        if str(batch_id) in notes:
+        if str(batch_id) in _batch_ids(version):
             return False
 
         with Workspace(self._table.spark) as work:
@@ -100,10 +100,28 @@ class TokenLedger:
 
         entries = self._table.read_parts([part], self._no_entries.schema)
         totals = _net(self._totals(version).unionByName(entries.drop("doc_id")), *GROUPS)
-        notes = notes | {str(batch_id): {"folder": part.folder, "n_rows": part.n_rows}}
+        notes = _notes([*_batch_ids(version), str(batch_id)], [*_journal(version), part])
         self._table.publish(version, totals.schema, [self._table.write(totals)], notes)
         return True
 
+    def compact(self) -> list[str]:
+        """Replace the journal by one entry per booked document and tokenizer, all or nothing.
+
+        Entries that cancel each other go, and the others are laid out in ranges of ids, so a later
+        batch reads only the ranges that it spans. Totals and batch ids stay as they are. Returns
+        the journal folders that are no longer read, for a retention job to remove.
+        """
+        version = self._table.current()
+        parts = _journal(version)
+        if len(parts) < 2:
+            return []
+        entries = self._table.read_parts(parts, self._no_entries.schema)
+        booked = _net(entries.repartitionByRange("doc_id"), "doc_id", *GROUPS)
+        merged = self._table.write(booked.sortWithinPartitions("doc_id"))
+        notes = _notes(_batch_ids(version), [merged])
+        self._table.publish(version, version.schema, version.parts, notes)
+        return [f"{self._table.root}/{part.folder}" for part in parts]
+
     def _totals(self, version: Version | None) -> DataFrame:
         return self._table.read(version) if version else self._no_entries.drop("doc_id")
 
@@ -123,11 +141,10 @@ class TokenLedger:
         """Entries that cancel what the journal holds for these documents."""
         if not version or not touched.n_rows:
             return self._no_entries
-        parts = [Part(**part) for part in version.notes.values()]
         lowest, highest = touched.rows.agg(F.min("doc_id"), F.max("doc_id")).first()
         is_touched = "old.doc_id = new.doc_id AND coalesce(new.tokenizer = old.tokenizer, true)"
         booked = (
-            self._table.read_parts(parts, self._no_entries.schema)
+            self._table.read_parts(_journal(version), self._no_entries.schema)
             .where(F.col("doc_id").between(lowest, highest))
             .alias("old")
             .join(touched.for_join().alias("new"), F.expr(is_touched), "left_semi")
@@ -151,6 +168,19 @@ def book_token_counts(
     return ledger.report()
 
 
+def _notes(batch_ids: list[str], journal: list[Part]) -> dict:
+    """What is published together with the totals."""
+    return {"batch_ids": batch_ids, "journal": [asdict(part) for part in journal]}
+
+
+def _batch_ids(version: Version | None) -> list[str]:
+    return version.notes["batch_ids"] if version else []
+
+
+def _journal(version: Version | None) -> list[Part]:
+    return [Part(**part) for part in version.notes["journal"]] if version else []
+
+
 def _net(entries: DataFrame, *keys: str) -> DataFrame:
     sums = (F.sum(measure).alias(measure) for measure in MEASURES)
     return entries.groupBy(*keys).agg(*sums).where("n_docs <> 0")

@@ -55,6 +55,24 @@ def test_inserts_revisions_and_deletes_leave_the_totals_of_what_remains(
     ]
 
 
+def test_compaction_drops_cancelled_entries_and_changes_no_total(spark, out_dir):
+    ledger = TokenLedger(spark, out_dir)
+    first = frame(spark, [(n, "web", None, "v1", 10 * n, n) for n in (1, 2, 3)], COUNTS)
+    revised = frame(spark, [(1, "web", None, "v1", 15, 1), (2, "books", "en", "v1", 7, 2)], COUNTS)
+    assert ledger.compact() == []
+    ledger.commit("a", first)
+    ledger.commit("b", revised, deleted=first.where("doc_id = 3"))
+
+    assert len(ledger.compact()) == 2
+
+    journal = SnapshotTable(spark, out_dir).current().notes["journal"]
+    assert [part["n_rows"] for part in journal] == [2]
+    assert values(ledger.totals(), "source", "n_tokens") == [("books", 7), ("web", 15)]
+    assert not ledger.commit("a", first)
+    assert ledger.commit("c", deleted=first.where("doc_id <> 2"))
+    assert values(ledger.totals()) == [("books", "en", "v1", 1, 7, 2)]
+
+
 def test_a_commit_that_dies_counts_nothing_and_can_be_repeated(spark, out_dir, monkeypatch):
     ledger = TokenLedger(spark, out_dir)
     counts = frame(spark, [(1, "web", "en", "v1", 7, 1)], COUNTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from citelake.functions.dates import slashed_day
 from citelake.operators.joins import salted_join, stacked
 from citelake.operators.pairs import co_occurrences
-from citelake.plans.requests import SEARCH_QUERY, active_spans
+from citelake.plans.requests import SEARCH_PARAMETERS, active_spans, request_columns
 from citelake.runtime import checkpoint
 from citelake.sources.searches import listed_uids, usable_searches
 from citelake.sources.tables import read_for_parsing, read_table
@@ -42,7 +42,7 @@ def coverage_gaps(feeds: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def gap_searches(feeds: DataFrame, searches: DataFrame) -> DataFrame:
-    """A search request for every uncovered ``day`` of a feed.
+    """A search request, as ``query`` and ``parameters``, for every uncovered ``day`` of a feed.
 
     It asks for that day alone, so it may fit under the cap where the two-day windows did not.
     """
@@ -50,7 +50,9 @@ def gap_searches(feeds: DataFrame, searches: DataFrame) -> DataFrame:
         "*", "explode(transform(sequence(0, n_days - 1), i -> date_add(gap_start, i))) AS day"
     )
     window = (f"{slashed_day('day')} AS {bound}" for bound in ("mindate", "maxdate"))
-    return days.selectExpr("*", *window).selectExpr("feed_id", "day", f"{SEARCH_QUERY} AS query")
+    return days.selectExpr("*", *window).selectExpr(
+        "feed_id", "day", *request_columns(SEARCH_PARAMETERS)
+    )
 
 
 def overlaps(searches: DataFrame) -> DataFrame:
@@ -126,7 +128,8 @@ def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_gap_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan one-day searches that make up for the days which outages and the cap left uncovered."""
     feeds = read_table(spark, data_dir, "feeds")
-    return gap_searches(feeds, read_for_parsing(spark, data_dir, "search_responses"))
+    searches = read_for_parsing(spark, data_dir, "search_responses")
+    return gap_searches(feeds, searches).drop("parameters")
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from citelake.plans import (
     linked_records,
     loads,
     recovery,
+    repairs,
     requests,
     staging,
     store,
@@ -44,6 +45,7 @@ JOBS: tuple[Job, ...] = (
     feed_runs.feed_run_ledger,
     fetch.fetch_day,
     fetch.fetch_summaries,
+    repairs.fetch_missed,
     linked_records.fetch_linked_records,
     loads.daily_load,
     loads.backfill_load,

@@ -57,27 +57,42 @@ def runs_on(feeds: DataFrame, days: list[date]) -> DataFrame:
     return runs.where("ds BETWEEN start_date AND coalesce(end_date, ds)")
 
 
+def with_call_ids(kind: str, requests: DataFrame, order: list[str], data_dir: str) -> DataFrame:
+    """Give requests the next ids of the response table of their kind, ``search`` or ``summary``.
+
+    That is done before they are sent, so ids follow ``order`` however the tasks interleave.
+    """
+    table = f"{kind}_responses"
+    row_id = TABLES[table].names[0]
+    landed = read_if_present(requests.sparkSession, data_dir, table)
+    (first_id,) = landed.selectExpr(f"coalesce(max({row_id}), 0) + 1").first()
+    return number_rows(requests, [], order, "place").selectExpr(
+        *requests.columns, f"'{kind}' AS kind", f"{first_id} + place AS {row_id}"
+    )
+
+
+def send_and_land(kind: str, requests: DataFrame, service: Service, data_dir: str) -> DataFrame:
+    """Send requests that have their ids, and append the answers by run day to their table.
+
+    A request that fails for good is landed as it failed, for the audits to find.
+    """
+    table = f"{kind}_responses"
+    columns = TABLES[table].names
+    answers = service(kind, requests)
+    calls = answers.where("attempts > 0").select(*columns).orderBy("ds", columns[0])
+    calls.write.parquet(table_path(data_dir, table), mode="append", partitionBy="ds")
+    return answers.drop("parameters")
+
+
 def fetch_and_land(runs: DataFrame, feeds: DataFrame, service: Service, data_dir: str) -> Fetched:
     """Send the search of each of the feeds' ``runs``, and then its summary requests.
 
-    The answers are appended by run day to the two response tables of ``data_dir``, where the loads
-    and streams read them. Requests get their ids before they are sent, so ids follow request order
-    however the tasks interleave. A request that fails for good is landed as it failed, for the
-    audits to find.
+    The answers land in the two response tables of ``data_dir``, where the loads and streams read
+    them.
     """
 
     def send(kind: str, rows: DataFrame, order: list[str]) -> DataFrame:
-        table = f"{kind}_responses"
-        row_id = TABLES[table].names[0]
-        landed = read_if_present(rows.sparkSession, data_dir, table)
-        (first_id,) = landed.selectExpr(f"coalesce(max({row_id}), 0) + 1").first()
-        numbered = number_rows(rows, [], order, "place").selectExpr(
-            *rows.columns, f"'{kind}' AS kind", f"{first_id} + place AS {row_id}"
-        )
-        answers = service(kind, numbered)
-        calls = answers.where("attempts > 0").select(*TABLES[table].names).orderBy("ds", row_id)
-        calls.write.parquet(table_path(data_dir, table), mode="append", partitionBy="ds")
-        return answers.drop("parameters")
+        return send_and_land(kind, with_call_ids(kind, rows, order, data_dir), service, data_dir)
 
     planned = with_search_window(runs).selectExpr(
         "feed_id", "ds", *request_columns(SEARCH_PARAMETERS)

@@ -29,9 +29,10 @@ class Stored:
     def for_join(self) -> DataFrame:
         """The rows as the right side of a join: broadcast if measured to be small, else shuffled.
 
-        They come straight from files, so adaptive execution can split a hot key of the left side.
+        Left to itself, Spark would go by the files, which may be a thousand times smaller. The rows
+        come straight from those, so adaptive execution can split a hot key of the left side.
         """
-        return F.broadcast(self.rows) if self.n_bytes <= MAX_BROADCAST_BYTES else self.rows
+        return self.rows.hint("broadcast" if self.n_bytes <= MAX_BROADCAST_BYTES else "merge")
 
 
 def store(rows: DataFrame, purpose: str) -> Stored:

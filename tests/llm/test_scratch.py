@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from citelake.folders import Folder
 from citelake.llm import scratch
-from citelake.llm.scratch import Workspace, store
+from citelake.llm.scratch import MAX_BROADCAST_BYTES, Workspace, store
+from citelake.runtime import estimated_bytes
 from citelake.runtime import shared_folder
 from tests.rows import physical_plan
 
@@ -27,3 +28,11 @@ def test_a_workspace_removes_its_own_tables_and_leaves_the_settings(spark):
     assert not Folder(spark, passing.path).exists()
     assert lasting.rows.count() == lasting.n_rows == 3
     assert spark.conf.getAll == before
+
+
+def test_a_large_table_is_not_broadcast_because_its_files_are_small(spark):
+    compressible = store(spark.range(400).selectExpr("id", "repeat('x', 100000) AS marks"), "test")
+    assert estimated_bytes(compressible.rows) < 1 << 20 < MAX_BROADCAST_BYTES < compressible.n_bytes
+
+    joined = spark.range(1 << 30).join(compressible.for_join(), "id", "left")
+    assert "Broadcast" not in physical_plan(joined)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from citelake.layout import Layout
@@ -14,7 +15,7 @@ from citelake.operators.joins import salted_join, stacked
 from citelake.operators.quality import judge_batches
 from citelake.plans.fetch import REPLAYED_FOLDER, Fetched, fetch_and_land, recorded_service, runs_on
 from citelake.plans.store import OnFailure, open_store, warn_of_failure
-from citelake.runtime import run_together, scratch_table
+from citelake.runtime import checkpoint, run_together, scratch_table
 from citelake.sources.daily_csv import write_daily_csv
 from citelake.sources.day_folders import grouped_by_day
 from citelake.sources.keyed_table import KeyedTable
@@ -50,20 +51,22 @@ def judge_feed_runs(fetched: Fetched, staged: DataFrame, earlier: DataFrame) ->
     rerun.
     """
     checked = judge_batches(staged.withColumn("run", F.struct(*_RUN)), "run")
-    unanswered = stacked(*fetched).where("NOT answered")
-    still_open = earlier.where("status <> 'merged'").join(fetched.searches, _RUN, "left_anti")
+    unanswered = "IF(NOT answered, array(kind || ' unanswered'), NULL) AS causes"
     facts = stacked(
-        fetched.searches.selectExpr(*_RUN, "true AS is_due"),
-        unanswered.selectExpr(*_RUN, "array(kind || ' unanswered') AS causes"),
+        fetched.searches.selectExpr(*_RUN, "true AS is_due", unanswered),
+        fetched.summaries.where("NOT answered").selectExpr(*_RUN, unanswered),
         checked.selectExpr("run.*", "batch_rows", "failed_checks AS causes"),
-        still_open.select(*_RUN, "causes"),
+        earlier.where("status <> 'merged'").selectExpr(*_RUN, "causes AS earlier_causes"),
     )
+    # Rerunning a feed's run sets its earlier causes aside.
+    causes = """IF(bool_or(is_due) AND feed_id IS NOT NULL,
+        collect_set(causes), collect_set(coalesce(causes, earlier_causes)))"""
     first_failure = "min(IF(size(causes) > 0, ds, NULL)) OVER (PARTITION BY feed_id)"
     return (
         facts.groupBy(_RUN)
         .agg(
             F.expr("bool_or(is_due) AS is_due"),
-            F.expr("sort_array(flatten(collect_set(causes))) AS causes"),
+            F.expr(f"sort_array(flatten({causes})) AS causes"),
             F.expr("coalesce(sum(batch_rows), 0) AS batch_rows"),
         )
         .selectExpr("*", f"{first_failure} AS stop")
@@ -89,19 +92,19 @@ def merge_runs(
         lambda: write_archive(fetched.summaries, layout.raw, days),
         store.compact,
     )
-    runs = scratch_table(judge_feed_runs(fetched, staged, ledger.read()), "runs")
+    runs, failures = _save_runs(judge_feed_runs(fetched, staged, ledger.read()))
     accepted = salted_join(staged, runs.where("status = 'merged'").select(_RUN), _RUN)
-    newest = keep_last(accepted, ["uid"], ["ds", "feed_id"])
-    write_daily_csv(keep_last(accepted, ["ds", "uid"], ["feed_id"]), layout.csv, days)
+    daily = checkpoint(keep_last(accepted, ["ds", "uid"], ["feed_id"]))
+    newest = keep_last(daily, ["uid"], ["ds"])
+    write_daily_csv(daily, layout.csv, days)
 
     # The ledger goes first: after a crash in between, a failed run still holds back its feed.
     ledger.upsert(runs.where("status <> 'merged'"), check_keys=False)
     store.upsert(conform(newest, store.columns(), {"ds": "loaded_ds"}), check_keys=False)
     ledger.upsert(runs.where("status = 'merged'"), check_keys=False)
 
-    causes = F.expr("sort_array(array_distinct(flatten(collect_set(causes))))")
-    for day, reasons in sorted(runs.where("status = 'failed'").groupBy("ds").agg(causes).collect()):
-        on_failure(day, reasons)
+    for day, causes in sorted(failures.items()):
+        on_failure(day, sorted(causes))
 
 
 def search_to_store(
@@ -138,3 +141,17 @@ def search_to_store(
 def feed_run_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """Return what became of every run that ``search_to_store`` has tried, with the causes."""
     return run_ledger(Layout.at(spark, out_dir)).read()
+
+
+def _save_runs(runs: DataFrame) -> tuple[DataFrame, dict[date, set[str]]]:
+    """Write the judged runs to a table, and note in the same pass why each day's runs failed.
+
+    A day has only a few different lists of causes, however many feeds there are.
+    """
+    seen = Observation()
+    failure = "IF(status = 'failed', array_prepend(causes, string(ds)), NULL)"
+    saved = scratch_table(runs.observe(seen, F.expr(f"collect_set({failure}) AS failed")), "runs")
+    failures = defaultdict(set)
+    for day, *causes in seen.get["failed"]:
+        failures[date.fromisoformat(day)].update(causes)
+    return saved, failures

@@ -6,6 +6,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citelake.layout import Layout
 from citelake.operators.joins import stacked
@@ -18,6 +19,7 @@ from citelake.plans.requests import (
     runs_so_far,
     with_search_window,
 )
+from citelake.runtime import checkpoint, estimated_bytes, partitions_for
 from citelake.schema import TABLES
 from citelake.sources.recorded_calls import RecordedService
 from citelake.sources.service import FetchPolicy, HttpTransport, LiveService, Service
@@ -25,6 +27,8 @@ from citelake.sources.tables import read_if_present, read_table, table_path
 
 # Where calls that are answered from recorded ones land, so that they never mix with those.
 REPLAYED_FOLDER = "replayed"
+# Bodies are sorted as plain text, which takes about this many times the size of their files.
+_TEXT_EXPANSION = 10
 
 
 class Fetched(NamedTuple):
@@ -61,13 +65,17 @@ def with_call_ids(kind: str, requests: DataFrame, order: list[str], data_dir: st
     """Give requests the next ids of the response table of their kind, ``search`` or ``summary``.
 
     That is done before they are sent, so ids follow ``order`` however the tasks interleave.
+    ``share_before`` is the share of the requests that come earlier, by which answers are landed.
     """
     table = f"{kind}_responses"
     row_id = TABLES[table].names[0]
     landed = read_if_present(requests.sparkSession, data_dir, table)
     (first_id,) = landed.selectExpr(f"coalesce(max({row_id}), 0) + 1").first()
     return number_rows(requests, [], order, "place").selectExpr(
-        *requests.columns, f"'{kind}' AS kind", f"{first_id} + place AS {row_id}"
+        *requests.columns,
+        f"'{kind}' AS kind",
+        f"{first_id} + place AS {row_id}",
+        "place / group_rows AS share_before",
     )
 
 
@@ -79,9 +87,16 @@ def send_and_land(kind: str, requests: DataFrame, service: Service, data_dir: st
     table = f"{kind}_responses"
     columns = TABLES[table].names
     answers = service(kind, requests)
-    calls = answers.where("attempts > 0").select(*columns).orderBy("ds", columns[0])
+    # Each task takes an equal range of ids. A global sort would read all bodies to find its ranges.
+    n_ranges = partitions_for(answers.sparkSession, _TEXT_EXPANSION * estimated_bytes(answers))
+    calls = (
+        answers.where("attempts > 0")
+        .repartitionById(n_ranges, F.expr(f"int(share_before * {n_ranges})"))
+        .select(*columns)
+        .sortWithinPartitions("ds", columns[0])
+    )
     calls.write.parquet(table_path(data_dir, table), mode="append", partitionBy="ds")
-    return answers.drop("parameters")
+    return answers.drop("parameters", "share_before")
 
 
 def fetch_and_land(runs: DataFrame, feeds: DataFrame, service: Service, data_dir: str) -> Fetched:
@@ -107,7 +122,8 @@ def fetch_and_land(runs: DataFrame, feeds: DataFrame, service: Service, data_dir
         "chunk_no",
         *request_columns(SUMMARY_PARAMETERS),
     )
-    return Fetched(searches, send("summary", chunks, ["search_id", "chunk_no"]))
+    # Numbering takes two passes, which would each parse the search bodies.
+    return Fetched(searches, send("summary", checkpoint(chunks), ["search_id", "chunk_no"]))
 
 
 def recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:

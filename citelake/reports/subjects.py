windowed_term_search: shuffle matches once, and no titles

Symptom: The search shuffled about twice as much as the store's files hold.
Evidence: 44 MB written and 44 MB read on 0.02 GB of input: 25 MB to join hits back to their titles by uid, and 19 MB to count and list each match on both of its run days.
Fix: Check a term's other words where the title lies, or shuffle only the words asked for if the terms are too many to broadcast. Gather matches by term and month, and go day by day only in months above the cap.
Effect: at 1 GB of input CPU 523 -> 423 s, shuffle 1.06 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 239 -> 101 MB; at 6 GB of input CPU 2543 -> 2074 s, shuffle 13.69 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.37 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 236 -> 102 MB; with hot keys, at 1 GB of input CPU 482 -> 398 s, shuffle 1.06 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 239 -> 101 MB.

@@ -9,16 +9,19 @@ from citelake.functions.records import modification_day
 from citelake.functions.sql import computed_once, let
 from citelake.functions.text import distinct_words
 from citelake.operators.dedupe import keep_first, top_per_group
-from citelake.operators.joins import broadcast_if_few, salted_join
+from citelake.operators.joins import broadcast_if_few, salted_join, stacked
 from citelake.operators.numbering import number_rows
 from citelake.plans.store import read_citations
-from citelake.runtime import checkpoint, checkpoint_and_count, run_together, scratch_table
+from citelake.runtime import checkpoint, checkpoint_and_count, is_small, run_together, scratch_table
 from citelake.sources.searches import MAX_LISTED_IDS
 from citelake.sources.tables import read_table
 
+# The run days whose window holds the day ``modified``.
+_RUN_DAYS = "array(date_add(modified, 1), date_add(modified, 2))"
+
 
 def term_lookups(feeds: DataFrame) -> DataFrame:
-    """Each ``term`` with its ``wanted`` words, and the one ``word`` that the fewest terms use."""
+    """Each ``term`` with the one ``word`` of it that the fewest terms use, and its ``others``."""
     term_words = (
         feeds.select("term")
         .distinct()
@@ -27,7 +30,8 @@ def term_lookups(feeds: DataFrame) -> DataFrame:
     )
     uses = term_words.groupBy("word").agg(F.expr("count(*) AS n_terms"))
     rarest_first = ["n_terms", "length(word) DESC", "word"]
-    return keep_first(salted_join(term_words, uses, ["word"]), ["term"], rarest_first)
+    rarest = keep_first(salted_join(term_words, uses, ["word"]), ["term"], rarest_first)
+    return rarest.selectExpr("term", "word", "array_remove(wanted, word) AS others")
 
 
 def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
@@ -36,45 +40,52 @@ def term_matches(feeds: DataFrame, citations: DataFrame) -> DataFrame:
     A term is looked up by one word only, and its other words are then checked in the titles found.
     So a common word that many terms share multiplies nothing.
     """
-    indexed = citations.selectExpr(
-        "uid", computed_once(modification_day(), "modified"), f"{distinct_words('title')} AS words"
+    records = citations.where("uid IS NOT NULL")
+    titles = (
+        records.selectExpr("uid", "title", computed_once(modification_day(), "modified"))
+        .where("modified IS NOT NULL")
+        .selectExpr("uid", "modified", computed_once(distinct_words("title"), "words"))
     )
-    titles, lookups = run_together(
+    uids_are_unique, lookups = run_together(
         feeds.sparkSession,
-        lambda: scratch_table(indexed.where("modified IS NOT NULL"), "titles"),
+        records.groupBy("uid").count().where("count > 1").isEmpty,
         lambda: scratch_table(term_lookups(feeds), "terms"),
     )
-    return (
-        salted_join(titles.selectExpr("uid", "explode(words) AS word"), lookups, ["word"])
-        .join(titles, "uid")
-        .where("forall(wanted, word -> array_contains(words, word))")
-        .select("term", "uid", "modified")
-    )
+    if not uids_are_unique:
+        candidates = _look_up_by_uid(scratch_table(titles, "titles"), lookups)
+    elif is_small(lookups):
+        # This join shuffles nothing, so a title can stay with each of its words.
+        title_words = titles.selectExpr("*", "explode(words) AS word")
+        candidates = salted_join(title_words, lookups, ["word"])
+    else:
+        candidates = _look_up_many_terms(scratch_table(titles, "titles"), lookups)
+    has_the_others = "size(others) = 0 OR size(array_except(others, words)) = 0"
+    return candidates.where(has_the_others).select("term", "uid", "modified")
 
 
 def search_store(feeds: DataFrame, citations: DataFrame, cap: int = MAX_LISTED_IDS) -> DataFrame:
     """What each term's search finds on each run day: the count and the ``cap`` highest uids.
 
-    Searches are counted first, and only those that find more than ``cap`` are put in order.
+    A match counts on two run days, which mostly lie in one month. So matches are counted and
+    gathered by term and month, and go day by day only where a month has more than ``cap``.
     """
-    search = ["term", "ds"]
-    found = checkpoint(term_matches(feeds, citations)).selectExpr(
-        "term", "uid", "explode(array(date_add(modified, 1), date_add(modified, 2))) AS ds"
+    term_month = ["term", "month"]
+    months = f"array_distinct(transform({_RUN_DAYS}, ds -> trunc(ds, 'month')))"
+    matches = checkpoint(term_matches(feeds, citations)).selectExpr(
+        "*", f"explode({months}) AS month"
     )
-    over_cap, n_over = checkpoint_and_count(found.groupBy(search).count().where(f"count > {cap}"))
-    over_cap = broadcast_if_few(over_cap, n_over)
-    listed = found.join(over_cap, search, "left_anti").selectExpr("*", "0L AS group_rows")
-    if n_over:
-        ranked = number_rows(
-            found.join(over_cap, search, "left_semi"), search, [F.desc("uid")], "place"
-        )
-        listed = listed.unionByName(ranked.where(f"place < {cap}").drop("place"))
-
-    ids = "CAST(sort_array(collect_list(uid), false) AS array<string>)"  # at most ``cap`` uids
-    return listed.groupBy(search).agg(
-        F.expr("greatest(count(*), max(group_rows)) AS found_count"),
-        F.expr(f"array_join({ids}, ',') AS ids"),
-        F.expr(f"max(group_rows) > {cap} AS truncated"),
+    busy, n_busy = checkpoint_and_count(matches.groupBy(term_month).count().where(f"count > {cap}"))
+    busy = broadcast_if_few(busy, n_busy)
+    searches = _search_by_month(matches.join(busy, term_month, "left_anti"))
+    if n_busy:
+        by_day = _search_by_day(matches.join(busy, term_month, "left_semi"), cap)
+        searches = searches.unionByName(by_day)
+    return searches.selectExpr(
+        "term",
+        "ds",
+        "found_count",
+        "array_join(CAST(uids AS array<string>), ',') AS ids",
+        f"found_count > {cap} AS truncated",
     )
 
 
@@ -151,6 +162,67 @@ def title_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return rising_words(read_citations(spark, data_dir))
 
 
+def _look_up_by_uid(titles: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The lookups that each title answers, with the ``words`` of its uid's titles that do so."""
+    title_words = titles.selectExpr("uid", "explode(words) AS word")
+    hits = salted_join(title_words, lookups, ["word"])
+    return hits.join(titles, "uid").where("array_contains(words, word)")
+
+
+def _look_up_many_terms(titles: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The lookups that each title answers, with as few of its ``words`` as their check needs.
+
+    A term of one word needs none. The words that longer terms ask for are looked up in the same
+    join, as rows without a term, so that no whole title is shuffled.
+    """
+    asked_for = lookups.selectExpr("explode(others) AS word").distinct()
+    title_words = titles.selectExpr("uid", "modified", "explode(words) AS word")
+    hits = scratch_table(salted_join(title_words, stacked(lookups, asked_for), ["word"]), "hits")
+    words = hits.where("term IS NULL").groupBy("uid").agg(F.expr("collect_list(word) AS words"))
+    to_check = hits.where("size(others) > 0").join(words, "uid")
+    return stacked(hits.where("size(others) = 0"), to_check)
+
+
+def _search_by_month(matches: DataFrame) -> DataFrame:
+    """Each search's ``found_count`` and descending ``uids``, for months with few matches."""
+    run_days = f"array_distinct(flatten(transform(records.modified, modified -> {_RUN_DAYS})))"
+    found = "filter(records, record -> datediff(ds, record.modified) IN (1, 2))"
+    return (
+        matches.groupBy("term", "month")
+        .agg(F.expr("sort_array(collect_list(struct(uid, modified)), false) AS records"))
+        .selectExpr("*", f"explode({run_days}) AS ds")
+        .where("trunc(ds, 'month') = month")
+        .selectExpr("term", "ds", f"{found}.uid AS uids")
+        .selectExpr("*", "bigint(size(uids)) AS found_count")
+    )
+
+
+def _search_by_day(matches: DataFrame, cap: int) -> DataFrame:
+    """Each search's ``found_count`` and ``cap`` highest ``uids``, for months of any size.
+
+    Searches are counted first, and only those that find more than ``cap`` are put in order.
+    """
+    search = ["term", "ds"]
+    found = (
+        matches.selectExpr("*", f"explode({_RUN_DAYS}) AS ds")
+        .where("trunc(ds, 'month') = month")
+        .select(*search, "uid")
+    )
+    over_cap, n_over = checkpoint_and_count(found.groupBy(search).count().where(f"count > {cap}"))
+    over_cap = broadcast_if_few(over_cap, n_over)
+    listed = found.join(over_cap, search, "left_anti").selectExpr("*", "0L AS group_rows")
+    if n_over:
+        ranked = number_rows(
+            found.join(over_cap, search, "left_semi"), search, [F.desc("uid")], "place"
+        )
+        listed = listed.unionByName(ranked.where(f"place < {cap}").drop("place"))
+
+    return listed.groupBy(search).agg(
+        F.expr("greatest(count(*), max(group_rows)) AS found_count"),
+        F.expr("sort_array(collect_list(uid), false) AS uids"),
+    )
+
+
 def _period_sizes(records: DataFrame, period: str) -> DataFrame:
     """``total`` and ``total_before`` per numbered year or quarter; few enough to broadcast."""
     counts = records.groupBy(period).agg(F.expr("count(*) AS n"))

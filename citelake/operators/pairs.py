coauthor_pairs: sum large teams' pairs where they are formed

Symptom: Building the network shuffled about eight times as much as the store's files hold.
Evidence: 167 MB written and 167 MB read on 0.02 GB of input: 58 MB to sum the pairs, 52 MB to send all lasting pairs through a lookup that few need, and 33 MB to cut even the smallest teams into tiles.
Fix: Cut large teams into common blocks, so that a pair always arises in one task and is summed there. Pair small teams directly, look up only pairs with a guest, and count the names once.
Effect: at 1 GB of input CPU 586 -> 495 s, shuffle 1.84 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.35 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 438 -> 163 MB; at 6 GB of input CPU 2189 -> 1555 s, shuffle 12.17 -> 5.14 GB, spill 3.12 -> 0.00 GB, read 1.71 -> 2.14 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 1149 -> 537 MB; with hot keys, at 1 GB of input CPU 632 -> 512 s, shuffle 1.84 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.35 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 438 -> 163 MB.

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citelake.operators.joins import salted_join
-from citelake.runtime import scratch_table
+from citelake.runtime import PARTITIONS_SETTING, scratch_table
 
 # A group with more members is cut into blocks of about this many.
 BLOCK_MEMBERS = 256
+# Where all groups are cut alike, a task gets about this many tiles, which evens out their sizes.
+_TILES_PER_TASK = 4
 
 
 def co_occurrences(
-    memberships: DataFrame, group: str, member: str, measures: Mapping[str, str]
+    memberships: DataFrame,
+    group: str,
+    member: str,
+    measures: Mapping[str, str],
+    large_groups: bool = False,
 ) -> DataFrame:
     """The pairs ``a`` < ``b`` of members that share a group, with those groups' measures combined.
 
@@ -25,17 +32,35 @@ def co_occurrences(
     Groups are not expanded one by one. Those with the same members are merged first, so a line-up
     that recurs a million times is expanded once, and every expanded pair is a row of the result.
     A large group is cut into tiles of two blocks each, which go to different tasks.
+
+    Set ``large_groups`` if those may hold most pairs. The tiles then go to all tasks, however few
+    bytes they take. And if a count shows that it pays, all groups are cut into the same blocks: a
+    pair then always arises in the same tile and is combined there, without being shuffled.
     """
     combined = [F.expr(f"{how}({name}) AS {name}") for name, how in measures.items()]
     memberships = scratch_table(memberships, "memberships")
-    sizes = memberships.groupBy(group).agg(F.expr("count(*) AS n_members")).where("n_members > 1")
+    n_tasks = int(memberships.sparkSession.conf.get(PARTITIONS_SETTING))
+    n_common_blocks = isqrt(2 * _TILES_PER_TASK * n_tasks)
+    sizes = (
+        memberships.groupBy(group)
+        .agg(
+            F.expr("count(*) AS n_members"),
+            F.expr(f"collect_set(pmod(xxhash64({member}), {n_common_blocks})) AS common_blocks"),
+        )
+        .where("n_members > 1")
+    )
+    cut_alike = large_groups and _pairs_outweigh_tiles(sizes)
+    if cut_alike:
+        n_blocks, partners = n_common_blocks, "common_blocks"
+    else:
+        n_blocks, partners = f"ceil(n_members / {BLOCK_MEMBERS})", "sequence(0, n_blocks - 1)"
+        sizes = sizes.drop("common_blocks")
+    same_tile = ["tile_no"] if cut_alike else []
     tiles = (
         salted_join(memberships, sizes, [group])
-        .selectExpr("*", f"ceil(n_members / {BLOCK_MEMBERS}) AS n_blocks")
+        .selectExpr("*", f"{n_blocks} AS n_blocks")
         .selectExpr(
-            "*",
-            f"pmod(xxhash64({member}), n_blocks) AS block",
-            "explode(sequence(0, n_blocks - 1)) AS partner",
+            "*", f"pmod(xxhash64({member}), n_blocks) AS block", f"explode({partners}) AS partner"
         )
         .groupBy(group, *measures, F.expr("sort_array(array(block, partner)) AS tile"))
         .agg(
@@ -43,16 +68,33 @@ def co_occurrences(
             F.expr(f"sort_array(collect_list(IF(block <= partner, {member}, NULL))) AS lefts"),
             F.expr(f"sort_array(collect_list(IF(block > partner, {member}, NULL))) AS rights"),
         )
-        .groupBy("within_block", "lefts", "rights")
+        .selectExpr("*", "int(tile[1] * (tile[1] + 1) DIV 2 + tile[0]) AS tile_no")
+        .groupBy(*same_tile, "within_block", "lefts", "rights")
         .agg(*combined)
     )
+    if cut_alike:
+        tiles = tiles.repartitionById(n_tasks, "tile_no")
+    elif large_groups:
+        tiles = tiles.repartition(n_tasks)
     return (
         tiles.selectExpr("*", "posexplode(lefts) AS (place, one)")
         .selectExpr(
+            *same_tile,
             "one",
             "explode(IF(within_block, slice(lefts, place + 2, size(lefts)), rights)) AS other",
             *measures,
         )
-        .groupBy(F.expr("least(one, other) AS a"), F.expr("greatest(one, other) AS b"))
+        .groupBy(*same_tile, F.expr("least(one, other) AS a"), F.expr("greatest(one, other) AS b"))
         .agg(*combined)
+        .select("a", "b", *measures)
     )
+
+
+def _pairs_outweigh_tiles(sizes: DataFrame) -> bool:
+    """Whether the groups have more pairs than their tiles would shuffle members, if cut alike.
+
+    A tile is shuffled three times: to be built, to be merged with its equals, and to its task.
+    """
+    n_pairs = "sum(n_members * (n_members - 1) / 2)"
+    n_in_tiles = "sum(n_members * size(common_blocks))"
+    return bool(sizes.selectExpr(f"{n_pairs} > 3 * {n_in_tiles}").first()[0])

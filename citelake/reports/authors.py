@@ -17,6 +17,10 @@ from citelake.runtime import checkpoint, scratch_table
 # Up to this size, pairing a team's members costs a small, fixed amount per member.
 SMALL_TEAM = 24
 
+# What a team adds to each of its pairs, and how that is combined over teams.
+_TEAM_SHARE = ("1L AS n_shared", "1 / (team_size - 1) AS strength", "last_year")
+_MEASURES = {"n_shared": "sum", "strength": "sum", "last_year": "max"}
+
 
 def authorships(citations: DataFrame) -> DataFrame:
     """One row per person of each record, with the place in the byline and the role it implies."""
@@ -77,56 +81,35 @@ def lasting_collaborations(citations: DataFrame) -> DataFrame:
     """The pairs of names that share at least two records, each weighted by 1 / (team size - 1).
 
     Most pairs within a team never meet again, and are ruled out before they are formed. A name
-    with one record is in no lasting pair. A name that is in just one large team, as its guest, can
-    only be in one through a small team; so guests are not paired within the large team, whose share
-    is looked up afterwards for the pairs that small teams gave. The result is exact.
+    with one record is in no lasting pair. Within large teams only the regulars are paired: the
+    names that are in several of them. Any other pair can only last through a small team. If one of
+    its names is in just one large team, as its guest, that team's share is looked up afterwards.
+    The result is exact.
     """
-    seats = (
-        citations.selectExpr("uid", "pubdate", computed_once(team(), "names"))
-        .selectExpr("*", computed_once("size(names)", "team_size"))
-        .where("team_size > 1")
-        .selectExpr("uid", "team_size", "year(pubdate) AS last_year", "explode(names) AS name")
-    )
-    is_large = f"team_size > {SMALL_TEAM}"
-    recurring = (
-        seats.groupBy("name")
+    # With the join's own filter in place, the count of names also serves to find its hot keys.
+    seats = _seats(citations).where("name IS NOT NULL")
+    recurring = seats.groupBy("name").count().where("count > 1").select("name")
+    in_large_teams = (
+        _seats(citations.where(f"size(authors) > {SMALL_TEAM}"))
+        .where(f"team_size > {SMALL_TEAM}")
+        .groupBy("name")
         .agg(
-            F.expr("count(*) AS n_teams"),
-            F.expr(f"IF(count_if({is_large}) = 1, max_by(uid, team_size), NULL) AS guest_of"),
+            F.expr("count(*) > 1 AS is_regular"),
+            F.expr("IF(count(*) = 1, max(uid), NULL) AS guest_of"),
         )
-        .where("n_teams > 1")
-    )
-    candidates = scratch_table(
-        salted_join(seats, recurring.drop("n_teams"), ["name"]), "team-seats"
-    ).selectExpr("*", "1L AS n_shared", "1 / (team_size - 1) AS strength")
-
-    measures = {"n_shared": "sum", "strength": "sum", "last_year": "max"}
-    regulars = candidates.where("NOT uid <=> guest_of").selectExpr(
-        "uid", "struct(name, guest_of) AS member", *measures
-    )
-    # The seat to look up: one name's place in the large team of which the other is a guest. A pair
-    # without a guest gets a key of its own that matches nothing, so that no key is hot.
-    seat = """CASE WHEN a.guest_of IS NOT NULL THEN array(string(a.guest_of), b.name)
-        WHEN b.guest_of IS NOT NULL THEN array(string(b.guest_of), a.name)
-        ELSE array('', a.name, b.name) END"""
-    pairs = (
-        co_occurrences(regulars, "uid", "member", measures)
-        .where("n_shared > 1 OR coalesce(a.guest_of, b.guest_of) IS NOT NULL")
-        .selectExpr("*", f"{seat} AS seat")
     )
-    large_teams = candidates.where(is_large).selectExpr(
-        "array(string(uid), name) AS seat", f"struct({', '.join(measures)}) AS extra"
+    names = recurring.join(in_large_teams, "name", "left").fillna({"is_regular": False})
+    candidates = scratch_table(salted_join(seats, names, ["name"]), "team-seats").where(
+        "uid IS NOT NULL"
     )
+
+    regulars = candidates.where("is_regular").selectExpr("uid", "name", *_TEAM_SHARE)
+    among_regulars = co_occurrences(regulars, "uid", "name", _MEASURES, large_groups=True)
+    others = _with_guest_shares(_small_team_pairs(candidates), candidates)
     return (
-        pairs.join(large_teams, "seat", "left")
-        .selectExpr(
-            "a.name AS name_a",
-            "b.name AS name_b",
-            "n_shared + coalesce(extra.n_shared, 0) AS n_shared",
-            "strength + coalesce(extra.strength, 0) AS strength",
-            "greatest(last_year, extra.last_year) AS last_year",
-        )
+        among_regulars.unionByName(others)
         .where("n_shared > 1")
+        .selectExpr("a AS name_a", "b AS name_b", *_MEASURES)
     )
 
 
@@ -175,3 +158,55 @@ def coauthor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all author names into groups connected by co-authorship."""
     return collaboration_groups(read_citations(spark, data_dir))
+
+
+def _seats(citations: DataFrame) -> DataFrame:
+    """One row per name of each team that has several."""
+    return (
+        citations.selectExpr("uid", "pubdate", computed_once(team(), "names"))
+        .selectExpr("*", computed_once("size(names)", "team_size"))
+        .where("team_size > 1")
+        .selectExpr("uid", "team_size", "year(pubdate) AS last_year", "explode(names) AS name")
+    )
+
+
+def _small_team_pairs(seats: DataFrame) -> DataFrame:
+    """The pairs ``a`` < ``b`` that small teams give and that may last, but none of two regulars.
+
+    A pair with a guest has a ``seat`` to look up: the other name in the guest's large team.
+    """
+    seat = """CASE WHEN a.guest_of IS NOT NULL THEN struct(a.guest_of AS uid, b.name AS name)
+        WHEN b.guest_of IS NOT NULL THEN struct(b.guest_of AS uid, a.name AS name) END"""
+    return (
+        seats.where(f"team_size <= {SMALL_TEAM} AND NOT uid <=> guest_of")
+        .repartition("uid")
+        .groupBy("uid", "team_size", "last_year")
+        .agg(F.expr("sort_array(collect_list(struct(name, guest_of, is_regular))) AS members"))
+        .selectExpr("*", "posexplode(members) AS (place, a)")
+        .selectExpr("*", "explode(slice(members, place + 2, size(members))) AS b")
+        .where("NOT (a.is_regular AND b.is_regular)")
+        .selectExpr("a.name AS a", "b.name AS b", f"{seat} AS seat", *_TEAM_SHARE)
+        .groupBy("a", "b", "seat")
+        .agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in _MEASURES.items()))
+        .where("n_shared > 1 OR seat IS NOT NULL")
+    )
+
+
+def _with_guest_shares(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """Add a large team's share to the pairs whose ``seat`` it has. Other pairs are not shuffled."""
+    pairs = scratch_table(pairs, "small-team-pairs")
+    large_teams = seats.where(f"team_size > {SMALL_TEAM}").selectExpr(
+        "struct(uid, name) AS seat", f"struct({', '.join(_TEAM_SHARE)}) AS extra"
+    )
+    with_guest = (
+        pairs.where("seat.uid IS NOT NULL")
+        .join(large_teams, "seat", "left")
+        .selectExpr(
+            "a",
+            "b",
+            "n_shared + coalesce(extra.n_shared, 0) AS n_shared",
+            "strength + coalesce(extra.strength, 0) AS strength",
+            "greatest(last_year, extra.last_year) AS last_year",
+        )
+    )
+    return pairs.where("seat IS NULL").drop("seat").unionByName(with_guest)
